@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -185,7 +186,8 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
 
 def scd2_apply_chained(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
                        order_by: Sequence[str] = DEFAULT_ORDER, effective_col: str = EFFECTIVE,
-                       current_col: str = CURRENT, end_col: str = END) -> DataFrame:
+                       current_col: str = CURRENT, end_col: str = END,
+                       keep_order_columns: bool = False) -> DataFrame:
     """Type 2 merge that re-chains every touched key's versions on effective dates.
 
     Keys not in the batch keep their rows.  For a touched key, stored and new rows order
@@ -193,33 +195,47 @@ def scd2_apply_chained(dim: DataFrame, updates: DataFrame, keys: Sequence[str] =
     ``end_date`` NULLs last, then attributes NULLs first), then new rows by ``order_by``.
     Each row ends where the next begins; the last is current and open.  A version
     superseded on its first day gets an empty interval.  Row count = history + batch.
+
+    With ``keep_order_columns`` the batch's ordering columns (such as ``seq``) are kept in
+    the output; stored rows that carry them then sort like new rows, so loading batches
+    one after another orders same-day versions exactly as one combined load would.
     """
     keys = check_keys(dim, keys)
     dim = scd2_init(dim, end_col)
-    attrs = _attributes(dim, keys, current_col, end_col, effective_col)
     valid, null_rows = split_null_keys(updates, keys)
-    extra = [c for c in order_by if c in valid.columns and c not in dim.columns]
+    extra = [c for c in order_by if c != effective_col and c in valid.columns and c not in keys]
+    carried = [c for c in extra if c in dim.columns]
+    base_cols = [c for c in dim.columns if c not in carried]
+    out_cols = base_cols + (extra if keep_order_columns else [])
+    attrs = [c for c in _attributes(dim, keys, current_col, end_col, effective_col) if c not in carried]
+    types = {c: valid.schema[c].dataType for c in extra}
+
+    def with_extra(df: DataFrame) -> list:
+        return [col(c) if c in df.columns else F.lit(None).cast(types[c]).alias(c) for c in extra]
+
     key_set = distinct_keys(valid, keys)
     h = _touched(dim, key_set, keys)
-    untouched = h.where(F.col("_touched").isNull()).select(*[col(c) for c in dim.columns])
+    untouched = h.where(F.col("_touched").isNull()).select(*[col(c) for c in base_cols], *with_extra(h))
+    has_order = (F.lit(False) if not carried
+                 else reduce(lambda a, b: a | b, [col(c).isNotNull() for c in carried]))
     stored = h.where(F.col("_touched").isNotNull()).select(
-        *[col(c) for c in dim.columns], F.lit(0).alias("_src"),
-        *[F.lit(None).cast(valid.schema[c].dataType).alias(c) for c in extra])
+        *[col(c) for c in base_cols], *with_extra(h), F.when(has_order, 1).otherwise(0).alias("_src"))
     new = (valid.withColumns({current_col: F.lit(True), end_col: F.lit(None).cast("date")})
-           .select(*[col(c) for c in dim.columns], F.lit(1).alias("_src"), *[col(c) for c in extra]))
+           .select(*[col(c) for c in base_cols], *with_extra(valid), F.lit(1).alias("_src")))
     rows = stored.unionByName(new)
-    new_order = [c for c in order_by if c != effective_col and c in rows.columns]
     is_stored, is_new = F.col("_src") == 0, F.col("_src") == 1
     orderable = [a for a in attrs if not dim.schema[a].dataType.simpleString().startswith("map")]
     ok = F.struct(col(effective_col).alias("o0"), F.col("_src").alias("o1"),
                   F.when(is_stored, col(end_col).isNull()).alias("o2"),
                   F.when(is_stored, col(end_col)).alias("o3"),
                   *[F.when(is_stored, col(a)).alias(f"s{i}") for i, a in enumerate(orderable)],
-                  *[F.when(is_new, col(c)).alias(f"n{i}") for i, c in enumerate(new_order)],
+                  *[F.when(is_new, col(c)).alias(f"n{i}") for i, c in enumerate(extra)],
                   *[F.when(is_new, col(a)).alias(f"t{i}") for i, a in enumerate(orderable)])
     chained = _chain(rows, keys, ok, effective_col, current_col, end_col)
-    nulls = scd2_open_versions(null_rows, current_col, end_col).select(*[col(c) for c in dim.columns])
-    return untouched.unionByName(chained.select(*[col(c) for c in dim.columns])).unionByName(nulls)
+    nulls = scd2_open_versions(null_rows, current_col, end_col)
+    nulls = nulls.select(*[col(c) for c in base_cols], *with_extra(nulls))
+    return (untouched.unionByName(chained.select(*[col(c) for c in base_cols], *[col(c) for c in extra]))
+            .unionByName(nulls).select(*[col(c) for c in out_cols]))
 
 
 def scd2_stats(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
