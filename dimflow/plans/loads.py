@@ -148,3 +148,80 @@ def scd2_read_range(spark: SparkSession, base_dir: str, lo: str = "2022-01-01",
     path = write_by_month(read_table(spark, base_dir, "customer_history"),
                           new_folder(spark, "scd2_read_range") + "/history")
     return read_by_month(spark, path, SCHEMAS["customer_history"], lo, hi)
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their own names.
+CLEAN_CHANGES_SQL = """
+SELECT DISTINCT * FROM customer_changes WHERE regexp_full_match(customer_id, 'C[0-9]{3,}')
+"""
+
+DISTINCT_PURCHASES_SQL = "SELECT DISTINCT * FROM purchases"
+
+HISTORY_OF_2022_SQL = """
+SELECT * FROM customer_history WHERE effective_date BETWEEN DATE '2022-01-01' AND DATE '2022-12-31'
+"""
+
+
+def _type1_over_clean_changes(batch_filter: str, order: str) -> str:
+    cols = ["name", "address", "city", "segment", "credit_score", "effective_date", "is_current"]
+    last = ",\n  ".join(f"(list({c} ORDER BY {order}) FILTER (WHERE {c} IS NOT NULL))[-1] AS {c}" for c in cols)
+    pick = ",\n       ".join(f"coalesce(u.{c}, d.{c}) AS {c}" for c in cols)
+    return f"""
+WITH c AS ({CLEAN_CHANGES_SQL} AND {batch_filter}),
+u AS (SELECT customer_id,
+  {last}
+  FROM c GROUP BY customer_id)
+SELECT coalesce(d.customer_id, u.customer_id) AS customer_id,
+       {pick}
+FROM customer_dim d FULL JOIN u ON d.customer_id = u.customer_id
+"""
+
+
+# Type 1 load of batch 1, and of every batch in batch order.
+TYPE1_FIRST_BATCH_SQL = _type1_over_clean_changes("batch_id = 1", "effective_date NULLS FIRST, seq")
+TYPE1_ALL_BATCHES_SQL = _type1_over_clean_changes("true", "batch_id, effective_date NULLS FIRST, seq")
+
+# Type 2 load of batch 1 with run date 2025-02-01.
+TYPE2_FIRST_BATCH_SQL = f"""
+WITH u AS ({CLEAN_CHANGES_SQL} AND batch_id = 1),
+k AS (SELECT DISTINCT customer_id FROM u),
+h AS (
+  SELECT h.customer_id, h.name, h.address, h.city, h.segment, h.credit_score, h.effective_date,
+         CASE WHEN k.customer_id IS NOT NULL AND h.is_current THEN false ELSE h.is_current END AS is_current,
+         CASE WHEN k.customer_id IS NOT NULL AND h.is_current THEN DATE '2025-02-01' ELSE h.end_date END
+             AS end_date
+  FROM customer_history h LEFT JOIN k ON h.customer_id = k.customer_id),
+n AS (
+  SELECT customer_id, name, address, city, segment, credit_score, effective_date, rn = 1 AS is_current,
+         CASE WHEN rn = 1 THEN NULL ELSE DATE '2025-02-01' END AS end_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+                                     ORDER BY effective_date DESC NULLS LAST, seq DESC) AS rn FROM u)),
+a AS (SELECT * FROM h UNION ALL SELECT * FROM n)
+SELECT customer_id, name, address, city, segment, credit_score, effective_date, is_current,
+       CASE WHEN is_current = false AND end_date IS NULL THEN DATE '2025-02-01' ELSE end_date END AS end_date
+FROM a
+"""
+
+# Type 2 load of batch 1 re-chaining touched keys on effective dates.
+TYPE2_CHAINED_FIRST_BATCH_SQL = f"""
+WITH u AS ({CLEAN_CHANGES_SQL} AND batch_id = 1),
+k AS (SELECT DISTINCT customer_id FROM u),
+r AS (
+  SELECT h.customer_id, name, address, city, segment, credit_score, effective_date, end_date, 0 AS src,
+         NULL::BIGINT AS seq
+  FROM customer_history h WHERE h.customer_id IN (SELECT customer_id FROM k)
+  UNION ALL
+  SELECT customer_id, name, address, city, segment, credit_score, effective_date, NULL, 1, seq FROM u),
+c AS (
+  SELECT customer_id, name, address, city, segment, credit_score, effective_date,
+         lead(1) OVER w IS NULL AS is_current, lead(effective_date) OVER w AS end_date
+  FROM r
+  WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date NULLS FIRST, src,
+               CASE WHEN src = 0 THEN end_date END NULLS LAST, CASE WHEN src = 0 THEN name END NULLS FIRST,
+               CASE WHEN src = 0 THEN address END NULLS FIRST, CASE WHEN src = 0 THEN city END NULLS FIRST,
+               CASE WHEN src = 0 THEN segment END NULLS FIRST,
+               CASE WHEN src = 0 THEN credit_score END NULLS FIRST, seq))
+SELECT * FROM c
+UNION ALL
+SELECT * FROM customer_history WHERE customer_id NOT IN (SELECT customer_id FROM k)
+"""

@@ -123,3 +123,139 @@ def scd2_history(spark: SparkSession, base_dir: str, k: int = 1000) -> DataFrame
     """The first ``k`` history rows by key, newest version first."""
     return t2.scd2_history(_history(spark, base_dir), k=k)
 
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their own names.
+# A column's last non-NULL value per key in (effective_date NULLS FIRST, seq) order.
+LAST_CHANGE_VALUES_SQL = """
+SELECT customer_id,
+  (list(name ORDER BY effective_date NULLS FIRST, seq) FILTER (WHERE name IS NOT NULL))[-1] AS name,
+  (list(address ORDER BY effective_date NULLS FIRST, seq) FILTER (WHERE address IS NOT NULL))[-1] AS address,
+  (list(city ORDER BY effective_date NULLS FIRST, seq) FILTER (WHERE city IS NOT NULL))[-1] AS city,
+  (list(segment ORDER BY effective_date NULLS FIRST, seq) FILTER (WHERE segment IS NOT NULL))[-1] AS segment,
+  (list(credit_score ORDER BY effective_date NULLS FIRST, seq) FILTER (WHERE credit_score IS NOT NULL))[-1]
+      AS credit_score,
+  (list(effective_date ORDER BY effective_date NULLS FIRST, seq) FILTER (WHERE effective_date IS NOT NULL))[-1]
+      AS effective_date,
+  (list(is_current ORDER BY effective_date NULLS FIRST, seq) FILTER (WHERE is_current IS NOT NULL))[-1]
+      AS is_current
+FROM customer_changes GROUP BY customer_id
+"""
+
+TYPE1_UPSERT_SQL = f"""
+WITH u AS ({LAST_CHANGE_VALUES_SQL})
+SELECT coalesce(d.customer_id, u.customer_id) AS customer_id,
+       coalesce(u.name, d.name) AS name, coalesce(u.address, d.address) AS address,
+       coalesce(u.city, d.city) AS city, coalesce(u.segment, d.segment) AS segment,
+       coalesce(u.credit_score, d.credit_score) AS credit_score,
+       coalesce(u.effective_date, d.effective_date) AS effective_date,
+       coalesce(u.is_current, d.is_current) AS is_current
+FROM customer_dim d FULL JOIN u ON d.customer_id = u.customer_id
+"""
+
+UPDATE_ONLY_OVERLAY_SQL = f"""
+WITH u AS ({LAST_CHANGE_VALUES_SQL})
+SELECT d.customer_id,
+       coalesce(u.name, d.name) AS name, coalesce(u.address, d.address) AS address,
+       coalesce(u.city, d.city) AS city, coalesce(u.segment, d.segment) AS segment,
+       coalesce(u.credit_score, d.credit_score) AS credit_score,
+       coalesce(u.effective_date, d.effective_date) AS effective_date,
+       coalesce(u.is_current, d.is_current) AS is_current
+FROM customer_dim d LEFT JOIN u ON d.customer_id = u.customer_id
+"""
+
+INSERTED_CHANGE_ROWS_SQL = """
+SELECT * FROM customer_changes c
+WHERE NOT EXISTS (SELECT 1 FROM customer_dim d WHERE d.customer_id = c.customer_id)
+"""
+
+UNCHANGED_DIMENSION_ROWS_SQL = """
+SELECT * FROM customer_dim d
+WHERE NOT EXISTS (SELECT 1 FROM customer_changes c WHERE c.customer_id = d.customer_id)
+"""
+
+SEGMENT_CHANGES_SQL = """
+SELECT c.customer_id, d.segment AS old_segment, c.segment AS new_segment, c.effective_date, c.seq
+FROM customer_changes c JOIN customer_dim d ON c.customer_id = d.customer_id
+WHERE c.segment IS NOT NULL AND c.segment IS DISTINCT FROM d.segment
+"""
+
+UPSERT_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM (SELECT customer_id FROM customer_dim UNION SELECT customer_id FROM customer_changes))
+           AS total,
+       (SELECT count(DISTINCT customer_id) FROM customer_changes c
+         WHERE NOT EXISTS (SELECT 1 FROM customer_dim d WHERE d.customer_id = c.customer_id)) AS new
+"""
+
+CHANGE_KEYS_SQL = "SELECT DISTINCT customer_id FROM customer_changes"
+
+FIRST_CUSTOMERS_SQL = "SELECT * FROM customer_dim ORDER BY customer_id LIMIT 20"
+
+# Type 2 merge of the whole feed with run date 2026-01-01.
+TYPE2_MERGE_SQL = """
+WITH k AS (SELECT DISTINCT customer_id FROM customer_changes),
+h AS (
+  SELECT h.customer_id, h.name, h.address, h.city, h.segment, h.credit_score, h.effective_date,
+         CASE WHEN k.customer_id IS NOT NULL AND h.is_current THEN false ELSE h.is_current END AS is_current,
+         CASE WHEN k.customer_id IS NOT NULL AND h.is_current THEN DATE '2026-01-01' ELSE h.end_date END
+             AS end_date
+  FROM customer_history h LEFT JOIN k ON h.customer_id = k.customer_id),
+n AS (
+  SELECT customer_id, name, address, city, segment, credit_score, effective_date, rn = 1 AS is_current,
+         CASE WHEN rn = 1 THEN NULL ELSE DATE '2026-01-01' END AS end_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+                                     ORDER BY effective_date DESC NULLS LAST, seq DESC) AS rn
+        FROM customer_changes)),
+a AS (SELECT * FROM h UNION ALL SELECT * FROM n)
+SELECT customer_id, name, address, city, segment, credit_score, effective_date, is_current,
+       CASE WHEN is_current = false AND end_date IS NULL THEN DATE '2026-01-01' ELSE end_date END AS end_date
+FROM a
+"""
+
+TYPE2_MERGE_COUNTS_SQL = """
+WITH k AS (SELECT DISTINCT customer_id FROM customer_changes),
+t AS (SELECT CASE WHEN k.customer_id IS NULL THEN 'unchanged' WHEN h.is_current THEN 'expired'
+                  ELSE 'retained' END AS tag
+      FROM customer_history h LEFT JOIN k ON h.customer_id = k.customer_id
+      UNION ALL SELECT 'new' FROM customer_changes)
+SELECT count(*) AS total, count(*) FILTER (WHERE tag = 'unchanged') AS unchanged,
+       count(*) FILTER (WHERE tag = 'expired') AS expired, count(*) FILTER (WHERE tag = 'new') AS new,
+       count(*) FILTER (WHERE tag = 'retained') AS retained
+FROM t
+"""
+
+EXPIRED_CURRENT_VERSIONS_SQL = """
+SELECT customer_id, name, address, city, segment, credit_score, effective_date, false AS is_current,
+       DATE '2026-01-01' AS end_date
+FROM customer_history h
+WHERE is_current AND EXISTS (SELECT 1 FROM customer_changes c WHERE c.customer_id = h.customer_id)
+"""
+
+FILLED_END_DATES_SQL = """
+SELECT customer_id, name, address, city, segment, credit_score, effective_date, is_current,
+       CASE WHEN is_current = false AND end_date IS NULL THEN DATE '2025-01-01' ELSE end_date END AS end_date
+FROM customer_history
+"""
+
+CHAINED_HISTORY_SQL = """
+SELECT customer_id, name, address, city, segment, credit_score, effective_date,
+       lead(1) OVER w IS NULL AS is_current, lead(effective_date) OVER w AS end_date
+FROM customer_history
+WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date NULLS FIRST, end_date NULLS LAST,
+             name NULLS FIRST, address NULLS FIRST, city NULLS FIRST, segment NULLS FIRST,
+             credit_score NULLS FIRST)
+"""
+
+CURRENT_VERSIONS_SQL = "SELECT * FROM customer_history WHERE is_current"
+
+VERSIONS_VALID_ON_DATE_SQL = """
+SELECT * FROM customer_history
+WHERE effective_date <= DATE '2023-06-30' AND (end_date IS NULL OR DATE '2023-06-30' < end_date)
+"""
+
+HISTORY_NEWEST_FIRST_SQL = """
+SELECT * FROM customer_history
+ORDER BY customer_id, effective_date DESC, name NULLS FIRST, address NULLS FIRST, city NULLS FIRST,
+         segment NULLS FIRST, credit_score NULLS FIRST, is_current NULLS FIRST, end_date NULLS FIRST
+LIMIT 1000
+"""

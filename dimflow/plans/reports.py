@@ -110,3 +110,168 @@ def customer_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per customer: segment, versions, change rows, purchases and last purchase."""
     return rp.customer_overview(_t(spark, base_dir, "customer_dim"), _t(spark, base_dir, "customer_history"),
                                 _t(spark, base_dir, "customer_changes"), _t(spark, base_dir, "purchases"))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their own names.
+REVENUE_BY_CURRENT_SEGMENT_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchases)
+SELECT upper(trim(d.segment)) AS segment, upper(trim(p.currency)) AS currency, count(*) AS purchases,
+       CAST(sum(p.amount_cents) AS BIGINT) AS amount_cents
+FROM p LEFT JOIN customer_dim d ON p.customer_id = d.customer_id
+GROUP BY 1, 2
+"""
+
+REVENUE_BY_REGION_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchases)
+SELECT r.region, upper(trim(p.currency)) AS currency, count(*) AS purchases,
+       CAST(sum(p.amount_cents) AS BIGINT) AS amount_cents
+FROM p LEFT JOIN customer_dim d ON p.customer_id = d.customer_id LEFT JOIN city_regions r ON d.city = r.city
+GROUP BY 1, 2
+"""
+
+VERSIONS_PER_CUSTOMER_SQL = """
+SELECT customer_id, count(*) AS versions, count(*) FILTER (WHERE is_current) AS current_versions,
+       min(effective_date) AS first_effective, max(effective_date) AS last_effective
+FROM customer_history GROUP BY customer_id
+"""
+
+LATE_CHANGES_PER_BATCH_SQL = """
+WITH c AS (SELECT DISTINCT * FROM customer_changes),
+d AS (SELECT batch_id, CAST(loaded_at AS DATE) - effective_date AS delay FROM c)
+SELECT batch_id, count(*) AS rows, count(*) FILTER (WHERE delay > 7) AS late_rows,
+       CAST(max(delay) AS INT) AS max_delay_days
+FROM d GROUP BY batch_id
+"""
+
+HISTORY_GROWTH_SQL = """
+WITH m AS (SELECT date_trunc('month', effective_date)::DATE AS month, count(*) AS versions,
+                  count(DISTINCT customer_id) AS keys
+           FROM customer_history GROUP BY 1)
+SELECT month, versions, keys,
+       CAST(sum(versions) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+           AS total_versions
+FROM m
+"""
+
+BACKDATED_CHANGE_ROWS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM customer_changes),
+cur AS (SELECT customer_id, max(effective_date) AS current_effective_date FROM customer_history
+        WHERE is_current GROUP BY customer_id)
+SELECT c.customer_id, c.seq, c.effective_date, cur.current_effective_date
+FROM c JOIN cur ON c.customer_id = cur.customer_id
+WHERE c.effective_date < cur.current_effective_date
+"""
+
+ORPHAN_BUYERS_SQL = """
+SELECT customer_id, count(DISTINCT purchase_id) AS purchases, min(purchased_at) AS first_purchased_at,
+       max(purchased_at) AS last_purchased_at
+FROM purchases p
+WHERE customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM customer_dim d WHERE d.customer_id = p.customer_id)
+GROUP BY customer_id
+"""
+
+REPLAYED_SEQUENCES_SQL = "SELECT seq, count(*) AS copies FROM customer_changes GROUP BY seq HAVING count(*) > 1"
+
+CUSTOMER_OVERVIEW_SQL = """
+SELECT d.customer_id, d.segment,
+       (SELECT count(*) FROM customer_history h WHERE h.customer_id = d.customer_id) AS versions,
+       (SELECT count(DISTINCT seq) FROM customer_changes c WHERE c.customer_id = d.customer_id) AS changes,
+       (SELECT count(DISTINCT purchase_id) FROM purchases p WHERE p.customer_id = d.customer_id) AS purchases,
+       (SELECT max(purchased_at) FROM purchases p WHERE p.customer_id = d.customer_id) AS last_purchased_at
+FROM customer_dim d
+"""
+
+SNAPSHOT_CHANGES_SQL = """
+WITH o AS (SELECT * FROM customer_history WHERE is_current),
+n AS (SELECT * FROM customer_dim)
+SELECT customer_id, 'insert' AS status FROM n
+ WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.customer_id = n.customer_id)
+UNION ALL
+SELECT DISTINCT customer_id, 'delete' FROM o
+ WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.customer_id = o.customer_id)
+UNION ALL
+SELECT customer_id, 'update' FROM n
+ WHERE EXISTS (SELECT 1 FROM o WHERE o.customer_id = n.customer_id)
+   AND NOT EXISTS (SELECT 1 FROM o WHERE o.customer_id = n.customer_id
+       AND o.name IS NOT DISTINCT FROM n.name AND o.address IS NOT DISTINCT FROM n.address
+       AND o.city IS NOT DISTINCT FROM n.city AND o.segment IS NOT DISTINCT FROM n.segment
+       AND o.credit_score IS NOT DISTINCT FROM n.credit_score)
+"""
+
+DAMAGED_HISTORY_SQL = """
+WITH w AS (
+  SELECT *, lead(effective_date) OVER (PARTITION BY customer_id ORDER BY effective_date, end_date NULLS LAST)
+                AS next_eff,
+            lead(1) OVER (PARTITION BY customer_id ORDER BY effective_date, end_date NULLS LAST) AS has_next
+  FROM customer_history),
+a AS (
+  SELECT customer_id, count(*) FILTER (WHERE is_current) AS current_rows,
+         count(*) FILTER (WHERE is_current = false AND end_date IS NULL) AS closed_without_end,
+         count(*) FILTER (WHERE is_current IS NULL) AS null_flags,
+         count(*) FILTER (WHERE has_next IS NOT NULL AND (end_date IS NULL OR end_date > next_eff)) AS "overlaps",
+         count(*) FILTER (WHERE has_next IS NOT NULL AND end_date < next_eff) AS gaps
+  FROM w GROUP BY customer_id)
+SELECT * FROM a
+WHERE current_rows <> 1 OR closed_without_end > 0 OR null_flags > 0 OR "overlaps" > 0 OR gaps > 0
+"""
+
+COMPACTED_HISTORY_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER w AS pos,
+         CASE WHEN lag(1) OVER w IS NULL THEN 1
+              WHEN lag(name) OVER w IS NOT DISTINCT FROM name AND lag(address) OVER w IS NOT DISTINCT FROM address
+               AND lag(city) OVER w IS NOT DISTINCT FROM city AND lag(segment) OVER w IS NOT DISTINCT FROM segment
+               AND lag(credit_score) OVER w IS NOT DISTINCT FROM credit_score THEN 0 ELSE 1 END AS starts
+  FROM customer_history
+  WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date, end_date NULLS LAST, name NULLS FIRST,
+               address NULLS FIRST, city NULLS FIRST, segment NULLS FIRST, credit_score NULLS FIRST,
+               is_current NULLS FIRST)),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY pos) AS run FROM o)
+SELECT customer_id, arg_min(name, pos) AS name, arg_min(address, pos) AS address, arg_min(city, pos) AS city,
+       arg_min(segment, pos) AS segment, arg_min(credit_score, pos) AS credit_score,
+       min(effective_date) AS effective_date,
+       (list(is_current ORDER BY pos))[-1] AS is_current, (list(end_date ORDER BY pos))[-1] AS end_date
+FROM r GROUP BY customer_id, run
+"""
+
+SEGMENT_AT_MONTH_ENDS_SQL = """
+WITH m AS (SELECT last_day(d)::DATE AS month_end
+           FROM range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(d)),
+v AS (SELECT m.month_end, h.customer_id, h.segment,
+             row_number() OVER (PARTITION BY m.month_end, h.customer_id
+                                ORDER BY h.effective_date DESC, coalesce(h.is_current, false) DESC,
+                                         h.segment DESC NULLS LAST) AS rn
+      FROM m JOIN customer_history h ON h.effective_date <= m.month_end)
+SELECT month_end, segment, count(*) AS customers FROM v WHERE rn = 1 GROUP BY month_end, segment
+"""
+
+SEGMENT_ON_PURCHASE_DATE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchases),
+v AS (SELECT p.purchase_id, h.segment,
+             row_number() OVER (PARTITION BY p.purchase_id
+                                ORDER BY h.effective_date DESC, coalesce(h.is_current, false) DESC,
+                                         h.segment DESC NULLS LAST) AS rn
+      FROM p JOIN customer_history h
+        ON h.customer_id = p.customer_id AND h.effective_date <= CAST(p.purchased_at AS DATE))
+SELECT date_trunc('month', p.purchased_at)::DATE AS month, v.segment, p.currency, count(*) AS purchases,
+       CAST(sum(p.amount_cents) AS BIGINT) AS amount_cents
+FROM p LEFT JOIN (SELECT * FROM v WHERE rn = 1) v ON p.purchase_id = v.purchase_id
+GROUP BY 1, 2, 3
+"""
+
+ATTRIBUTE_CHANGES_PER_BATCH_SQL = """
+WITH c AS (SELECT DISTINCT * FROM customer_changes),
+j AS (SELECT c.batch_id,
+             d.customer_id IS NOT NULL AND c.name IS NOT NULL AND c.name IS DISTINCT FROM d.name AS name,
+             d.customer_id IS NOT NULL AND c.address IS NOT NULL AND c.address IS DISTINCT FROM d.address AS address,
+             d.customer_id IS NOT NULL AND c.city IS NOT NULL AND c.city IS DISTINCT FROM d.city AS city,
+             d.customer_id IS NOT NULL AND c.segment IS NOT NULL AND c.segment IS DISTINCT FROM d.segment AS segment,
+             d.customer_id IS NOT NULL AND c.credit_score IS NOT NULL
+                 AND c.credit_score IS DISTINCT FROM d.credit_score AS credit_score
+      FROM c LEFT JOIN customer_dim d ON c.customer_id = d.customer_id)
+SELECT batch_id, 'name' AS attribute, count(*) FILTER (WHERE name) AS changes FROM j GROUP BY batch_id
+UNION ALL SELECT batch_id, 'address', count(*) FILTER (WHERE address) FROM j GROUP BY batch_id
+UNION ALL SELECT batch_id, 'city', count(*) FILTER (WHERE city) FROM j GROUP BY batch_id
+UNION ALL SELECT batch_id, 'segment', count(*) FILTER (WHERE segment) FROM j GROUP BY batch_id
+UNION ALL SELECT batch_id, 'credit_score', count(*) FILTER (WHERE credit_score) FROM j GROUP BY batch_id
+"""

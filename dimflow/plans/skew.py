@@ -91,3 +91,37 @@ def customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     return sk.distinct_totals(_purchases(spark, base_dir), ["customer_id", "currency"], "purchase_id",
                               "amount_cents", count_name="purchases").withColumn(
         "amount_cents", F.col("amount_cents").cast("bigint"))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their own names.
+PURCHASES_OF_ONE_CUSTOMER_SQL = "SELECT * FROM purchases WHERE customer_id = 'C007'"
+
+PURCHASES_PER_CUSTOMER_SQL = "SELECT customer_id, count(*) AS count FROM purchases GROUP BY customer_id"
+
+PURCHASES_JOINED_TO_CUSTOMERS_SQL = """
+SELECT p.*, d.name, d.address, d.city, d.segment, d.credit_score, d.effective_date, d.is_current
+FROM purchases p JOIN customer_dim d ON p.customer_id = d.customer_id
+"""
+
+PURCHASES_LEFT_JOINED_TO_CUSTOMERS_SQL = """
+SELECT p.*, d.name, d.address, d.city, d.segment, d.credit_score, d.effective_date, d.is_current
+FROM purchases p LEFT JOIN customer_dim d ON p.customer_id = d.customer_id
+"""
+
+CUSTOMERS_WITH_ONE_PERCENT_SQL = """
+SELECT customer_id, count(*) AS count, count(*) / (SELECT count(*) FROM purchases) AS share
+FROM purchases WHERE customer_id IS NOT NULL GROUP BY customer_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM purchases)
+"""
+
+SALT_BUCKETS_PER_HOT_CUSTOMER_SQL = """
+WITH t AS (SELECT ceil(count(*) / 200) AS cap FROM purchases),
+c AS (SELECT customer_id, count(*) AS count FROM purchases WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, count, CAST(ceil(count / cap) AS INT) AS buckets FROM c, t WHERE ceil(count / cap) >= 2
+"""
+
+SPEND_PER_CUSTOMER_AND_CURRENCY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchases)
+SELECT customer_id, currency, count(*) AS purchases, CAST(sum(amount_cents) AS BIGINT) AS amount_cents
+FROM p GROUP BY customer_id, currency
+"""
