@@ -4,8 +4,10 @@ State lives in one folder:
 
 * ``batches/<batch>/<attempt>/`` -- each attempt's result and quarantined rows, always a
   new folder, so a half-written attempt from a crash is never read or overwritten;
-* ``ledger/batch=<batch>/`` -- written last, after the result is complete.  It names
-  the attempt that holds the result and is the commit point of the batch.
+* ``ledger/<batch>`` -- a small marker file written last, after the result is complete.
+  It names the attempt that holds the result and is the commit point of the batch;
+* ``quarantine/<run>/`` -- rows with malformed keys, partitioned by batch, written once
+  per run before the first batch.
 
 On restart the ledger is read (one row per applied batch), the last committed result
 becomes the input, and the first unapplied batch is next.  Each batch's result is read
@@ -20,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from dimflow.session import path_exists
+from dimflow.session import list_names, path_exists, read_marker, write_marker
 from dimflow.sources.ingest import split_valid
 from dimflow.sources.storage import write_new, write_report
 
@@ -37,9 +39,7 @@ class BatchStep:
 def applied_batches(spark: SparkSession, state_dir: str) -> dict[int, str]:
     """Committed batches and the folders holding their results."""
     ledger = f"{state_dir}/ledger"
-    if not path_exists(spark, ledger):
-        return {}
-    return {int(r[0]): r[1] for r in spark.read.parquet(ledger).select("batch_id", "result").collect()}
+    return {int(n): read_marker(spark, f"{ledger}/{n}") for n in list_names(spark, ledger) if n.isdigit()}
 
 
 def load_batches(spark: SparkSession, initial: DataFrame, changes: DataFrame, state_dir: str, step: BatchStep,
@@ -57,18 +57,18 @@ def load_batches(spark: SparkSession, initial: DataFrame, changes: DataFrame, st
     if done:
         current = step.read(spark, done[max(done)])
     todo = [b for b in batches if b not in done and (not done or b > max(done))]
-    for i, b in enumerate(todo):
-        if max_batches is not None and i >= max_batches:
-            break
+    if max_batches is not None:
+        todo = todo[:max_batches]
+    if todo:
+        bad = split_valid(changes.where(F.col(batch_col).isin(todo)), key)[1]
+        write_new(bad, f"{state_dir}/quarantine/{uuid.uuid4().hex}", [batch_col])
+    for b in todo:
         attempt = f"{state_dir}/batches/{b:06d}/{uuid.uuid4().hex}"
         rows = changes.where(F.col(batch_col) == F.lit(b))
-        valid, bad = split_valid(rows, key)
-        clean = valid.dropDuplicates([seq_col])
-        write_new(bad, f"{attempt}/quarantine")
+        clean = split_valid(rows, key)[0].dropDuplicates([seq_col])
         result_path = step.write(step.apply(current, clean, b), f"{attempt}/result")
         if step.report is not None:
             write_report(spark, f"{attempt}/report", step.report(current, clean, b))
-        spark.createDataFrame([(b, result_path)], "batch_id int, result string") \
-            .write.mode("errorifexists").parquet(f"{state_dir}/ledger/batch={b}")
+        write_marker(spark, f"{state_dir}/ledger/{b:06d}", result_path)
         current = step.read(spark, result_path)
     return current

@@ -100,14 +100,12 @@ def scd3_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataF
 SCD1_STEP = BatchStep(
     apply=lambda cur, rows, b: t1.scd1_apply(cur, rows, order_by=ORDER),
     write=write_new,
-    read=lambda spark, p: _read_dim(spark, p),
-    report=lambda cur, rows, b: ch.upsert_stats(cur, rows).first().asDict())
+    read=lambda spark, p: _read_dim(spark, p))
 
 SCD2_STEP = BatchStep(
     apply=lambda cur, rows, b: t2.scd2_apply(cur, rows, order_by=ORDER, run_date=run_date_of(b)),
     write=write_by_month,
-    read=_read_history,
-    report=lambda cur, rows, b: t2.scd2_stats(cur, rows).first().asDict())
+    read=_read_history)
 
 SCD3_STEP = BatchStep(
     apply=lambda cur, rows, b: t3.scd3_apply(cur, rows, order_by=ORDER),

@@ -83,3 +83,30 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` stored as ``<name>.parquet`` in ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file at ``path`` (a commit marker); fails if it exists."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """Contents of a marker written by :func:`write_marker`."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimflow.session import path_exists
+from dimflow.session import list_names, read_marker, write_marker
 
 
 class SnapshotSink:
@@ -32,9 +32,7 @@ class SnapshotSink:
 
     def _ledger(self) -> dict[int, str]:
         path = f"{self.state_dir}/ledger"
-        if not path_exists(self.spark, path):
-            return {}
-        return {int(r[0]): r[1] for r in self.spark.read.parquet(path).select("epoch", "snapshot").collect()}
+        return {int(n): read_marker(self.spark, f"{path}/{n}") for n in list_names(self.spark, path) if n.isdigit()}
 
     def current(self) -> DataFrame:
         """The latest committed snapshot (the initial state before any batch)."""
@@ -48,5 +46,4 @@ class SnapshotSink:
         state = self.read(self.spark, ledger[max(ledger)]) if ledger else self.initial
         snapshot = f"{self.state_dir}/snapshots/{epoch_id:09d}-{uuid.uuid4().hex}"
         self.write(self.apply(state, batch), snapshot)
-        self.spark.createDataFrame([(int(epoch_id), snapshot)], "epoch long, snapshot string") \
-            .write.mode("errorifexists").parquet(f"{self.state_dir}/ledger/e={epoch_id}")
+        write_marker(self.spark, f"{self.state_dir}/ledger/{int(epoch_id):09d}", snapshot)
