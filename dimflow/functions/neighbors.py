@@ -22,35 +22,35 @@ def neighbor(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Colu
 
     ``key_order`` is a comparable struct giving the row order (see ``order_key``) and
     ``bucket`` must never decrease as ``key_order`` grows.  ``direction`` is ``"next"``
-    or ``"prev"``.  ``out`` is NULL on the last (first) row of each key.
+    or ``"prev"``.  ``out`` is NULL on the last (first) row of each key.  Keys must not be
+    NULL.
+
+    Plan: one shuffle of the rows by (key, bucket) for the window.  The first row of each
+    bucket (one per bucket) feeds a small per-key window that finds each bucket's
+    successor, and a left join on (key, bucket) patches the bucket's last row; the large
+    side of that join is already partitioned by (key, bucket), so only the small side moves.
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
     fwd = direction == "next"
     base = df.withColumn("_nb_ok", key_order).withColumn("_nb_bk", bucket)
-    part = [*keys, "_nb_bk"]
     payload = F.struct(*[F.col(c) for c in cols])
     okc = F.col("_nb_ok")
-    w = Window.partitionBy(*part).orderBy(okc.asc() if fwd else okc.desc())
+    w = Window.partitionBy(*keys, "_nb_bk").orderBy(okc.asc() if fwd else okc.desc())
     marked = (base.withColumn(out, F.lead(payload).over(w))
-              .withColumn("_nb_has", F.lead(F.lit(True)).over(w)))
+              .withColumn("_nb_last", F.lead(F.lit(True)).over(w).isNull())
+              .withColumn("_nb_first", F.lag(F.lit(True)).over(w).isNull()))
 
-    edge = F.min_by(payload, okc) if fwd else F.max_by(payload, okc)
-    edges = base.groupBy(*part).agg(edge.alias("_nb_edge"))
     bk = F.col("_nb_bk")
     w2 = Window.partitionBy(*keys).orderBy(bk.asc() if fwd else bk.desc())
-    adjacent = edges.select(*[F.col(k).alias(f"_nb_k_{i}") for i, k in enumerate(keys)],
-                            bk.alias("_nb_kb"), F.lead("_nb_edge").over(w2).alias("_nb_adj"))
-
-    inner = marked.where(F.col("_nb_has").isNotNull())
-    boundary = marked.where(F.col("_nb_has").isNull())
-    cond = reduce(lambda a, b: a & b,
-                  [boundary[k].eqNullSafe(adjacent[f"_nb_k_{i}"]) for i, k in enumerate(keys)],
-                  boundary["_nb_bk"] == adjacent["_nb_kb"])
-    boundary = (boundary.join(adjacent, cond, "left")
-                .withColumn(out, F.col("_nb_adj")))
-    cols_out = [c for c in marked.columns if not c.startswith("_nb_")]
-    return inner.select(*cols_out).unionByName(boundary.select(*cols_out))
+    adjacent = (marked.where(F.col("_nb_first"))
+                .select(*[F.col(k).alias(f"_nb_k_{i}") for i, k in enumerate(keys)], bk.alias("_nb_kb"),
+                        F.lead(payload).over(w2).alias("_nb_adj")))
+    cond = reduce(lambda a, b: a & b, [marked[k] == adjacent[f"_nb_k_{i}"] for i, k in enumerate(keys)],
+                  marked["_nb_bk"] == adjacent["_nb_kb"])
+    joined = marked.join(adjacent, cond, "left").withColumn(
+        out, F.when(F.col("_nb_last"), F.col("_nb_adj")).otherwise(F.col(out)))
+    return joined.select(*[c for c in marked.columns if not c.startswith("_nb_")])
 
 
 def day_bucket(name: str) -> Column:
