@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dimflow.operators import history as hi, reports as rp
+from dimflow.operators.skew import distinct_totals
 from dimflow.plans.loads import scd3_load_all_batches
 from dimflow.sources.tables import read_table
 
@@ -14,18 +15,24 @@ def _t(spark, base_dir, name):
 
 
 def purchases_segment_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly purchases and spend by the segment each buyer had on the purchase date."""
-    purchases = rp.dedupe(_t(spark, base_dir, "purchases"), "purchase_id")
-    span = purchases.agg(F.min("purchased_at").alias("lo"), F.max("purchased_at").alias("hi")).first()
-    if span["lo"] is None:
-        lo = hi_ = None
-    else:
-        lo, hi_ = span["lo"].date().isoformat(), span["hi"].date().isoformat()
-    joined = hi.as_of_join(purchases, _t(spark, base_dir, "customer_history"), "customer_id",
-                           F.col("purchased_at"), "segment", lo=lo, hi=hi_)
-    return (joined.withColumn("month", F.trunc(F.to_date("purchased_at"), "month"))
+    """Monthly purchases and spend by the segment each buyer had on the purchase date.
+
+    The fact is first reduced to one row per (buyer, day, currency) with distinct-purchase
+    counts and sums, which is the only full shuffle of the fact and spreads a hot buyer by
+    purchase id; only that summary takes part in the point-in-time join with history.
+    """
+    raw = _t(spark, base_dir, "purchases")
+    span = raw.agg(F.min("purchased_at").alias("lo"), F.max("purchased_at").alias("hi")).first()
+    lo, hi_ = ((span["lo"].date().isoformat(), span["hi"].date().isoformat())
+               if span["lo"] is not None else (None, None))
+    per_day = distinct_totals(raw.withColumn("day", F.to_date("purchased_at")), ["customer_id", "day", "currency"],
+                              "purchase_id", "amount_cents", count_name="purchases")
+    joined = hi.as_of_join(per_day, _t(spark, base_dir, "customer_history"), "customer_id", F.col("day"),
+                           "segment", lo=lo, hi=hi_)
+    return (joined.withColumn("month", F.trunc("day", "month"))
             .groupBy("month", "segment", "currency")
-            .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount_cents").cast("bigint").alias("amount_cents")))
+            .agg(F.sum("purchases").cast("bigint").alias("purchases"),
+                 F.sum("amount_cents").cast("bigint").alias("amount_cents")))
 
 
 def revenue_by_segment_current(spark: SparkSession, base_dir: str) -> DataFrame:
