@@ -15,25 +15,35 @@ from dimflow.operators.common import (DEFAULT_KEYS, DEFAULT_ORDER, check_keys, c
                                       qcol, split_null_keys)
 
 
+def _collapse(valid: DataFrame, keys: list[str], order_by: Sequence[str], columns: list[str],
+              total_order: bool) -> DataFrame:
+    ok = order_key(valid, order_by, tie_break=() if total_order else columns)
+    return (valid.withColumn("_ok", ok)
+            .groupBy(*[col(k) for k in keys])
+            .agg(*[last_non_null(c, F.col("_ok")).alias(c) for c in columns]))
+
+
 def collapse_updates(updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
                      order_by: Sequence[str] = DEFAULT_ORDER,
-                     columns: Sequence[str] | None = None) -> DataFrame:
+                     columns: Sequence[str] | None = None, total_order: bool = False) -> DataFrame:
     """One row per key holding each column's last non-NULL value in ``order_by`` order.
 
     This equals applying the key's rows one at a time where NULL means "keep".  It is a
     single grouped aggregate of ``max_by`` over a struct order, which Spark combines on
     each map task before the shuffle, so a key with millions of rows costs one row per
     task to move.  Rows with a NULL key are passed through unchanged, one row each.
+
+    Rows that tie on ``order_by`` are ordered by their attribute values.  Pass
+    ``total_order=True`` when ``order_by`` never ties between differing rows (for example
+    it ends with a sequence number whose repeats are identical copies): the order value
+    then holds only ``order_by``, which makes every comparison cheaper.
     """
     keys = check_keys(updates, keys)
     if columns is None:
         columns = updates.columns
     columns = [c for c in columns if c not in keys]
     valid, null_rows = split_null_keys(updates, keys)
-    ok = order_key(valid, order_by, tie_break=columns)
-    collapsed = (valid.withColumn("_ok", ok)
-                 .groupBy(*[col(k) for k in keys])
-                 .agg(*[last_non_null(c, F.col("_ok")).alias(c) for c in columns]))
+    collapsed = _collapse(valid, keys, order_by, columns, total_order)
     return collapsed.unionByName(null_rows.select(*[col(c) for c in [*keys, *columns]]))
 
 
@@ -52,12 +62,12 @@ def _merge_values(dim: DataFrame, collapsed: DataFrame, keys: list[str], how: st
 
 
 def overlay_updates(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
-                    order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+                    order_by: Sequence[str] = DEFAULT_ORDER, total_order: bool = False) -> DataFrame:
     """Update-only merge: stored rows take the batch's latest non-NULL values; no inserts."""
     keys = check_keys(dim, keys)
     cols = [c for c in dim.columns if c not in keys and c in updates.columns]
     valid, _ = split_null_keys(updates, keys)
-    collapsed = collapse_updates(valid, keys, order_by, cols)
+    collapsed = _collapse(valid, keys, order_by, cols, total_order)
     return _merge_values(dim, collapsed, keys, "left")
 
 

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from dimflow.operators.changes import _merge_values, collapse_updates
+from dimflow.operators.changes import _collapse, _merge_values
 from dimflow.operators.common import (DEFAULT_KEYS, DEFAULT_ORDER, check_keys, conform_columns,
                                       split_null_keys)
 
 
 def scd1_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
-               order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+               order_by: Sequence[str] = DEFAULT_ORDER, total_order: bool = False) -> DataFrame:
     """Type 1 upsert of ``updates`` into ``dim``.
 
     Each non-key column takes the key's last non-NULL batch value in ``order_by`` order,
@@ -22,9 +22,10 @@ def scd1_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
 
     Plan: the batch collapses to one row per key with a partial aggregate, then one full
     outer join on the key reads the dimension once.  Columns keep the dimension's order.
+    ``total_order`` is as in :func:`dimflow.operators.changes.collapse_updates`.
     """
     keys = check_keys(dim, keys)
     cols = [c for c in dim.columns if c not in keys and c in updates.columns]
     valid, null_rows = split_null_keys(updates, keys)
-    merged = _merge_values(dim, collapse_updates(valid, keys, order_by, cols), keys, "full")
+    merged = _merge_values(dim, _collapse(valid, keys, order_by, cols, total_order), keys, "full")
     return merged.unionByName(conform_columns(null_rows, dim, fill_missing=True))

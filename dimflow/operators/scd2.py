@@ -128,7 +128,8 @@ def _touched(dim: DataFrame, key_set: DataFrame, keys: list[str]) -> DataFrame:
 
 def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
                order_by: Sequence[str] = DEFAULT_ORDER, run_date=None, close_at: str = "run_date",
-               effective_col: str = EFFECTIVE, current_col: str = CURRENT, end_col: str = END) -> DataFrame:
+               effective_col: str = EFFECTIVE, current_col: str = CURRENT, end_col: str = END,
+               total_order: bool = False) -> DataFrame:
     """Type 2 merge of a batch into a history table.
 
     With ``close_at="run_date"``: history rows of keys not in the batch are kept; the
@@ -138,14 +139,16 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     Finally closed rows without an end get the run date.  Row count = history + batch,
     even for replays and rows equal to the current version.
 
-    With ``close_at="next_effective"`` see :func:`scd2_apply_chained`.
+    With ``close_at="next_effective"`` see :func:`scd2_apply_chained`.  ``total_order``
+    is as in :func:`dimflow.operators.changes.collapse_updates`.
 
     Plan: one partial aggregate gives each touched key's last order value; the history is
     left-joined to that key set once, and the batch joined to it (the skewed side, which
     adaptive execution splits).  No window spans a whole key.
     """
     if close_at == "next_effective":
-        return scd2_apply_chained(dim, updates, keys, order_by, effective_col, current_col, end_col)
+        return scd2_apply_chained(dim, updates, keys, order_by, effective_col, current_col, end_col,
+                                  total_order=total_order)
     if close_at != "run_date":
         raise ValueError("close_at must be 'run_date' or 'next_effective'")
     keys = check_keys(dim, keys)
@@ -156,7 +159,7 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     missing = [c for c in dim.columns if c not in valid.columns and c not in (end_col, current_col)]
     if missing:
         raise ValueError(f"update columns {missing} are missing")
-    ok = order_key(valid, order_by, tie_break=[effective_col, *attrs])
+    ok = order_key(valid, order_by, tie_break=() if total_order else [effective_col, *attrs])
     u = valid.withColumn("_ok", ok)
     last = u.groupBy(*[col(k) for k in keys]).agg(F.max("_ok").alias("_mx"))
 
@@ -187,7 +190,7 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
 def scd2_apply_chained(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
                        order_by: Sequence[str] = DEFAULT_ORDER, effective_col: str = EFFECTIVE,
                        current_col: str = CURRENT, end_col: str = END,
-                       keep_order_columns: bool = False) -> DataFrame:
+                       keep_order_columns: bool = False, total_order: bool = False) -> DataFrame:
     """Type 2 merge that re-chains every touched key's versions on effective dates.
 
     Keys not in the batch keep their rows.  For a touched key, stored and new rows order
@@ -199,6 +202,8 @@ def scd2_apply_chained(dim: DataFrame, updates: DataFrame, keys: Sequence[str] =
     With ``keep_order_columns`` the batch's ordering columns (such as ``seq``) are kept in
     the output; stored rows that carry them then sort like new rows, so loading batches
     one after another orders same-day versions exactly as one combined load would.
+    With ``total_order`` new rows order by ``order_by`` alone (see
+    :func:`dimflow.operators.changes.collapse_updates`).
     """
     keys = check_keys(dim, keys)
     dim = scd2_init(dim, end_col)
@@ -230,7 +235,7 @@ def scd2_apply_chained(dim: DataFrame, updates: DataFrame, keys: Sequence[str] =
                   F.when(is_stored, col(end_col)).alias("o3"),
                   *[F.when(is_stored, col(a)).alias(f"s{i}") for i, a in enumerate(orderable)],
                   *[F.when(is_new, col(c)).alias(f"n{i}") for i, c in enumerate(extra)],
-                  *[F.when(is_new, col(a)).alias(f"t{i}") for i, a in enumerate(orderable)])
+                  *[F.when(is_new, col(a)).alias(f"t{i}") for i, a in enumerate(() if total_order else orderable)])
     chained = _chain(rows, keys, ok, effective_col, current_col, end_col)
     nulls = scd2_open_versions(null_rows, current_col, end_col)
     nulls = nulls.select(*[col(c) for c in base_cols], *with_extra(nulls))

@@ -43,7 +43,7 @@ def scd3_init(dim: DataFrame, tracked: str = "segment", previous_col: str | None
 def scd3_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
                order_by: Sequence[str] = DEFAULT_ORDER, tracked: str = "segment",
                date_col: str = "effective_date", previous_col: str | None = None,
-               change_col: str = "change_date") -> DataFrame:
+               change_col: str = "change_date", total_order: bool = False) -> DataFrame:
     """Type 3 merge of ``updates`` into ``dim`` on column ``tracked``.
 
     Rows apply one at a time per key in ``order_by`` order.  A set tracked value that
@@ -53,7 +53,8 @@ def scd3_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     value, no change date); its later rows apply as changes.  Output has one row per key,
     the dimension's columns then the two added ones.  Passing ``order_by`` that starts
     with a batch number applies several batches in one pass (only the latest previous
-    value survives).
+    value survives).  ``total_order`` is as in
+    :func:`dimflow.operators.changes.collapse_updates`.
     """
     keys = check_keys(dim, keys)
     previous_col = previous_col or f"previous_{tracked}"
@@ -66,7 +67,7 @@ def scd3_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     kcols = [col(k) for k in keys]
     t = col(tracked)
     # Order value carrying the change date as its last field, so min/max also yield it.
-    u = valid.withColumn("_ok", F.struct(order_key(valid, order_by, tie_break=upd_cols).alias("o"),
+    u = valid.withColumn("_ok", F.struct(order_key(valid, order_by, tie_break=() if total_order else upd_cols).alias("o"),
                                          col(date_col).alias("d")))
     ok = F.col("_ok")
 
@@ -129,9 +130,9 @@ def scd3_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
 
 def scd3_apply_batches(dim: DataFrame, batches: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
                        batch_col: str = "batch_id", order_by: Sequence[str] = DEFAULT_ORDER,
-                       tracked: str = "segment") -> DataFrame:
+                       tracked: str = "segment", total_order: bool = False) -> DataFrame:
     """Apply successive batches (rows tagged by ``batch_col``) in one pass, batch order first."""
-    return scd3_apply(dim, batches, keys, [batch_col, *order_by], tracked)
+    return scd3_apply(dim, batches, keys, [batch_col, *order_by], tracked, total_order=total_order)
 
 
 def scd3_current_previous(dim: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, tracked: str = "segment",

@@ -12,6 +12,7 @@ from dimflow.sources.storage import read_by_month, write_by_month, write_new, wr
 from dimflow.sources.tables import (CHANGE_COLUMNS, DIM_COLUMNS, HISTORY_COLUMNS, PURCHASE_COLUMNS, SCHEMAS,
                                     read_table)
 
+# Batches are de-duplicated on seq, so this order is total and needs no attribute tie-break.
 ORDER = ["effective_date", "seq"]
 FIRST_BATCH_MONTH = "2025-01-01"
 
@@ -57,7 +58,7 @@ def scd1_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataF
     clean, bad = _batch_rows(spark, base_dir, batch)
     out = new_folder(spark, "scd1_load_batch")
     write_new(bad, out + "/quarantine")
-    write_new(t1.scd1_apply(dim, clean, order_by=ORDER), out + "/dimension")
+    write_new(t1.scd1_apply(dim, clean, order_by=ORDER, total_order=True), out + "/dimension")
     stats = ch.upsert_stats(dim, clean).first()
     write_report(spark, out + "/report", {"batch": batch, "total": stats["total"], "new": stats["new"]})
     return _read_dim(spark, out + "/dimension")
@@ -69,7 +70,8 @@ def scd2_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataF
     clean, bad = _batch_rows(spark, base_dir, batch)
     out = new_folder(spark, "scd2_load_batch")
     write_new(bad, out + "/quarantine")
-    write_by_month(t2.scd2_apply(history, clean, order_by=ORDER, run_date=run_date_of(batch)), out + "/history")
+    merged = t2.scd2_apply(history, clean, order_by=ORDER, total_order=True, run_date=run_date_of(batch))
+    write_by_month(merged, out + "/history")
     stats = t2.scd2_stats(history, clean).first().asDict()
     write_report(spark, out + "/report", {"batch": batch, **stats})
     return _read_history(spark, out + "/history")
@@ -81,7 +83,7 @@ def scd2_load_batch_chained(spark: SparkSession, base_dir: str, batch: int = 1)
     clean, bad = _batch_rows(spark, base_dir, batch)
     out = new_folder(spark, "scd2_load_batch_chained")
     write_new(bad, out + "/quarantine")
-    write_by_month(t2.scd2_apply_chained(history, clean, order_by=ORDER), out + "/history")
+    write_by_month(t2.scd2_apply_chained(history, clean, order_by=ORDER, total_order=True), out + "/history")
     return _read_history(spark, out + "/history")
 
 
@@ -91,24 +93,25 @@ def scd3_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataF
     clean, bad = _batch_rows(spark, base_dir, batch)
     out = new_folder(spark, "scd3_load_batch")
     write_new(bad, out + "/quarantine")
-    path = write_new(t3.scd3_apply(dim, clean, order_by=ORDER), out + "/dimension")
+    path = write_new(t3.scd3_apply(dim, clean, order_by=ORDER, total_order=True), out + "/dimension")
     result = spark.read.parquet(path)
     write_report(spark, out + "/report", {"batch": batch, "total": result.count()})
     return result.select(*DIM_COLUMNS, "previous_segment", "change_date")
 
 
 SCD1_STEP = BatchStep(
-    apply=lambda cur, rows, b: t1.scd1_apply(cur, rows, order_by=ORDER),
+    apply=lambda cur, rows, b: t1.scd1_apply(cur, rows, order_by=ORDER, total_order=True),
     write=write_new,
     read=lambda spark, p: _read_dim(spark, p))
 
 SCD2_STEP = BatchStep(
-    apply=lambda cur, rows, b: t2.scd2_apply(cur, rows, order_by=ORDER, run_date=run_date_of(b)),
+    apply=lambda cur, rows, b: t2.scd2_apply(cur, rows, order_by=ORDER, total_order=True,
+                                             run_date=run_date_of(b)),
     write=write_by_month,
     read=_read_history)
 
 SCD3_STEP = BatchStep(
-    apply=lambda cur, rows, b: t3.scd3_apply(cur, rows, order_by=ORDER),
+    apply=lambda cur, rows, b: t3.scd3_apply(cur, rows, order_by=ORDER, total_order=True),
     write=write_new,
     read=lambda spark, p: _read_dim(spark, p, [*DIM_COLUMNS, "previous_segment", "change_date"]))
 

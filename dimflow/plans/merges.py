@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dimflow.operators import changes as ch, scd1 as t1, scd2 as t2, scd3 as t3
 from dimflow.sources.tables import DIM_COLUMNS, read_table
 
+# Changes apply in effective_date then seq order.  Rows sharing a seq are copies, so this
+# order never ties between differing rows and the merges need no attribute tie-break.
 ORDER = ["effective_date", "seq"]
 RUN_DATE = "2026-01-01"
 
@@ -30,17 +32,19 @@ def _history(spark, base_dir):
 
 def scd1_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type 1 upsert of the whole change feed into the dimension."""
-    return t1.scd1_apply(_dim(spark, base_dir), _changes(spark, base_dir), order_by=ORDER)
+    return t1.scd1_apply(_dim(spark, base_dir), _changes(spark, base_dir), order_by=ORDER, total_order=True)
 
 
 def collapse_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per changed customer with each column's latest non-null value."""
-    return ch.collapse_updates(_changes(spark, base_dir), order_by=ORDER, columns=DIM_COLUMNS[1:])
+    return ch.collapse_updates(_changes(spark, base_dir), order_by=ORDER, columns=DIM_COLUMNS[1:],
+                               total_order=True)
 
 
 def overlay_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Update-only merge: stored customers take the latest non-null change values."""
-    return ch.overlay_updates(_dim(spark, base_dir), _changes(spark, base_dir), order_by=ORDER)
+    return ch.overlay_updates(_dim(spark, base_dir), _changes(spark, base_dir), order_by=ORDER,
+                              total_order=True)
 
 
 def new_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +79,8 @@ def first_by_key(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
 
 def scd3_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type 3 merge of the whole feed on segment."""
-    return t3.scd3_apply(_dim(spark, base_dir), _changes(spark, base_dir), order_by=ORDER, tracked="segment")
+    return t3.scd3_apply(_dim(spark, base_dir), _changes(spark, base_dir), order_by=ORDER,
+                         tracked="segment", total_order=True)
 
 
 def scd3_current_previous(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,7 +90,7 @@ def scd3_current_previous(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scd2_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type 2 merge of the whole feed into stored history, closing on the run date."""
-    return t2.scd2_apply(_history(spark, base_dir), _changes(spark, base_dir), order_by=ORDER,
+    return t2.scd2_apply(_history(spark, base_dir), _changes(spark, base_dir), order_by=ORDER, total_order=True,
                          run_date=RUN_DATE)
 
 

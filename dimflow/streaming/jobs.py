@@ -72,7 +72,7 @@ def _snapshot_stream(spark: SparkSession, base_dir: str, name: str, initial: Dat
 def stream_scd1_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type 1 dimension kept current from the change stream; arrival (seq) order wins."""
     sink = _snapshot_stream(spark, base_dir, "stream_scd1_upsert", read_table(spark, base_dir, "customer_dim"),
-                            lambda cur, b: t1.scd1_apply(cur, b, order_by=["seq"]))
+                            lambda cur, b: t1.scd1_apply(cur, b, order_by=["seq"], total_order=True))
     return sink.current().select(*DIM_COLUMNS)
 
 
@@ -80,7 +80,7 @@ def stream_scd3_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type 3 segment history kept from the change stream in arrival order."""
     initial = t3.scd3_init(read_table(spark, base_dir, "customer_dim"))
     sink = _snapshot_stream(spark, base_dir, "stream_scd3_segment", initial,
-                            lambda cur, b: t3.scd3_apply(cur, b, order_by=["seq"]))
+                            lambda cur, b: t3.scd3_apply(cur, b, order_by=["seq"], total_order=True))
     return sink.current().select(*DIM_COLUMNS, "previous_segment", "change_date")
 
 
@@ -99,7 +99,7 @@ def stream_scd2_chained(spark: SparkSession, base_dir: str) -> DataFrame:
 
     sink = _snapshot_stream(spark, base_dir, "stream_scd2_chained", initial,
                             lambda cur, b: t2.scd2_apply_chained(cur, b, order_by=["effective_date", "seq"],
-                                                                 keep_order_columns=True),
+                                                                 keep_order_columns=True, total_order=True),
                             read=read, write=lambda df, p: write_by_month(df, p))
     return sink.current().select(*HISTORY_COLUMNS)
 
