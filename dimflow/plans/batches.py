@@ -12,6 +12,11 @@ State lives in one folder:
 On restart the ledger is read (one row per applied batch), the last committed result
 becomes the input, and the first unapplied batch is next.  Each batch's result is read
 back from storage before the next batch, which also cuts the plan's lineage.
+
+A step that can apply several batches in one pass (``apply_many``, for merges where
+that equals applying them in turn) catches up on all pending batches with one read and
+one write of the table instead of one per batch.  The group's last batch is committed
+first, so a stop between markers never makes an already applied batch pending again.
 """
 
 from __future__ import annotations
@@ -29,11 +34,12 @@ from dimflow.sources.storage import write_new, write_report
 
 @dataclass
 class BatchStep:
-    """How to apply one batch and how to store and re-read the result."""
+    """How to apply one batch (or several at once) and how to store and re-read the result."""
     apply: Callable[[DataFrame, DataFrame, int], DataFrame]
     write: Callable[[DataFrame, str], str]
     read: Callable[[SparkSession, str], DataFrame]
     report: Callable[[DataFrame, DataFrame, int], dict] | None = None
+    apply_many: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
 
 def applied_batches(spark: SparkSession, state_dir: str) -> dict[int, str]:
@@ -62,13 +68,17 @@ def load_batches(spark: SparkSession, initial: DataFrame, changes: DataFrame, st
     if todo:
         bad = split_valid(changes.where(F.col(batch_col).isin(todo)), key)[1]
         write_new(bad, f"{state_dir}/quarantine/{uuid.uuid4().hex}", [batch_col])
-    for b in todo:
-        attempt = f"{state_dir}/batches/{b:06d}/{uuid.uuid4().hex}"
-        rows = changes.where(F.col(batch_col) == F.lit(b))
+    groups = [todo] if todo and step.apply_many is not None and step.report is None else [[b] for b in todo]
+    for group in groups:
+        last = group[-1]
+        attempt = f"{state_dir}/batches/{last:06d}/{uuid.uuid4().hex}"
+        rows = changes.where(F.col(batch_col).isin(group))
         clean = split_valid(rows, key)[0].dropDuplicates([seq_col])
-        result_path = step.write(step.apply(current, clean, b), f"{attempt}/result")
+        merged = step.apply(current, clean, last) if len(group) == 1 else step.apply_many(current, clean)
+        result_path = step.write(merged, f"{attempt}/result")
         if step.report is not None:
-            write_report(spark, f"{attempt}/report", step.report(current, clean, b))
-        write_marker(spark, f"{state_dir}/ledger/{b:06d}", result_path)
+            write_report(spark, f"{attempt}/report", step.report(current, clean, last))
+        for b in reversed(group):
+            write_marker(spark, f"{state_dir}/ledger/{b:06d}", result_path)
         current = step.read(spark, result_path)
     return current

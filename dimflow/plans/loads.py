@@ -99,10 +99,14 @@ def scd3_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataF
     return result.select(*DIM_COLUMNS, "previous_segment", "change_date")
 
 
+# Types 1 and 3 apply several pending batches in one pass ordered by batch first, which
+# equals applying them one after another.  Type 2 closes versions on each batch's own
+# run date, so it applies batches one at a time.
 SCD1_STEP = BatchStep(
     apply=lambda cur, rows, b: t1.scd1_apply(cur, rows, order_by=ORDER, total_order=True),
     write=write_new,
-    read=lambda spark, p: _read_dim(spark, p))
+    read=lambda spark, p: _read_dim(spark, p),
+    apply_many=lambda cur, rows: t1.scd1_apply(cur, rows, order_by=["batch_id", *ORDER], total_order=True))
 
 SCD2_STEP = BatchStep(
     apply=lambda cur, rows, b: t2.scd2_apply(cur, rows, order_by=ORDER, total_order=True,
@@ -112,6 +116,7 @@ SCD2_STEP = BatchStep(
 
 SCD3_STEP = BatchStep(
     apply=lambda cur, rows, b: t3.scd3_apply(cur, rows, order_by=ORDER, total_order=True),
+    apply_many=lambda cur, rows: t3.scd3_apply_batches(cur, rows, order_by=ORDER, total_order=True),
     write=write_new,
     read=lambda spark, p: _read_dim(spark, p, [*DIM_COLUMNS, "previous_segment", "change_date"]))
 

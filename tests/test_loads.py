@@ -1,11 +1,14 @@
 """Batch loads: resume after a stop, refuse existing folders, prune partitions."""
 
+import dataclasses
 import os
 import uuid
 
 import pytest
 
+from dimflow.operators.scd3 import scd3_init
 from dimflow.plans import loads
+from dimflow.plans.batches import load_batches
 from dimflow.session import work_root
 from dimflow.sources.storage import read_by_month, write_by_month, write_new
 from dimflow.sources.tables import SCHEMAS, read_table
@@ -27,6 +30,23 @@ def test_resume_equals_uninterrupted_run(spark, sf0001, kind):
     assert _rows(again) == _rows(full)
 
 
+@pytest.mark.parametrize("kind", [1, 3])
+def test_one_pass_catch_up_equals_batch_by_batch(spark, data_root, kind):
+    base = os.path.join(data_root, "odd")
+    if not os.path.isdir(base):
+        pytest.skip(f"{base} is missing")
+    step = {1: loads.SCD1_STEP, 3: loads.SCD3_STEP}[kind]
+    initial = read_table(spark, base, "customer_dim")
+    if kind == 3:
+        initial = scd3_init(initial)
+    changes = read_table(spark, base, "customer_changes")
+    root = work_root(spark)
+    one_by_one = load_batches(spark, initial, changes, f"{root}/single-{uuid.uuid4().hex}",
+                              dataclasses.replace(step, apply_many=None))
+    one_pass = load_batches(spark, initial, changes, f"{root}/grouped-{uuid.uuid4().hex}", step)
+    assert _rows(one_pass) == _rows(one_by_one)
+
+
 def test_type2_all_batches_row_count(spark, sf0001):
     history = read_table(spark, sf0001, "customer_history").count()
     changes = read_table(spark, sf0001, "customer_changes")
