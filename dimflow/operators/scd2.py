@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from dimflow.functions.copies import repeat_rows
 from dimflow.functions.neighbors import day_bucket, neighbor
 from dimflow.functions.ordering import order_key
 from dimflow.operators.changes import distinct_keys
@@ -126,6 +127,33 @@ def _touched(dim: DataFrame, key_set: DataFrame, keys: list[str]) -> DataFrame:
     return dim.join(key_set.withColumn("_touched", F.lit(True)), keys, "left")
 
 
+def _open_one_copy(tied: DataFrame, keys: list[str], value_cols: list[str], current_col: str, end_col: str,
+                   run_date: Column) -> DataFrame:
+    """Rows tied for their key's last place: exactly one stays open, the rest close on the run date.
+
+    Tied rows are copies of one change (replays).  They are counted per distinct row by an
+    aggregate that combines on each map task, one variant per key (the smallest) is
+    chosen by a window over the variants, and the copies are generated again spread over
+    tasks, so a change replayed a billion times never sits in one task.  Map columns
+    cannot be grouped; with one the copies are numbered by a window over the key instead.
+    """
+    if any("map<" in tied.schema[c].dataType.simpleString() for c in value_cols):
+        rn = F.row_number().over(Window.partitionBy(*[col(k) for k in keys]).orderBy(F.col("_ok")))
+        return tied.withColumn("_rn", rn).withColumns({
+            current_col: F.col("_rn") == 1,
+            end_col: F.when(F.col("_rn") == 1, F.lit(None).cast("date")).otherwise(run_date),
+        })
+    variants = tied.groupBy(*[col(c) for c in value_cols]).agg(F.count(F.lit(1)).alias("_n"))
+    first = Window.partitionBy(*[col(k) for k in keys]).orderBy(
+        *[col(c).asc_nulls_first() for c in value_cols if c not in keys])
+    ranked = variants.withColumn("_first", F.row_number().over(first) == 1)
+    opened = ranked.where(F.col("_first")).withColumns({current_col: F.lit(True),
+                                                       end_col: F.lit(None).cast("date")})
+    closed = repeat_rows(ranked, F.col("_n") - F.when(F.col("_first"), 1).otherwise(0), by=keys)
+    closed = closed.withColumns({current_col: F.lit(False), end_col: run_date})
+    return opened.drop("_n", "_first").unionByName(closed.drop("_n", "_first"))
+
+
 def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
                order_by: Sequence[str] = DEFAULT_ORDER, run_date=None, close_at: str = "run_date",
                effective_col: str = EFFECTIVE, current_col: str = CURRENT, end_col: str = END,
@@ -144,7 +172,7 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
 
     Plan: one partial aggregate gives each touched key's last order value; the history is
     left-joined to that key set once, and the batch joined to it (the skewed side, which
-    adaptive execution splits).  No window spans a whole key.
+    adaptive execution splits).  No window spans a whole key or a group of copies.
     """
     if close_at == "next_effective":
         return scd2_apply_chained(dim, updates, keys, order_by, effective_col, current_col, end_col,
@@ -173,13 +201,9 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     uj = u.join(last, keys, "inner")
     earlier = uj.where(F.col("_ok") < F.col("_mx")).withColumns(
         {current_col: F.lit(False), end_col: R})
-    # Copies of the last row (replays) are identical; exactly one of them stays open.
     tied = uj.where(F.col("_ok") == F.col("_mx"))
-    rn = F.row_number().over(Window.partitionBy(*[col(k) for k in keys]).orderBy(F.col("_ok")))
-    lasts = tied.withColumn("_rn", rn).withColumns({
-        current_col: F.col("_rn") == 1,
-        end_col: F.when(F.col("_rn") == 1, F.lit(None).cast("date")).otherwise(R),
-    })
+    lasts = _open_one_copy(tied, keys, [c for c in dim.columns if c not in (current_col, end_col)],
+                           current_col, end_col, R)
     nulls = null_rows.withColumns({current_col: F.lit(True), end_col: F.lit(None).cast("date")})
     cols = [col(c) for c in dim.columns]
     out = (history.unionByName(earlier.select(*cols)).unionByName(lasts.select(*cols))

@@ -5,9 +5,9 @@ Two kinds of salt:
 * :func:`salt_by_key` -- a bucket that depends only on the key (``abs(hash(key) % n)``).
   Equal keys share a bucket, so it lays data out by key but never splits a hot key.
 * :func:`salt_rows` -- a bucket from a row identifier, which spreads one key's rows over
-  all buckets.  :func:`skew_join` uses it for the few keys that are actually hot and
-  replicates only those keys' rows on the other side, so the join's result is exactly the
-  plain join's.
+  all buckets.  :func:`skew_join` salts the few keys that are actually hot this way (also
+  mixing in the row's position, so copies of one row spread) and replicates only those
+  keys' rows on the other side, so the join's result is exactly the plain join's.
 """
 
 from __future__ import annotations
@@ -142,8 +142,9 @@ def skew_join(big: DataFrame, other: DataFrame, keys: str | Sequence[str], row_i
               min_share: float = 0.01) -> DataFrame:
     """Join ``big`` to ``other`` on ``keys`` with each hot key split over ``n`` tasks.
 
-    Hot keys (``hot``, or found by :func:`sample_hot_keys`) get a row salt in ``[0, n)`` on
-    ``big``; ``other``'s rows of those keys are replicated once per salt, all other rows
+    Hot keys (``hot``, or found by :func:`sample_hot_keys`) get a salt in ``[0, n)`` on
+    ``big`` from the row id and the row's position, so even copies of one row spread;
+    ``other``'s rows of those keys are replicated once per salt, all other rows
     get salt 0.  Each ``big`` row therefore meets exactly one copy of its matches, so the
     result equals the plain join as a multiset for every ``n`` (no salt column is output).
     ``how`` may be inner, left, left_semi or left_anti; right and full joins would repeat
@@ -168,8 +169,11 @@ def skew_join(big: DataFrame, other: DataFrame, keys: str | Sequence[str], row_i
             [(*h, True) for h in hot],
             ", ".join([f"`{k}` {big.schema[k].dataType.simpleString()}" for k in keys]) + ", _hot boolean"))
         ids = [row_id] if isinstance(row_id, str) else list(row_id)
+        # The row's position joins the row id in the hash so that identical copies of one
+        # row spread too; any salt meets exactly one replica, so the result is the same.
+        spread = F.hash(*[col(c) for c in ids], F.monotonically_increasing_id())
         b = (big.join(hot_df, keys, "left")
-             .withColumn(salt, F.when(F.col("_hot"), F.pmod(F.hash(*[col(c) for c in ids]), F.lit(n)))
+             .withColumn(salt, F.when(F.col("_hot"), F.pmod(spread, F.lit(n)))
                          .otherwise(F.lit(0)).cast("int")).drop("_hot"))
         o = (other.join(hot_df, keys, "left")
              .withColumn(salt, F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1)))
