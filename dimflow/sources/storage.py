@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from dimflow.session import path_exists
@@ -27,33 +27,57 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     return path
 
 
-def write_by_month(history: DataFrame, path: str, date_col: str = "effective_date",
-                   part_col: str = MONTH_COL) -> str:
-    """Store history partitioned by the first day of the month of ``date_col``.
+GRAINS = ("year", "month", "day")
+
+
+def _grain_start(date: Column, grain: str) -> Column:
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
+    return date if grain == "day" else F.trunc(date, grain)
 
-    Monthly rather than daily partitions keep the file count bounded as history grows.
+
+def scd2_write_partitioned(history: DataFrame, path: str, grain: str = "month", date_col: str = "effective_date",
+                           part_col: str | None = None) -> str:
+    """Store history partitioned by the first day of the year, month or day of ``date_col``.
+
+    The partition column is ``effective_<grain>`` unless named.  Months are the default:
+    daily partitions over years of history make many small files, yearly ones prune less.
     """
-    return write_new(history.withColumn(part_col, F.trunc(F.col(date_col), "month")), path, [part_col])
+    part_col = part_col or f"effective_{grain}"
+    return write_new(history.withColumn(part_col, _grain_start(F.col(date_col), grain)), path, [part_col])
 
 
-def read_by_month(spark: SparkSession, path: str, schema: StructType, lo=None, hi=None,
-                  date_col: str = "effective_date", part_col: str = MONTH_COL) -> DataFrame:
-    """Read history written by :func:`write_by_month`, optionally only ``lo <= date <= hi``.
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, lo=None, hi=None, grain: str = "month",
+                     date_col: str = "effective_date", part_col: str | None = None) -> DataFrame:
+    """Read history written by :func:`scd2_write_partitioned`, optionally only ``lo <= date <= hi``.
 
-    The range is applied to the partition column too, so only the needed months are listed
-    and read (the scan shows ``PartitionFilters``).
+    The range is applied to the partition column too, so only the needed partitions are
+    listed and read (the scan shows ``PartitionFilters``).
     """
+    part_col = part_col or f"effective_{grain}"
     full = StructType([*schema.fields, StructField(part_col, DateType())])
     df = spark.read.schema(full).parquet(path)
     if lo is not None:
         lo_d = F.lit(str(lo)).cast("date")
-        df = df.where((F.col(part_col) >= F.trunc(lo_d, "month")) & (F.col(date_col) >= lo_d))
+        df = df.where((F.col(part_col) >= _grain_start(lo_d, grain)) & (F.col(date_col) >= lo_d))
     if hi is not None:
         hi_d = F.lit(str(hi)).cast("date")
         df = df.where((F.col(part_col) <= hi_d) & (F.col(date_col) <= hi_d))
     return df.select(*[f.name for f in schema.fields])
 
 
+def write_by_month(history: DataFrame, path: str, date_col: str = "effective_date",
+                   part_col: str = MONTH_COL) -> str:
+    """Store history partitioned by the first day of the month of ``date_col``."""
+    return scd2_write_partitioned(history, path, "month", date_col, part_col)
+
+
+def read_by_month(spark: SparkSession, path: str, schema: StructType, lo=None, hi=None,
+                  date_col: str = "effective_date", part_col: str = MONTH_COL) -> DataFrame:
+    """Read history written by :func:`write_by_month`, optionally only ``lo <= date <= hi``."""
+    return read_partitioned(spark, path, schema, lo, hi, "month", date_col, part_col)
+
+
 def write_report(spark: SparkSession, path: str, report: dict) -> None:
     """Log a load's counts and store them as one JSON row beside its output."""
     log.info("%s: %s", path, report)

@@ -77,6 +77,26 @@ def test_range_read_prunes_partitions(spark, sf0001, tmp_path):
         "effective_date between '2022-01-01' and '2022-12-31'").count()
 
 
+@pytest.mark.parametrize("grain", ["year", "day"])
+def test_other_grains_prune_and_round_trip(spark, sf0001, tmp_path, grain):
+    from dimflow.sources.storage import read_partitioned, scd2_write_partitioned
+    history = read_table(spark, sf0001, "customer_history")
+    path = scd2_write_partitioned(history, str(tmp_path / grain), grain)
+    df = read_partitioned(spark, path, SCHEMAS["customer_history"], "2022-03-05", "2022-11-20", grain)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert f"PartitionFilters: [isnotnull(effective_{grain}" in plan
+    want = history.where("effective_date between '2022-03-05' and '2022-11-20'")
+    assert _rows(df) == _rows(want)
+    whole = read_partitioned(spark, path, SCHEMAS["customer_history"], grain=grain)
+    assert _rows(whole) == _rows(history)
+
+
+def test_unknown_grain_rejected(spark, sf0001, tmp_path):
+    from dimflow.sources.storage import scd2_write_partitioned
+    with pytest.raises(ValueError):
+        scd2_write_partitioned(read_table(spark, sf0001, "customer_history"), str(tmp_path / "w"), "week")
+
+
 def test_schema_mismatch_fails(spark, tmp_path):
     from dimflow.sources.tables import SchemaMismatch
     bad = tmp_path / "base"
