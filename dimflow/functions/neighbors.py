@@ -15,23 +15,39 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from dimflow.functions.copies import repeat_rows
+
 
 def neighbor(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Column,
-             cols: Sequence[str], out: str = "next", direction: str = "next") -> DataFrame:
+             cols: Sequence[str], out: str = "next", direction: str = "next", copies: bool = False) -> DataFrame:
     """Add struct column ``out`` holding ``cols`` of the adjacent row within ``keys``.
 
     ``key_order`` is a comparable struct giving the row order (see ``order_key``) and
     ``bucket`` must never decrease as ``key_order`` grows.  ``direction`` is ``"next"``
     or ``"prev"``.  ``out`` is NULL on the last (first) row of each key.  Keys must not be
-    NULL.
+    NULL.  ``key_order`` and ``bucket`` must refer to columns by name.
 
     Plan: one shuffle of the rows by (key, bucket) for the window.  The first row of each
     bucket (one per bucket) feeds a small per-key window that finds each bucket's
     successor, and a left join on (key, bucket) patches the bucket's last row; the large
     side of that join is already partitioned by (key, bucket), so only the small side moves.
+
+    Identical rows share their key and bucket, so a large group of copies would still sit
+    in one window.  With ``copies=True`` identical rows are first counted by an aggregate
+    that combines on each map task; the lookup runs over distinct rows, and the copies are
+    generated again spread over tasks.  Of ``m`` copies one gets the real neighbour and the
+    others a copy of themselves, which is what ordering them one after another gives.
+    This costs one more shuffle, of the distinct rows.  Tables with map columns cannot be
+    grouped and take the plain path.
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
+    if copies and not any("map<" in f.dataType.simpleString() for f in df.schema.fields):
+        counted = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copy_n"))
+        linked = neighbor(counted, keys, key_order, bucket, cols, out, direction)
+        own = linked.withColumn(out, F.struct(*[F.col(c) for c in cols]))
+        again = repeat_rows(own, F.col("_copy_n") - 1, by=keys)
+        return linked.drop("_copy_n").unionByName(again.drop("_copy_n"))
     fwd = direction == "next"
     base = df.withColumn("_nb_ok", key_order).withColumn("_nb_bk", bucket)
     payload = F.struct(*[F.col(c) for c in cols])

@@ -37,7 +37,8 @@ def integrity_report(history: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) ->
     """
     keys = check_keys(history, keys)
     ok = order_key(history, ["effective_date", "end_date"], nulls_last=["end_date"])
-    linked = neighbor(history, keys, ok, day_bucket("effective_date"), ["effective_date"], out="_next")
+    linked = neighbor(history, keys, ok, day_bucket("effective_date"), ["effective_date"], out="_next",
+                      copies=True)
     nxt = F.col("_next.effective_date")
     has_next = F.col("_next").isNotNull()
     end = F.col("end_date")
@@ -69,7 +70,7 @@ def compact(history: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, attrs: Seque
     h = history.withColumn("_ok", ok)
     bucket = day_bucket("effective_date")
     prev = neighbor(h, keys, F.col("_ok"), bucket, [*attrs, "end_date", "is_current"], out="_prev",
-                    direction="prev")
+                    direction="prev", copies=True)
     differs = ~reduce(lambda x, y: x & y, [col(c).eqNullSafe(F.col(f"_prev.`{c}`")) for c in attrs])
     starts = prev.where(F.col("_prev").isNull() | differs).withColumns({
         "_prev_end": F.col("_prev.end_date"), "_prev_cur": F.col("_prev.is_current")}).drop("_prev")

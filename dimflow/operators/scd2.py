@@ -97,8 +97,12 @@ def _attributes(dim: DataFrame, keys: Sequence[str], current_col: str, end_col:
 
 def _chain(rows: DataFrame, keys: list[str], ok: Column, effective_col: str, current_col: str,
            end_col: str) -> DataFrame:
-    """End each row where the key's next row begins; only the last row stays current."""
-    linked = neighbor(rows, keys, ok, day_bucket(effective_col), [effective_col], out="_next")
+    """End each row where the key's next row begins; only the last row stays current.
+
+    Replays can leave many identical rows on one key and day, so copies are counted
+    rather than windowed (see :func:`dimflow.functions.neighbors.neighbor`).
+    """
+    linked = neighbor(rows, keys, ok, day_bucket(effective_col), [effective_col], out="_next", copies=True)
     return linked.withColumns({
         end_col: F.col(f"_next.{effective_col}"),
         current_col: F.col("_next").isNull(),

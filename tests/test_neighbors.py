@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import Window, functions as F
 
@@ -24,3 +25,26 @@ def test_neighbor_matches_window(spark):
         w = Window.partitionBy("k").orderBy(F.col("d").asc_nulls_first(), "s")
         want = {r["s"]: r["n"] for r in df.select("s", fn("s").over(w).alias("n")).collect()}
         assert got == want
+
+
+def test_neighbor_over_copies_matches_window(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(400):
+        key = f"k{rnd.randint(0, 5)}"
+        day = None if rnd.random() < 0.05 else dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 9))
+        rows.append((key, day, rnd.randint(0, 3)))
+    # One row repeated many times, and a few repeated twice: groups of identical copies.
+    rows += [("hot", dt.date(2024, 1, 5), 1)] * 250 + [("hot", dt.date(2024, 1, 6), 2)]
+    rows += rows[:20]
+    df = spark.createDataFrame(rows, "k string, d date, v int")
+    ok = order_key(df, ["d", "v"])
+    for direction, fn in (("next", F.lead), ("prev", F.lag)):
+        got = neighbor(df, ["k"], ok, day_bucket("d"), ["d", "v"], out="nb", direction=direction, copies=True)
+        got = Counter((r["k"], r["d"], r["v"], None if r["nb"] is None else (r["nb"]["d"], r["nb"]["v"]))
+                      for r in got.collect())
+        w = Window.partitionBy("k").orderBy(F.col("d").asc_nulls_first(), "v")
+        nb = fn(F.struct("d", "v")).over(w)
+        want = Counter((r["k"], r["d"], r["v"], None if r["nb"] is None else (r["nb"]["d"], r["nb"]["v"]))
+                       for r in df.select("k", "d", "v", nb.alias("nb")).collect())
+        assert got == want
