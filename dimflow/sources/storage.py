@@ -16,10 +16,17 @@ MONTH_COL = "effective_month"
 
 
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write Parquet to ``path``, refusing a folder that already exists."""
+    """Write Parquet to ``path``, refusing a folder that already exists.
+
+    A partitioned write is rebalanced on the partition columns first, so each task
+    writes few partitions (not one file per task in every partition), while adaptive
+    execution splits a partition too large for one task and merges small ones.
+    """
     spark = df.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"{path} exists; each load writes to a new folder")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
