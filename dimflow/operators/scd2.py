@@ -12,7 +12,7 @@ A version is valid on ``[effective_date, end_date)``; ``end_date`` is NULL while
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -131,31 +131,34 @@ def _touched(dim: DataFrame, key_set: DataFrame, keys: list[str]) -> DataFrame:
     return dim.join(key_set.withColumn("_touched", F.lit(True)), keys, "left")
 
 
-def _open_one_copy(tied: DataFrame, keys: list[str], value_cols: list[str], current_col: str, end_col: str,
-                   run_date: Column) -> DataFrame:
-    """Rows tied for their key's last place: exactly one stays open, the rest close on the run date.
+def _keep_one_copy(tied: DataFrame, keys: list[str], group: list[str], value_cols: list[str],
+                   carry: list[str], current_col: str, end_col: str, rep_end: Column,
+                   other_end: Column) -> DataFrame:
+    """Rows tied for last place within (``keys``, ``group``): one ends on ``rep_end``, the rest on ``other_end``.
 
-    Tied rows are copies of one change (replays).  They are counted per distinct row by an
-    aggregate that combines on each map task, one variant per key (the smallest) is
-    chosen by a window over the variants, and the copies are generated again spread over
-    tasks, so a change replayed a billion times never sits in one task.  Map columns
-    cannot be grouped; with one the copies are numbered by a window over the key instead.
+    The one is current when ``rep_end`` is NULL.  Tied rows are copies of one change
+    (replays).  They are counted per distinct row by an aggregate that combines on each
+    map task, one variant per group (the smallest) is chosen by a window over the
+    variants, and the copies are generated again spread over tasks, so a change replayed
+    a billion times never sits in one task.  ``carry`` columns (constant within a group)
+    stay available to the end expressions.  Map columns cannot be grouped; with one the
+    copies are numbered by a window over the group instead.
     """
+    part = [col(c) for c in [*keys, *group]]
     if any("map<" in tied.schema[c].dataType.simpleString() for c in value_cols):
-        rn = F.row_number().over(Window.partitionBy(*[col(k) for k in keys]).orderBy(F.col("_ok")))
-        return tied.withColumn("_rn", rn).withColumns({
-            current_col: F.col("_rn") == 1,
-            end_col: F.when(F.col("_rn") == 1, F.lit(None).cast("date")).otherwise(run_date),
+        is_rep = F.row_number().over(Window.partitionBy(*part).orderBy(F.col("_ok"))) == 1
+        return tied.withColumns({
+            current_col: is_rep & rep_end.isNull(),
+            end_col: F.when(is_rep, rep_end).otherwise(other_end),
         })
-    variants = tied.groupBy(*[col(c) for c in value_cols]).agg(F.count(F.lit(1)).alias("_n"))
-    first = Window.partitionBy(*[col(k) for k in keys]).orderBy(
-        *[col(c).asc_nulls_first() for c in value_cols if c not in keys])
+    gcols = list(dict.fromkeys([*value_cols, *group, *carry]))
+    variants = tied.groupBy(*[col(c) for c in gcols]).agg(F.count(F.lit(1)).alias("_n"))
+    first = Window.partitionBy(*part).orderBy(*[col(c).asc_nulls_first() for c in value_cols if c not in keys])
     ranked = variants.withColumn("_first", F.row_number().over(first) == 1)
-    opened = ranked.where(F.col("_first")).withColumns({current_col: F.lit(True),
-                                                       end_col: F.lit(None).cast("date")})
-    closed = repeat_rows(ranked, F.col("_n") - F.when(F.col("_first"), 1).otherwise(0), by=keys)
-    closed = closed.withColumns({current_col: F.lit(False), end_col: run_date})
-    return opened.drop("_n", "_first").unionByName(closed.drop("_n", "_first"))
+    reps = ranked.where(F.col("_first")).withColumns({current_col: rep_end.isNull(), end_col: rep_end})
+    others = repeat_rows(ranked, F.col("_n") - F.when(F.col("_first"), 1).otherwise(0), by=[*keys, *group])
+    others = others.withColumns({current_col: F.lit(False), end_col: other_end})
+    return reps.drop("_n", "_first").unionByName(others.drop("_n", "_first"))
 
 
 def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
@@ -206,8 +209,8 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     earlier = uj.where(F.col("_ok") < F.col("_mx")).withColumns(
         {current_col: F.lit(False), end_col: R})
     tied = uj.where(F.col("_ok") == F.col("_mx"))
-    lasts = _open_one_copy(tied, keys, [c for c in dim.columns if c not in (current_col, end_col)],
-                           current_col, end_col, R)
+    lasts = _keep_one_copy(tied, keys, [], [c for c in dim.columns if c not in (current_col, end_col)], [],
+                           current_col, end_col, F.lit(None).cast("date"), R)
     nulls = null_rows.withColumns({current_col: F.lit(True), end_col: F.lit(None).cast("date")})
     cols = [col(c) for c in dim.columns]
     out = (history.unionByName(earlier.select(*cols)).unionByName(lasts.select(*cols))
@@ -215,6 +218,67 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     return scd2_fill_end_date(out, R, current_col, end_col)
 
 
+def scd2_apply_batches(dim: DataFrame, updates: DataFrame, run_date_of: Callable[[Column], Column],
+                       keys: Sequence[str] = DEFAULT_KEYS, batch_col: str = "batch_id",
+                       order_by: Sequence[str] = DEFAULT_ORDER, first_batch: int | None = None,
+                       effective_col: str = EFFECTIVE, current_col: str = CURRENT, end_col: str = END,
+                       total_order: bool = False) -> DataFrame:
+    """Several batches merged in one pass, as :func:`scd2_apply` would merge them one at a time.
+
+    Batches apply in ``batch_col`` order, batch ``b`` closing versions on
+    ``run_date_of(b)`` (a function of a column, so it works per row).  A touched key's
+    current stored versions close on the run date of the first batch that touches it.
+    Within a batch, a key's rows before its last close on that batch's run date; the
+    last one closes on the run date of the next batch that touches the key, or stays
+    open.  Closed stored rows without an end take the run date of ``first_batch`` (by
+    default the smallest batch present), the first merge of the sequence.  Rows with a
+    NULL batch are ignored.
+
+    Plan: one partial aggregate per (key, batch) gives each batch's last order value;
+    the next touching batch comes from a window over a key's batches (one row per
+    batch, so bounded by the number of batches); the history is read and written once.
+    """
+    keys = check_keys(dim, keys)
+    dim = scd2_init(dim, end_col)
+    attrs = _attributes(dim, keys, current_col, end_col, effective_col)
+    updates = updates.where(col(batch_col).isNotNull())
+    valid, null_rows = split_null_keys(updates, keys)
+    missing = [c for c in dim.columns if c not in valid.columns and c not in (end_col, current_col)]
+    if missing:
+        raise ValueError(f"update columns {missing} are missing")
+    if first_batch is None:
+        first_batch = updates.agg(F.min(col(batch_col))).first()[0]
+    fill = (run_date_of(F.lit(first_batch)).cast("date") if first_batch is not None
+            else F.lit(None).cast("date"))
+    order = [c for c in order_by if c != batch_col]
+    ok = order_key(valid, order, tie_break=() if total_order else [effective_col, *attrs])
+    u = valid.withColumns({"_ok": ok, "_R": run_date_of(col(batch_col)).cast("date")})
+    kcols = [col(k) for k in keys]
+
+    per_batch = u.groupBy(*kcols, col(batch_col)).agg(F.max("_ok").alias("_mx"))
+    following = F.lead(col(batch_col)).over(Window.partitionBy(*kcols).orderBy(col(batch_col)))
+    per_batch = per_batch.withColumn("_next_R", run_date_of(following).cast("date"))
+    first_touch = per_batch.groupBy(*kcols).agg(F.min(col(batch_col)).alias("_b0"))
+
+    h = dim.join(first_touch, keys, "left")
+    expire = F.col("_b0").isNotNull() & col(current_col)
+    history = h.withColumns({
+        current_col: F.when(expire, F.lit(False)).otherwise(col(current_col)),
+        end_col: F.when(expire, run_date_of(F.col("_b0")).cast("date")).otherwise(col(end_col)),
+    }).select(*[col(c) for c in dim.columns])
+
+    uj = u.join(per_batch, [*keys, batch_col], "inner")
+    earlier = uj.where(F.col("_ok") < F.col("_mx")).withColumns({current_col: F.lit(False), end_col: F.col("_R")})
+    tied = uj.where(F.col("_ok") == F.col("_mx"))
+    lasts = _keep_one_copy(tied, keys, [batch_col], [c for c in dim.columns if c not in (current_col, end_col)],
+                           ["_R", "_next_R"], current_col, end_col, F.col("_next_R"), F.col("_R"))
+    nulls = null_rows.withColumns({current_col: F.lit(True), end_col: F.lit(None).cast("date")})
+    cols = [col(c) for c in dim.columns]
+    out = (history.unionByName(earlier.select(*cols)).unionByName(lasts.select(*cols))
+           .unionByName(nulls.select(*cols)))
+    return scd2_fill_end_date(out, fill, current_col, end_col)
+
+
 def scd2_apply_chained(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
                        order_by: Sequence[str] = DEFAULT_ORDER, effective_col: str = EFFECTIVE,
                        current_col: str = CURRENT, end_col: str = END,

@@ -39,7 +39,7 @@ class BatchStep:
     write: Callable[[DataFrame, str], str]
     read: Callable[[SparkSession, str], DataFrame]
     report: Callable[[DataFrame, DataFrame, int], dict] | None = None
-    apply_many: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    apply_many: Callable[[DataFrame, DataFrame, list[int]], DataFrame] | None = None
 
 
 def applied_batches(spark: SparkSession, state_dir: str) -> dict[int, str]:
@@ -74,7 +74,7 @@ def load_batches(spark: SparkSession, initial: DataFrame, changes: DataFrame, st
         attempt = f"{state_dir}/batches/{last:06d}/{uuid.uuid4().hex}"
         rows = changes.where(F.col(batch_col).isin(group))
         clean = split_valid(rows, key)[0].dropDuplicates([seq_col])
-        merged = step.apply(current, clean, last) if len(group) == 1 else step.apply_many(current, clean)
+        merged = step.apply(current, clean, last) if len(group) == 1 else step.apply_many(current, clean, group)
         result_path = step.write(merged, f"{attempt}/result")
         if step.report is not None:
             write_report(spark, f"{attempt}/report", step.report(current, clean, last))

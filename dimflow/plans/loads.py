@@ -17,9 +17,10 @@ ORDER = ["effective_date", "seq"]
 FIRST_BATCH_MONTH = "2025-01-01"
 
 
-def run_date_of(batch: int, first_month: str = FIRST_BATCH_MONTH) -> Column:
+def run_date_of(batch: int | Column, first_month: str = FIRST_BATCH_MONTH) -> Column:
     """Run date of a monthly batch: the first day of the month after it (batch 1 = first month)."""
-    return F.add_months(F.lit(first_month).cast("date"), int(batch))
+    months = batch if isinstance(batch, Column) else F.lit(int(batch))
+    return F.add_months(F.lit(first_month).cast("date"), months.cast("int"))
 
 
 def _batch_rows(spark: SparkSession, base_dir: str, batch: int) -> tuple[DataFrame, DataFrame]:
@@ -99,24 +100,27 @@ def scd3_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataF
     return result.select(*DIM_COLUMNS, "previous_segment", "change_date")
 
 
-# Types 1 and 3 apply several pending batches in one pass ordered by batch first, which
-# equals applying them one after another.  Type 2 closes versions on each batch's own
-# run date, so it applies batches one at a time.
+# Several pending batches apply in one pass, which equals applying them one after
+# another: ordered by batch first for Types 1 and 3, and for Type 2 with each batch
+# closing versions on its own run date.
 SCD1_STEP = BatchStep(
     apply=lambda cur, rows, b: t1.scd1_apply(cur, rows, order_by=ORDER, total_order=True),
     write=write_new,
     read=lambda spark, p: _read_dim(spark, p),
-    apply_many=lambda cur, rows: t1.scd1_apply(cur, rows, order_by=["batch_id", *ORDER], total_order=True))
+    apply_many=lambda cur, rows, group: t1.scd1_apply(cur, rows, order_by=["batch_id", *ORDER],
+                                                      total_order=True))
 
 SCD2_STEP = BatchStep(
     apply=lambda cur, rows, b: t2.scd2_apply(cur, rows, order_by=ORDER, total_order=True,
                                              run_date=run_date_of(b)),
     write=write_by_month,
-    read=_read_history)
+    read=_read_history,
+    apply_many=lambda cur, rows, group: t2.scd2_apply_batches(cur, rows, run_date_of, order_by=ORDER,
+                                                              first_batch=group[0], total_order=True))
 
 SCD3_STEP = BatchStep(
     apply=lambda cur, rows, b: t3.scd3_apply(cur, rows, order_by=ORDER, total_order=True),
-    apply_many=lambda cur, rows: t3.scd3_apply_batches(cur, rows, order_by=ORDER, total_order=True),
+    apply_many=lambda cur, rows, group: t3.scd3_apply_batches(cur, rows, order_by=ORDER, total_order=True),
     write=write_new,
     read=lambda spark, p: _read_dim(spark, p, [*DIM_COLUMNS, "previous_segment", "change_date"]))
 

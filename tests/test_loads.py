@@ -30,13 +30,14 @@ def test_resume_equals_uninterrupted_run(spark, sf0001, kind):
     assert _rows(again) == _rows(full)
 
 
-@pytest.mark.parametrize("kind", [1, 3])
-def test_one_pass_catch_up_equals_batch_by_batch(spark, data_root, kind):
-    base = os.path.join(data_root, "odd")
+@pytest.mark.parametrize("kind", [1, 2, 3])
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_one_pass_catch_up_equals_batch_by_batch(spark, data_root, kind, scale):
+    base = os.path.join(data_root, scale)
     if not os.path.isdir(base):
         pytest.skip(f"{base} is missing")
-    step = {1: loads.SCD1_STEP, 3: loads.SCD3_STEP}[kind]
-    initial = read_table(spark, base, "customer_dim")
+    step = {1: loads.SCD1_STEP, 2: loads.SCD2_STEP, 3: loads.SCD3_STEP}[kind]
+    initial = read_table(spark, base, "customer_history" if kind == 2 else "customer_dim")
     if kind == 3:
         initial = scd3_init(initial)
     changes = read_table(spark, base, "customer_changes")
