@@ -358,3 +358,54 @@ def scd2_stats(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
         F.count_if(t == "new").alias("new"),
         F.count_if(t == "retained").alias("retained"),
     )
+
+
+def scd2_batch_stats(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
+                     batch_col: str = "batch_id", batches: DataFrame | None = None,
+                     current_col: str = CURRENT) -> DataFrame:
+    """Per batch, the :func:`scd2_stats` counts of loading ``updates`` batch by batch in run-date mode.
+
+    Columns: ``batch_col``, total, unchanged, expired, new, retained.  Nothing is merged:
+    a key's rows before batch ``b`` are its stored rows plus its rows in earlier batches,
+    and after any batch touched it a key has exactly one current row.  ``batches`` (one
+    column, ``batch_col``) lists batches to report even when they have no rows.
+
+    Plan: per-key stored counts and per-(key, batch) new rows are partial aggregates; a
+    key's earlier batches come from a window over its batches (one row per batch), and
+    the running table size from a window over the per-batch totals (one row per batch).
+    """
+    keys = check_keys(dim, keys)
+    kcols = [col(k) for k in keys]
+    b = col(batch_col)
+    updates = updates.where(b.isNotNull())
+    valid, _ = split_null_keys(updates, keys)
+    stored = dim.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_h_rows"),
+                                     F.count_if(col(current_col)).alias("_h_cur"))
+    per_kb = valid.groupBy(*kcols, b).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*kcols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    per_kb = per_kb.withColumns({"_new_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)),
+                                 "_touched_before": F.count(F.lit(1)).over(earlier) > 0})
+    j = per_kb.join(stored, keys, "left")
+    rows_before = F.coalesce(F.col("_h_rows"), F.lit(0)) + F.col("_new_before")
+    cur_before = F.when(F.col("_touched_before"), F.lit(1)).otherwise(F.coalesce(F.col("_h_cur"), F.lit(0)))
+    touched = j.groupBy(b).agg(F.sum(cur_before).alias("expired"),
+                               F.sum(rows_before - cur_before).alias("retained"))
+    new = updates.groupBy(b).agg(F.count(F.lit(1)).alias("new"))
+    listed = new.select(b)
+    if batches is not None:
+        listed = listed.unionByName(batches.select(b)).distinct()
+    per_batch = (listed.join(new, batch_col, "left").join(touched, batch_col, "left")
+                 .select(b, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                              for c in ("new", "expired", "retained")]))
+    # The stored table enters the running size as a leading row with no batch.
+    btype = updates.schema[batch_col].dataType
+    stored_row = dim.agg(F.count(F.lit(1)).cast("bigint").alias("new")).select(
+        F.lit(None).cast(btype).alias(batch_col), "new", F.lit(0).cast("bigint").alias("expired"),
+        F.lit(0).cast("bigint").alias("retained"))
+    before = Window.orderBy(b.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    out = (per_batch.unionByName(stored_row)
+           .withColumn("_before", F.coalesce(F.sum("new").over(before), F.lit(0)))
+           .where(b.isNotNull()))
+    return out.select(b, (F.col("_before") + F.col("new")).cast("bigint").alias("total"),
+                      (F.col("_before") - F.col("expired") - F.col("retained")).cast("bigint").alias("unchanged"),
+                      "expired", "new", "retained")

@@ -153,6 +153,18 @@ def scd3_load_all_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_all(spark, base_dir, 3)
 
 
+def scd2_load_batch_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per batch, the counts a batch-by-batch Type 2 load reports: total, unchanged, expired, new, retained.
+
+    Computed from per-key counts without running the loads; every batch in the feed has a
+    row, including batches whose rows were all quarantined.
+    """
+    changes = read_table(spark, base_dir, "customer_changes")
+    clean = split_valid(changes)[0].dropDuplicates(["seq"])
+    return t2.scd2_batch_stats(read_table(spark, base_dir, "customer_history"), clean,
+                               batches=changes.where(F.col("batch_id").isNotNull()).select("batch_id"))
+
+
 def scd2_read_range(spark: SparkSession, base_dir: str, lo: str = "2022-01-01", hi: str = "2022-12-31") -> DataFrame:
     """Store history partitioned by month, then read back one date range (pruned by partition)."""
     path = write_by_month(read_table(spark, base_dir, "customer_history"),

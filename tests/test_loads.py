@@ -48,6 +48,27 @@ def test_one_pass_catch_up_equals_batch_by_batch(spark, data_root, kind, scale):
     assert _rows(one_pass) == _rows(one_by_one)
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_type2_batch_stats_match_batch_by_batch_loads(spark, data_root, scale):
+    from dimflow.operators import scd2
+    from dimflow.sources.ingest import split_valid
+    base = os.path.join(data_root, scale)
+    if not os.path.isdir(base):
+        pytest.skip(f"{base} is missing")
+    got = {r["batch_id"]: r.asDict() for r in loads.scd2_load_batch_stats(spark, base).collect()}
+    changes = read_table(spark, base, "customer_changes")
+    current = read_table(spark, base, "customer_history")
+    ids = sorted(r[0] for r in changes.select("batch_id").distinct().collect() if r[0] is not None)
+    assert sorted(got) == ids
+    for b in ids:
+        clean = split_valid(changes.where(f"batch_id = {b}"))[0].dropDuplicates(["seq"])
+        want = scd2.scd2_stats(current, clean).first().asDict()
+        assert {k: got[b][k] for k in want} == want, b
+        current = spark.createDataFrame(
+            scd2.scd2_apply(current, clean, order_by=loads.ORDER, run_date=loads.run_date_of(b)).collect(),
+            current.schema)
+
+
 def test_type2_all_batches_row_count(spark, sf0001):
     history = read_table(spark, sf0001, "customer_history").count()
     changes = read_table(spark, sf0001, "customer_changes")
