@@ -17,12 +17,18 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streaming de-duplication state (purchase ids over the lateness window, change seqs)
+    # grows with the feeds: keep it in RocksDB on local disk rather than in executor
+    # heap, and checkpoint only each micro-batch's changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "dimflow",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and skew-join splitting on."""
+    """Create (or reuse) a session with adaptive execution, skew-join splitting and RocksDB state on."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
