@@ -104,6 +104,27 @@ def stream_scd2_chained(spark: SparkSession, base_dir: str) -> DataFrame:
     return sink.current().select(*HISTORY_COLUMNS)
 
 
+def close_on_load_date(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """Type 2 run-date merge of one micro-batch, closing versions on its load date.
+
+    The load date is the latest ``loaded_at`` day among the micro-batch's rows (one scalar
+    aggregate), so a replayed stream closes versions on the same dates as the first run.
+    An empty micro-batch leaves the history as it is.
+    """
+    day = batch.agg(F.max(F.to_date("loaded_at"))).first()[0]
+    if day is None:
+        return history
+    return t2.scd2_apply(history, batch, order_by=["effective_date", "seq"], run_date=day, total_order=True)
+
+
+def stream_scd2_run_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes appended to history as Type 2 versions, each micro-batch closing on its load date."""
+    sink = _snapshot_stream(spark, base_dir, "stream_scd2_run_date", read_table(spark, base_dir, "customer_history"),
+                            close_on_load_date, read=lambda s, p: read_by_month(s, p, SCHEMAS["customer_history"]),
+                            write=lambda df, p: write_by_month(df, p))
+    return sink.current().select(*HISTORY_COLUMNS)
+
+
 EVENT_TIME = "event_time"
 
 

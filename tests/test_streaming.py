@@ -106,3 +106,25 @@ FROM (SELECT DISTINCT * FROM purchases) WHERE ingested_at > purchased_at + INTER
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_purchase_streams(spark, streamed_base, sf0001, job, sql):
     assert_same(job(spark, streamed_base), duck(sf0001), sql)
+
+
+def test_type2_run_date_stream_matches_slice_by_slice_merges(spark, streamed_base, sf0001):
+    from dimflow.operators.scd2 import scd2_apply
+    from dimflow.sources.ingest import split_valid
+    got = sorted((tuple(r) for r in jobs.stream_scd2_run_date(spark, streamed_base).collect()), key=repr)
+    folder = os.path.join(streamed_base, "customer_changes.parquet")
+    current = read_table(spark, sf0001, "customer_history")
+    seen = set()
+    for name in sorted(os.listdir(folder)):
+        part = spark.read.schema(read_table(spark, sf0001, "customer_changes").schema).parquet(
+            os.path.join(folder, name))
+        rows = [r for r in split_valid(part)[0].collect() if r["seq"] not in seen]
+        seen.update(r["seq"] for r in rows)
+        uniq = {r["seq"]: r for r in rows}
+        if not uniq:
+            continue
+        batch = spark.createDataFrame(list(uniq.values()), part.schema)
+        day = max(r["loaded_at"] for r in uniq.values()).date()
+        merged = scd2_apply(current, batch, order_by=["effective_date", "seq"], run_date=day)
+        current = spark.createDataFrame(merged.collect(), current.schema)
+    assert got == sorted((tuple(r) for r in current.collect()), key=repr)
