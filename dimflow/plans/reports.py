@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from dimflow.operators import history as hi, reports as rp
+from dimflow.operators import history as hi, reports as rp, scd2 as t2
 from dimflow.operators.skew import distinct_totals
 from dimflow.plans.loads import scd3_load_all_batches
+from dimflow.session import work_root
 from dimflow.sources.tables import read_table
 
 
@@ -75,6 +76,19 @@ def scd2_compact(spark: SparkSession, base_dir: str) -> DataFrame:
     return hi.compact(_t(spark, base_dir, "customer_history"))
 
 
+def scd2_compact_chained(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History re-chained on effective dates, then with runs of unchanged versions merged.
+
+    For history loaded by closing versions on run dates: each version first ends where the
+    next begins, so merged runs end where the next run starts, without gaps or overlaps.
+    The chained history is checkpointed to the shared checkpoint folder before compaction,
+    which keeps the second step's plan from repeating the first one's.
+    """
+    work_root(spark)
+    chained = t2.scd2_chain(_t(spark, base_dir, "customer_history")).checkpoint()
+    return hi.compact(chained)
+
+
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inserted, deleted and updated customers between history's current rows and the snapshot."""
     old = _t(spark, base_dir, "customer_history").where(F.col("is_current"))
