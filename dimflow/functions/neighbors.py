@@ -45,9 +45,10 @@ def neighbor(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Colu
     if copies and not any("map<" in f.dataType.simpleString() for f in df.schema.fields):
         counted = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copy_n"))
         linked = neighbor(counted, keys, key_order, bucket, cols, out, direction)
-        own = linked.withColumn(out, F.struct(*[F.col(c) for c in cols]))
-        again = repeat_rows(own, F.col("_copy_n") - 1, by=keys)
-        return linked.drop("_copy_n").unionByName(again.drop("_copy_n"))
+        copies_out = repeat_rows(linked, F.col("_copy_n"), by=keys, index="_copy_i")
+        own = F.struct(*[F.col(c) for c in cols])
+        return copies_out.withColumn(out, F.when(F.col("_copy_i") == 1, F.col(out)).otherwise(own)).drop(
+            "_copy_n", "_copy_i")
     fwd = direction == "next"
     base = df.withColumn("_nb_ok", key_order).withColumn("_nb_bk", bucket)
     payload = F.struct(*[F.col(c) for c in cols])

@@ -155,10 +155,11 @@ def _keep_one_copy(tied: DataFrame, keys: list[str], group: list[str], value_col
     variants = tied.groupBy(*[col(c) for c in gcols]).agg(F.count(F.lit(1)).alias("_n"))
     first = Window.partitionBy(*part).orderBy(*[col(c).asc_nulls_first() for c in value_cols if c not in keys])
     ranked = variants.withColumn("_first", F.row_number().over(first) == 1)
-    reps = ranked.where(F.col("_first")).withColumns({current_col: rep_end.isNull(), end_col: rep_end})
-    others = repeat_rows(ranked, F.col("_n") - F.when(F.col("_first"), 1).otherwise(0), by=[*keys, *group])
-    others = others.withColumns({current_col: F.lit(False), end_col: other_end})
-    return reps.drop("_n", "_first").unionByName(others.drop("_n", "_first"))
+    out = repeat_rows(ranked, F.col("_n"), by=[*keys, *group], index="_i")
+    is_rep = F.col("_first") & (F.col("_i") == 1)
+    out = out.withColumns({current_col: is_rep & rep_end.isNull(),
+                           end_col: F.when(is_rep, rep_end).otherwise(other_end)})
+    return out.drop("_n", "_first", "_i")
 
 
 def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,

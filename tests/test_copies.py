@@ -63,3 +63,9 @@ def test_skew_join_spreads_copies_of_one_row(spark):
     salted = big.where("k = 'hot'").withColumn(
         "s", F.pmod(F.hash("purchase_id", F.monotonically_increasing_id()), F.lit(4)))
     assert salted.select("s").distinct().count() == 4
+
+
+def test_repeat_rows_numbers_each_copy(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 5), ("c", 0)], "k string, n int")
+    got = sorted((r["k"], r["i"]) for r in repeat_rows(df, F.col("n"), by=["k"], chunk=2, index="i").collect())
+    assert got == [("a", 1), ("b", 1), ("b", 2), ("b", 3), ("b", 4), ("b", 5)]
