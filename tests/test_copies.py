@@ -69,3 +69,30 @@ def test_repeat_rows_numbers_each_copy(spark):
     df = spark.createDataFrame([("a", 1), ("b", 5), ("c", 0)], "k string, n int")
     got = sorted((r["k"], r["i"]) for r in repeat_rows(df, F.col("n"), by=["k"], chunk=2, index="i").collect())
     assert got == [("a", 1), ("b", 1), ("b", 2), ("b", 3), ("b", 4), ("b", 5)]
+
+
+def test_type2_batches_in_one_pass_equal_batch_by_batch(spark):
+    d = dt.date
+    # Stored history: a current row, a closed row missing its end date, a key never touched.
+    hist = spark.createDataFrame([("C1", "A", d(2020, 1, 1), True, None),
+                                  ("C1", "Z", d(2019, 1, 1), False, None),
+                                  ("C2", "B", d(2020, 1, 1), True, None),
+                                  ("C3", "C", d(2020, 1, 1), True, None)], HIST)
+    schema = CHANGES + ", batch_id int"
+    rows = [("C1", "X", d(2021, 1, 1), 1, 1), ("C1", "Y", d(2021, 2, 1), 2, 1), ("C1", "Y", d(2021, 2, 1), 2, 1),
+            ("C2", "P", d(2021, 3, 1), 3, 2), (None, "N", d(2021, 3, 1), 4, 2),
+            ("C1", "W", d(2020, 6, 1), 5, 4), ("C1", "W", d(2020, 6, 1), 5, 4), ("C2", None, d(2021, 5, 1), 6, 4)]
+    changes = spark.createDataFrame(rows, schema)
+
+    def run_date(b):
+        return F.add_months(F.lit("2022-01-01").cast("date"), b.cast("int"))
+
+    got = scd2.scd2_apply_batches(hist, changes, run_date, order_by=["effective_date", "seq"], first_batch=1,
+                                  total_order=True)
+    current = hist
+    for b in (1, 2, 3, 4):
+        batch = changes.where(F.col("batch_id") == b)
+        merged = scd2.scd2_apply(current, batch, order_by=["effective_date", "seq"], total_order=True,
+                                 run_date=run_date(F.lit(b)))
+        current = spark.createDataFrame(merged.collect(), hist.schema)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in current.collect())
