@@ -76,12 +76,16 @@ def attribute_change_counts(dim: DataFrame, changes: DataFrame, attrs=ATTRS, bat
     """Per (batch, attribute): change rows whose set value differs from the stored one.
 
     Every batch in ``changes`` gets a row per attribute, zeros included.  Rows of keys not
-    in ``dim`` change nothing.
+    in ``dim`` change nothing.  Identical change rows (replays) are first counted per
+    (batch, key, values) with an aggregate that combines on each map task, so the join to
+    the dimension moves one row per distinct change instead of every copy.
     """
     stored = dim.select("customer_id", *[col(a).alias(f"_d_{a}") for a in attrs], F.lit(True).alias("_in"))
-    j = changes.join(stored, "customer_id", "left")
-    flags = [F.count_if(F.col("_in").isNotNull() & col(a).isNotNull() & ~col(a).eqNullSafe(F.col(f"_d_{a}")))
-             .alias(a) for a in attrs]
+    distinct = changes.groupBy(col(batch_col), col("customer_id"), *[col(a) for a in attrs]).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    j = distinct.join(stored, "customer_id", "left")
+    flags = [F.sum(F.when(F.col("_in").isNotNull() & col(a).isNotNull() & ~col(a).eqNullSafe(F.col(f"_d_{a}")),
+                          F.col("_rows")).otherwise(0)).cast("bigint").alias(a) for a in attrs]
     per_batch = j.groupBy(batch_col).agg(*flags)
     pairs = ", ".join(f"'{a}', `{a}`" for a in attrs)
     return per_batch.selectExpr(batch_col, f"stack({len(attrs)}, {pairs}) as (attribute, changes)")
