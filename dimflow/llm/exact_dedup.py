@@ -62,9 +62,11 @@ def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Null and empty texts are equal.  Where the id that stays has several rows with the same
     text, one of them is returned.
     """
-    groups = _groups(_rows(docs, doc_id, text, sha256)).select("digest", "keep_id", F.col("text").alias("_whole"))
+    groups = _groups(_rows(docs, doc_id, text, sha256)).select(
+        F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep_id"), F.col("text").alias("_whole"))
     others = docs.withColumns({"_digest": sha256(F.coalesce(F.col(text), F.lit(""))),
-                               "_null": F.col(text).isNull()}).drop(text)
-    others = others.dropDuplicates([doc_id, "_digest"]).hint("shuffle_hash")
-    kept = groups.join(others, (F.col("_digest") == F.col("digest")) & F.col("keep_id").eqNullSafe(F.col(doc_id)))
+                               "_null": F.col(text).isNull(), "_keep_id": F.col(doc_id)}).drop(text)
+    others = others.dropDuplicates(["_keep_id", "_digest"]).hint("shuffle_hash")
+    kept = groups.join(others, (groups["_digest"] == others["_digest"])
+                       & groups["_keep_id"].eqNullSafe(others["_keep_id"]))
     return kept.withColumn(text, F.when(~F.col("_null"), F.col("_whole"))).select(*docs.columns)

@@ -127,7 +127,7 @@ def write_shards(docs: DataFrame, folder: str, length: int = SEQUENCE_TOKENS, sh
         files, root = open_folder(folder)
         files.create_dir(root, recursive=True)
         attempt, sums = f"{root}/{uuid.uuid4().hex}.part", []
-        with files.open_output_stream(attempt) as out:
+        with files.open_output_stream(attempt, compression=None) as out:
             for packed in rows["ids"]:
                 raw = unpack.decompress(packed)
                 sums.append(zlib.crc32(raw))
@@ -142,7 +142,7 @@ def write_shards(docs: DataFrame, folder: str, length: int = SEQUENCE_TOKENS, sh
         write, "slot long, shard long, byte_offset long, tokens int, doc_ids array<long>, ids_crc32 long"), "shard_index")
     files, root = open_folder(folder)
     files.create_dir(root, recursive=True)
-    with files.open_output_stream(f"{root}/order.json") as out:
+    with files.open_output_stream(f"{root}/order.json", compression=None) as out:
         out.write(json.dumps({"sequences": total, "length": length, "shard_sequences": shard_sequences,
                               "id_bytes": width}).encode())
     return index
@@ -151,7 +151,7 @@ def write_shards(docs: DataFrame, folder: str, length: int = SEQUENCE_TOKENS, sh
 def read_sequences(folder: str, start: int = 0) -> Iterator[np.ndarray]:
     """Sequences in training order from slot ``start`` on, read one after another."""
     files, root = open_folder(folder)
-    with files.open_input_stream(f"{root}/order.json") as source:
+    with files.open_input_stream(f"{root}/order.json", compression=None) as source:
         order = json.loads(source.read())
     stride = order["length"] * order["id_bytes"]
     while start < order["sequences"]:

@@ -131,7 +131,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
             return
         name = f"{uuid.uuid4().hex}.warc.zst"
         files.create_dir(root, recursive=True)
-        with files.open_output_stream(f"{root}/{name}") as out:
+        with files.open_output_stream(f"{root}/{name}", compression=None) as out:
             out.write(start)
             for part in parts:
                 out.write(part)
@@ -152,7 +152,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for path in batch["path"]:
                 files, place = open_folder(path)
-                with files.open_input_stream(place) as archive:
+                with files.open_input_stream(place, compression=None) as archive:
                     rows = []
                     for head, block in read_records(archive):
                         http, _, payload = block.partition(b"\r\n\r\n")
