@@ -21,7 +21,7 @@ from dimflow.llm.tokens import map_tokens
 
 CAPACITY = 4096
 END_ID = 1
-_BUCKET_ROWS = 50_000  # pieces numbered by one task at a time
+_BUCKET_ROWS = 5_000  # pieces numbered by one task at a time
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
