@@ -207,7 +207,8 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, vec_id
         parts(visited.groupBy("leaf").count(), "query_parts"), "leaf")
 
     def spread(table: DataFrame, own: str, by: str, other: str) -> DataFrame:
-        return (table.join(F.broadcast(split), "leaf").withColumn(own, F.pmod(F.xxhash64(by), F.col(f"{own}s")).cast("int"))
+        part = F.pmod(F.xxhash64(by), F.col(f"{own}s")).cast("int")
+        return (table.join(F.broadcast(split), "leaf").withColumn(own, part)
                 .withColumn(other, F.explode(F.expr(f"sequence(0, {other}s - 1)")))
                 .withColumn("part", F.xxhash64("row_part", "query_part")).select(*table.columns, "part"))
 

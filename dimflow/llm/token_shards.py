@@ -59,12 +59,12 @@ def cut_sequences(docs: DataFrame, length: int = SEQUENCE_TOKENS, end_id: int =
 
     A task joins its documents end to end, so only its last sequence is padded (with
     ``end_id``).  Columns: ``task, number, tokens`` (without padding), ``doc_ids``, and ``ids``
-    (unsigned 16- or 32-bit, compressed).
+    (unsigned, 16 or 32 bits each).
     """
     vocabulary = vocabulary or read_vocabulary()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder, pack = encoder(vocabulary), zstandard.ZstdCompressor(level=3)
+        coder = encoder(vocabulary)
         kind = np.dtype("<u2" if len(coder.names) <= 1 << 16 else "<u4")
         task, number, rows = TaskContext.get().partitionId(), 0, []
         parts, owners, size = [], [], 0  # of the sequence that is being filled
@@ -73,7 +73,7 @@ def cut_sequences(docs: DataFrame, length: int = SEQUENCE_TOKENS, end_id: int =
             nonlocal number, parts, owners, size
             ids = np.full(length, end_id, kind)
             ids[:size] = np.concatenate(parts)
-            rows.append((task, number, size, owners, pack.compress(ids.tobytes())))
+            rows.append((task, number, size, owners, ids.tobytes()))
             number, parts, owners, size = number + 1, [], [], 0
 
         def table() -> pd.DataFrame:
@@ -117,9 +117,11 @@ def write_shards(docs: DataFrame, folder: str, length: int = SEQUENCE_TOKENS, sh
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
 
-    @F.pandas_udf("long")
-    def slot(index: pd.Series) -> pd.Series:
-        return pd.Series(permute(index.to_numpy(), total, key))
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            slot = permute(batch.pop("index").to_numpy(), total, key)
+            yield batch.assign(slot=slot, shard=slot // shard_sequences, ids=[pack.compress(b) for b in batch["ids"]])
 
     def write(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("slot", ignore_index=True)
@@ -136,10 +138,11 @@ def write_shards(docs: DataFrame, folder: str, length: int = SEQUENCE_TOKENS, sh
         return rows.drop(columns="ids").assign(byte_offset=(rows["slot"] % shard_sequences) * length * width,
                                                ids_crc32=sums)
 
-    placed = cut.join(F.broadcast(starts), "task").withColumn("slot", slot(F.col("start") + F.col("number")))
-    placed = placed.select("slot", F.floor(F.col("slot") / shard_sequences).alias("shard"), "tokens", "doc_ids", "ids")
-    index = stored(placed.groupBy("shard").applyInPandas(
-        write, "slot long, shard long, byte_offset long, tokens int, doc_ids array<long>, ids_crc32 long"), "shard_index")
+    numbered = cut.join(F.broadcast(starts), "task").select((F.col("start") + F.col("number")).alias("index"), "tokens",
+                                                            "doc_ids", "ids")
+    placed = numbered.mapInPandas(place, "slot long, shard long, tokens int, doc_ids array<long>, ids binary")
+    columns = "slot long, shard long, byte_offset long, tokens int, doc_ids array<long>, ids_crc32 long"
+    index = stored(placed.groupBy("shard").applyInPandas(write, columns), "shard_index")
     files, root = open_folder(folder)
     files.create_dir(root, recursive=True)
     with files.open_output_stream(f"{root}/order.json", compression=None) as out:
