@@ -1,35 +1,41 @@
 """Streaming jobs over the change feed and the purchase feed.
 
 Every job reads its table as a stream with the declared schema, processes all available
-files (``availableNow``) with a checkpoint, so a stopped run restarts without losing or
-repeating rows, and returns a DataFrame over what it stored.
+files (``availableNow``) with a checkpoint, and returns a DataFrame over what it stored.
+Called again with the same ``state_dir``, a job goes on where it stopped, without losing or
+repeating rows; without one it starts afresh in a new folder.
 
-De-duplication is stateful: change rows are de-duplicated on ``seq`` for the life of the
-stream; purchases on ``purchase_id`` within a 21-day event-time watermark, which is also
-how late a purchase may arrive and still count.
+De-duplication is stateful for the life of the stream: change rows on ``seq`` and purchases on
+``purchase_id``, however late a copy arrives.  No row is ever too late to count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dimflow.operators import scd1 as t1, scd2 as t2, scd3 as t3
+from dimflow.operators.changes import merge_touched
 from dimflow.session import new_folder
 from dimflow.sources.ingest import key_problem
 from dimflow.sources.storage import read_by_month, write_by_month
 from dimflow.sources.tables import CHANGE_COLUMNS, DIM_COLUMNS, HISTORY_COLUMNS, PURCHASE_COLUMNS, SCHEMAS, read_table
-from dimflow.streaming.sinks import SnapshotSink
-from dimflow.streaming.sources import read_stream
+from dimflow.streaming.sinks import ChangedRowsSink, SnapshotSink
+from dimflow.streaming.sources import MICRO_BATCH_BYTES, read_stream
 
-LATENESS = "21 days"
 
-
-def _run(query) -> None:
+def _run(writer, checkpoint: str) -> None:
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _append(df: DataFrame, root: str, name: str) -> str:
+    _run(df.writeStream.format("parquet").option("path", f"{root}/{name}"), f"{root}/_checkpoints/{name}")
+    return f"{root}/{name}"
+
+
 def valid_changes(stream: DataFrame) -> DataFrame:
     """Rows with a well-formed key, each ``seq`` once however late its replay arrives."""
     return stream.where(key_problem(F.col("customer_id")).isNull()).dropDuplicates(["seq"])
@@ -39,69 +45,77 @@ def quarantine_changes(stream: DataFrame) -> DataFrame:
     return stream.withColumn("reason", key_problem(F.col("customer_id"))).where(F.col("reason").isNotNull())
 
 
-def _start_quarantine(spark: SparkSession, base_dir: str, root: str) -> None:
-    q = (quarantine_changes(read_stream(spark, base_dir, "customer_changes")).writeStream
-         .format("parquet").option("path", f"{root}/quarantine")
-         .option("checkpointLocation", f"{root}/_checkpoints/quarantine").trigger(availableNow=True).start())
-    _run(q)
+def stream_changes_validate(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                            max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    """Clean change rows as they arrive; malformed keys go to a quarantine with a reason."""
+    root = state_dir or new_folder(spark, "stream_changes_validate")
+    changes = read_stream(spark, base_dir, "customer_changes", max_bytes)
+    _append(quarantine_changes(changes), root, "quarantine")
+    clean = _append(valid_changes(changes), root, "clean")
+    return spark.read.schema(SCHEMAS["customer_changes"]).parquet(clean).select(*CHANGE_COLUMNS)
 
 
-def stream_changes_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean change rows as they arrive; malformed keys go to a quarantine with a reason."""
-    root = new_folder(spark, "stream_changes_validate")
-    _start_quarantine(spark, base_dir, root)
-    q = (valid_changes(read_stream(spark, base_dir, "customer_changes")).writeStream
-         .format("parquet").option("path", f"{root}/clean")
-         .option("checkpointLocation", f"{root}/_checkpoints/clean").trigger(availableNow=True).start())
-    _run(q)
-    return spark.read.schema(SCHEMAS["customer_changes"]).parquet(f"{root}/clean").select(*CHANGE_COLUMNS)
-
-
-def _snapshot_stream(spark: SparkSession, base_dir: str, name: str, initial: DataFrame, apply, read=None,
-                     write=None) -> SnapshotSink:
-    root = new_folder(spark, name)
-    _start_quarantine(spark, base_dir, root)
+def _snapshot_stream(spark: SparkSession, base_dir: str, root: str, max_bytes: int, initial: DataFrame, apply,
+                     read=None, write=None) -> DataFrame:
+    changes = read_stream(spark, base_dir, "customer_changes", max_bytes)
+    _append(quarantine_changes(changes), root, "quarantine")
     sink = SnapshotSink(spark, f"{root}/state", initial, apply, read, write)
-    q = (valid_changes(read_stream(spark, base_dir, "customer_changes")).writeStream
-         .foreachBatch(sink).option("checkpointLocation", f"{root}/_checkpoints/state")
-         .trigger(availableNow=True).start())
-    _run(q)
-    return sink
+    _run(valid_changes(changes).writeStream.foreachBatch(sink), f"{root}/_checkpoints/state")
+    return sink.current()
+
+
+def _recompute(initial: DataFrame, merge):
+    """Merge step that starts each touched customer again from the initial state.
+
+    All of the customer's changes so far are merged in ``seq`` order, so a change that arrives
+    after a newer one still takes its place before it.
+    """
+    def apply(state: DataFrame, rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        touched = rows.select("customer_id").distinct()
+        if earlier is not None:
+            rows = rows.unionByName(earlier.join(touched, "customer_id", "left_semi"))
+        again = merge(initial.join(touched, "customer_id", "left_semi").select(*initial.columns), rows)
+        return state.join(touched, "customer_id", "left_anti").unionByName(again).select(*initial.columns)
+    return apply
 
 
-def stream_scd1_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type 1 dimension kept current from the change stream; arrival (seq) order wins."""
-    sink = _snapshot_stream(spark, base_dir, "stream_scd1_upsert", read_table(spark, base_dir, "customer_dim"),
-                            lambda cur, b: t1.scd1_apply(cur, b, order_by=["seq"], total_order=True))
-    return sink.current().select(*DIM_COLUMNS)
+def stream_scd1_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                       max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    """Type 1 dimension kept current from the change stream; the greatest ``seq`` wins."""
+    initial = read_table(spark, base_dir, "customer_dim")
+    apply = _recompute(initial, lambda dim, rows: t1.scd1_apply(dim, rows, order_by=["seq"], total_order=True))
+    root = state_dir or new_folder(spark, "stream_scd1_upsert")
+    return _snapshot_stream(spark, base_dir, root, max_bytes, initial, apply).select(*DIM_COLUMNS)
 
 
-def stream_scd3_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type 3 segment history kept from the change stream in arrival order."""
+def stream_scd3_segment(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                        max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    """Type 3 segment history kept from the change stream in ``seq`` order."""
     initial = t3.scd3_init(read_table(spark, base_dir, "customer_dim"))
-    sink = _snapshot_stream(spark, base_dir, "stream_scd3_segment", initial,
-                            lambda cur, b: t3.scd3_apply(cur, b, order_by=["seq"], total_order=True))
-    return sink.current().select(*DIM_COLUMNS, "previous_segment", "change_date")
+    apply = _recompute(initial, lambda dim, rows: t3.scd3_apply(dim, rows, order_by=["seq"], total_order=True))
+    root = state_dir or new_folder(spark, "stream_scd3_segment")
+    return _snapshot_stream(spark, base_dir, root, max_bytes, initial, apply).select(
+        *DIM_COLUMNS, "previous_segment", "change_date")
 
 
-def stream_scd2_chained(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_scd2_chained(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                        max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Changes appended to history as versions, each touched key's validity re-chained.
 
     The stored state keeps each appended version's ``seq`` so later micro-batches order
     versions of one day exactly as a single load would.
     """
-    schema = SCHEMAS["customer_history"]
+    schema = StructType([*SCHEMAS["customer_history"].fields, StructField("seq", LongType())])
     initial = read_table(spark, base_dir, "customer_history").withColumn("seq", F.lit(None).cast("bigint"))
 
-    def read(s, p):
-        from pyspark.sql.types import LongType, StructField, StructType
-        return read_by_month(s, p, StructType([*schema.fields, StructField("seq", LongType())]))
+    def chain(history: DataFrame, rows: DataFrame) -> DataFrame:
+        return t2.scd2_apply_chained(history, rows, order_by=["effective_date", "seq"], keep_order_columns=True,
+                                     total_order=True)
 
-    sink = _snapshot_stream(spark, base_dir, "stream_scd2_chained", initial,
-                            lambda cur, b: t2.scd2_apply_chained(cur, b, order_by=["effective_date", "seq"],
-                                                                 keep_order_columns=True, total_order=True),
-                            read=read, write=lambda df, p: write_by_month(df, p))
-    return sink.current().select(*HISTORY_COLUMNS)
+    root = state_dir or new_folder(spark, "stream_scd2_chained")
+    return _snapshot_stream(spark, base_dir, root, max_bytes, initial,
+                            lambda state, rows, earlier: merge_touched(state, rows, chain),
+                            read=lambda s, p: read_by_month(s, p, schema), write=write_by_month).select(*HISTORY_COLUMNS)
 
 
 def close_on_load_date(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -117,86 +131,65 @@ def close_on_load_date(history: DataFrame, batch: DataFrame) -> DataFrame:
     return t2.scd2_apply(history, batch, order_by=["effective_date", "seq"], run_date=day, total_order=True)
 
 
-def stream_scd2_run_date(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_scd2_run_date(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                         max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Changes appended to history as Type 2 versions, each micro-batch closing on its load date."""
-    sink = _snapshot_stream(spark, base_dir, "stream_scd2_run_date", read_table(spark, base_dir, "customer_history"),
-                            close_on_load_date, read=lambda s, p: read_by_month(s, p, SCHEMAS["customer_history"]),
-                            write=lambda df, p: write_by_month(df, p))
-    return sink.current().select(*HISTORY_COLUMNS)
+    root = state_dir or new_folder(spark, "stream_scd2_run_date")
+    return _snapshot_stream(spark, base_dir, root, max_bytes, read_table(spark, base_dir, "customer_history"),
+                            lambda state, rows, earlier: close_on_load_date(state, rows),
+                            read=lambda s, p: read_by_month(s, p, SCHEMAS["customer_history"]),
+                            write=write_by_month).select(*HISTORY_COLUMNS)
 
 
-EVENT_TIME = "event_time"
+def deduped_purchases(spark: SparkSession, base_dir: str, max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    """The purchase stream, each ``purchase_id`` once however late it is delivered again."""
+    return read_stream(spark, base_dir, "purchases", max_bytes).dropDuplicates(["purchase_id"])
 
 
-def deduped_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The purchase stream with redeliveries dropped within the lateness watermark.
-
-    Watermarks need a zoned timestamp, so ``event_time`` is ``purchased_at`` read as a
-    session-time timestamp; the stored local timestamps are left as they are.
-    """
-    p = read_stream(spark, base_dir, "purchases").withColumn(EVENT_TIME, F.col("purchased_at").cast("timestamp"))
-    return p.withWatermark(EVENT_TIME, LATENESS).dropDuplicates(["purchase_id", EVENT_TIME])
-
-
-def _upsert_by(keys):
-    def apply(cur: DataFrame, batch: DataFrame) -> DataFrame:
-        return cur.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    return apply
+def _aggregate_stream(spark: SparkSession, root: str, totals: DataFrame, keys, schema: str) -> DataFrame:
+    sink = ChangedRowsSink(spark, f"{root}/state", keys)
+    _run(totals.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoints/state")
+    return sink.current(schema)
 
 
-def _aggregate_stream(spark: SparkSession, name: str, agg: DataFrame, keys, empty: DataFrame) -> DataFrame:
-    root = new_folder(spark, name)
-    sink = SnapshotSink(spark, f"{root}/state", empty, _upsert_by(keys))
-    q = (agg.writeStream.outputMode("update").foreachBatch(sink)
-         .option("checkpointLocation", f"{root}/_checkpoints/state").trigger(availableNow=True).start())
-    _run(q)
-    return sink.current()
+def stream_purchase_counts_hourly(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                                  max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    """Hourly purchases and spend per channel; late rows still count."""
+    totals = (deduped_purchases(spark, base_dir, max_bytes)
+              .groupBy(F.date_trunc("hour", "purchased_at").cast("timestamp_ntz").alias("window_start"), "channel")
+              .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount_cents").alias("amount_cents")))
+    return _aggregate_stream(spark, state_dir or new_folder(spark, "stream_purchase_counts_hourly"), totals,
+                             ["window_start", "channel"],
+                             "window_start timestamp_ntz, channel string, purchases bigint, amount_cents bigint")
 
 
-def stream_purchase_counts_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly purchases and spend per channel; rows up to 21 days late still count."""
-    p = deduped_purchases(spark, base_dir)
-    agg = (p.groupBy(F.window(EVENT_TIME, "1 hour"), "channel")
-           .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount_cents").alias("amount_cents"))
-           .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "channel", "purchases",
-                   "amount_cents"))
-    empty = spark.createDataFrame([], "window_start timestamp_ntz, channel string, purchases bigint, "
-                                      "amount_cents bigint")
-    return _aggregate_stream(spark, "stream_purchase_counts_hourly", agg, ["window_start", "channel"], empty)
-
-
-def stream_hot_buyers_daily(spark: SparkSession, base_dir: str, min_share: float = 0.05) -> DataFrame:
+def stream_hot_buyers_daily(spark: SparkSession, base_dir: str, min_share: float = 0.05,
+                            state_dir: str | None = None, max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Per day, buyers holding at least five percent of that day's purchases."""
-    p = deduped_purchases(spark, base_dir)
-    agg = (p.groupBy(F.window(EVENT_TIME, "1 day").alias("w"), "customer_id").agg(F.count(F.lit(1)).alias("purchases"))
-           .select(F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("day"), "customer_id", "purchases"))
-    empty = spark.createDataFrame([], "day date, customer_id string, purchases bigint")
-    counts = _aggregate_stream(spark, "stream_hot_buyers_daily", agg, ["day", "customer_id"], empty)
-    totals = counts.groupBy("day").agg(F.sum("purchases").alias("_n"))
-    return (counts.where(F.col("customer_id").isNotNull()).join(totals, "day")
+    totals = (deduped_purchases(spark, base_dir, max_bytes)
+              .groupBy(F.to_date("purchased_at").alias("day"), "customer_id").agg(F.count(F.lit(1)).alias("purchases")))
+    counts = _aggregate_stream(spark, state_dir or new_folder(spark, "stream_hot_buyers_daily"), totals,
+                               ["day", "customer_id"], "day date, customer_id string, purchases bigint")
+    days = counts.groupBy("day").agg(F.sum("purchases").alias("_n"))
+    return (counts.where(F.col("customer_id").isNotNull()).join(days, "day")
             .where(F.col("purchases") >= F.lit(min_share) * F.col("_n"))
             .select("day", "customer_id", "purchases", (F.col("purchases") / F.col("_n")).alias("share")))
 
 
-def _append_stream(spark: SparkSession, name: str, df: DataFrame, schema_cols) -> DataFrame:
-    root = new_folder(spark, name)
-    q = (df.writeStream.format("parquet").option("path", f"{root}/out")
-         .option("checkpointLocation", f"{root}/_checkpoints/out").trigger(availableNow=True).start())
-    _run(q)
-    return spark.read.parquet(f"{root}/out").select(*schema_cols)
-
-
-def stream_purchases_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_purchases_enrich(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                            max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Each purchase once, with its buyer's segment and city from the current dimension."""
     dim = read_table(spark, base_dir, "customer_dim").select("customer_id", "segment", "city")
-    enriched = deduped_purchases(spark, base_dir).join(dim, "customer_id", "left")
-    return _append_stream(spark, "stream_purchases_enrich", enriched, [*PURCHASE_COLUMNS, "segment", "city"])
+    enriched = deduped_purchases(spark, base_dir, max_bytes).join(dim, "customer_id", "left")
+    out = _append(enriched, state_dir or new_folder(spark, "stream_purchases_enrich"), "out")
+    return spark.read.schema(enriched.schema).parquet(out).select(*PURCHASE_COLUMNS, "segment", "city")
 
 
-def stream_late_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_late_purchases(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                          max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Purchases that reached the warehouse more than a day after they happened."""
-    p = deduped_purchases(spark, base_dir)
-    late = (p.where(F.col("ingested_at") > F.col("purchased_at") + F.expr("INTERVAL 24 HOURS"))
+    late = (deduped_purchases(spark, base_dir, max_bytes)
+            .where(F.col("ingested_at") > F.col("purchased_at") + F.expr("INTERVAL 24 HOURS"))
             .withColumn("delay_seconds", F.expr("timestampdiff(SECOND, purchased_at, ingested_at)").cast("bigint")))
-    return _append_stream(spark, "stream_late_purchases", late, [*PURCHASE_COLUMNS, "delay_seconds"])
-
+    out = _append(late, state_dir or new_folder(spark, "stream_late_purchases"), "out")
+    return spark.read.schema(late.schema).parquet(out).select(*PURCHASE_COLUMNS, "delay_seconds")

@@ -1,49 +1,95 @@
-"""A streaming sink that keeps a versioned snapshot table, exactly once per micro-batch.
+"""Streaming sinks that store each micro-batch exactly once.
 
-Without a transactional table format, each micro-batch writes a complete new snapshot to
-a fresh folder and then commits it in a ledger keyed by the batch (epoch) id.  A batch
-replayed after a failure finds its ledger entry and is skipped; a half-written snapshot
-is never referenced.  Reading the latest committed snapshot gives the current state.
+Without a transactional table format, each micro-batch writes to a fresh folder and then
+commits it in a ledger keyed by the batch (epoch) id.  A batch replayed after a failure
+finds its ledger entry and is skipped; a half-written folder is never referenced.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dimflow.session import list_names, read_marker, write_marker
 
 
-class SnapshotSink:
-    """``foreachBatch`` target: ``state = apply(state, micro_batch)``, stored per epoch."""
+class _Ledger:
+    """Committed micro-batches and the folders that each has written."""
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark = spark
+        self.state_dir = state_dir
+
+    def committed(self) -> dict[int, list[str]]:
+        path = f"{self.state_dir}/ledger"
+        return {int(n): read_marker(self.spark, f"{path}/{n}").split("\n")
+                for n in list_names(self.spark, path) if n.isdigit()}
+
+    def commit(self, epoch_id: int, *folders: str) -> None:
+        write_marker(self.spark, f"{self.state_dir}/ledger/{int(epoch_id):09d}", "\n".join(folders))
+
+    def new_folder(self, kind: str, epoch_id: int) -> str:
+        return f"{self.state_dir}/{kind}/{epoch_id:09d}-{uuid.uuid4().hex}"
+
+
+class SnapshotSink(_Ledger):
+    """``foreachBatch`` target: ``state = apply(state, rows, earlier)``, a full snapshot per micro-batch.
+
+    The micro-batch's rows are stored as well, and ``earlier`` holds those of all micro-batches
+    before it (None at first), for merges whose result must not depend on how the stream was cut.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str, initial: DataFrame,
-                 apply: Callable[[DataFrame, DataFrame], DataFrame],
+                 apply: Callable[[DataFrame, DataFrame, DataFrame | None], DataFrame],
                  read: Callable[[SparkSession, str], DataFrame] | None = None,
                  write: Callable[[DataFrame, str], None] | None = None):
-        self.spark = spark
-        self.state_dir = state_dir
+        super().__init__(spark, state_dir)
         self.initial = initial
         self.apply = apply
         self.read = read or (lambda s, p: s.read.parquet(p))
         self.write = write or (lambda df, p: df.write.mode("errorifexists").parquet(p))
 
-    def _ledger(self) -> dict[int, str]:
-        path = f"{self.state_dir}/ledger"
-        return {int(n): read_marker(self.spark, f"{path}/{n}") for n in list_names(self.spark, path) if n.isdigit()}
-
     def current(self) -> DataFrame:
         """The latest committed snapshot (the initial state before any batch)."""
-        ledger = self._ledger()
-        return self.read(self.spark, ledger[max(ledger)]) if ledger else self.initial
+        done = self.committed()
+        return self.read(self.spark, done[max(done)][0]) if done else self.initial
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        ledger = self._ledger()
-        if epoch_id in ledger:
+        done = self.committed()
+        if epoch_id in done:
             return
-        state = self.read(self.spark, ledger[max(ledger)]) if ledger else self.initial
-        snapshot = f"{self.state_dir}/snapshots/{epoch_id:09d}-{uuid.uuid4().hex}"
-        self.write(self.apply(state, batch), snapshot)
-        write_marker(self.spark, f"{self.state_dir}/ledger/{int(epoch_id):09d}", snapshot)
+        rows, snapshot = self.new_folder("rows", epoch_id), self.new_folder("snapshots", epoch_id)
+        batch.write.mode("errorifexists").parquet(rows)
+
+        def stored(*paths: str) -> DataFrame:
+            return self.spark.read.schema(batch.schema).parquet(*paths)
+
+        earlier = stored(*[folders[1] for folders in done.values()]) if done else None
+        self.write(self.apply(self.current(), stored(rows), earlier), snapshot)
+        self.commit(epoch_id, snapshot, rows)
+
+
+class ChangedRowsSink(_Ledger):
+    """``foreachBatch`` target for running aggregates: stores only the rows that a micro-batch changed."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, keys: Sequence[str]):
+        super().__init__(spark, state_dir)
+        self.keys = list(keys)
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        if epoch_id not in self.committed():
+            folder = self.new_folder("rows", epoch_id)
+            batch.withColumn("_epoch", F.lit(int(epoch_id))).write.mode("errorifexists").parquet(folder)
+            self.commit(epoch_id, folder)
+
+    def current(self, schema: str) -> DataFrame:
+        """The latest row of every key (keys may be null)."""
+        folders = [f for folders in self.committed().values() for f in folders]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.parquet(*folders)
+        values = [c for c in rows.columns if c not in (*self.keys, "_epoch")]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_epoch").alias("v"))
+        return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])

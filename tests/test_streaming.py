@@ -1,8 +1,11 @@
 """Streams cut into several micro-batches end in the same state as the batch jobs."""
 
 import os
+import shutil
 import time
+from collections import Counter
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,9 +18,11 @@ from tests import models
 from tests.compare import assert_same, duck
 
 
-def _split(src, dst_dir, parts):
+def _split(src, dst_dir, parts, order=None):
     os.makedirs(dst_dir)
     t = pq.read_table(src)
+    if order is not None:
+        t = t.take(order(t))
     step = -(-t.num_rows // parts)
     now = time.time() - 1000
     for i in range(parts):
@@ -36,12 +41,71 @@ def streamed_base(sf0001, tmp_path_factory):
     return str(base)
 
 
+SMALL = 1  # bytes per micro-batch: every file is one of its own
+
+
+def _backwards(column):
+    """Row order with the largest values of a column first, nulls last."""
+    return lambda t: pc.sort_indices(t, [(column, "descending")])
+
+
+@pytest.fixture(scope="module")
+def shuffled_base(data_root, tmp_path_factory):
+    """Feeds whose newest rows come first, so most rows arrive months late."""
+    source = os.path.join(data_root, "odd")
+    if not os.path.isdir(source):
+        pytest.skip(f"{source} is missing")
+    base = tmp_path_factory.mktemp("late_base")
+    for name in ("customer_dim", "customer_history", "city_regions"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), base / f"{name}.parquet")
+    _split(os.path.join(source, "customer_changes.parquet"), str(base / "customer_changes.parquet"), 4, _backwards("seq"))
+    _split(os.path.join(source, "purchases.parquet"), str(base / "purchases.parquet"), 4, _backwards("purchased_at"))
+    return source, str(base)
+
+
+STREAMS = [jobs.stream_changes_validate, jobs.stream_scd1_upsert, jobs.stream_scd3_segment, jobs.stream_scd2_chained,
+           jobs.stream_purchase_counts_hourly, jobs.stream_hot_buyers_daily, jobs.stream_purchases_enrich,
+           jobs.stream_late_purchases]
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda j: j.__name__)
+def test_stopped_stream_goes_on_and_does_not_depend_on_cuts(spark, shuffled_base, tmp_path, job):
+    source, late = shuffled_base
+    base = tmp_path / "base"
+    base.mkdir()
+    for name in os.listdir(late):
+        if os.path.isdir(os.path.join(late, name)):
+            (base / name).mkdir()
+            for part in sorted(os.listdir(os.path.join(late, name)))[:2]:
+                shutil.copy2(os.path.join(late, name, part), base / name / part)
+        else:
+            os.symlink(os.path.join(source, name), base / name)
+    state = str(tmp_path / "state")
+    job(spark, str(base), state_dir=state, max_bytes=SMALL)
+    for name in ("customer_changes.parquet", "purchases.parquet"):
+        for part in sorted(os.listdir(os.path.join(late, name)))[2:]:
+            shutil.copy2(os.path.join(late, name, part), base / name / part)
+    resumed = _rows(job(spark, str(base), state_dir=state))
+    whole = _rows(job(spark, source))
+    assert Counter(map(repr, resumed)) == Counter(map(repr, whole))
+
+
+def test_small_files_share_micro_batches(spark, sf0001, tmp_path):
+    base = tmp_path / "many"
+    base.mkdir()
+    _split(os.path.join(sf0001, "purchases.parquet"), str(base / "purchases.parquet"), 100)
+    got = jobs.stream_late_purchases(spark, str(base), state_dir=str(tmp_path / "state"))
+    assert_same(got, duck(sf0001), LATE_SQL)
+    commits = os.listdir(tmp_path / "state" / "_checkpoints" / "out" / "commits")
+    assert len([c for c in commits if c.isdigit()]) <= 3
+
+
 def _rows(df):
     return [r.asDict() for r in df.collect()]
 
 
 def test_validate_stream(spark, streamed_base, sf0001):
-    assert_same(jobs.stream_changes_validate(spark, streamed_base), duck(sf0001), loads.CLEAN_CHANGES_SQL)
+    assert_same(jobs.stream_changes_validate(spark, streamed_base, max_bytes=SMALL), duck(sf0001), loads.CLEAN_CHANGES_SQL)
 
 
 def test_type1_stream(spark, streamed_base, sf0001):
@@ -49,7 +113,7 @@ def test_type1_stream(spark, streamed_base, sf0001):
     ch = models.clean(_rows(read_table(spark, sf0001, "customer_changes")))
     want = sorted((tuple(v[c] for c in models.DIM) for v in models.type1(dim, ch, order=("seq",)).values()),
                   key=repr)
-    got = sorted((tuple(r) for r in jobs.stream_scd1_upsert(spark, streamed_base).collect()), key=repr)
+    got = sorted((tuple(r) for r in jobs.stream_scd1_upsert(spark, streamed_base, max_bytes=SMALL).collect()), key=repr)
     assert got == want
 
 
@@ -58,7 +122,7 @@ def test_type3_stream(spark, streamed_base, sf0001):
     ch = models.clean(_rows(read_table(spark, sf0001, "customer_changes")))
     cols = [*models.DIM, "previous_segment", "change_date"]
     want = sorted((tuple(v[c] for c in cols) for v in models.type3(dim, ch, order=("seq",)).values()), key=repr)
-    got = sorted((tuple(r) for r in jobs.stream_scd3_segment(spark, streamed_base).collect()), key=repr)
+    got = sorted((tuple(r) for r in jobs.stream_scd3_segment(spark, streamed_base, max_bytes=SMALL).collect()), key=repr)
     assert got == want
 
 
@@ -67,7 +131,7 @@ def test_type2_chained_stream(spark, streamed_base, sf0001):
     changes = read_table(spark, sf0001, "customer_changes")
     u = changes.where("customer_id rlike '^C[0-9]{3,}$'").dropDuplicates(["seq"])
     want = sorted((tuple(r) for r in scd2_apply_chained(history, u).collect()), key=repr)
-    got = sorted((tuple(r) for r in jobs.stream_scd2_chained(spark, streamed_base).collect()), key=repr)
+    got = sorted((tuple(r) for r in jobs.stream_scd2_chained(spark, streamed_base, max_bytes=SMALL).collect()), key=repr)
     assert got == want
 
 
@@ -105,13 +169,13 @@ FROM (SELECT DISTINCT * FROM purchases) WHERE ingested_at > purchased_at + INTER
     (jobs.stream_late_purchases, LATE_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_purchase_streams(spark, streamed_base, sf0001, job, sql):
-    assert_same(job(spark, streamed_base), duck(sf0001), sql)
+    assert_same(job(spark, streamed_base, max_bytes=SMALL), duck(sf0001), sql)
 
 
 def test_type2_run_date_stream_matches_slice_by_slice_merges(spark, streamed_base, sf0001):
     from dimflow.operators.scd2 import scd2_apply
     from dimflow.sources.ingest import split_valid
-    got = sorted((tuple(r) for r in jobs.stream_scd2_run_date(spark, streamed_base).collect()), key=repr)
+    got = sorted((tuple(r) for r in jobs.stream_scd2_run_date(spark, streamed_base, max_bytes=SMALL).collect()), key=repr)
     folder = os.path.join(streamed_base, "customer_changes.parquet")
     current = read_table(spark, sf0001, "customer_history")
     seen = set()
