@@ -6,7 +6,7 @@ the dimension's schema) and returns a lazy DataFrame; nothing here runs a job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -128,6 +128,22 @@ def upsert_stats(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAU
             .agg(F.sum("total").cast("bigint").alias("total"), F.sum("new").cast("bigint").alias("new")))
 
 
+def merge_touched(table: DataFrame, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
+                  keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """``merge(table, updates)`` for a batch that is small beside the table.
+
+    Only rows whose key occurs in ``updates`` go through the merge; all others are passed on as they
+    are.  When the batch's keys fit a broadcast, the table is filtered where it is read and
+    never shuffled.  ``merge`` must treat each key on its own.
+    """
+    keys = check_keys(table, keys)
+    touched = updates.select(*[col(k) for k in keys]).distinct()
+    old = table.join(touched, keys, "left_semi").select(*[col(c) for c in table.columns])
+    merged = merge(old, updates)
+    rest = table.join(touched, keys, "left_anti")
+    return merged.unionByName(rest, allowMissingColumns=True)
+
+
 def first_by_key(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, k: int = 20,
                  columns: Sequence[str] | None = None) -> DataFrame:
     """The first ``k`` rows in key order (a top-k, planned as TakeOrderedAndProject)."""

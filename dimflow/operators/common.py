@@ -57,6 +57,12 @@ def conform_columns(df: DataFrame, like: DataFrame | Sequence[str], fill_missing
     return df.select(*out)
 
 
+def in_sample(row_id: Sequence[str], fraction: float, seed: int) -> Column:
+    """True for about ``fraction`` of all row ids, always the same ones for a seed."""
+    parts = 1 << 30
+    return F.pmod(F.xxhash64(*[col(c) for c in row_id], F.lit(seed)), F.lit(parts)) < F.lit(int(fraction * parts))
+
+
 def union_parts(*dfs: DataFrame) -> DataFrame:
     """UNION ALL by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), dfs)

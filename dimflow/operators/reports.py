@@ -8,7 +8,6 @@ summary instead of the fact, and a hot customer is split by purchase id in the f
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -115,7 +114,3 @@ def transitions(dim3: DataFrame, tracked: str = "segment", change_col: str = "ch
 def valid_key(c: Column) -> Column:
     """True for keys that are an upper-case C and three or more ASCII digits, nothing else."""
     return F.coalesce(c.rlike(r"\AC[0-9]{3,}\z"), F.lit(False))
-
-
-def any_of(conds) -> Column:
-    return reduce(lambda a, b: a | b, conds)

@@ -3,70 +3,28 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from dimflow.operators.common import col
+from dimflow.operators.common import col, in_sample
 from dimflow.session import work_root
 
 
-def _misra_gries(key: str, capacity: int):
-    """Per-partition Misra-Gries summary over Arrow batches (vectorised with pandas).
-
-    Yields at most ``capacity`` (key, count) rows plus one row with a NULL key carrying the
-    partition's row count and the total amount subtracted from every counter.  A key's
-    true count lies in ``[count, count + subtracted]`` and ``subtracted <= rows / (capacity+1)``.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        cut = 0
-        for b in batches:
-            rows += len(b)
-            vc = b[key].value_counts(dropna=True)
-            counts = counts.add(vc, fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                kth = int(counts.nlargest(capacity + 1).iloc[-1])
-                counts = counts - kth
-                counts = counts[counts > 0]
-                cut += kth
-        out = pd.DataFrame({"key": counts.index.astype(object), "count": counts.values.astype("int64"),
-                            "rows": 0, "cut": 0})
-        meta = pd.DataFrame({"key": [None], "count": [0], "rows": [rows], "cut": [cut]})
-        yield pd.concat([out, meta], ignore_index=True)
-    return run
-
-
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, max_error: float = 0.001) -> DataFrame:
     """Keys holding about ``min_share`` of rows or more, with upper-bound counts, in one pass.
 
-    Each task keeps a Misra-Gries summary of ``ceil(2 / max_error)`` counters; summaries
-    merge by adding counts and errors.  A reported ``count`` is never below the true count
-    and exceeds it by at most ``max_error / 2`` of all rows, so every key with share
-    ``>= min_share`` is reported and none below ``min_share - max_error``.  The merged
-    summary (bounded by counters x tasks) is checkpointed, so the data is read once.
+    A frequent-items sketch of fixed size is merged over all tasks.  A reported ``count`` is never
+    below the true count and exceeds it by at most ``max_error`` of all rows, so every key with
+    share ``>= min_share`` is reported and none below ``min_share - max_error``.
     Output: key, count, share.  NULL keys are counted in the total but never reported.
     """
-    capacity = int(math.ceil(2.0 / max_error))
-    schema = "key string, count long, rows long, cut long"
-    summary = (df.select(col(key).cast("string").alias(key))
-               .mapInPandas(_misra_gries(key, capacity), schema)
-               .groupBy("key").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"),
-                                   F.sum("cut").alias("cut")))
-    work_root(df.sparkSession)
-    summary = summary.checkpoint(eager=True)
-    meta = summary.where(F.col("key").isNull()).first()
-    total, cut = (int(meta["rows"] or 0), int(meta["cut"] or 0)) if meta else (0, 0)
-    if total == 0:
-        return summary.where(F.lit(False)).select(F.col("key").alias(key), "count",
-                                                  F.lit(0.0).alias("share"))
-    threshold = (min_share - max_error / 4.0) * total
-    upper = F.col("count") + F.lit(cut)
-    return (summary.where(F.col("key").isNotNull() & (upper >= F.lit(threshold)))
-            .select(F.col("key").alias(key), upper.cast("long").alias("count"),
-                    (upper / F.lit(float(total))).alias("share")))
+    tracked = math.ceil(8 / max_error)  # the sketch's error is 3.5 / tracked of the rows, rounded up to a power of two
+    top = F.expr(f"approx_top_k(cast(`{key}` as string), {math.ceil(2 / min_share)}, {tracked})")
+    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("rows"))
+    return (found.select("rows", F.explode("top").alias("t")).where(
+        F.col("t.item").isNotNull() & (F.col("t.count") >= F.lit(min_share) * F.col("rows")))
+        .select(F.col("t.item").alias(key), F.col("t.count").alias("count"), (F.col("t.count") / F.col("rows")).alias("share")))
 
 
 def approx_distinct_by(df: DataFrame, group_cols: Sequence, value: str, rsd: float = 0.02,
@@ -87,9 +45,12 @@ def approx_quantiles(df: DataFrame, group_cols: Sequence, value: str, probs: Seq
                       *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
-def sampled_key_shares(df: DataFrame, key: str, min_share: float = 0.02, fraction: float = 0.01,
+def sampled_key_shares(df: DataFrame, key: str, row_id: str, min_share: float = 0.02, fraction: float = 0.01,
                        min_rows: int = 20000, seed: int = 42) -> DataFrame:
-    """Shares of the biggest keys estimated from a seeded Bernoulli row sample.
+    """Shares of the biggest keys estimated from a row sample.
+
+    A seeded hash of ``row_id`` chooses the rows, so the sample does not depend on how files
+    are split into tasks.
 
     The sample's expected size is ``max(fraction * N, min(N, min_rows))``; keys whose share
     of sampled rows is at least ``min_share`` are reported with ``est_share``.
@@ -98,7 +59,7 @@ def sampled_key_shares(df: DataFrame, key: str, min_share: float = 0.02, fractio
     if n == 0:
         return df.select(col(key), F.lit(0.0).alias("est_share")).where(F.lit(False))
     frac = min(1.0, max(fraction * n, min(n, min_rows)) / n)
-    sample = df.select(col(key)).sample(withReplacement=False, fraction=frac, seed=seed)
+    sample = df.where(in_sample([row_id], frac, seed)).select(col(key))
     work_root(df.sparkSession)
     counts = sample.groupBy(col(key)).count().checkpoint(eager=True)
     sampled = counts.agg(F.sum("count")).first()[0] or 0

@@ -5,9 +5,9 @@ Two kinds of salt:
 * :func:`salt_by_key` -- a bucket that depends only on the key (``abs(hash(key) % n)``).
   Equal keys share a bucket, so it lays data out by key but never splits a hot key.
 * :func:`salt_rows` -- a bucket from a row identifier, which spreads one key's rows over
-  all buckets.  :func:`skew_join` salts the few keys that are actually hot this way (also
-  mixing in the row's position, so copies of one row spread) and replicates only those
-  keys' rows on the other side, so the join's result is exactly the plain join's.
+  all buckets.  :func:`skew_join` salts the few keys that are actually hot this way and
+  replicates only those keys' rows on the other side, so the join's result is exactly the
+  plain join's.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
-from dimflow.operators.common import check_keys, col, qcol
+from dimflow.operators.common import any_null, check_keys, col, in_sample, qcol
 from dimflow.session import work_root
 
+BUCKET_SHARE = 0.001  # most of a table's rows that one bucket of a hot key may hold
+
 
 def _check_n(n: int) -> int:
     if int(n) < 1:
@@ -39,11 +41,17 @@ def salt_by_key(df: DataFrame, key: str, n: int = 10, salt_col: str = "salt") ->
     return df.withColumn(salt_col, F.abs(F.hash(col(key)) % F.lit(n)).cast("int"))
 
 
-def salt_rows(df: DataFrame, row_id: str | Sequence[str], n: int = 10, salt_col: str = "salt") -> DataFrame:
-    """Add ``salt_col`` = ``pmod(hash(row_id), n)``, spreading any key's rows over ``n`` buckets."""
+def salt_rows(df: DataFrame, row_id: str | Sequence[str], n: int = 10, salt_col: str = "salt",
+              spread_by: str | None = None) -> DataFrame:
+    """Add ``salt_col`` = ``pmod(hash(row_id), n)``, spreading any key's rows over ``n`` buckets.
+
+    With ``spread_by``, rows are also moved: those of one value of that column and one salt share a
+    partition, so a hot key lies in up to ``n`` partitions.
+    """
     n = _check_n(n)
     ids = [row_id] if isinstance(row_id, str) else list(row_id)
-    return df.withColumn(salt_col, F.pmod(F.hash(*[col(c) for c in ids]), F.lit(n)).cast("int"))
+    salted = df.withColumn(salt_col, F.pmod(F.hash(*[col(c) for c in ids]), F.lit(n)).cast("int"))
+    return salted.repartition(col(spread_by), col(salt_col)) if spread_by else salted
 
 
 def key_lookup(df: DataFrame, key: str, value) -> DataFrame:
@@ -115,9 +123,9 @@ def salt_bucket_plan(df: DataFrame, key: str, target_tasks: int = 200, total: in
             .where(F.col("buckets") >= 2))
 
 
-def sample_hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01, fraction: float = 0.01,
-                    seed: int = 17, min_rows: int = 20000) -> list[tuple]:
-    """Keys whose share of a seeded row sample is at least ``min_share``.
+def sample_hot_keys(df: DataFrame, keys: Sequence[str], row_id: Sequence[str], min_share: float = 0.01,
+                    fraction: float = 0.01, seed: int = 17, min_rows: int = 20000) -> list[tuple]:
+    """Keys whose share of a row sample is at least ``min_share``, each as (\*key, share).
 
     At most ``1 / min_share`` keys can qualify, so the list is small whatever the data
     size; it is returned to the driver and used as a broadcast constant.
@@ -125,28 +133,25 @@ def sample_hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01,
     n = _row_count(df)
     if n == 0:
         return []
-    frac = min(1.0, max(fraction, min_rows / n))
-    sample = df.select(*[col(k) for k in keys]).sample(withReplacement=False, fraction=frac, seed=seed)
-    for k in keys:
-        sample = sample.where(col(k).isNotNull())
-    counts = sample.groupBy(*[col(k) for k in keys]).count()
+    sample = df.where(in_sample(row_id, min(1.0, max(fraction, min_rows / n)), seed) & ~any_null(keys))
+    work_root(df.sparkSession)
+    counts = sample.groupBy(*[col(k) for k in keys]).count().checkpoint(eager=True)
     sampled = counts.agg(F.sum("count")).first()[0] or 0
-    if not sampled:
-        return []
     hot = counts.where(F.col("count") >= F.lit(min_share * sampled)).collect()
-    return [tuple(r[k] for k in keys) for r in hot]
+    return [(*[r[k] for k in keys], r["count"] / sampled) for r in hot]
 
 
 def skew_join(big: DataFrame, other: DataFrame, keys: str | Sequence[str], row_id: str | Sequence[str],
               n: int = 10, how: str = "inner", hot: Sequence[tuple] | None = None,
               min_share: float = 0.01) -> DataFrame:
-    """Join ``big`` to ``other`` on ``keys`` with each hot key split over ``n`` tasks.
-
-    Hot keys (``hot``, or found by :func:`sample_hot_keys`) get a salt in ``[0, n)`` on
-    ``big`` from the row id and the row's position, so even copies of one row spread;
-    ``other``'s rows of those keys are replicated once per salt, all other rows
-    get salt 0.  Each ``big`` row therefore meets exactly one copy of its matches, so the
-    result equals the plain join as a multiset for every ``n`` (no salt column is output).
+    """Join ``big`` to ``other`` on ``keys`` with each hot key split over at least ``n`` tasks.
+
+    A hot key (from ``hot``, or found by :func:`sample_hot_keys`) gets more buckets the larger its
+    share, so that none holds more than ``BUCKET_SHARE`` of ``big``.  Its rows in ``big`` draw a bucket
+    from the row id alone, so a repeated task deals them the same way; ``other``'s rows of
+    the key are replicated once per bucket, and all other rows get bucket 0.  Each ``big`` row
+    meets exactly one copy of its matches, so the result equals the plain join as a multiset
+    for every ``n`` (no salt column is output).
     ``how`` may be inner, left, left_semi or left_anti; right and full joins would repeat
     unmatched replicas and are rejected.  Columns: ``big``'s, then ``other``'s non-key.
     """
@@ -160,24 +165,22 @@ def skew_join(big: DataFrame, other: DataFrame, keys: str | Sequence[str], row_i
     if how.lower() not in aliases:
         raise ValueError(f"skew_join supports inner, left, left_semi and left_anti joins, not {how!r}")
     how = aliases[how.lower()]
+    ids = [row_id] if isinstance(row_id, str) else list(row_id)
     if hot is None:
-        hot = sample_hot_keys(big, keys, min_share=min_share)
+        found = sample_hot_keys(big, keys, ids, min_share=min_share)
+        hot = [(*r[:-1], max(n, math.ceil(r[-1] / BUCKET_SHARE))) for r in found] if n > 1 else []
+    else:
+        hot = [(*h, n) for h in hot]
     spark: SparkSession = big.sparkSession
     salt = "_skew_salt"
     if hot and n > 1:
         hot_df = F.broadcast(spark.createDataFrame(
-            [(*h, True) for h in hot],
-            ", ".join([f"`{k}` {big.schema[k].dataType.simpleString()}" for k in keys]) + ", _hot boolean"))
-        ids = [row_id] if isinstance(row_id, str) else list(row_id)
-        # The row's position joins the row id in the hash so that identical copies of one
-        # row spread too; any salt meets exactly one replica, so the result is the same.
-        spread = F.hash(*[col(c) for c in ids], F.monotonically_increasing_id())
+            hot, ", ".join([f"`{k}` {big.schema[k].dataType.simpleString()}" for k in keys]) + ", _buckets int"))
+        buckets = F.coalesce("_buckets", F.lit(1))
         b = (big.join(hot_df, keys, "left")
-             .withColumn(salt, F.when(F.col("_hot"), F.pmod(spread, F.lit(n)))
-                         .otherwise(F.lit(0)).cast("int")).drop("_hot"))
+             .withColumn(salt, F.pmod(F.hash(*[col(c) for c in ids]), buckets).cast("int")).drop("_buckets"))
         o = (other.join(hot_df, keys, "left")
-             .withColumn(salt, F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1)))
-                                         .otherwise(F.array(F.lit(0))))).drop("_hot"))
+             .withColumn(salt, F.explode(F.sequence(F.lit(0), buckets - 1))).drop("_buckets"))
     else:
         b = big.withColumn(salt, F.lit(0))
         o = other.withColumn(salt, F.lit(0))

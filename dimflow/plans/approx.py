@@ -34,4 +34,4 @@ def approx_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sampled_key_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Biggest buyers' purchase shares estimated from a seeded row sample."""
-    return sk.sampled_key_shares(read_table(spark, base_dir, "purchases"), "customer_id")
+    return sk.sampled_key_shares(read_table(spark, base_dir, "purchases"), "customer_id", "purchase_id")

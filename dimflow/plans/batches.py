@@ -2,21 +2,17 @@
 
 State lives in one folder:
 
-* ``batches/<batch>/<attempt>/`` -- each attempt's result and quarantined rows, always a
-  new folder, so a half-written attempt from a crash is never read or overwritten;
-* ``ledger/<batch>`` -- a small marker file written last, after the result is complete.
-  It names the attempt that holds the result and is the commit point of the batch;
-* ``quarantine/<run>/`` -- rows with malformed keys, partitioned by batch, written once
-  per run before the first batch.
+* ``clean/<run>/`` and ``quarantine/<run>/`` -- the pending batches' rows with well-formed
+  keys, each ``seq`` once, and the malformed ones; both partitioned by batch and written
+  once per run;
+* ``batches/<batch>/<attempt>/`` -- each batch's result, always a new folder, so a
+  half-written attempt from a crash is never read or overwritten;
+* ``ledger/<commit>-<batch>`` -- a small marker file written last, after the result is complete.
+  It names the folder that holds the result and is the commit point of the batch.
 
-On restart the ledger is read (one row per applied batch), the last committed result
-becomes the input, and the first unapplied batch is next.  Each batch's result is read
-back from storage before the next batch, which also cuts the plan's lineage.
-
-A step that can apply several batches in one pass (``apply_many``, for merges where
-that equals applying them in turn) catches up on all pending batches with one read and
-one write of the table instead of one per batch.  The group's last batch is committed
-first, so a stop between markers never makes an already applied batch pending again.
+On restart the first batch that is not applied comes next, on the result of the batch
+before it.  If it turned up after later ones were applied, those are applied again on top of
+it: a commit sets aside the results of all later batches.
 """
 
 from __future__ import annotations
@@ -27,25 +23,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from dimflow.session import list_names, path_exists, read_marker, write_marker
+from dimflow.session import list_names, read_marker, write_marker
 from dimflow.sources.ingest import split_valid
-from dimflow.sources.storage import write_new, write_report
+from dimflow.sources.storage import write_new
 
 
 @dataclass
 class BatchStep:
-    """How to apply one batch (or several at once) and how to store and re-read the result."""
+    """How to apply one batch and how to store and re-read the result."""
     apply: Callable[[DataFrame, DataFrame, int], DataFrame]
     write: Callable[[DataFrame, str], str]
     read: Callable[[SparkSession, str], DataFrame]
-    report: Callable[[DataFrame, DataFrame, int], dict] | None = None
-    apply_many: Callable[[DataFrame, DataFrame, list[int]], DataFrame] | None = None
 
 
 def applied_batches(spark: SparkSession, state_dir: str) -> dict[int, str]:
-    """Committed batches and the folders holding their results."""
-    ledger = f"{state_dir}/ledger"
-    return {int(n): read_marker(spark, f"{ledger}/{n}") for n in list_names(spark, ledger) if n.isdigit()}
+    """Applied batches and the folders holding their results."""
+    ledger, done = f"{state_dir}/ledger", {}
+    for name in list_names(spark, ledger):
+        batch = int(name.split("-")[1])
+        done = {b: path for b, path in done.items() if b < batch}
+        done[batch] = read_marker(spark, f"{ledger}/{name}")
+    return done
 
 
 def load_batches(spark: SparkSession, initial: DataFrame, changes: DataFrame, state_dir: str, step: BatchStep,
@@ -54,31 +52,26 @@ def load_batches(spark: SparkSession, initial: DataFrame, changes: DataFrame, st
     """Apply every batch of ``changes`` in ascending ``batch_col`` order on the previous result.
 
     Per batch, malformed keys are quarantined and replayed rows (a repeated ``seq``) kept
-    once.  ``max_batches`` stops after that many new batches (a planned stop); calling
-    again with the same ``state_dir`` resumes.  Returns the latest committed result.
+    once.  ``max_batches`` stops after that many batches (a planned stop); calling
+    again with the same ``state_dir`` resumes.  Returns the latest result.
     """
     batches = sorted(int(r[0]) for r in changes.select(batch_col).distinct().collect() if r[0] is not None)
     done = applied_batches(spark, state_dir)
-    current = initial
-    if done:
-        current = step.read(spark, done[max(done)])
-    todo = [b for b in batches if b not in done and (not done or b > max(done))]
-    if max_batches is not None:
-        todo = todo[:max_batches]
-    if todo:
-        bad = split_valid(changes.where(F.col(batch_col).isin(todo)), key)[1]
-        write_new(bad, f"{state_dir}/quarantine/{uuid.uuid4().hex}", [batch_col])
-    groups = [todo] if todo and step.apply_many is not None and step.report is None else [[b] for b in todo]
-    for group in groups:
-        last = group[-1]
-        attempt = f"{state_dir}/batches/{last:06d}/{uuid.uuid4().hex}"
-        rows = changes.where(F.col(batch_col).isin(group))
-        clean = split_valid(rows, key)[0].dropDuplicates([seq_col])
-        merged = step.apply(current, clean, last) if len(group) == 1 else step.apply_many(current, clean, group)
-        result_path = step.write(merged, f"{attempt}/result")
-        if step.report is not None:
-            write_report(spark, f"{attempt}/report", step.report(current, clean, last))
-        for b in reversed(group):
-            write_marker(spark, f"{state_dir}/ledger/{b:06d}", result_path)
-        current = step.read(spark, result_path)
+    missing = [b for b in batches if b not in done]
+    todo = [b for b in batches if b >= missing[0]][:max_batches] if missing else []
+    before = [b for b in done if not todo or b < todo[0]]
+    current = step.read(spark, done[max(before)]) if before else initial
+    if not todo:
+        return current
+    clean, bad = split_valid(changes.where(F.col(batch_col).isin(todo)), key)
+    run = uuid.uuid4().hex
+    write_new(bad, f"{state_dir}/quarantine/{run}", [batch_col])
+    write_new(clean.dropDuplicates([batch_col, seq_col]), f"{state_dir}/clean/{run}", [batch_col])
+    clean = spark.read.schema(changes.schema).parquet(f"{state_dir}/clean/{run}")
+    commits = len(list_names(spark, f"{state_dir}/ledger"))
+    for n, batch in enumerate(todo, commits):
+        rows = clean.where(F.col(batch_col) == batch)
+        path = step.write(step.apply(current, rows, batch), f"{state_dir}/batches/{batch:06d}/{uuid.uuid4().hex}")
+        write_marker(spark, f"{state_dir}/ledger/{n:09d}-{batch:06d}", path)
+        current = step.read(spark, path)
     return current

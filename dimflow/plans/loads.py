@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from dimflow.operators import changes as ch, scd1 as t1, scd2 as t2, scd3 as t3
 from dimflow.plans.batches import BatchStep, load_batches
 from dimflow.session import new_folder
-from dimflow.sources.ingest import ingest_changes, ingest_purchases, split_valid
+from dimflow.sources.ingest import clean_changes, ingest_changes, ingest_purchases, split_valid
 from dimflow.sources.storage import read_by_month, write_by_month, write_new, write_report
 from dimflow.sources.tables import (CHANGE_COLUMNS, DIM_COLUMNS, HISTORY_COLUMNS, PURCHASE_COLUMNS, SCHEMAS,
                                     read_table)
@@ -23,10 +23,21 @@ def run_date_of(batch: int | Column, first_month: str = FIRST_BATCH_MONTH) -> Co
     return F.add_months(F.lit(first_month).cast("date"), months.cast("int"))
 
 
-def _batch_rows(spark: SparkSession, base_dir: str, batch: int) -> tuple[DataFrame, DataFrame]:
+def _store_batch(spark: SparkSession, base_dir: str, batch: int, out: str) -> DataFrame:
+    """Write one batch's quarantined and clean rows under ``out`` and read the clean ones back.
+
+    The merge then starts from the cleaned rows, whose size is known when it is planned.
+    """
     changes = read_table(spark, base_dir, "customer_changes").where(F.col("batch_id") == F.lit(batch))
-    valid, bad = split_valid(changes)
-    return valid.dropDuplicates(["seq"]), bad
+    write_new(split_valid(changes)[1], out + "/quarantine")
+    return spark.read.schema(changes.schema).parquet(write_new(clean_changes(changes), out + "/batch"))
+
+
+def _write_counted(df: DataFrame, write, path: str) -> int:
+    """Write ``df`` and return its number of rows, counted on the way."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return int(seen.get["rows"])
 
 
 def _read_dim(spark: SparkSession, path: str, columns=DIM_COLUMNS) -> DataFrame:
@@ -37,6 +48,19 @@ def _read_history(spark: SparkSession, path: str) -> DataFrame:
     return read_by_month(spark, path, SCHEMAS["customer_history"])
 
 
+def _type1(dim: DataFrame, rows: DataFrame) -> DataFrame:
+    return t1.scd1_apply(dim, rows, order_by=ORDER, total_order=True)
+
+
+def _type2(batch: int):
+    return lambda history, rows: t2.scd2_apply(history, rows, order_by=ORDER, total_order=True,
+                                               run_date=run_date_of(batch))
+
+
+def _type3(dim: DataFrame, rows: DataFrame) -> DataFrame:
+    return t3.scd3_apply(dim, rows, order_by=ORDER, total_order=True)
+
+
 def changes_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean change table: valid keys only, one row per seq, partitioned by batch."""
     report = ingest_changes(spark, read_table(spark, base_dir, "customer_changes"),
@@ -56,23 +80,19 @@ def purchases_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def scd1_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataFrame:
     """Type 1 load of one monthly batch into the dimension, written as a new snapshot."""
     dim = read_table(spark, base_dir, "customer_dim")
-    clean, bad = _batch_rows(spark, base_dir, batch)
     out = new_folder(spark, "scd1_load_batch")
-    write_new(bad, out + "/quarantine")
-    write_new(t1.scd1_apply(dim, clean, order_by=ORDER, total_order=True), out + "/dimension")
-    stats = ch.upsert_stats(dim, clean).first()
-    write_report(spark, out + "/report", {"batch": batch, "total": stats["total"], "new": stats["new"]})
+    merged = ch.merge_touched(dim, _store_batch(spark, base_dir, batch, out), _type1)
+    total = _write_counted(merged, write_new, out + "/dimension")
+    write_report(spark, out + "/report", {"batch": batch, "total": total, "new": total - dim.count()})
     return _read_dim(spark, out + "/dimension")
 
 
 def scd2_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataFrame:
     """Type 2 load of one batch: close touched current versions on the run date, append versions."""
     history = read_table(spark, base_dir, "customer_history")
-    clean, bad = _batch_rows(spark, base_dir, batch)
     out = new_folder(spark, "scd2_load_batch")
-    write_new(bad, out + "/quarantine")
-    merged = t2.scd2_apply(history, clean, order_by=ORDER, total_order=True, run_date=run_date_of(batch))
-    write_by_month(merged, out + "/history")
+    clean = _store_batch(spark, base_dir, batch, out)
+    write_by_month(ch.merge_touched(history, clean, _type2(batch)), out + "/history")
     stats = t2.scd2_stats(history, clean).first().asDict()
     write_report(spark, out + "/report", {"batch": batch, **stats})
     return _read_history(spark, out + "/history")
@@ -81,48 +101,29 @@ def scd2_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataF
 def scd2_load_batch_chained(spark: SparkSession, base_dir: str, batch: int = 1) -> DataFrame:
     """Type 2 load of one batch that re-chains touched keys' versions on effective dates."""
     history = read_table(spark, base_dir, "customer_history")
-    clean, bad = _batch_rows(spark, base_dir, batch)
     out = new_folder(spark, "scd2_load_batch_chained")
-    write_new(bad, out + "/quarantine")
-    write_by_month(t2.scd2_apply_chained(history, clean, order_by=ORDER, total_order=True), out + "/history")
+    merged = ch.merge_touched(history, _store_batch(spark, base_dir, batch, out),
+                              lambda old, rows: t2.scd2_apply_chained(old, rows, order_by=ORDER, total_order=True))
+    write_by_month(merged, out + "/history")
     return _read_history(spark, out + "/history")
 
 
 def scd3_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataFrame:
     """Type 3 load of one batch on segment, written as a new snapshot."""
-    dim = read_table(spark, base_dir, "customer_dim")
-    clean, bad = _batch_rows(spark, base_dir, batch)
+    dim = t3.scd3_init(read_table(spark, base_dir, "customer_dim"))
     out = new_folder(spark, "scd3_load_batch")
-    write_new(bad, out + "/quarantine")
-    path = write_new(t3.scd3_apply(dim, clean, order_by=ORDER, total_order=True), out + "/dimension")
-    result = spark.read.parquet(path)
-    write_report(spark, out + "/report", {"batch": batch, "total": result.count()})
-    return result.select(*DIM_COLUMNS, "previous_segment", "change_date")
-
-
-# Several pending batches apply in one pass, which equals applying them one after
-# another: ordered by batch first for Types 1 and 3, and for Type 2 with each batch
-# closing versions on its own run date.
-SCD1_STEP = BatchStep(
-    apply=lambda cur, rows, b: t1.scd1_apply(cur, rows, order_by=ORDER, total_order=True),
-    write=write_new,
-    read=lambda spark, p: _read_dim(spark, p),
-    apply_many=lambda cur, rows, group: t1.scd1_apply(cur, rows, order_by=["batch_id", *ORDER],
-                                                      total_order=True))
-
-SCD2_STEP = BatchStep(
-    apply=lambda cur, rows, b: t2.scd2_apply(cur, rows, order_by=ORDER, total_order=True,
-                                             run_date=run_date_of(b)),
-    write=write_by_month,
-    read=_read_history,
-    apply_many=lambda cur, rows, group: t2.scd2_apply_batches(cur, rows, run_date_of, order_by=ORDER,
-                                                              first_batch=group[0], total_order=True))
-
-SCD3_STEP = BatchStep(
-    apply=lambda cur, rows, b: t3.scd3_apply(cur, rows, order_by=ORDER, total_order=True),
-    apply_many=lambda cur, rows, group: t3.scd3_apply_batches(cur, rows, order_by=ORDER, total_order=True),
-    write=write_new,
-    read=lambda spark, p: _read_dim(spark, p, [*DIM_COLUMNS, "previous_segment", "change_date"]))
+    merged = ch.merge_touched(dim, _store_batch(spark, base_dir, batch, out), _type3)
+    write_report(spark, out + "/report", {"batch": batch,
+                                          "total": _write_counted(merged, write_new, out + "/dimension")})
+    return _read_dim(spark, out + "/dimension", [*DIM_COLUMNS, "previous_segment", "change_date"])
+
+
+SCD1_STEP = BatchStep(apply=lambda current, rows, batch: ch.merge_touched(current, rows, _type1), write=write_new,
+                      read=_read_dim)
+SCD2_STEP = BatchStep(apply=lambda current, rows, batch: ch.merge_touched(current, rows, _type2(batch)),
+                      write=write_by_month, read=_read_history)
+SCD3_STEP = BatchStep(apply=lambda current, rows, batch: ch.merge_touched(current, rows, _type3), write=write_new,
+                      read=lambda spark, path: _read_dim(spark, path, [*DIM_COLUMNS, "previous_segment", "change_date"]))
 
 
 def load_all(spark: SparkSession, base_dir: str, kind: str, state_dir: str | None = None,
@@ -160,8 +161,7 @@ def scd2_load_batch_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     row, including batches whose rows were all quarantined.
     """
     changes = read_table(spark, base_dir, "customer_changes")
-    clean = split_valid(changes)[0].dropDuplicates(["seq"])
-    return t2.scd2_batch_stats(read_table(spark, base_dir, "customer_history"), clean,
+    return t2.scd2_batch_stats(read_table(spark, base_dir, "customer_history"), clean_changes(changes),
                                batches=changes.where(F.col("batch_id").isNotNull()).select("batch_id"))
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dimflow.operators import skew as sk
-from dimflow.sources.storage import log
+from dimflow.session import new_folder
+from dimflow.sources.storage import write_new
 from dimflow.sources.tables import read_table
 
 HOT_CUSTOMER = "C007"
@@ -19,13 +20,16 @@ def _dim(spark, base_dir):
     return read_table(spark, base_dir, "customer_dim")
 
 
-def salt_customers_by_segment(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
-    """Customers with a key-based salt on segment; logs rows per segment and per (segment, salt)."""
+def salt_customers_by_segment(spark: SparkSession, base_dir: str, n: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Customers with a key-based salt on segment.
+
+    Rows per segment and per (segment, salt) are written to ``out_dir`` (default: a new
+    shared folder) as ``rows_per_segment`` and ``rows_per_segment_and_salt``.
+    """
+    out = out_dir or new_folder(spark, "salt_customers_by_segment")
     salted = sk.salt_by_key(_dim(spark, base_dir), "segment", n)
-    per_segment = sk.key_distribution(salted, "segment").collect()
-    per_bucket = sk.salt_distribution(salted, "segment").collect()
-    log.info("rows per segment: %s", [tuple(r) for r in per_segment])
-    log.info("rows per segment and salt: %s", [tuple(r) for r in per_bucket])
+    write_new(sk.key_distribution(salted, "segment"), f"{out}/rows_per_segment")
+    write_new(sk.salt_distribution(salted, "segment"), f"{out}/rows_per_segment_and_salt")
     return salted
 
 

@@ -64,8 +64,7 @@ def gen_updates(spark: SparkSession, n: int = 30, key_space: int = 100, seed: in
          .otherwise(F.format_string("Customer %d", cust)).alias("name"),
         F.when(moved, F.format_string("%d New Ave", draw(seed, "address", 9999) + 1))
          .otherwise(F.format_string("%d Main St", draw(seed, "address", 9999) + 1)).alias("address"),
-        F.when(kind == "city", _pick(UPDATE_CITIES, seed, "city")).otherwise(_pick(CITIES, seed, "city"))
-         .alias("city"),
+        _pick(UPDATE_CITIES, seed, "city").alias("city"),
         _pick(UPDATE_SEGMENTS, seed, "segment").alias("segment"),
         (draw(seed, "credit_score", 271) + 580).cast("int").alias("credit_score"),
         _today(run_date).alias("effective_date"),

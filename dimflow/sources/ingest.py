@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from dimflow.operators.reports import valid_key
-from dimflow.session import path_exists
+from dimflow.sources.storage import write_new
 
 
 @dataclass
@@ -46,26 +46,19 @@ def clean_changes(changes: DataFrame, key: str = "customer_id", seq: str = "seq"
     return split_valid(changes, key)[0].dropDuplicates([seq])
 
 
-def _refuse_existing(spark: SparkSession, path: str) -> None:
-    if path_exists(spark, path):
-        raise FileExistsError(f"{path} exists; each load writes to a new folder")
-
-
 def ingest_changes(spark: SparkSession, changes: DataFrame, out_dir: str, key: str = "customer_id",
                    seq: str = "seq", batch_col: str = "batch_id") -> IngestReport:
     """Write quarantined rows (with a reason) and clean rows, partitioned by batch, to new folders."""
     clean_path, q_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    for p in (clean_path, q_path):
-        _refuse_existing(spark, p)
     seen = Observation("changes_read")
     kept = Observation("changes_clean")
     observed = changes.observe(seen, F.count(F.lit(1)).alias("read"),
                                F.count_if(key_problem(F.col(key)).isNotNull()).alias("quarantined"))
     # Two pushed-down scans of the source are cheaper at scale than caching it.
     bad = split_valid(observed, key)[1]
-    bad.write.mode("errorifexists").parquet(q_path)
-    clean = split_valid(changes, key)[0].dropDuplicates([seq]).observe(kept, F.count(F.lit(1)).alias("clean"))
-    clean.write.mode("errorifexists").partitionBy(batch_col).parquet(clean_path)
+    write_new(bad, q_path)
+    clean = clean_changes(changes, key, seq).observe(kept, F.count(F.lit(1)).alias("clean"))
+    write_new(clean, clean_path, [batch_col])
     r, k = seen.get, kept.get
     valid_rows = int(r["read"]) - int(r["quarantined"])
     return IngestReport(read=int(r["read"]), clean=int(k["clean"]), quarantined=int(r["quarantined"]),
@@ -75,12 +68,11 @@ def ingest_changes(spark: SparkSession, changes: DataFrame, out_dir: str, key: s
 def ingest_purchases(spark: SparkSession, purchases: DataFrame, out_dir: str, id_col: str = "purchase_id",
                      time_col: str = "purchased_at") -> IngestReport:
     """Write one row per purchase id, partitioned by purchase day, to a new folder."""
-    _refuse_existing(spark, out_dir)
     seen = Observation("purchases_read")
     kept = Observation("purchases_clean")
     src = purchases.observe(seen, F.count(F.lit(1)).alias("read"))
     clean = (src.dropDuplicates([id_col]).observe(kept, F.count(F.lit(1)).alias("clean"))
              .withColumn("purchase_date", F.to_date(F.col(time_col))))
-    clean.write.mode("errorifexists").partitionBy("purchase_date").parquet(out_dir)
+    write_new(clean, out_dir, ["purchase_date"])
     r, k = int(seen.get["read"]), int(kept.get["clean"])
     return IngestReport(read=r, clean=k, quarantined=0, duplicates=r - k, clean_path=out_dir)

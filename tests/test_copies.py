@@ -54,15 +54,12 @@ def test_type2_replayed_last_change_opens_once(spark):
     })
 
 
-def test_skew_join_spreads_copies_of_one_row(spark):
+def test_skew_join_keeps_copies_of_one_row(spark):
     big = spark.createDataFrame([(1, "hot")] * 400 + [(2, "cold")], "purchase_id long, k string")
     other = spark.createDataFrame([("hot", "x"), ("cold", "y")], "k string, v string")
     got = sk.skew_join(big, other, "k", "purchase_id", n=4, hot=[("hot",)])
     assert Counter(tuple(r) for r in got.collect()) == Counter(
         {(1, "hot", "x"): 400, (2, "cold", "y"): 1})
-    salted = big.where("k = 'hot'").withColumn(
-        "s", F.pmod(F.hash("purchase_id", F.monotonically_increasing_id()), F.lit(4)))
-    assert salted.select("s").distinct().count() == 4
 
 
 def test_repeat_rows_numbers_each_copy(spark):

@@ -1,14 +1,16 @@
 """Batch loads: resume after a stop, refuse existing folders, prune partitions."""
 
-import dataclasses
 import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from dimflow.operators.changes import merge_touched
+from dimflow.operators.scd1 import scd1_apply
 from dimflow.operators.scd3 import scd3_init
 from dimflow.plans import loads
-from dimflow.plans.batches import load_batches
+from dimflow.plans.batches import applied_batches, load_batches
 from dimflow.session import work_root
 from dimflow.sources.storage import read_by_month, write_by_month, write_new
 from dimflow.sources.tables import SCHEMAS, read_table
@@ -31,21 +33,41 @@ def test_resume_equals_uninterrupted_run(spark, sf0001, kind):
 
 
 @pytest.mark.parametrize("kind", [1, 2, 3])
-@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_one_pass_catch_up_equals_batch_by_batch(spark, data_root, kind, scale):
-    base = os.path.join(data_root, scale)
-    if not os.path.isdir(base):
-        pytest.skip(f"{base} is missing")
+def test_every_batch_has_its_own_result_and_late_batches_take_their_place(spark, data_root, kind):
+    base = os.path.join(data_root, "sf0.001")
     step = {1: loads.SCD1_STEP, 2: loads.SCD2_STEP, 3: loads.SCD3_STEP}[kind]
     initial = read_table(spark, base, "customer_history" if kind == 2 else "customer_dim")
-    if kind == 3:
-        initial = scd3_init(initial)
-    changes = read_table(spark, base, "customer_changes")
-    root = work_root(spark)
-    one_by_one = load_batches(spark, initial, changes, f"{root}/single-{uuid.uuid4().hex}",
-                              dataclasses.replace(step, apply_many=None))
-    one_pass = load_batches(spark, initial, changes, f"{root}/grouped-{uuid.uuid4().hex}", step)
-    assert _rows(one_pass) == _rows(one_by_one)
+    initial = scd3_init(initial) if kind == 3 else initial
+    changes = read_table(spark, base, "customer_changes").where("batch_id <= 5")
+    state, fresh = (f"{work_root(spark)}/{name}-{uuid.uuid4().hex}" for name in ("late", "whole"))
+    load_batches(spark, initial, changes.where("batch_id <> 3"), state, step)
+    assert sorted(applied_batches(spark, state)) == [1, 2, 4, 5]
+    got = load_batches(spark, initial, changes, state, step)
+    assert _rows(got) == _rows(load_batches(spark, initial, changes, fresh, step))
+    assert len(set(applied_batches(spark, state).values())) == 5
+
+
+def test_small_batch_does_not_shuffle_the_dimension(spark):
+    dim = spark.range(100_000).select(F.format_string("C%06d", "id").alias("customer_id"), F.lit("x").alias("city"))
+    path = f"{work_root(spark)}/dim-{uuid.uuid4().hex}"
+    dim = spark.read.parquet(write_new(dim, path))
+    rows = spark.createDataFrame([("C000001", "y", 1), ("new", "z", 2), (None, "n", 3)],
+                                 "customer_id string, city string, seq long")
+    rows = spark.read.parquet(write_new(rows, f"{path}-batch"))
+    merged = merge_touched(dim, rows, lambda d, r: scd1_apply(d, r, order_by=["seq"]))
+    assert merged.count() == 100_002 and merged.where("city <> 'x'").count() == 3
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    for kind in ("LeftSemi", "LeftAnti"):
+        assert all("BroadcastHashJoin" in line for line in plan.split("\n") if kind in line) and kind in plan
+
+
+def test_partitioned_ingest_writes_few_files(spark, sf0001, tmp_path):
+    from dimflow.sources.ingest import ingest_purchases
+    many = read_table(spark, sf0001, "purchases").repartition(40)
+    ingest_purchases(spark, many, str(tmp_path / "p"))
+    days = [d for d in os.listdir(tmp_path / "p") if d.startswith("purchase_date=")]
+    files = [f for d in days for f in os.listdir(tmp_path / "p" / d) if f.endswith(".parquet")]
+    assert len(days) > 300 and len(files) <= 2 * len(days)
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])

@@ -72,3 +72,23 @@ def test_type3_rules_on_small_cases(spark):
            for r in scd3_apply(dim, upd).collect()}
     assert got == {"C1": ("A", "B", d(2024, 4, 1)), "C2": ("X", None, d(2024, 2, 1)),
                    "C3": ("Y", None, d(2024, 3, 1))}
+
+
+def test_current_and_previous_values_of_the_whole_feed(spark, sf0001):
+    from dimflow.plans.merges import scd3_current_previous
+    from dimflow.sources.tables import read_table
+    dim = [r.asDict() for r in read_table(spark, sf0001, "customer_dim").collect()]
+    changes = [r.asDict() for r in read_table(spark, sf0001, "customer_changes").collect()]
+    want = models.type3(dim, changes)
+    got = scd3_current_previous(spark, sf0001).collect()
+    assert [r["customer_id"] for r in got] == sorted(r["customer_id"] for r in got)
+    for r in got:
+        v = want[r["customer_id"]]
+        assert (r["segment"], r["previous_segment"], r["change_date"]) == (
+            v["segment"], v["previous_segment"], v["change_date"])
+
+
+def test_union_of_parts_keeps_repeats_and_goes_by_name(spark):
+    from dimflow.operators.common import union_parts
+    a, b = spark.createDataFrame([(1, "x")], "i int, t string"), spark.createDataFrame([("x", 1)], "t string, i int")
+    assert [tuple(r) for r in union_parts(a, b, a).collect()] == [(1, "x")] * 3

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimflow.operators import skew as sk
 from dimflow.plans import skew as jobs
@@ -76,3 +77,29 @@ def test_salt_distribution_sums_to_rows(spark, sf001):
     assert sum(r["count"] for r in dist) == read_table(spark, sf001, "customer_dim").count()
     keys = [(r["segment"] is not None, r["segment"] or "", r["salt"]) for r in dist]
     assert keys == sorted(keys)
+
+
+def test_hotter_keys_are_split_further(spark):
+    big = spark.range(60_000).select(F.col("id"), F.when(F.col("id") % 2 == 0, "a").when(F.col("id") % 20 == 1, "b")
+                                     .otherwise(F.concat(F.lit("k"), "id")).alias("k"))
+    shares = {r[0]: r[1] for r in sk.sample_hot_keys(big, ["k"], ["id"])}
+    assert set(shares) == {"a", "b"} and abs(shares["a"] - 0.5) < 0.02 and abs(shares["b"] - 0.05) < 0.01
+    other = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), ("none", 4)], "k string, v int")
+    got = sk.skew_join(big, other, "k", "id")
+    assert got.groupBy("v").count().orderBy("v").collect() == [(1, 30_000), (2, 3_000), (3, 3_000)]
+
+
+def test_salted_rows_of_one_key_lie_in_many_partitions(spark):
+    rows = spark.range(5_000).withColumn("k", F.lit("hot"))
+    placed = sk.salt_rows(rows, "id", 16, spread_by="k").withColumn("p", F.spark_partition_id())
+    assert placed.select("salt").distinct().count() == 16
+    assert placed.groupBy("salt").agg(F.countDistinct("p").alias("n")).where("n > 1").count() == 0
+
+
+def test_segment_salting_stores_its_counts(spark, sf0001, tmp_path):
+    from dimflow.plans.skew import salt_customers_by_segment
+    salted = salt_customers_by_segment(spark, sf0001, out_dir=str(tmp_path / "out"))
+    per_segment = spark.read.parquet(str(tmp_path / "out" / "rows_per_segment"))
+    per_salt = spark.read.parquet(str(tmp_path / "out" / "rows_per_segment_and_salt"))
+    assert {tuple(r) for r in per_segment.collect()} == {tuple(r) for r in salted.groupBy("segment").count().collect()}
+    assert {tuple(r) for r in per_salt.collect()} == {tuple(r) for r in salted.groupBy("segment", "salt").count().collect()}
