@@ -19,18 +19,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.llm.bpe import Encoder
+from dimflow.llm.common import stored
 
 LEXICON_WORDS = 1 << 16
 
 
 def frequent_words(docs: DataFrame, text: str = "text", k: int = LEXICON_WORDS) -> list[str]:
-    """The ``k`` most frequent words made of letters, over all texts (ties: smaller word first).
+    """The most frequent words made of letters, over all texts: ``k`` at most, in alphabetical order.
 
-    Only ``k`` words reach the driver.  Fewer are returned when the texts have fewer.
+    Words are taken by steps of frequency, each about a tenth lower than the one before, as long as a
+    whole step fits.  So the driver gets one small table of steps and then the chosen words.
     """
     words = docs.select(F.explode(F.split(F.lower(F.col(text)), r"\s+")).alias("word"))
     counts = words.groupBy("word").count().where(F.col("word").rlike(r"^\p{L}+$"))
-    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(k).collect()]
+    counts = stored(counts.select("word", F.floor(F.log2("count") * 8).alias("step")), "word_counts")
+    left, lowest = k, None
+    for row in sorted(counts.groupBy("step").count().collect(), reverse=True):
+        left -= row["count"]
+        if left < 0:
+            break
+        lowest = row["step"]
+    return [] if lowest is None else sorted(r["word"] for r in counts.where(F.col("step") >= lowest).collect())
 
 
 @dataclass
