@@ -24,7 +24,8 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, max_error: f
     found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("rows"))
     return (found.select("rows", F.explode("top").alias("t")).where(
         F.col("t.item").isNotNull() & (F.col("t.count") >= F.lit(min_share) * F.col("rows")))
-        .select(F.col("t.item").alias(key), F.col("t.count").alias("count"), (F.col("t.count") / F.col("rows")).alias("share")))
+        .select(F.col("t.item").alias(key), F.col("t.count").alias("count"),
+                (F.col("t.count") / F.col("rows")).alias("share")))
 
 
 def approx_distinct_by(df: DataFrame, group_cols: Sequence, value: str, rsd: float = 0.02,
