@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dimflow.llm.bpe import Encoder, read_vocabulary
 from dimflow.llm.lexicon import compile_lexicon, frequent_words, open_lexicon, share_lexicon
 
-PART_CHARACTERS = 4_000_000  # characters encoded at once, which bounds a task's memory
+PART_CHARACTERS = 2_000_000  # characters encoded at once, which bounds a task's memory
 
 
 @lru_cache(maxsize=1)
