@@ -125,7 +125,7 @@ def salt_bucket_plan(df: DataFrame, key: str, target_tasks: int = 200, total: in
 
 def sample_hot_keys(df: DataFrame, keys: Sequence[str], row_id: Sequence[str], min_share: float = 0.01,
                     fraction: float = 0.01, seed: int = 17, min_rows: int = 20000) -> list[tuple]:
-    """Keys whose share of a row sample is at least ``min_share``, each as (\*key, share).
+    """Keys whose share of a row sample is at least ``min_share``, as tuples of the key columns and the share.
 
     At most ``1 / min_share`` keys can qualify, so the list is small whatever the data
     size; it is returned to the driver and used as a broadcast constant.
