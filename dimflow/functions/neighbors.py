@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from dimflow.functions.copies import repeat_rows
+from dimflow.functions.ordering import last_non_null
 
 
 def neighbor(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Column,
@@ -73,3 +74,21 @@ def neighbor(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Colu
 def day_bucket(name: str) -> Column:
     """Bucket for orders led by a date column with NULLs first: the day, NULL as day one."""
     return F.coalesce(F.col(name), F.lit("0001-01-01").cast("date"))
+
+
+def held_before(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Column, cols: Sequence[str],
+                out: str = "held") -> DataFrame:
+    """Add struct column ``out``: the last set value of each of ``cols`` among the key's earlier rows.
+
+    ``key_order`` must be total; it and ``bucket`` are as in :func:`neighbor`, and the work is split the
+    same way: a window within each (key, bucket), and one over a summary row per bucket.
+    """
+    base = df.withColumn("_hb_ok", key_order).withColumn("_hb_bk", bucket)
+    in_bucket = Window.partitionBy(*keys, "_hb_bk").orderBy("_hb_ok").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = Window.partitionBy(*keys).orderBy("_hb_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (base.groupBy(*keys, "_hb_bk").agg(*[last_non_null(c, F.col("_hb_ok")).alias(c) for c in cols])
+               .select(*keys, "_hb_bk", *[F.last(c, ignorenulls=True).over(buckets).alias(f"_hb_{i}")
+                                          for i, c in enumerate(cols)]))
+    near = base.withColumns({f"_hb_n{i}": F.last(c, ignorenulls=True).over(in_bucket) for i, c in enumerate(cols)})
+    held = F.struct(*[F.coalesce(f"_hb_n{i}", f"_hb_{i}").alias(c) for i, c in enumerate(cols)])
+    return near.join(carried, [*keys, "_hb_bk"]).withColumn(out, held).select(*df.columns, out)

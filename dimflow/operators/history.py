@@ -204,3 +204,19 @@ def backdated(history: DataFrame, changes: DataFrame, keys: Sequence[str] = DEFA
     return (c.join(cur, keys, "inner").where(F.col("effective_date") < F.col("current_effective_date"))
             .select(*[col(k) for k in keys], "seq", "effective_date", "current_effective_date"))
 
+
+def audit_trail(history: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, attrs: Sequence[str] = ATTRS) -> DataFrame:
+    """One row per attribute that differs between consecutive versions: old and new value and the date.
+
+    Versions order by effective date, end date (NULLs last), then the attributes.  Values compare
+    exactly, NULL equals NULL, and both are given as text.
+    """
+    keys = check_keys(history, keys)
+    ok = order_key(history, ["effective_date", "end_date"], nulls_last=["end_date"], tie_break=attrs)
+    linked = neighbor(history, keys, ok, day_bucket("effective_date"), attrs, out="_prev", direction="prev",
+                      copies=True)
+    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(f"_prev.`{a}`").cast("string").alias("old_value"),
+                               col(a).cast("string").alias("new_value")) for a in attrs])
+    changed = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
+    return linked.where(F.col("_prev").isNotNull()).select(
+        *[col(k) for k in keys], F.inline(changed), F.col("effective_date").alias("changed_on"))

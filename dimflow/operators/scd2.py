@@ -410,3 +410,27 @@ def scd2_batch_stats(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = D
     return out.select(b, (F.col("_before") + F.col("new")).cast("bigint").alias("total"),
                       (F.col("_before") - F.col("expired") - F.col("retained")).cast("bigint").alias("unchanged"),
                       "expired", "new", "retained")
+
+
+def scd2_align(dim: DataFrame, snapshot: DataFrame, attrs: Sequence[str], run_date=None,
+               keys: Sequence[str] = DEFAULT_KEYS, status_col: str = "status") -> DataFrame:
+    """Bring history in line with a full snapshot (one row per key), and say what happened to each row.
+
+    A current version stays when the snapshot row of its key has equal ``attrs`` (NULL equals NULL).
+    Otherwise, also when the key has vanished, it closes on the run date.  Snapshot rows of keys
+    left without a current version are appended as open ones, and closed versions without an end
+    get the run date.  ``status_col`` is unchanged, expired, filled or new.
+    """
+    keys = check_keys(dim, keys)
+    R = _date(run_date)
+    given = snapshot.select(*[col(k) for k in keys], F.struct(*[col(a) for a in attrs]).alias("_given"))
+    status = (F.when(col(CURRENT) & ~F.struct(*[col(a) for a in attrs]).eqNullSafe(F.col("_given")), "expired")
+              .when((col(CURRENT) == F.lit(False)) & col(END).isNull(), "filled").otherwise("unchanged"))
+    old = dim.join(given, keys, "left").withColumn(status_col, status)
+    kept = old.where(col(CURRENT) & (col(status_col) == "unchanged")).select(*[col(k) for k in keys]).distinct()
+    new = scd2_open_versions(snapshot.join(kept, keys, "left_anti")).withColumn(status_col, F.lit("new"))
+    expired = col(status_col) == "expired"
+    closed = old.withColumns({CURRENT: F.when(expired, F.lit(False)).otherwise(col(CURRENT)),
+                              END: F.when(expired | (col(status_col) == "filled"), R).otherwise(col(END))})
+    columns = [col(c) for c in [*dim.columns, status_col]]
+    return closed.select(*columns).unionByName(new.select(*columns))

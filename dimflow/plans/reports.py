@@ -133,6 +133,11 @@ def customer_overview(spark: SparkSession, base_dir: str) -> DataFrame:
                                 _t(spark, base_dir, "customer_changes"), _t(spark, base_dir, "purchases"))
 
 
+def customer_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every attribute change in stored history with old value, new value and date."""
+    return hi.audit_trail(_t(spark, base_dir, "customer_history"))
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their own names.
 REVENUE_BY_CURRENT_SEGMENT_SQL = """
 WITH p AS (SELECT DISTINCT * FROM purchases)
@@ -296,3 +301,11 @@ UNION ALL SELECT batch_id, 'city', count(*) FILTER (WHERE city) FROM j GROUP BY
 UNION ALL SELECT batch_id, 'segment', count(*) FILTER (WHERE segment) FROM j GROUP BY batch_id
 UNION ALL SELECT batch_id, 'credit_score', count(*) FILTER (WHERE credit_score) FROM j GROUP BY batch_id
 """
+
+ATTRIBUTE_CHANGES_IN_HISTORY_SQL = "\nUNION ALL\n".join(f"""
+SELECT customer_id, '{a}' AS attribute, CAST(old AS VARCHAR) AS old_value, CAST({a} AS VARCHAR) AS new_value,
+       effective_date AS changed_on
+FROM (SELECT *, lag({a}) OVER w AS old, row_number() OVER w AS pos FROM customer_history
+      WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date, end_date NULLS LAST, name NULLS FIRST,
+                   address NULLS FIRST, city NULLS FIRST, segment NULLS FIRST, credit_score NULLS FIRST))
+WHERE pos > 1 AND old IS DISTINCT FROM {a}""" for a in ("name", "address", "city", "segment", "credit_score"))

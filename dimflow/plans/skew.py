@@ -43,6 +43,20 @@ def salt_rows(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     return sk.salt_rows(_purchases(spark, base_dir), "purchase_id", n)
 
 
+def salted_purchase_store(spark: SparkSession, base_dir: str, n: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Purchases stored by customer and salt, so that a hot buyer is spread over many files.
+
+    Writes ``purchases`` and ``rows_per_salt`` to ``out_dir`` (default: a new shared folder) and
+    returns the stored rows.  Adaptive execution splits a customer and salt too large for one task.
+    """
+    out = out_dir or new_folder(spark, "salted_purchase_store")
+    salted = sk.salt_rows(_purchases(spark, base_dir), "purchase_id", n).hint("rebalance", "customer_id", "salt")
+    write_new(salted.sortWithinPartitions("customer_id", "salt"), f"{out}/purchases")
+    stored = spark.read.schema(salted.schema).parquet(f"{out}/purchases")
+    write_new(sk.key_distribution(stored, "salt"), f"{out}/rows_per_salt")
+    return stored
+
+
 def key_lookup(spark: SparkSession, base_dir: str, value: str = HOT_CUSTOMER) -> DataFrame:
     """All purchases of one customer."""
     return sk.key_lookup(_purchases(spark, base_dir), "customer_id", value)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from dimflow.plans import loads, merges, reports, skew
+from dimflow.plans import dimensions, facts, loads, merges, reports, skew
 
 from tests.compare import assert_same, duck
 
@@ -53,6 +53,11 @@ CASES = [
     (loads.scd1_load_all_batches, loads.TYPE1_ALL_BATCHES_SQL, False),
     (loads.scd2_load_batch, loads.TYPE2_FIRST_BATCH_SQL, False),
     (loads.scd2_load_batch_chained, loads.TYPE2_CHAINED_FIRST_BATCH_SQL, False),
+    (reports.customer_audit_trail, reports.ATTRIBUTE_CHANGES_IN_HISTORY_SQL, False),
+    (dimensions.mixed_type_load, dimensions.MIXED_HISTORY_TYPES_SQL, False),
+    (dimensions.snapshot_history_load, dimensions.HISTORY_LIKE_SNAPSHOT_SQL, False),
+    (facts.closed_month_restatement, facts.RESTATED_MONTHS_SQL, False),
+    (facts.segment_move_effect, facts.PURCHASES_AROUND_MOVES_SQL, False),
 ]
 
 
