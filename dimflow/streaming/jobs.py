@@ -12,15 +12,16 @@ De-duplication is stateful for the life of the stream: change rows on ``seq`` an
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dimflow.operators import scd1 as t1, scd2 as t2, scd3 as t3
+from dimflow.operators.as_of import SEGMENT_FIELDS, latest_on_day, segment_versions
 from dimflow.operators.changes import merge_touched
 from dimflow.session import new_folder
 from dimflow.sources.ingest import key_problem
 from dimflow.sources.storage import read_by_month, write_by_month
 from dimflow.sources.tables import CHANGE_COLUMNS, DIM_COLUMNS, HISTORY_COLUMNS, PURCHASE_COLUMNS, SCHEMAS, read_table
-from dimflow.streaming.sinks import ChangedRowsSink, SnapshotSink
+from dimflow.streaming.sinks import ChangedRowsSink, CorrectedRowsSink, SnapshotSink
 from dimflow.streaming.sources import MICRO_BATCH_BYTES, read_stream
 
 
@@ -193,3 +194,43 @@ def stream_late_purchases(spark: SparkSession, base_dir: str, state_dir: str | N
             .withColumn("delay_seconds", F.expr("timestampdiff(SECOND, purchased_at, ingested_at)").cast("bigint")))
     out = _append(late, state_dir or new_folder(spark, "stream_late_purchases"), "out")
     return spark.read.schema(late.schema).parquet(out).select(*PURCHASE_COLUMNS, "delay_seconds")
+
+
+def stream_purchases_as_of(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                           max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    """Each purchase once, with the segment that its buyer had on the purchase date.
+
+    Customer changes stream in beside the purchases.  A change that arrives after purchases on or
+    after its date corrects them, so the result does not depend on which row came first.
+    """
+    history = read_table(spark, base_dir, "customer_history")
+    purchases = read_stream(spark, base_dir, "purchases", max_bytes)
+    changes = read_stream(spark, base_dir, "customer_changes", max_bytes)
+    both = (purchases.select(F.col("purchase_id").alias("id"), F.struct(*PURCHASE_COLUMNS).alias("purchase"))
+            .withColumn("change", F.lit(None).cast(SCHEMAS["customer_changes"]))
+            .unionByName(changes.select(F.col("seq").alias("id"), F.struct(*CHANGE_COLUMNS).alias("change")),
+                         allowMissingColumns=True)
+            .withColumn("is_change", F.col("change").isNotNull()).dropDuplicates(["is_change", "id"]))
+
+    def bought(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("is_change")).select("purchase.*").withColumn("day", F.to_date("purchased_at"))
+
+    def changed(rows: DataFrame) -> DataFrame:
+        return rows.where("is_change").select("change.*")
+
+    def attach(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        affected, known = bought(rows), changed(rows)
+        if earlier is not None:
+            since = known.groupBy("customer_id").agg(F.min("effective_date").alias("since"))
+            past = bought(earlier).join(since, "customer_id").where(F.col("day") >= F.col("since")).drop("since")
+            affected, known = affected.unionByName(past), known.unionByName(changed(earlier))
+        buyers = affected.select("customer_id").distinct()
+        versions = segment_versions(history, known).join(buyers, "customer_id", "left_semi")
+        return (affected.join(latest_on_day(affected, versions, SEGMENT_FIELDS), ["customer_id", "day"], "left")
+                .select(*PURCHASE_COLUMNS, F.col("version.segment").alias("segment")))
+
+    root = state_dir or new_folder(spark, "stream_purchases_as_of")
+    sink = CorrectedRowsSink(spark, f"{root}/state", ["purchase_id"], attach)
+    _run(both.writeStream.foreachBatch(sink), f"{root}/_checkpoints/state")
+    schema = StructType([*SCHEMAS["purchases"].fields, StructField("segment", StringType())])
+    return sink.current(schema).select(*PURCHASE_COLUMNS, "segment")

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from dimflow.session import list_names, read_marker, write_marker
 
@@ -84,12 +85,37 @@ class ChangedRowsSink(_Ledger):
             batch.withColumn("_epoch", F.lit(int(epoch_id))).write.mode("errorifexists").parquet(folder)
             self.commit(epoch_id, folder)
 
-    def current(self, schema: str) -> DataFrame:
+    def current(self, schema: str | StructType) -> DataFrame:
         """The latest row of every key (keys may be null)."""
-        folders = [f for folders in self.committed().values() for f in folders]
+        folders = [written[0] for written in self.committed().values()]
         if not folders:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.parquet(*folders)
         values = [c for c in rows.columns if c not in (*self.keys, "_epoch")]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_epoch").alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+class CorrectedRowsSink(ChangedRowsSink):
+    """``foreachBatch`` target for rows whose values depend on everything that has arrived so far.
+
+    ``apply(rows, earlier)`` gets the micro-batch and all rows before it (None at first), and returns
+    the new rows of the result together with corrections of earlier ones.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, keys: Sequence[str],
+                 apply: Callable[[DataFrame, DataFrame | None], DataFrame]):
+        super().__init__(spark, state_dir, keys)
+        self.apply = apply
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        done = self.committed()
+        if epoch_id in done:
+            return
+        result, rows = self.new_folder("results", epoch_id), self.new_folder("rows", epoch_id)
+        batch.write.mode("errorifexists").parquet(rows)
+        stored = self.spark.read.schema(batch.schema)
+        earlier = stored.parquet(*[written[1] for written in done.values()]) if done else None
+        (self.apply(stored.parquet(rows), earlier).withColumn("_epoch", F.lit(int(epoch_id)))
+         .write.mode("errorifexists").parquet(result))
+        self.commit(epoch_id, result, rows)

@@ -65,7 +65,7 @@ def shuffled_base(data_root, tmp_path_factory):
 
 STREAMS = [jobs.stream_changes_validate, jobs.stream_scd1_upsert, jobs.stream_scd3_segment, jobs.stream_scd2_chained,
            jobs.stream_purchase_counts_hourly, jobs.stream_hot_buyers_daily, jobs.stream_purchases_enrich,
-           jobs.stream_late_purchases]
+           jobs.stream_late_purchases, jobs.stream_purchases_as_of]
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda j: j.__name__)
@@ -161,8 +161,18 @@ SELECT *, CAST(floor((epoch_us(ingested_at) - epoch_us(purchased_at)) / 1000000)
 FROM (SELECT DISTINCT * FROM purchases) WHERE ingested_at > purchased_at + INTERVAL 24 HOUR
 """
 
+AS_OF_SQL = """
+WITH s AS (SELECT customer_id, effective_date, 0 AS source, 0 AS seq, segment FROM customer_history
+           UNION ALL SELECT customer_id, effective_date, 1, seq, segment FROM customer_changes)
+SELECT p.*, (SELECT max(struct_pack(d := effective_date, o := source, q := seq, s := segment)) FROM s
+             WHERE s.customer_id = p.customer_id AND effective_date <= CAST(p.purchased_at AS DATE)
+               AND segment IS NOT NULL).s AS segment
+FROM (SELECT DISTINCT * FROM purchases) p
+"""
+
 
 @pytest.mark.parametrize("job,sql", [
+    (jobs.stream_purchases_as_of, AS_OF_SQL),
     (jobs.stream_purchase_counts_hourly, HOURLY_SQL),
     (jobs.stream_hot_buyers_daily, HOT_DAILY_SQL),
     (jobs.stream_purchases_enrich, ENRICH_SQL),
