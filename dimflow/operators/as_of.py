@@ -39,7 +39,8 @@ def latest_on_day(days: DataFrame, versions: DataFrame, fields: Sequence[str], k
              .withColumns({"_month": month_index(F.col("day")), "_asked": F.lit(True)}))
 
     # The best version from before each asked month, also when it became known only in that month.
-    monthly = v.groupBy(key, "_month").agg(F.max(out).alias("_any"), F.max(F.when(starts < month, F.col(out))).alias("_late"))
+    monthly = v.groupBy(key, "_month").agg(F.max(out).alias("_any"),
+                                           F.max(F.when(starts < month, F.col(out))).alias("_late"))
     by_month = Window.partitionBy(key).orderBy("_month")
     carried = (monthly.unionByName(asked.select(key, "_month", "_asked").distinct(), allowMissingColumns=True)
                .withColumn(out, F.greatest(F.max("_any").over(by_month.rangeBetween(Window.unboundedPreceding, -1)),
