@@ -27,6 +27,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_id(column: str):
+    """An id as text, which Python tasks hand on unchanged.
+
+    Pandas would turn whole numbers beside a missing one into floats, and so change large ids.
+    """
+    return F.col(column).cast("string")
+
+
 def training_row(doc_id: str = "doc_id"):
     """True for the two thirds of documents whose labels may be learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 != 1, F.lit(True))

@@ -23,7 +23,7 @@ CAPACITY = 4096
 END_ID = 1
 _BUCKET_ROWS = 5_000  # pieces numbered by one task at a time
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 def _exact_fills(count: np.ndarray, capacity: int, most: int):
@@ -134,9 +134,9 @@ def _plan(lengths: dict[int, int], capacity: int, most: int) -> tuple[int, list[
     return sequence, rows
 
 
-def _cut(capacity: int, end_id: int, coder, doc_id: int, ids: np.ndarray) -> list[tuple]:
+def _cut(capacity: int, end_id: int, coder, ids: np.ndarray) -> list[tuple]:
     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-    return [(doc_id, i, at, len(part), zlib.crc32(part.tobytes()))
+    return [(i, at, len(part), zlib.crc32(part.tobytes()))
             for i, at in enumerate(range(0, len(ids), capacity)) for part in [ids[at:at + capacity]]]
 
 

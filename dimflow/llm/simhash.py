@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from dimflow.llm.common import attach, salt, salts_seen, stored
+from dimflow.llm.common import attach, salt, salts_seen, stored, written_id
 from dimflow.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -54,15 +54,16 @@ def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  width: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row."""
+    """``doc_id``, ``fingerprint`` (long) and ``text_hash`` of every row."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "fingerprint": [fingerprint(t, width) for t in batch["text"]]})
+            yield batch[["doc_id", "text_hash"]].assign(fingerprint=[fingerprint(t, width) for t in batch["text"]])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-            .mapInPandas(run, f"doc_id {kind}, fingerprint long"))
+    rows = docs.select(written_id(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                       F.xxhash64(text).alias("text_hash"))
+    return (rows.mapInPandas(run, "doc_id string, text_hash long, fingerprint long")
+            .withColumn("doc_id", F.col("doc_id").cast(kind)))
 
 
 def _connect(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -141,9 +142,9 @@ def _leaf_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def near_links(codes: DataFrame, limit: int = MOST_BITS) -> DataFrame:
-    """Edges (a, b) that connect all ids whose fingerprints are linked, at most one per trie entry.
+    """Edges (a, b) that connect all linked fingerprints, at most one per trie entry.
 
-    ``codes`` holds distinct ``fingerprint`` values with an ``id`` each, and must be stored.
+    ``codes`` holds distinct ``fingerprint`` values and must be stored.
     """
     blocks = limit + 1
     cuts = [64 * i // blocks for i in range(blocks + 1)]
@@ -152,7 +153,7 @@ def near_links(codes: DataFrame, limit: int = MOST_BITS) -> DataFrame:
         F.expr(f"shiftleft(fingerprint, {at}) | shiftrightunsigned(fingerprint, {64 - at})" if at else "fingerprint")
         .alias("code"), F.expr(f"shiftrightunsigned(fingerprint, {64 - end}) & {(1 << end - at) - 1}L").alias("node"))
         for i, (at, end) in enumerate(zip(cuts[:-1], cuts[1:]))]))
-    entries = codes.select("id", tries.alias("t")).select("id", "t.*")
+    entries = codes.select(F.col("fingerprint").alias("id"), tries.alias("t")).select("id", "t.*")
     # At most blocks * 2^(64 / blocks + 1) nodes, whatever the corpus: small enough to broadcast.
     sizes = entries.groupBy("trie", "node").agg(F.ceil(F.count("*") / _NODE_ROWS).cast("int").alias("parts"))
     entries = entries.join(F.broadcast(sizes), ["trie", "node"])
@@ -175,26 +176,47 @@ def near_links(codes: DataFrame, limit: int = MOST_BITS) -> DataFrame:
             .groupBy("task").applyInPandas(run, "a long, b long"))
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, width: int, limit: int) -> tuple[DataFrame, DataFrame]:
+    """All rows with their fingerprints, and all fingerprints with their component and first row.
+
+    Rows are ordered by ``doc_id``, null last, then by text.
+    """
+    marked = stored(fingerprints(docs, doc_id, text, width).withColumn("salt", salt("doc_id")), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash")
+    codes = stored(marked.groupBy("fingerprint").agg(F.min(row).alias("first"), salts_seen().alias("salts")),
+                   "distinct_fingerprints")
+    found = components(near_links(codes, limit))
+    return marked, codes.join(found, codes["fingerprint"] == found["node"], "left").select(
+        "fingerprint", "first", "salts", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS,
                     limit: int = MOST_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
 
     Fingerprints link at ``limit`` or fewer differing bits, and a component is all that links
-    reach; its id is its smallest ``doc_id``.  Texts without words link like any other.  Repeated
-    rows are returned as often as they come.
+    reach; its id is its smallest ``doc_id``, or null if no row of it has one.  Texts without words
+    link like any other.  Repeated rows are returned as often as they come.
     """
-    marked = stored(fingerprints(docs, doc_id, text, width).withColumn("salt", salt("doc_id")), "fingerprints")
-    codes = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), salts_seen().alias("salts")),
-                   "distinct_fingerprints")
-    found = components(near_links(codes.where("id is not null").select("fingerprint", "id"), limit))
-    groups = codes.join(found, codes["id"] == found["node"], "left").select(
-        "fingerprint", "salts", F.coalesce("component", "id").alias("component_id"))
+    marked, codes = _grouped(docs, doc_id, text, width, limit)
+    codes = codes.withColumn("salt", salt("fingerprint"))
+    least = codes.groupBy("component").agg(F.min("first")["doc_id"].alias("component_id"), salts_seen().alias("salts"))
+    groups = attach(codes.select("fingerprint", "component", "salt", F.col("salts").alias("row_salts")), least,
+                    "component").select("fingerprint", "component_id", F.col("row_salts").alias("salts"))
     return attach(marked, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS,
                          limit: int = MOST_BITS) -> DataFrame:
-    """One document of each component: the row of ``docs`` with its smallest ``doc_id``."""
-    found = near_duplicates(docs, doc_id, text, width, limit)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id))
-    return docs.join(kept, doc_id, "left_semi").dropDuplicates([doc_id]).select(*docs.columns)
+    """One row of ``docs`` for each component, with all its columns: the one with the smallest ``doc_id``.
+
+    A row without an id stays only if no other row of its component has one.  Different texts
+    that share an id are different documents.
+    """
+    codes = _grouped(docs, doc_id, text, width, limit)[1]
+    first = codes.groupBy("component").agg(F.min("first").alias("first"))
+    # Ids are wrapped in a struct, so that a missing one equals itself in the join.
+    kept = first.select(F.struct("first.doc_id").alias("_row_id"), F.col("first.text_hash").alias("_text_hash"))
+    rows = docs.withColumns({"_row_id": F.struct(F.col(doc_id).alias("doc_id")), "_text_hash": F.xxhash64(text)})
+    keys = ["_row_id", "_text_hash"]
+    return rows.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)

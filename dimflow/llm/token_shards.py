@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.llm.bpe import read_vocabulary
-from dimflow.llm.common import open_folder, stored
+from dimflow.llm.common import open_folder, stored, written_id
 from dimflow.llm.tokens import encoded, encoder
 from dimflow.session import new_folder
 
@@ -58,8 +58,8 @@ def cut_sequences(docs: DataFrame, length: int = SEQUENCE_TOKENS, end_id: int =
     """All documents' ids, each ended by ``end_id``, as sequences of ``length`` tokens.
 
     A task joins its documents end to end, so only its last sequence is padded (with
-    ``end_id``).  Columns: ``task, number, tokens`` (without padding), ``doc_ids``, and ``ids``
-    (unsigned, 16 or 32 bits each).
+    ``end_id``).  Columns: ``task, number, tokens`` (without padding), ``doc_ids`` (as text),
+    and ``ids`` (unsigned, 16 or 32 bits each).
     """
     vocabulary = vocabulary or read_vocabulary()
 
@@ -97,8 +97,8 @@ def cut_sequences(docs: DataFrame, length: int = SEQUENCE_TOKENS, end_id: int =
             finish()
         yield table()
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "task long, number long, tokens int, doc_ids array<long>, ids binary")
+    return docs.select(written_id("doc_id").alias("doc_id"), "text").mapInPandas(
+        run, "task long, number long, tokens int, doc_ids array<string>, ids binary")
 
 
 def write_shards(docs: DataFrame, folder: str, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES,
@@ -140,9 +140,10 @@ def write_shards(docs: DataFrame, folder: str, length: int = SEQUENCE_TOKENS, sh
 
     numbered = cut.join(F.broadcast(starts), "task").select((F.col("start") + F.col("number")).alias("index"), "tokens",
                                                             "doc_ids", "ids")
-    placed = numbered.mapInPandas(place, "slot long, shard long, tokens int, doc_ids array<long>, ids binary")
-    columns = "slot long, shard long, byte_offset long, tokens int, doc_ids array<long>, ids_crc32 long"
-    index = stored(placed.groupBy("shard").applyInPandas(write, columns), "shard_index")
+    placed = numbered.mapInPandas(place, "slot long, shard long, tokens int, doc_ids array<string>, ids binary")
+    columns = "slot long, shard long, byte_offset long, tokens int, doc_ids array<string>, ids_crc32 long"
+    written = placed.groupBy("shard").applyInPandas(write, columns)
+    index = stored(written.withColumn("doc_ids", F.col("doc_ids").cast("array<long>")), "shard_index")
     files, root = open_folder(folder)
     files.create_dir(root, recursive=True)
     with files.open_output_stream(f"{root}/order.json", compression=None) as out:

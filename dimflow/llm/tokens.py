@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.llm.bpe import Encoder, read_vocabulary
+from dimflow.llm.common import written_id
 from dimflow.llm.lexicon import compile_lexicon, frequent_words, open_lexicon, share_lexicon
 
 PART_CHARACTERS = 2_000_000  # characters encoded at once, which bounds a task's memory
@@ -37,29 +38,32 @@ def encoded(coder: Encoder, texts: list) -> Iterator[tuple[int, np.ndarray]]:
             start, size = i + 1, 0
 
 
-def map_tokens(docs: DataFrame, derive: Callable[[Encoder, int, np.ndarray], list[tuple]], schema: str,
+def map_tokens(docs: DataFrame, derive: Callable[[Encoder, np.ndarray], list[tuple]], schema: str,
                doc_id: str = "doc_id", text: str = "text", vocabulary: str | None = None,
                lexicon: str | None = None) -> DataFrame:
-    """Rows that ``derive(encoder, doc_id, ids)`` makes from each document's token ids.
+    """Rows that ``derive(encoder, ids)`` makes from each document's token ids, after its ``doc_id``.
 
-    Null and empty texts have no ids.  Other columns of ``docs`` are not read.
+    ``schema`` describes the derived columns.  Null and empty texts have no ids.  Other columns of
+    ``docs`` are not read.
     """
     vocabulary = vocabulary or read_vocabulary()
-    names = [c.split()[0] for c in schema.split(",")]
+    names = ["doc_id", *(c.split()[0] for c in schema.split(","))]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = encoder(vocabulary, lexicon)
         for batch in batches:
             keys = batch["doc_id"].tolist()
-            rows = [r for i, ids in encoded(coder, batch["text"].tolist()) for r in derive(coder, keys[i], ids)]
+            rows = [(keys[i], *r) for i, ids in encoded(coder, batch["text"].tolist()) for r in derive(coder, ids)]
             yield pd.DataFrame(rows, columns=names)
 
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(run, schema)
+    kind = docs.schema[doc_id].dataType
+    return (docs.select(written_id(doc_id).alias("doc_id"), F.col(text).alias("text"))
+            .mapInPandas(run, f"doc_id string, {schema}").withColumn("doc_id", F.col("doc_id").cast(kind)))
 
 
-def _round_trip(coder: Encoder, doc_id: int, ids: np.ndarray) -> list[tuple]:
+def _round_trip(coder: Encoder, ids: np.ndarray) -> list[tuple]:
     written = " ".join(map(str, ids.tolist())).encode()
-    return [(doc_id, len(ids), hashlib.sha256(written).hexdigest(),
+    return [(len(ids), hashlib.sha256(written).hexdigest(),
              hashlib.sha256(coder.decode(ids).encode()).hexdigest())]
 
 
@@ -71,5 +75,5 @@ def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """
     vocabulary = vocabulary or read_vocabulary()
     lexicon = share_lexicon(docs.sparkSession, compile_lexicon(frequent_words(docs), Encoder(vocabulary)))
-    return map_tokens(docs, _round_trip, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
+    return map_tokens(docs, _round_trip, "n_tokens long, ids_sha256 string, decoded_sha256 string",
                       vocabulary=vocabulary, lexicon=lexicon)

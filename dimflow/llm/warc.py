@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.common import attach, open_folder, salt, salts_seen, stored
+from dimflow.llm.common import attach, open_folder, salt, salts_seen, stored, written_id
 from dimflow.session import new_folder
 
 DICTIONARY_BYTES = 64 << 10
@@ -32,13 +32,14 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURED = "1970-01-01T00:00:00Z"
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, captured: str = CAPTURED) -> bytes:
+def record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None,
+           captured: str = CAPTURED) -> bytes:
     """One WARC record; with ``refers_to``, a revisit that leaves the payload out."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     block = http if refers_to is not None else http + payload
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {captured}", f"WARC-Payload-Digest: sha1:{digest}",
+            f"WARC-Record-ID: <urn:page:{page_id or ''}>", f"WARC-Date: {captured}", f"WARC-Payload-Digest: sha1:{digest}",
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if url:
         head.append("WARC-Target-URI: " + re.sub(r"[\s\x00-\x1f\x7f]", lambda m: quote(m[0]), url))
@@ -107,7 +108,7 @@ def find_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
     """Archive ``pages`` (``page_id``, ``url``, ``html``) into ``folder``; returns the archives' ``path`` and ``records``.
 
-    A null ``html`` is an empty payload.  Rows that repeat one page are archived as often.  A task
+    A null ``html`` is an empty payload, and a page without an id is archived in full.  Rows that repeat one page are archived as often.  A task
     that is run again writes a new file, and only files of finished tasks are returned.
     """
     pages = pages.select("page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"))
@@ -124,7 +125,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
                 for page, url, payload, first in zip(batch["page_id"], batch["url"], batch["payload"],
                                                      batch["refers_to"]):
                     count += 1
-                    yield record(page, url, bytes(payload), None if pd.isna(first) else int(first))
+                    yield record(page, url, bytes(payload), first)
 
         parts = compress(records())
         if (start := next(parts, None)) is None:
@@ -137,7 +138,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
                 out.write(part)
         yield pd.DataFrame({"path": [f"{folder}/{name}"], "records": [count]})
 
-    written = pages.select("page_id", "url", "payload", "refers_to").mapInPandas(run, "path string, records long")
+    written = pages.select(written_id("page_id").alias("page_id"), "url", "payload",
+                           written_id("refers_to").alias("refers_to")).mapInPandas(run, "path string, records long")
     return stored(written, "archives")
 
 
@@ -161,15 +163,16 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             size = int(re.search(rb"Content-Length: (\d+)", http)[1])
                             digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
                         first = head.get("WARC-Refers-To")
-                        rows.append((int(head["WARC-Record-ID"][10:-1]), size, digest, head["WARC-Type"],
-                                     int(first[10:-1]) if first else None))
+                        rows.append((head["WARC-Record-ID"][10:-1] or None, size, digest, head["WARC-Type"],
+                                     first[10:-1] if first else None))
                         if len(rows) == 10_000:
-                            yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                            yield pd.DataFrame(rows, columns=names)
                             rows = []
-                    yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                    yield pd.DataFrame(rows, columns=names)
 
-    return archives.repartition(max(1, archives.count())).mapInPandas(
-        run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    found = archives.repartition(max(1, archives.count())).mapInPandas(
+        run, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string")
+    return found.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
 
 def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:

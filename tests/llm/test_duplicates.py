@@ -102,6 +102,17 @@ def test_near_duplicates(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({c for c in want.values()})
 
 
+def test_near_duplicates_keep_documents_without_an_id_or_with_a_shared_one(spark):
+    big = 2 ** 53 + 1
+    rows = [(None, "a text whose id is missing"), (None, "a text whose id is missing"), (5, "one text of five"),
+            (5, "quite another text of the same id"), (big, "copied words"), (None, "copied words")]
+    found = near_duplicates(docs(spark, rows)).collect()
+    assert sorted(((r["doc_id"], r["component_id"]) for r in found), key=str) == sorted(
+        [(None, None), (None, None), (5, 5), (5, 5), (big, big), (None, big)], key=str)
+    kept = [(r["doc_id"], r["text"]) for r in drop_near_duplicates(docs(spark, rows)).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[3], rows[4]], key=str)
+
+
 def test_trie_join_equals_comparing_all_pairs():
     draw = np.random.default_rng(3)
     code = [draw.integers(0, 1 << 63) for _ in range(60)]

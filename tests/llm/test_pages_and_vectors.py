@@ -53,6 +53,15 @@ def test_archives_open_with_their_own_dictionary(spark, tmp_path):
     assert one.startswith(b"WARC/1.1\r\n") and one.count(b"WARC/1.1") == 1
 
 
+def test_large_and_missing_page_ids(spark):
+    big = 2 ** 53 + 1
+    rows = [(None, None, "same"), (big, "u", "same"), (big + 2, "u", "same"), (None, "u", "other")]
+    found = archive_pages(pages(spark, rows).coalesce(1)).collect()
+    got = [(r["page_id"], r["record_type"], r["refers_to"]) for r in found]
+    assert sorted(got, key=str) == sorted([(None, "response", None), (None, "response", None), (big, "response", None),
+                                           (big + 2, "revisit", big)], key=str)
+
+
 def test_no_pages(spark):
     assert archive_pages(pages(spark, [])).count() == 0
 

@@ -136,6 +136,15 @@ def test_shards_hold_every_document_and_resume_anywhere(spark, docs, library, tm
     assert [x.tolist() for x in read_sequences(folder, 9)] == [x.tolist() for x in stored[9:]]
 
 
+def test_large_ids_survive_beside_a_missing_one(spark, tmp_path):
+    ids = [None, 2 ** 53 + 1, 2 ** 62 + 3]
+    few = spark.createDataFrame([(i, "some words") for i in ids], "doc_id long, text string").coalesce(1)
+    for found in (token_digests(few), pack_documents(few)):
+        assert {r["doc_id"] for r in found.collect()} == set(ids)
+    shards = write_shards(few, str(tmp_path / "ids"), length=4).collect()
+    assert {i for r in shards for i in r["doc_ids"]} == set(ids)
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     assert token_digests(none).count() == 0
