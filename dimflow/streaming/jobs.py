@@ -234,3 +234,41 @@ def stream_purchases_as_of(spark: SparkSession, base_dir: str, state_dir: str |
     _run(both.writeStream.foreachBatch(sink), f"{root}/_checkpoints/state")
     schema = StructType([*SCHEMAS["purchases"].fields, StructField("segment", StringType())])
     return sink.current(schema).select(*PURCHASE_COLUMNS, "segment")
+
+
+# The same results over the whole tables, as DuckDB SQL.
+
+PURCHASES_PER_HOUR_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchases)
+SELECT date_trunc('hour', purchased_at) AS window_start, channel, count(*) AS purchases,
+       CAST(sum(amount_cents) AS BIGINT) AS amount_cents
+FROM p GROUP BY 1, 2
+"""
+
+BUYERS_OF_FIVE_PERCENT_A_DAY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchases),
+d AS (SELECT CAST(purchased_at AS DATE) AS day, customer_id FROM p),
+n AS (SELECT day, count(*) AS n FROM d GROUP BY day),
+c AS (SELECT day, customer_id, count(*) AS purchases FROM d WHERE customer_id IS NOT NULL GROUP BY 1, 2)
+SELECT c.day, c.customer_id, c.purchases, c.purchases / n.n AS share
+FROM c JOIN n ON c.day = n.day WHERE c.purchases >= 0.05 * n.n
+"""
+
+PURCHASES_WITH_CURRENT_SEGMENT_SQL = """
+SELECT p.*, d.segment, d.city FROM (SELECT DISTINCT * FROM purchases) p
+LEFT JOIN customer_dim d ON p.customer_id = d.customer_id
+"""
+
+PURCHASES_A_DAY_LATE_SQL = """
+SELECT *, CAST(floor((epoch_us(ingested_at) - epoch_us(purchased_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM (SELECT DISTINCT * FROM purchases) WHERE ingested_at > purchased_at + INTERVAL 24 HOUR
+"""
+
+PURCHASES_WITH_SEGMENT_OF_THEIR_DAY_SQL = """
+WITH s AS (SELECT customer_id, effective_date, 0 AS source, 0 AS seq, segment FROM customer_history
+           UNION ALL SELECT customer_id, effective_date, 1, seq, segment FROM customer_changes)
+SELECT p.*, (SELECT max(struct_pack(d := effective_date, o := source, q := seq, s := segment)) FROM s
+             WHERE s.customer_id = p.customer_id AND effective_date <= CAST(p.purchased_at AS DATE)
+               AND segment IS NOT NULL).s AS segment
+FROM (SELECT DISTINCT * FROM purchases) p
+"""

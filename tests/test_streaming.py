@@ -95,7 +95,7 @@ def test_small_files_share_micro_batches(spark, sf0001, tmp_path):
     base.mkdir()
     _split(os.path.join(sf0001, "purchases.parquet"), str(base / "purchases.parquet"), 100)
     got = jobs.stream_late_purchases(spark, str(base), state_dir=str(tmp_path / "state"))
-    assert_same(got, duck(sf0001), LATE_SQL)
+    assert_same(got, duck(sf0001), jobs.PURCHASES_A_DAY_LATE_SQL)
     commits = os.listdir(tmp_path / "state" / "_checkpoints" / "out" / "commits")
     assert len([c for c in commits if c.isdigit()]) <= 3
 
@@ -135,48 +135,12 @@ def test_type2_chained_stream(spark, streamed_base, sf0001):
     assert got == want
 
 
-HOURLY_SQL = """
-WITH p AS (SELECT DISTINCT * FROM purchases)
-SELECT date_trunc('hour', purchased_at) AS window_start, channel, count(*) AS purchases,
-       CAST(sum(amount_cents) AS BIGINT) AS amount_cents
-FROM p GROUP BY 1, 2
-"""
-
-HOT_DAILY_SQL = """
-WITH p AS (SELECT DISTINCT * FROM purchases),
-d AS (SELECT CAST(purchased_at AS DATE) AS day, customer_id FROM p),
-n AS (SELECT day, count(*) AS n FROM d GROUP BY day),
-c AS (SELECT day, customer_id, count(*) AS purchases FROM d WHERE customer_id IS NOT NULL GROUP BY 1, 2)
-SELECT c.day, c.customer_id, c.purchases, c.purchases / n.n AS share
-FROM c JOIN n ON c.day = n.day WHERE c.purchases >= 0.05 * n.n
-"""
-
-ENRICH_SQL = """
-SELECT p.*, d.segment, d.city FROM (SELECT DISTINCT * FROM purchases) p
-LEFT JOIN customer_dim d ON p.customer_id = d.customer_id
-"""
-
-LATE_SQL = """
-SELECT *, CAST(floor((epoch_us(ingested_at) - epoch_us(purchased_at)) / 1000000) AS BIGINT) AS delay_seconds
-FROM (SELECT DISTINCT * FROM purchases) WHERE ingested_at > purchased_at + INTERVAL 24 HOUR
-"""
-
-AS_OF_SQL = """
-WITH s AS (SELECT customer_id, effective_date, 0 AS source, 0 AS seq, segment FROM customer_history
-           UNION ALL SELECT customer_id, effective_date, 1, seq, segment FROM customer_changes)
-SELECT p.*, (SELECT max(struct_pack(d := effective_date, o := source, q := seq, s := segment)) FROM s
-             WHERE s.customer_id = p.customer_id AND effective_date <= CAST(p.purchased_at AS DATE)
-               AND segment IS NOT NULL).s AS segment
-FROM (SELECT DISTINCT * FROM purchases) p
-"""
-
-
 @pytest.mark.parametrize("job,sql", [
-    (jobs.stream_purchases_as_of, AS_OF_SQL),
-    (jobs.stream_purchase_counts_hourly, HOURLY_SQL),
-    (jobs.stream_hot_buyers_daily, HOT_DAILY_SQL),
-    (jobs.stream_purchases_enrich, ENRICH_SQL),
-    (jobs.stream_late_purchases, LATE_SQL),
+    (jobs.stream_purchases_as_of, jobs.PURCHASES_WITH_SEGMENT_OF_THEIR_DAY_SQL),
+    (jobs.stream_purchase_counts_hourly, jobs.PURCHASES_PER_HOUR_SQL),
+    (jobs.stream_hot_buyers_daily, jobs.BUYERS_OF_FIVE_PERCENT_A_DAY_SQL),
+    (jobs.stream_purchases_enrich, jobs.PURCHASES_WITH_CURRENT_SEGMENT_SQL),
+    (jobs.stream_late_purchases, jobs.PURCHASES_A_DAY_LATE_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_purchase_streams(spark, streamed_base, sf0001, job, sql):
     assert_same(job(spark, streamed_base, max_bytes=SMALL), duck(sf0001), sql)
