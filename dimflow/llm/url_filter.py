@@ -2,12 +2,15 @@
 
 An Aho-Corasick automaton finds all words of the vocabulary in one pass.  One strict word, or
 several different soft ones, reject a URL.  Words count only between boundaries, so a town
-or a surname that contains one passes.
+or a surname that contains one passes.  Percent escapes are decoded first, or their digits would
+stand where a boundary is.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -23,6 +26,7 @@ SOFT = ["adult", "sex", "sexy", "nude", "naked", "erotic", "escort", "dating", "
         "serial", "free", "cheap", "webcam", "hot", "girls"]
 SOFT_HITS = 2
 
+_NESTED = re.compile("%(?:25)+(?=[0-9a-fA-F]{2})")  # an escape that was escaped again, as in a URL inside another
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -37,9 +41,14 @@ def automaton(strict=tuple(STRICT), soft=tuple(SOFT)) -> ahocorasick.Automaton:
     return words
 
 
+def readable(url: str) -> str:
+    """A URL in lower case with its percent escapes decoded, however often they were escaped."""
+    return unquote(_NESTED.sub("%", url)).lower()
+
+
 def rejected(url: str, words: ahocorasick.Automaton, soft_hits: int = SOFT_HITS) -> bool:
-    """Whether a URL (in lower case) has one strict word or ``soft_hits`` different soft ones."""
-    soft = set()
+    """Whether a URL has one strict word or ``soft_hits`` different soft ones."""
+    url, soft = readable(url), set()
     for end, (word, strict) in words.iter(url):
         start = end + 1 - len(word)
         if (start and url[start - 1].isalnum()) or url[end + 1:end + 2].isalnum():
@@ -66,7 +75,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = (), url: st
     def by_words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = automaton(*word_list)
         for urls in batches:
-            yield pd.Series([rejected((u or "").lower(), words, soft_hits) for u in urls], dtype=bool)
+            yield pd.Series([rejected(u or "", words, soft_hits) for u in urls], dtype=bool)
 
     address = F.coalesce(F.col(url), F.lit(""))
     after = F.when(F.instr(address, "://") > 0, F.expr("substring(_url, instr(_url, '://') + 3)")).otherwise("")

@@ -73,6 +73,20 @@ def test_words_in_urls(url, want):
     assert rejected(url, automaton()) is want
 
 
+@pytest.mark.parametrize("url, want", [
+    ("http://a.com/free%20porn", True), ("http://a.com/?q=%22porn%22", True), ("http://a.com/%50orn", True),
+    ("http://a.com/?to=http%3A%2F%2Fb.com%2Ffree%2520porn", True), ("http://a.com/%C3%A9porn", False),
+    ("http://a.com/pop%63orn", False), ("http://a.com/100%25", False), ("http://a.com/%zz%", False)])
+def test_escaped_words_in_urls(url, want):
+    assert rejected(url, automaton()) is want
+
+
+def test_escapes_stay_in_host_and_path(spark):
+    table = spark.createDataFrame([("http://a.com/Free%20porn?q=%22",)], "url string")
+    assert [tuple(r) for r in judge_urls(table).collect()] == [
+        ("http://a.com/Free%20porn?q=%22", "a.com", "/Free%20porn", None, "block")]
+
+
 def test_host_rules(spark):
     rules = [("com", "/", "allow"), ("bad.com", "/en/", "block"), ("www.bad.com", "/en/", "allow")]
     rows = [("http://WWW.Bad.com/en/x?q=/a", "www.bad.com", "/en/x", "www.bad.com/en/", "allow"),
