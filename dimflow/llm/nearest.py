@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -156,15 +157,39 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, vec_id
 
     Returns ``query_id, rank`` (from 1), ``vec_id, score`` (Euclidean distance), nearest first
     and ties to the smaller id.  With fewer than ``k`` other vectors, all are returned.  Vectors that
-    :func:`usable` leaves out take no part, nor do those with another number of dimensions than the
-    smallest id's.
+    :func:`usable` leaves out take no part.  Only vectors with the same number of dimensions are
+    compared, so each number of dimensions is searched by itself.
     """
     rows = stored(usable(vectors, vec_id, vector), "vectors")
-    spark = vectors.sparkSession
-    if not (first := rows.orderBy("vec_id").limit(1).collect()):
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == len(first[0]["vector"]))
-    total = rows.count()
+    size = F.size("vector")
+    counts = {r["size"]: r["count"] for r in rows.groupBy(size.alias("size")).count().collect()}
+    if not counts:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    usual = max(counts, key=lambda n: (counts[n], n))
+    large = [n for n in counts if n == usual or counts[n] > _PART_ROWS]
+    found = [_nearest_by_tree(rows.where(size == n), counts[n], every, k, recall) for n in large]
+    if len(large) < len(counts):
+        found.append(_nearest_in_small_groups(rows.where(~size.isin(large)), every, k))
+    return reduce(DataFrame.union, found)
+
+
+def _nearest_in_small_groups(rows: DataFrame, every: int, k: int) -> DataFrame:
+    """Neighbours among vectors of equal length, of which there are few enough for one task."""
+    def compare(held: pd.DataFrame) -> pd.DataFrame:
+        x, ids = _matrix(held["vector"]), held["vec_id"].to_numpy()
+        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        for at in np.flatnonzero(ids % every == 0):
+            near, far = closest(x, ids, x[at], ids[at], k)
+            out.append(pd.DataFrame({"query_id": ids[at], "vec_id": ids[near], "score": far}))
+        return pd.concat(out)
+
+    found = rows.groupBy(F.size("vector")).applyInPandas(compare, _FOUND)
+    return _best(found, k).select("query_id", "rank", "vec_id", "score")
+
+
+def _nearest_by_tree(rows: DataFrame, total: int, every: int, k: int, recall: float) -> DataFrame:
+    """Neighbours among ``total`` vectors of one length, found by visiting the leaves of a tree."""
+    spark = rows.sparkSession
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
     tree, _ = fit_tree(_matrix(sample["vector"]), min(MOST_LEAVES, max(1, total // LEAF_ROWS)))
     shared = spark.sparkContext.broadcast(tree)

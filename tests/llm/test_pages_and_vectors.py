@@ -119,6 +119,16 @@ def test_few_vectors_give_all_neighbours(spark):
     assert nearest_neighbours(table.where("vec_id in (2, 3)")).count() == 0
 
 
+def test_vectors_of_other_lengths_are_searched_apart(spark):
+    # Made up: the first vector is cut short, and a few come from a model with fewer dimensions.
+    draw = np.random.default_rng(2)
+    sizes = {0: 1} | {i: 3 for i in range(1, 60)} | {i: 2 for i in range(60, 75)}
+    rows = [(i, draw.normal(size=n).tolist()) for i, n in sizes.items()]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=10).collect()
+    want = [r for n in (1, 2, 3) for r in brute([v for v in rows if len(v[1]) == n], 10, 10)]
+    assert sorted(tuple(r) for r in found) == sorted(want)
+
+
 def test_recall_of_the_tree(spark):
     draw = np.random.default_rng(4)
     x = (draw.normal(size=(12, 16))[draw.integers(12, size=3000)] * 2 + draw.normal(size=(3000, 16))).astype(np.float32)
