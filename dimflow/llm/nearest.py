@@ -3,8 +3,8 @@
 The tree is fitted on a bounded sample and every vector is filed under one of its leaves.  A
 query opens nodes from a priority queue, the closest centre first, and so visits leaves in the
 order in which they promise neighbours.  How many leaves are enough is measured: for some
-vectors the true neighbours are found by comparing all, and visits are widened until the
-wanted share of them lies in the visited leaves.
+vectors outside that sample, which have not drawn a centre towards them, the true neighbours are
+found by comparing all, and visits are widened until the wanted share of them lies in the visited leaves.
 """
 
 from __future__ import annotations
@@ -190,8 +190,10 @@ def _nearest_in_small_groups(rows: DataFrame, every: int, k: int) -> DataFrame:
 def _nearest_by_tree(rows: DataFrame, total: int, every: int, k: int, recall: float) -> DataFrame:
     """Neighbours among ``total`` vectors of one length, found by visiting the leaves of a tree."""
     spark = rows.sparkSession
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
-    tree, _ = fit_tree(_matrix(sample["vector"]), min(MOST_LEAVES, max(1, total // LEAF_ROWS)))
+    drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE + TRIALS).toPandas()
+    trials = drawn.head(min(TRIALS, len(drawn) // 4))
+    sample = drawn.iloc[len(trials):]
+    tree, leaves = fit_tree(_matrix(sample["vector"]), min(MOST_LEAVES, max(1, total // LEAF_ROWS)))
     shared = spark.sparkContext.broadcast(tree)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,12 +204,13 @@ def _nearest_by_tree(rows: DataFrame, total: int, every: int, k: int, recall: fl
     sizes = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}  # at most one per leaf
 
     # Widen the visits until the wanted share of true neighbours lies in visited leaves.
-    trials = sample.head(TRIALS)
-    true = nearest_by_comparing_all(rows, trials, k).join(filed.select("vec_id", "leaf"), "vec_id")
-    order = {i: {leaf: n for n, leaf in enumerate(leaves_by_promise(tree, np.asarray(x)), 1)}
-             for i, x in zip(trials["vec_id"], trials["vector"])}
-    needed = sorted(order[r["query_id"]][r["leaf"]] for r in true.select("query_id", "leaf").collect())
-    visits = needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))] if needed else 1
+    visits = 1
+    if leaves > 1:
+        true = nearest_by_comparing_all(rows, trials, k).join(filed.select("vec_id", "leaf"), "vec_id")
+        order = {i: {leaf: n for n, leaf in enumerate(leaves_by_promise(tree, np.asarray(x)), 1)}
+                 for i, x in zip(trials["vec_id"], trials["vector"])}
+        needed = sorted(order[r["query_id"]][r["leaf"]] for r in true.select("query_id", "leaf").collect())
+        visits = needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

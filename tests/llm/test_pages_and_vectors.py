@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import zstandard
 
+from dimflow.llm import nearest
 from dimflow.llm.nearest import nearest_neighbours
 from dimflow.llm.url_filter import automaton, judge_urls, rejected
 from dimflow.llm.warc import archive_pages, read_archives, write_archives
@@ -140,3 +141,15 @@ def test_recall_of_the_tree(spark):
     assert len(found) == len(want)
     assert len(found.keys() & want.keys()) >= 0.9 * len(want)
     assert all(found[p] == want[p] for p in found.keys() & want.keys())
+
+
+def test_visits_are_set_by_vectors_the_tree_was_not_fitted_on(spark, monkeypatch):
+    fitted, tried = [], []
+    fit, compare = nearest.fit_tree, nearest.nearest_by_comparing_all
+    monkeypatch.setattr(nearest, "fit_tree", lambda x, *a: fitted.extend(map(tuple, x)) or fit(x, *a))
+    monkeypatch.setattr(nearest, "nearest_by_comparing_all",
+                        lambda rows, some, k: tried.extend(map(tuple, some["vector"])) or compare(rows, some, k))
+    x = np.random.default_rng(5).normal(size=(1200, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert nearest_neighbours(table).count() == 120
+    assert len(tried) >= 100 and fitted and not set(tried) & set(fitted)
