@@ -9,34 +9,33 @@ A text is compared by length-normalised log-likelihoods: the mean difference per
 the whole text, and over its most toxic passage, so a few abusive words in a long text still
 count.  A logistic curve turns the two into a probability.
 
-Counts come from every labelled row.  Grams are folded into a fixed number of slots, so the
-model that is sent to the executors has a fixed size whatever the corpus.
+Every gram is counted by itself.  The scores are a stored table in order of grams that grows with the
+labelled text.  Texts are scored in parts of bounded size, and each part looks its own grams up in
+the table, file by file, so neither the driver nor a task ever holds the whole table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimflow.llm.common import open_folder, stored
 from dimflow.llm.labels import labelled_sample
 from dimflow.llm.logistic import curve, fit_curve
+from dimflow.session import new_folder
 
-ORDER = 4            # bytes per gram, the predicted one included (8 at most)
-SLOTS = 1 << 20      # grams kept apart by the model
+ORDER = 4            # bytes per gram, the predicted one included (7 at most)
 PASSAGE = 12         # bytes of the passages compared
 DISCOUNT = 0.75
 SAMPLE = 20_000      # labelled documents that set the logistic curve, at most
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def slot_of(codes: np.ndarray, slots: int = SLOTS) -> np.ndarray:
-    """Slot of each gram code (``slots`` must be a power of two)."""
-    return ((codes * _MIX) >> np.uint64(64 - slots.bit_length() + 1)).astype(np.int64)
+_PART_BYTES = 8_000_000  # text whose grams are counted or looked up together
 
 
 def gram_codes(text: str | None, order: int = ORDER) -> np.ndarray:
@@ -52,88 +51,124 @@ def gram_codes(text: str | None, order: int = ORDER) -> np.ndarray:
     return codes[1:]
 
 
+def parts(texts: Iterable[str | None], order: int = ORDER) -> Iterator[list[np.ndarray]]:
+    """Gram codes of the texts in turn, some texts at a time."""
+    part, size = [], 0
+    for text in texts:
+        part.append(gram_codes(text, order))
+        size += len(part[-1])
+        if size >= _PART_BYTES:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 @dataclass
 class ToxicityModel:
-    gram: np.ndarray      # log-likelihood difference per gram slot; NaN where never seen
-    context: np.ndarray   # the same for an unseen byte after a seen context
+    folder: str           # the table of gram scores
     weights: np.ndarray   # logistic curve over the features of a text
     order: int = ORDER
 
-    def features(self, text: str | None) -> tuple[float, float]:
-        """Mean log-likelihood difference per byte of the text and of its most toxic passage."""
-        codes = gram_codes(text, self.order)
-        diff = self.gram[slot_of(codes, len(self.gram))]
-        unseen = np.isnan(diff)
-        if unseen.any():
-            diff = np.where(unseen, self.context[slot_of(codes >> np.uint64(8), len(self.context))], diff)
-        total = np.concatenate(([0.0], np.cumsum(diff, dtype=np.float64)))
-        if len(diff) <= PASSAGE:
-            return float(total[-1] / len(diff)), float(total[-1] / PASSAGE)
-        return float(total[-1] / len(diff)), float((total[PASSAGE:] - total[:-PASSAGE]).max() / PASSAGE)
-
-    def measure(self, texts) -> np.ndarray:
-        return np.array([self.features(t) for t in texts], dtype=np.float64).reshape(-1, 2)
-
-    def score(self, texts) -> np.ndarray:
+    def look_up(self, codes: np.ndarray) -> np.ndarray:
+        """Log-likelihood difference of each of some distinct grams.
+
+        A gram that was never seen has that of an unseen byte after its context, or 0 if that is new too.
+        """
+        by_code = np.argsort(codes)
+        wanted, out = codes[by_code].astype(np.int64), np.zeros(len(codes))
+        exact = np.zeros(len(codes), bool)
+        system, folder = open_folder(self.folder)
+        for file in system.get_file_info(arrow_fs.FileSelector(folder)):
+            if not file.path.endswith(".parquet"):
+                continue
+            with system.open_input_file(file.path) as source:
+                for rows in pq.ParquetFile(source).iter_batches(1 << 20):
+                    held, gram, context = (rows.column(c).to_numpy() for c in ("code", "gram", "context"))
+                    # Grams of one context are neighbours in the table.
+                    a, b = np.searchsorted(wanted, (held[0] >> 8 << 8, (held[-1] >> 8) + 1 << 8))
+                    some = wanted[a:b]
+                    after = np.searchsorted(held, some)
+                    for at in (np.maximum(after - 1, 0), np.minimum(after, len(held) - 1)):
+                        same = (held[at] >> 8 == some >> 8) & ~exact[a:b]
+                        out[a:b][same] = context[at[same]]
+                    same = held[at] == some
+                    out[a:b][same] = gram[at[same]]
+                    exact[a:b] |= same
+        found = np.empty(len(codes))
+        found[by_code] = out
+        return found
+
+    def measure(self, texts: Iterable[str | None]) -> np.ndarray:
+        """Mean log-likelihood difference per byte of each text and of its most toxic passage."""
+        out = []
+        for part in parts(texts, self.order):
+            at, codes = pd.factorize(np.concatenate(part))
+            diffs = self.look_up(codes)[at]
+            for diff in np.split(diffs, np.cumsum([len(x) for x in part])[:-1]):
+                total = np.concatenate(([0.0], np.cumsum(diff)))
+                most = total[-1] if len(diff) <= PASSAGE else (total[PASSAGE:] - total[:-PASSAGE]).max()
+                out.append((total[-1] / len(diff), most / PASSAGE))
+        return np.array(out, dtype=np.float64).reshape(-1, 2)
+
+    def score(self, texts: Iterable[str | None]) -> np.ndarray:
         return curve(self.measure(texts), self.weights)
 
 
-def estimate(codes: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, order: int = ORDER,
-             slots: int = SLOTS) -> tuple[np.ndarray, np.ndarray]:
+def estimate(counts: DataFrame, order: int = ORDER) -> DataFrame:
     """Kneser-Ney estimates per gram, as log-likelihood differences toxic minus ordinary.
 
-    ``codes`` are distinct grams with their count in each class.  Lower orders count the
-    distinct grams that end alike, over both classes together.
+    ``counts`` are distinct grams (``code``) with their count in each class (``toxic``, ``ordinary``).
+    Returns ``code``, ``gram`` and ``context``, the difference for an unseen byte after the gram's
+    context.  Lower orders count the distinct grams that end alike, over both classes together.
     """
-    gram = np.full(slots, np.nan, np.float32)
-    context = np.zeros(slots, np.float32)
-    if not len(codes):
-        return gram, context
-    # Shared lower orders: probability of the last byte given ever shorter contexts.
-    levels, seen = [], codes
+    def ending(k: int):
+        return F.col("code").bitwiseAND(F.lit((1 << 8 * k) - 1))
+
+    context = Window.partitionBy(F.shiftright("code", 8))  # at most 256 grams each
+    levels, seen = [], counts
     for k in range(order - 1, 0, -1):
-        kinds, count = np.unique(seen & np.uint64((1 << 8 * k) - 1), return_counts=True)
-        levels.append((k, kinds, count.astype(np.float64)))
-        seen = kinds
-    shared_kinds, shared = None, None
-    for k, kinds, count in reversed(levels):
-        _, at = np.unique(kinds >> np.uint64(8), return_inverse=True)
-        total, types = np.bincount(at, count), np.bincount(at)
-        lower = (np.full(len(kinds), 1 / 256) if shared_kinds is None else
-                 shared[np.searchsorted(shared_kinds, kinds & np.uint64((1 << 8 * (k - 1)) - 1))])
-        shared = (count - DISCOUNT + DISCOUNT * types[at] * lower) / total[at]
-        shared_kinds = kinds
-    base = shared[np.searchsorted(shared_kinds, codes & np.uint64((1 << 8 * (order - 1)) - 1))]
-    heads, at = np.unique(codes >> np.uint64(8), return_inverse=True)
-
-    def of_class(n):
-        total, types = np.bincount(at, n), np.bincount(at, n > 0)
-        left = np.where(total > 0, DISCOUNT * types / np.maximum(total, 1), 1.0)
-        return np.maximum(n - DISCOUNT, 0) / np.maximum(total[at], 1) + left[at] * base, left
-
-    p, p_left = of_class(toxic.astype(np.float64))
-    q, q_left = of_class(ordinary.astype(np.float64))
-    gram[slot_of(codes, slots)] = np.log(p / q)
-    context[slot_of(heads, slots)] = np.log(p_left / q_left)
-    return gram, context
-
-
-def gram_counts(texts: DataFrame, order: int = ORDER, slots: int = SLOTS) -> pd.DataFrame:
-    """Counts of every gram in ``texts`` (``text``, ``label`` 0 or 1) per class.
-
-    Grams that fall into one slot count together under the smallest of them, so at most
-    ``slots`` rows reach the driver.
-    """
+        seen = stored(seen.groupBy(ending(k).alias("code")).agg(F.count("*").alias("n")), "gram_endings")
+        levels.append((k, seen))
+    # Shared lower orders: probability of the last byte given ever shorter contexts.
+    shared = None
+    for k, kinds in [*reversed(levels), (order, counts)]:
+        rows = (kinds.withColumn("base", F.lit(1 / 256)) if shared is None else
+                kinds.withColumn("ending", ending(k - 1)).join(shared, "ending").drop("ending"))
+        if k < order:
+            p = ((F.col("n") - DISCOUNT + DISCOUNT * F.count("*").over(context) * F.col("base"))
+                 / F.sum("n").over(context))
+            shared = rows.select(F.col("code").alias("ending"), p.alias("base"))
+
+    def of_class(n: str):
+        total, types = F.sum(n).over(context), F.sum((F.col(n) > 0).cast("int")).over(context)
+        left = F.when(total > 0, DISCOUNT * types / total).otherwise(1.0)
+        return F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) / F.greatest(total, F.lit(1)) + left * F.col("base"), left
+
+    (p, p_left), (q, q_left) = of_class("toxic"), of_class("ordinary")
+    return rows.select("code", F.log(p / q).alias("gram"), F.log(p_left / q_left).alias("context"))
+
+
+def gram_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
+    """Counts of every gram in ``texts`` (``text``, ``label`` 0 or 1) per class: ``code, toxic, ordinary``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, group in batch.groupby("label"):
-                codes, n = np.unique(np.concatenate([gram_codes(t, order) for t in group["text"]]), return_counts=True)
-                yield pd.DataFrame({"slot": slot_of(codes, slots), "code": codes.astype(np.int64),
-                                    "toxic": n * int(label), "ordinary": n * (1 - int(label))})
+                for part in parts(group["text"], order):
+                    at, codes = pd.factorize(np.concatenate(part))
+                    n = np.bincount(at)
+                    yield pd.DataFrame({"code": codes.astype(np.int64), "toxic": n * int(label),
+                                        "ordinary": n * (1 - int(label))})
+
+    counts = texts.select("text", "label").mapInPandas(run, "code long, toxic long, ordinary long")
+    return counts.groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
 
-    counts = texts.select("text", "label").mapInPandas(run, "slot long, code long, toxic long, ordinary long")
-    return counts.groupBy("slot").agg(F.min("code").alias("code"), F.sum("toxic").alias("toxic"),
-                                      F.sum("ordinary").alias("ordinary")).drop("slot").toPandas()
+def store_scores(counts: DataFrame, order: int = ORDER) -> str:
+    """Write the estimates in order of grams; returns their folder."""
+    folder = new_folder(counts.sparkSession, "gram_scores")
+    estimate(counts, order).repartitionByRange("code").sortWithinPartitions("code").write.parquet(folder)
+    return folder
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> ToxicityModel:
@@ -145,11 +180,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Toxi
     known = labels.where("doc_id is not null and label in (0, 1)")
     share = max(4, -(-known.count() // most))  # one in so many labelled rows goes to the sample
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0
-    counts = gram_counts(docs.select("doc_id", "text").join(known.where(~aside).hint("shuffle_hash"), "doc_id"))
-    codes = counts["code"].to_numpy(np.int64).astype(np.uint64)
-    order = np.argsort(codes)
-    gram, context = estimate(codes[order], counts["toxic"].to_numpy()[order], counts["ordinary"].to_numpy()[order])
-    model = ToxicityModel(gram, context, np.zeros(3))
+    counts = stored(gram_counts(docs.select("doc_id", "text").join(known.where(~aside).hint("shuffle_hash"), "doc_id")),
+                    "gram_counts")
+    model = ToxicityModel(store_scores(counts), np.zeros(3))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,7 +194,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Toxi
         run, "whole double, passage double, label int").toPandas()
     if sample["label"].nunique() > 1:
         model.weights = fit_curve(sample[["whole", "passage"]].to_numpy(), sample["label"].to_numpy(float))
-    elif len(codes):  # too few examples to set a curve: the sign of the difference decides
+    elif not counts.isEmpty():  # too few examples to set a curve: the sign of the difference decides
         model.weights = np.array([0.0, 10.0, -10.0])
     return model
 

@@ -8,7 +8,7 @@ import pytest
 
 from dimflow.llm import jobs
 from dimflow.llm.quality import fit_quality, marginals, score_quality, text_features
-from dimflow.llm.toxicity import estimate, fit_toxicity, gram_codes, score_toxicity, slot_of
+from dimflow.llm.toxicity import ToxicityModel, estimate, fit_toxicity, gram_codes, gram_counts, score_toxicity, store_scores
 
 
 def test_marginals_equal_summing_over_all_labellings():
@@ -37,13 +37,40 @@ def test_neighbouring_lines_are_features():
     assert text_features(None)[0].shape == (1, 3 * width)
 
 
-def test_kneser_ney_probabilities_sum_to_one():
+def test_kneser_ney_probabilities_sum_to_one(spark):
     codes, n = np.unique(gram_codes("abab abba baba", 3), return_counts=True)
-    gram, context = estimate(codes, n, np.zeros_like(n), order=3)
-    assert np.isfinite(gram[slot_of(codes)]).all()
+
+    def of(toxic, ordinary):
+        rows = [(int(c), int(a), int(b)) for c, a, b in zip(codes, toxic, ordinary)]
+        return estimate(spark.createDataFrame(rows, "code long, toxic long, ordinary long"), order=3).toPandas()
+
+    found = of(n, np.zeros_like(n))
+    assert sorted(found["code"]) == codes.tolist() and np.isfinite(found["gram"]).all()
     # Equal counts in both classes say nothing.
-    gram, context = estimate(codes, n, n, order=3)
-    assert np.allclose(gram[slot_of(codes)], 0, atol=1e-6) and not context.any()
+    found = of(n, n)
+    assert np.allclose(found["gram"], 0, atol=1e-6) and not found["context"].any()
+
+
+def test_every_gram_is_counted_and_found_by_itself(spark):
+    # Made-up text of random letters and signs, so that nearly every gram is new.
+    signs = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz!#$%&()*+,-./:;<=>?@[]^_{|}~", np.uint8)
+    texts = [row.tobytes().decode() for row in np.random.default_rng(3).choice(signs, size=(2, 100_000))]
+    counts = gram_counts(spark.createDataFrame([(texts[0], 1), (texts[1], 0)], "text string, label int")).cache()
+    want = [np.unique(gram_codes(t), return_counts=True) for t in texts]
+    distinct = np.union1d(want[0][0], want[1][0])
+    assert counts.count() == len(distinct) > 150_000
+    got = counts.toPandas().set_index("code")
+    assert (got["toxic"].loc[want[0][0].astype(np.int64)].to_numpy() == want[0][1]).all()
+    assert (got["ordinary"].loc[want[1][0].astype(np.int64)].to_numpy() == want[1][1]).all()
+    folder = store_scores(counts)
+    table = spark.read.parquet(folder).toPandas().set_index("code")
+    asked = distinct[::-7]
+    model = ToxicityModel(folder, np.zeros(3))
+    assert (model.look_up(asked) == table["gram"].loc[asked.astype(np.int64)].to_numpy()).all()
+    # A digit never follows; its score is that of the context, and 0 after a new context.
+    unseen = (asked >> np.uint64(8) << np.uint64(8)) | np.uint64(48)
+    assert (model.look_up(unseen) == table["context"].loc[asked.astype(np.int64)].to_numpy()).all()
+    assert model.look_up(np.array([5], np.uint64)).tolist() == [0.0]
 
 
 ODD = [(1, None), (2, ""), (3, " \n\n"), (4, "plain words. " * 9000), (5, "\x00 é 日本"), (5, "\x00 é 日本")]
