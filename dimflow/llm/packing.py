@@ -42,12 +42,12 @@ def _exact_fills(count: np.ndarray, capacity: int, most: int):
         if total < 2 or not pair_sums[total]:
             return None
         a = np.arange((total + 1) // 2, total)
-        for large in a[(count[a] > 0) & (count[total - a] > 0)][::-1][:8]:
+        left = a[(count[a] > (2 * a == total)) & (count[total - a] > 0)][::-1]
+        pair_sums[total] = len(left) > 0
+        for large in left:
             found = (int(large), total - int(large))
             if enough(beside + found):
                 return found
-        if not beside:
-            pair_sums[total] = False
         return None
 
     def enough(lengths: tuple) -> bool:
@@ -64,7 +64,7 @@ def _exact_fills(count: np.ndarray, capacity: int, most: int):
         if most < 3:
             return None
         large = np.arange(gap - 2, 0, -1)
-        for a in large[(count[large] > 0) & pair_sums[gap - large]][:64].tolist():
+        for a in large[(count[large] > 0) & pair_sums[gap - large]].tolist():
             if enough((first, a)) and (found := pair(gap - a, (first, a))):
                 return (first, a, *found)
         return None
