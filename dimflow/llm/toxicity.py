@@ -174,14 +174,18 @@ def store_scores(counts: DataFrame, order: int = ORDER) -> str:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> ToxicityModel:
     """Fit on ``docs`` (``doc_id``, ``text``) by ``labels`` (``doc_id``, ``label`` 0 or 1, null: unknown).
 
-    A sample of at most ``most`` labelled documents sets the logistic curve; the language models
-    count all the others.  Without labels every text scores 0.5.
+    A sample of at most ``most`` labelled documents sets the logistic curve, by language models that
+    count all the others.  The final language models count every labelled document.  Without labels
+    every text scores 0.5.
     """
     known = labels.where("doc_id is not null and label in (0, 1)")
     share = max(4, -(-known.count() // most))  # one in so many labelled rows goes to the sample
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0
-    counts = stored(gram_counts(docs.select("doc_id", "text").join(known.where(~aside).hint("shuffle_hash"), "doc_id")),
-                    "gram_counts")
+
+    def counted(some: DataFrame) -> DataFrame:
+        return gram_counts(docs.select("doc_id", "text").join(some.hint("shuffle_hash"), "doc_id"))
+
+    counts = stored(counted(known.where(~aside)), "gram_counts")
     model = ToxicityModel(store_scores(counts), np.zeros(3))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -192,9 +196,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Toxi
 
     sample = labelled_sample(docs, known.where(aside), most).mapInPandas(
         run, "whole double, passage double, label int").toPandas()
+    every = counts.union(counted(known.where(aside))).groupBy("code").agg(
+        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    every = stored(every, "gram_counts")
+    model = ToxicityModel(store_scores(every), np.zeros(3))
     if sample["label"].nunique() > 1:
         model.weights = fit_curve(sample[["whole", "passage"]].to_numpy(), sample["label"].to_numpy(float))
-    elif not counts.isEmpty():  # too few examples to set a curve: the sign of the difference decides
+    elif not every.isEmpty():  # too few examples to set a curve: the sign of the difference decides
         model.weights = np.array([0.0, 10.0, -10.0])
     return model
 

@@ -73,6 +73,14 @@ def test_every_gram_is_counted_and_found_by_itself(spark):
     assert model.look_up(np.array([5], np.uint64)).tolist() == [0.0]
 
 
+def test_every_labelled_text_is_counted(spark):
+    texts = [(i, f"{i:04d}") for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in texts], "doc_id long, label int")
+    model = fit_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), labels)
+    held = {r["code"] for r in spark.read.parquet(model.folder).collect()}
+    assert held == {int(c) for _, t in texts for c in gram_codes(t)}
+
+
 ODD = [(1, None), (2, ""), (3, " \n\n"), (4, "plain words. " * 9000), (5, "\x00 é 日本"), (5, "\x00 é 日本")]
 
 
