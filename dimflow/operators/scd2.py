@@ -165,7 +165,7 @@ def _keep_one_copy(tied: DataFrame, keys: list[str], group: list[str], value_col
 def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
                order_by: Sequence[str] = DEFAULT_ORDER, run_date=None, close_at: str = "run_date",
                effective_col: str = EFFECTIVE, current_col: str = CURRENT, end_col: str = END,
-               total_order: bool = False) -> DataFrame:
+               total_order: bool = False, distinct_order: bool = False) -> DataFrame:
     """Type 2 merge of a batch into a history table.
 
     With ``close_at="run_date"``: history rows of keys not in the batch are kept; the
@@ -176,7 +176,9 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     even for replays and rows equal to the current version.
 
     With ``close_at="next_effective"`` see :func:`scd2_apply_chained`.  ``total_order``
-    is as in :func:`dimflow.operators.changes.collapse_updates`.
+    is as in :func:`dimflow.operators.changes.collapse_updates`.  Pass ``distinct_order=True``
+    when a key's batch rows never share their ``order_by`` values, not even as copies: the
+    last row then needs no search among tied ones.
 
     Plan: one partial aggregate gives each touched key's last order value; the history is
     left-joined to that key set once, and the batch joined to it (the skewed side, which
@@ -195,7 +197,7 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     missing = [c for c in dim.columns if c not in valid.columns and c not in (end_col, current_col)]
     if missing:
         raise ValueError(f"update columns {missing} are missing")
-    ok = order_key(valid, order_by, tie_break=() if total_order else [effective_col, *attrs])
+    ok = order_key(valid, order_by, tie_break=() if total_order or distinct_order else [effective_col, *attrs])
     u = valid.withColumn("_ok", ok)
     last = u.groupBy(*[col(k) for k in keys]).agg(F.max("_ok").alias("_mx"))
 
@@ -207,13 +209,19 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     }).select(*[col(c) for c in dim.columns])
 
     uj = u.join(last, keys, "inner")
+    cols = [col(c) for c in dim.columns]
+    if distinct_order:
+        is_last = F.col("_ok") == F.col("_mx")
+        new = uj.withColumns({current_col: is_last, end_col: F.when(~is_last, R)})
+        nulls = scd2_open_versions(null_rows, current_col, end_col)
+        out = history.unionByName(new.select(*cols)).unionByName(nulls.select(*cols))
+        return scd2_fill_end_date(out, R, current_col, end_col)
     earlier = uj.where(F.col("_ok") < F.col("_mx")).withColumns(
         {current_col: F.lit(False), end_col: R})
     tied = uj.where(F.col("_ok") == F.col("_mx"))
     lasts = _keep_one_copy(tied, keys, [], [c for c in dim.columns if c not in (current_col, end_col)], [],
                            current_col, end_col, F.lit(None).cast("date"), R)
     nulls = null_rows.withColumns({current_col: F.lit(True), end_col: F.lit(None).cast("date")})
-    cols = [col(c) for c in dim.columns]
     out = (history.unionByName(earlier.select(*cols)).unionByName(lasts.select(*cols))
            .unionByName(nulls.select(*cols)))
     return scd2_fill_end_date(out, R, current_col, end_col)

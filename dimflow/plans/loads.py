@@ -52,9 +52,9 @@ def _type1(dim: DataFrame, rows: DataFrame) -> DataFrame:
     return t1.scd1_apply(dim, rows, order_by=ORDER, total_order=True)
 
 
-def _type2(batch: int):
-    return lambda history, rows: t2.scd2_apply(history, rows, order_by=ORDER, total_order=True,
-                                               run_date=run_date_of(batch))
+def _type2(history: DataFrame, rows: DataFrame, batch: int) -> DataFrame:
+    """Stored versions change where they lie: only the batch's keys are joined to them, by broadcast if small."""
+    return t2.scd2_apply(history, rows, order_by=ORDER, distinct_order=True, run_date=run_date_of(batch))
 
 
 def _type3(dim: DataFrame, rows: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def scd2_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataF
     history = read_table(spark, base_dir, "customer_history")
     out = new_folder(spark, "scd2_load_batch")
     clean = _store_batch(spark, base_dir, batch, out)
-    write_by_month(ch.merge_touched(history, clean, _type2(batch)), out + "/history")
+    write_by_month(_type2(history, clean, batch), out + "/history")
     stats = t2.scd2_stats(history, clean).first().asDict()
     write_report(spark, out + "/report", {"batch": batch, **stats})
     return _read_history(spark, out + "/history")
@@ -120,8 +120,8 @@ def scd3_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataF
 
 SCD1_STEP = BatchStep(apply=lambda current, rows, batch: ch.merge_touched(current, rows, _type1), write=write_new,
                       read=_read_dim)
-SCD2_STEP = BatchStep(apply=lambda current, rows, batch: ch.merge_touched(current, rows, _type2(batch)),
-                      write=write_by_month, read=_read_history)
+# The next batch reads all of the result, so it is left as it lies: sorting it into months would shuffle every version.
+SCD2_STEP = BatchStep(apply=_type2, write=write_new, read=lambda spark, path: _read_dim(spark, path, HISTORY_COLUMNS))
 SCD3_STEP = BatchStep(apply=lambda current, rows, batch: ch.merge_touched(current, rows, _type3), write=write_new,
                       read=lambda spark, path: _read_dim(spark, path, [*DIM_COLUMNS, "previous_segment", "change_date"]))
 

@@ -60,3 +60,23 @@ def type1(dim_rows, change_rows, order=("effective_date", "seq")):
             if r[c] is not None:
                 d[c] = r[c]
     return state
+
+
+def type2(history_rows, change_rows, run_date_of):
+    """Load every batch in order, closing versions on its run date; ``change_rows`` must be clean."""
+    versions = [dict(r) for r in history_rows]
+    for batch in sorted({r["batch_id"] for r in change_rows}):
+        run_date = run_date_of(batch)
+        rows = sorted((r for r in change_rows if r["batch_id"] == batch),
+                      key=lambda x: _key(x, ("effective_date", "seq")))
+        last = {r["customer_id"]: r["seq"] for r in rows}
+        for v in versions:
+            if v["customer_id"] in last and v["is_current"]:
+                v.update(is_current=False, end_date=run_date)
+        for r in rows:
+            is_last = last[r["customer_id"]] == r["seq"]
+            versions.append({c: r[c] for c in DIM} | {"is_current": is_last, "end_date": None if is_last else run_date})
+        for v in versions:
+            if v["is_current"] is False and v["end_date"] is None:
+                v["end_date"] = run_date
+    return versions

@@ -1,5 +1,6 @@
 """Batch loads: resume after a stop, refuse existing folders, prune partitions."""
 
+import datetime as dt
 import os
 import uuid
 
@@ -14,6 +15,7 @@ from dimflow.plans.batches import applied_batches, load_batches
 from dimflow.session import work_root
 from dimflow.sources.storage import read_by_month, write_by_month, write_new
 from dimflow.sources.tables import SCHEMAS, read_table
+from tests import models
 
 
 def _rows(df):
@@ -91,6 +93,21 @@ def test_type2_batch_stats_match_batch_by_batch_loads(spark, data_root, scale):
             current.schema)
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_type2_all_batches_match_a_row_at_a_time_model(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    if not os.path.isdir(base):
+        pytest.skip(f"{base} is missing")
+    history = [r.asDict() for r in read_table(spark, base, "customer_history").collect()]
+    changes = read_table(spark, base, "customer_changes")
+    batches = [r[0] for r in changes.select("batch_id").distinct().collect()]
+    rows = models.clean([r.asDict() for r in changes.collect()])
+    want = models.type2(history, rows, lambda b: dt.date(2025 + b // 12, b % 12 + 1, 1))
+    assert set(batches) == {r["batch_id"] for r in rows}
+    got = loads.scd2_load_all_batches(spark, base)
+    assert _rows(got) == sorted((tuple(v[c] for c in got.columns) for v in want), key=repr)
+
+
 def test_type2_all_batches_row_count(spark, sf0001):
     history = read_table(spark, sf0001, "customer_history").count()
     changes = read_table(spark, sf0001, "customer_changes")
