@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimflow.llm.common import read_table, training_row
 from dimflow.llm.exact_dedup import mark_duplicates
+from dimflow.llm.minhash import similar_sets
 from dimflow.llm.nearest import nearest_neighbours
 from dimflow.llm.packing import pack_documents
 from dimflow.llm.quality import fit_quality, score_quality
@@ -85,6 +86,12 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", written.alias("fingerprint"), "component_id")
 
 
+def documents_sharing_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents with nearly the same word pairs, and which document of each stays."""
+    found = similar_sets(read_table(spark, base_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into full-length training sequences."""
     return pack_documents(read_table(spark, base_dir, "documents"))
