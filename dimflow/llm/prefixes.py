@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dimflow.llm.common import stored
 
-CONTAINER_TURNS = 200_000
+CONTAINER_TURNS = 20_000
 _LENGTH_BITS = 31
 _NODE = ("conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, "
          "saved_chars long, ending string")
