@@ -2,7 +2,7 @@
 
 import pytest
 
-from dimflow.plans import dimensions, facts, loads, merges, reports, skew
+from dimflow.plans import dimensions, facts, histories, loads, merges, reports, skew
 
 from tests.compare import assert_same, duck
 
@@ -58,6 +58,8 @@ CASES = [
     (dimensions.snapshot_history_load, dimensions.HISTORY_LIKE_SNAPSHOT_SQL, False),
     (facts.closed_month_restatement, facts.RESTATED_MONTHS_SQL, False),
     (facts.segment_move_effect, facts.PURCHASES_AROUND_MOVES_SQL, False),
+    (histories.two_timeline_history, histories.TWO_TIMELINES_SQL, False),
+    (histories.history_disagreements, histories.DISAGREEING_PERIODS_SQL, False),
 ]
 
 
