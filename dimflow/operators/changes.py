@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from dimflow.functions.ordering import last_non_null, order_key
 from dimflow.operators.common import (DEFAULT_KEYS, DEFAULT_ORDER, check_keys, col, conform_columns,
@@ -144,6 +144,34 @@ def merge_touched(table: DataFrame, updates: DataFrame, merge: Callable[[DataFra
     return merged.unionByName(rest, allowMissingColumns=True)
 
 
+def changed_rows_by_batch(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
+                          order_by: Sequence[str] = DEFAULT_ORDER, batch_col: str = "batch_id") -> DataFrame:
+    """What loading each batch in turn (Type 1) changes in the dimension: one row per batch and key it alters.
+
+    ``change`` is ``insert`` or ``update``; the other columns are as they are after the batch.  Batches that leave
+    a key's row as it was yield nothing for it.  ``order_by`` must be total up to copies; rows without a key
+    or batch are left out.
+
+    Nothing is loaded.  Each key's rows are collapsed per batch on the map side, and one window carries the values
+    from batch to batch, over at most one row per batch.
+    """
+    keys = check_keys(dim, keys)
+    columns = [c for c in dim.columns if c not in keys]
+    valid = split_null_keys(updates, keys)[0].where(col(batch_col).isNotNull())
+    batches = _collapse(valid, [*keys, batch_col], order_by, columns, total_order=True)
+    stored = split_null_keys(dim, keys)[0].withColumn(batch_col, F.lit(None).cast(updates.schema[batch_col].dataType))
+    rows = stored.unionByName(batches)
+    by_batch = Window.partitionBy(*[col(k) for k in keys]).orderBy(col(batch_col).asc_nulls_first())
+    so_far = by_batch.rowsBetween(Window.unboundedPreceding, 0)
+    held = rows.select(*[col(k) for k in keys], col(batch_col),
+                       *[F.last(col(c), ignorenulls=True).over(so_far).alias(c) for c in columns])
+    now = F.struct(*[col(c) for c in columns])
+    before = held.withColumn("_before", F.lag(now).over(by_batch))
+    change = F.when(F.col("_before").isNull(), "insert").otherwise("update")
+    return (before.where(col(batch_col).isNotNull() & ~F.col("_before").eqNullSafe(now))
+            .select(col(batch_col), *[col(k) for k in keys], change.alias("change"), *[col(c) for c in columns]))
+
+
 def first_by_key(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, k: int = 20,
                  columns: Sequence[str] | None = None) -> DataFrame:
     """The first ``k`` rows in key order (a top-k, planned as TakeOrderedAndProject)."""
@@ -153,4 +181,4 @@ def first_by_key(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, k: int = 20,
 
 
 __all__ = ["collapse_updates", "overlay_updates", "new_records", "distinct_keys", "untouched_records",
-           "changed_records", "upsert_stats", "first_by_key", "conform_columns"]
+           "changed_records", "changed_rows_by_batch", "upsert_stats", "first_by_key", "conform_columns"]

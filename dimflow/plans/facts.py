@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions
 
 from dimflow.functions.neighbors import day_bucket, neighbor
 from dimflow.functions.ordering import order_key
+from dimflow.operators import activity
 from dimflow.operators.as_of import SEGMENT_FIELDS, latest_on_day, segment_versions
 from dimflow.operators.reports import dedupe, norm_text
 from dimflow.operators.skew import distinct_totals
@@ -135,7 +136,29 @@ def purchase_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/facts")
 
 
+def purchase_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each buyer's purchases in sessions of less than 30 minutes between neighbours."""
+    return activity.purchase_sessions(read_table(spark, base_dir, "purchases"))
+
+
+def active_buyers_any_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct buyers of the last 7, 30 and 90 days, from one small stored summary for each day."""
+    daily = activity.daily_buyers(read_table(spark, base_dir, "purchases"))
+    path = write_new(daily, new_folder(spark, "daily_buyers"))
+    return activity.active_buyers(spark.read.parquet(path), (7, 30, 90))
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their own names.
+PURCHASE_SESSIONS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchases WHERE customer_id IS NOT NULL),
+s AS (SELECT *, coalesce(purchased_at - lag(purchased_at) OVER w >= INTERVAL 30 MINUTE, true) AS starts
+      FROM p WINDOW w AS (PARTITION BY customer_id ORDER BY purchased_at, purchase_id)),
+n AS (SELECT *, count_if(starts) OVER (PARTITION BY customer_id ORDER BY purchased_at, purchase_id) AS session FROM s)
+SELECT customer_id, min(purchased_at) AS started_at, max(purchased_at) AS ended_at, count(*) AS purchases,
+       sum(line_count) AS lines
+FROM n GROUP BY customer_id, session
+"""
+
 _SEGMENTS = """
 s AS (SELECT customer_id, effective_date, 0 AS source, NULL::BIGINT AS seq, segment, NULL::TIMESTAMP AS loaded_at
       FROM customer_history WHERE segment IS NOT NULL AND effective_date IS NOT NULL

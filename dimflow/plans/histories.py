@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from dimflow.functions.neighbors import day_bucket
+from dimflow.operators.activity import stay_survival
 from dimflow.operators.timelines import disagreements, two_timelines
 from dimflow.plans.loads import CLEAN_CHANGES_SQL
 from dimflow.session import new_folder
 from dimflow.sources.ingest import clean_changes, split_valid
+from dimflow.sources.layout import read_parts, write_in_parts
 from dimflow.sources.storage import write_new
 from dimflow.sources.tables import ATTRIBUTES, read_table
 
@@ -31,7 +34,44 @@ def history_disagreements(spark: SparkSession, base_dir: str) -> DataFrame:
                          clean_changes(read_table(spark, base_dir, "customer_changes")), ATTRIBUTES)
 
 
+def history_lookup_store(spark: SparkSession, base_dir: str, parts: int = 64) -> DataFrame:
+    """Stored history laid out for lookups by customer and by day, read back with each row's part."""
+    history = read_table(spark, base_dir, "customer_history")
+    return read_parts(spark, write_in_parts(history, new_folder(spark, "history_lookup_store"), parts), history)
+
+
+def segment_stay_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long customers stay in a segment, counting stays that have not ended yet."""
+    history = read_table(spark, base_dir, "customer_history").withColumn("seq", F.lit(None).cast("long"))
+    changes = read_table(spark, base_dir, "customer_changes").dropDuplicates(["seq"])
+    segment = F.upper(F.trim("segment")).alias("segment")
+    noted = [df.where("customer_id IS NOT NULL AND segment IS NOT NULL AND effective_date IS NOT NULL")
+             .select("customer_id", "effective_date", "seq", segment) for df in (history, changes)]
+    # Copies of a row say nothing new; history comes first on its day, as its seq is null.
+    rows = noted[0].unionByName(noted[1]).distinct()
+    return stay_survival(rows, "segment", F.struct("effective_date", "seq", "segment"), day_bucket("effective_date"))
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their own names.
+SEGMENT_SURVIVAL_SQL = """
+WITH r AS (
+  SELECT customer_id, effective_date, 0 AS source, 0 AS seq, upper(trim(segment)) AS segment FROM customer_history
+  UNION ALL
+  SELECT customer_id, effective_date, 1, seq, upper(trim(segment))
+  FROM (SELECT DISTINCT * FROM customer_changes)),
+o AS (SELECT *, lag(segment) OVER (PARTITION BY customer_id ORDER BY effective_date, source, seq, segment) AS before
+      FROM r WHERE segment IS NOT NULL AND effective_date IS NOT NULL),
+s AS (SELECT *, lead(effective_date) OVER (PARTITION BY customer_id ORDER BY effective_date, source, seq, segment) AS next
+      FROM o WHERE before IS DISTINCT FROM segment),
+l AS (SELECT segment, next IS NOT NULL AS over,
+             CAST(coalesce(next, (SELECT max(effective_date) FROM o)) - effective_date AS INT) AS days FROM s),
+c AS (SELECT segment, days, count_if(over) AS ended, sum(count(*)) OVER (PARTITION BY segment ORDER BY days DESC) AS at_risk
+      FROM l GROUP BY segment, days)
+SELECT segment, days, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY segment ORDER BY days) AS staying
+FROM c WHERE ended > 0
+"""
+
 # The order of stored versions that share an effective date, last one first.
 _LAST_STORED = ("end_date DESC NULLS FIRST, name DESC NULLS LAST, address DESC NULLS LAST, city DESC NULLS LAST, "
                 "segment DESC NULLS LAST, credit_score DESC NULLS LAST")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from dimflow.operators import changes as ch, scd1 as t1, scd2 as t2, scd3 as t3
+from dimflow.operators.provenance import load_changes, with_origin, withdraw_batch
 from dimflow.plans.batches import BatchStep, load_batches
 from dimflow.session import new_folder
 from dimflow.sources.ingest import clean_changes, ingest_changes, ingest_purchases, split_valid
@@ -154,6 +155,28 @@ def scd3_load_all_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_all(spark, base_dir, 3)
 
 
+def history_batch_withdrawal(spark: SparkSession, base_dir: str, batch: int = 6) -> DataFrame:
+    """Load every batch into the history, then take one out again; the others are not loaded anew.
+
+    Writes the full history, the corrected one and a report of how many versions were removed.
+    """
+    out = new_folder(spark, "history_batch_withdrawal")
+    loaded = load_changes(with_origin(read_table(spark, base_dir, "customer_history")),
+                          clean_changes(read_table(spark, base_dir, "customer_changes")))
+    loaded = spark.read.schema(loaded.schema).parquet(write_new(loaded, f"{out}/loaded"))
+    path = write_new(withdraw_batch(loaded, batch), f"{out}/history")
+    write_report(spark, f"{out}/report", {"batch": batch, "removed": loaded.where(F.col("batch_id") == batch).count()})
+    return _read_dim(spark, path, HISTORY_COLUMNS)
+
+
+def dimension_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each monthly load changes in the customer dimension, stored by batch for readers that follow it."""
+    feed = ch.changed_rows_by_batch(read_table(spark, base_dir, "customer_dim"),
+                                    clean_changes(read_table(spark, base_dir, "customer_changes")), order_by=ORDER)
+    path = write_new(feed, new_folder(spark, "dimension_change_feed"), ["batch_id"])
+    return spark.read.schema(feed.schema).parquet(path).select(feed.columns)
+
+
 def scd2_load_batch_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch, the counts a batch-by-batch Type 2 load reports: total, unchanged, expired, new, retained.
 
@@ -224,9 +247,9 @@ SELECT customer_id, name, address, city, segment, credit_score, effective_date,
 FROM a
 """
 
-# Type 2 load of batch 1 re-chaining touched keys on effective dates.
-TYPE2_CHAINED_FIRST_BATCH_SQL = f"""
-WITH u AS ({CLEAN_CHANGES_SQL} AND batch_id = 1),
+def _type2_chained(batch_filter: str) -> str:
+    return f"""
+WITH u AS ({CLEAN_CHANGES_SQL} AND {batch_filter}),
 k AS (SELECT DISTINCT customer_id FROM u),
 r AS (
   SELECT h.customer_id, name, address, city, segment, credit_score, effective_date, end_date, 0 AS src,
@@ -247,3 +270,25 @@ SELECT * FROM c
 UNION ALL
 SELECT * FROM customer_history WHERE customer_id NOT IN (SELECT customer_id FROM k)
 """
+
+
+# Type 2 load of batch 1, and of all batches but the sixth, re-chaining touched keys on effective dates.
+TYPE2_CHAINED_FIRST_BATCH_SQL = _type2_chained("batch_id = 1")
+TYPE2_CHAINED_WITHOUT_SIXTH_BATCH_SQL = _type2_chained("batch_id <> 6")
+
+_CARRIED = ", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in DIM_COLUMNS[1:])
+_ROW = ", ".join(DIM_COLUMNS[1:])
+# Every change row is applied on its own; the last one of a batch shows what the batch leaves behind.
+CHANGES_PER_BATCH_SQL = f"""
+WITH r AS (SELECT customer_id, {_ROW}, 0 AS batch_id, NULL::BIGINT AS seq, effective_date AS given FROM customer_dim
+           UNION ALL
+           SELECT customer_id, {_ROW}, batch_id, seq, effective_date FROM ({CLEAN_CHANGES_SQL})),
+h AS (SELECT customer_id, batch_id, given, seq, {_CARRIED} FROM r
+      WINDOW w AS (PARTITION BY customer_id ORDER BY batch_id, given NULLS FIRST, seq ROWS UNBOUNDED PRECEDING)),
+b AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY customer_id, batch_id
+                                                 ORDER BY given DESC NULLS LAST, seq DESC) = 1),
+c AS (SELECT *, row({_ROW}) AS now, lag(row({_ROW})) OVER (PARTITION BY customer_id ORDER BY batch_id) AS before,
+             row_number() OVER (PARTITION BY customer_id ORDER BY batch_id) = 1 AS is_first FROM b)
+SELECT batch_id, customer_id, CASE WHEN is_first THEN 'insert' ELSE 'update' END AS change, {_ROW}
+FROM c WHERE batch_id > 0 AND (is_first OR now IS DISTINCT FROM before)
+"""
