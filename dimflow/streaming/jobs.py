@@ -11,17 +11,16 @@ De-duplication is stateful for the life of the stream: change rows on ``seq`` an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dimflow.operators import scd1 as t1, scd2 as t2, scd3 as t3
 from dimflow.operators.as_of import SEGMENT_FIELDS, latest_on_day, segment_versions
-from dimflow.operators.changes import merge_touched
 from dimflow.session import new_folder
 from dimflow.sources.ingest import key_problem
 from dimflow.sources.storage import read_by_month, write_by_month
 from dimflow.sources.tables import CHANGE_COLUMNS, DIM_COLUMNS, HISTORY_COLUMNS, PURCHASE_COLUMNS, SCHEMAS, read_table
-from dimflow.streaming.sinks import ChangedRowsSink, CorrectedRowsSink, SnapshotSink
+from dimflow.streaming.sinks import ChangedRowsSink, CorrectedRowsSink, SnapshotSink, TouchedKeysSink
 from dimflow.streaming.sources import MICRO_BATCH_BYTES, read_stream
 
 
@@ -56,67 +55,39 @@ def stream_changes_validate(spark: SparkSession, base_dir: str, state_dir: str |
     return spark.read.schema(SCHEMAS["customer_changes"]).parquet(clean).select(*CHANGE_COLUMNS)
 
 
-def _snapshot_stream(spark: SparkSession, base_dir: str, root: str, max_bytes: int, initial: DataFrame, apply,
-                     read=None, write=None) -> DataFrame:
+def _changes_stream(spark: SparkSession, base_dir: str, root: str, max_bytes: int, sink) -> DataFrame:
     changes = read_stream(spark, base_dir, "customer_changes", max_bytes)
     _append(quarantine_changes(changes), root, "quarantine")
-    sink = SnapshotSink(spark, f"{root}/state", initial, apply, read, write)
     _run(valid_changes(changes).writeStream.foreachBatch(sink), f"{root}/_checkpoints/state")
     return sink.current()
 
 
-def _recompute(initial: DataFrame, merge):
-    """Merge step that starts each touched customer again from the initial state.
-
-    All of the customer's changes so far are merged in ``seq`` order, so a change that arrives
-    after a newer one still takes its place before it.
-    """
-    def apply(state: DataFrame, rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        touched = rows.select("customer_id").distinct()
-        if earlier is not None:
-            rows = rows.unionByName(earlier.join(touched, "customer_id", "left_semi"))
-        again = merge(initial.join(touched, "customer_id", "left_semi").select(*initial.columns), rows)
-        return state.join(touched, "customer_id", "left_anti").unionByName(again).select(*initial.columns)
-    return apply
-
-
 def stream_scd1_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                        max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Type 1 dimension kept current from the change stream; the greatest ``seq`` wins."""
-    initial = read_table(spark, base_dir, "customer_dim")
-    apply = _recompute(initial, lambda dim, rows: t1.scd1_apply(dim, rows, order_by=["seq"], total_order=True))
     root = state_dir or new_folder(spark, "stream_scd1_upsert")
-    return _snapshot_stream(spark, base_dir, root, max_bytes, initial, apply).select(*DIM_COLUMNS)
+    sink = TouchedKeysSink(spark, f"{root}/state", read_table(spark, base_dir, "customer_dim"),
+                           lambda dim, rows: t1.scd1_apply(dim, rows, order_by=["seq"], total_order=True))
+    return _changes_stream(spark, base_dir, root, max_bytes, sink).select(*DIM_COLUMNS)
 
 
 def stream_scd3_segment(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                         max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Type 3 segment history kept from the change stream in ``seq`` order."""
-    initial = t3.scd3_init(read_table(spark, base_dir, "customer_dim"))
-    apply = _recompute(initial, lambda dim, rows: t3.scd3_apply(dim, rows, order_by=["seq"], total_order=True))
     root = state_dir or new_folder(spark, "stream_scd3_segment")
-    return _snapshot_stream(spark, base_dir, root, max_bytes, initial, apply).select(
-        *DIM_COLUMNS, "previous_segment", "change_date")
+    sink = TouchedKeysSink(spark, f"{root}/state", t3.scd3_init(read_table(spark, base_dir, "customer_dim")),
+                           lambda dim, rows: t3.scd3_apply(dim, rows, order_by=["seq"], total_order=True))
+    return _changes_stream(spark, base_dir, root, max_bytes, sink).select(*DIM_COLUMNS, "previous_segment", "change_date")
 
 
 def stream_scd2_chained(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                         max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
-    """Changes appended to history as versions, each touched key's validity re-chained.
-
-    The stored state keeps each appended version's ``seq`` so later micro-batches order
-    versions of one day exactly as a single load would.
-    """
-    schema = StructType([*SCHEMAS["customer_history"].fields, StructField("seq", LongType())])
-    initial = read_table(spark, base_dir, "customer_history").withColumn("seq", F.lit(None).cast("bigint"))
-
-    def chain(history: DataFrame, rows: DataFrame) -> DataFrame:
-        return t2.scd2_apply_chained(history, rows, order_by=["effective_date", "seq"], keep_order_columns=True,
-                                     total_order=True)
-
+    """Changes appended to history as versions, each touched key's validity re-chained."""
     root = state_dir or new_folder(spark, "stream_scd2_chained")
-    return _snapshot_stream(spark, base_dir, root, max_bytes, initial,
-                            lambda state, rows, earlier: merge_touched(state, rows, chain),
-                            read=lambda s, p: read_by_month(s, p, schema), write=write_by_month).select(*HISTORY_COLUMNS)
+    sink = TouchedKeysSink(spark, f"{root}/state", read_table(spark, base_dir, "customer_history"),
+                           lambda history, rows: t2.scd2_apply_chained(history, rows, order_by=["effective_date", "seq"],
+                                                                       total_order=True))
+    return _changes_stream(spark, base_dir, root, max_bytes, sink).select(*HISTORY_COLUMNS)
 
 
 def close_on_load_date(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -136,10 +107,10 @@ def stream_scd2_run_date(spark: SparkSession, base_dir: str, state_dir: str | No
                          max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Changes appended to history as Type 2 versions, each micro-batch closing on its load date."""
     root = state_dir or new_folder(spark, "stream_scd2_run_date")
-    return _snapshot_stream(spark, base_dir, root, max_bytes, read_table(spark, base_dir, "customer_history"),
-                            lambda state, rows, earlier: close_on_load_date(state, rows),
-                            read=lambda s, p: read_by_month(s, p, SCHEMAS["customer_history"]),
-                            write=write_by_month).select(*HISTORY_COLUMNS)
+    sink = SnapshotSink(spark, f"{root}/state", read_table(spark, base_dir, "customer_history"),
+                        lambda state, rows, earlier: close_on_load_date(state, rows),
+                        read=lambda s, p: read_by_month(s, p, SCHEMAS["customer_history"]), write=write_by_month)
+    return _changes_stream(spark, base_dir, root, max_bytes, sink).select(*HISTORY_COLUMNS)
 
 
 def deduped_purchases(spark: SparkSession, base_dir: str, max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
@@ -157,8 +128,9 @@ def stream_purchase_counts_hourly(spark: SparkSession, base_dir: str, state_dir:
                                   max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Hourly purchases and spend per channel; late rows still count."""
     totals = (deduped_purchases(spark, base_dir, max_bytes)
-              .groupBy(F.date_trunc("hour", "purchased_at").cast("timestamp_ntz").alias("window_start"), "channel")
-              .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount_cents").alias("amount_cents")))
+              .groupBy(F.window("purchased_at", "1 hour"), "channel")
+              .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount_cents").alias("amount_cents"))
+              .select(F.col("window.start").alias("window_start"), "channel", "purchases", "amount_cents"))
     return _aggregate_stream(spark, state_dir or new_folder(spark, "stream_purchase_counts_hourly"), totals,
                              ["window_start", "channel"],
                              "window_start timestamp_ntz, channel string, purchases bigint, amount_cents bigint")
@@ -236,8 +208,48 @@ def stream_purchases_as_of(spark: SparkSession, base_dir: str, state_dir: str |
     return sink.current(schema).select(*PURCHASE_COLUMNS, "segment")
 
 
+def stream_lapsed_buyers(spark: SparkSession, base_dir: str, days: int = 30, state_dir: str | None = None,
+                         max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    """Buyers who have bought nothing for ``days`` days of 24 hours, and when they returned.
+
+    A purchase that arrives late withdraws or corrects what was reported.  Of each buyer and calendar day only the
+    first and the last purchase are kept: a longer pause cannot lie between them.  A lapse counts once the
+    newest purchase of all is that old.
+    """
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    ends = F.col("last") + F.expr(f"INTERVAL {int(days)} DAYS")
+
+    def daily(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+    def lapses(nobody: DataFrame, rows: DataFrame) -> DataFrame:
+        pauses = daily(rows.where("customer_id IS NOT NULL")).withColumn("returned_at", F.lead("first").over(by_day))
+        return (pauses.withColumn("lapsed_at", ends).where("returned_at IS NULL OR returned_at >= lapsed_at")
+                .select("customer_id", F.col("last").alias("last_purchased_at"), "lapsed_at", "returned_at"))
+
+    bought = read_stream(spark, base_dir, "purchases", max_bytes).where("purchased_at IS NOT NULL").select(
+        "customer_id", F.to_date("purchased_at").alias("day"), F.col("purchased_at").alias("first"),
+        F.col("purchased_at").alias("last"))
+    none = spark.createDataFrame([], "customer_id string, last_purchased_at timestamp_ntz, lapsed_at timestamp_ntz, "
+                                     "returned_at timestamp_ntz")
+    root = state_dir or new_folder(spark, "stream_lapsed_buyers")
+    sink = TouchedKeysSink(spark, f"{root}/state", none, lapses)
+    _run(bought.writeStream.foreachBatch(lambda rows, epoch: sink(daily(rows), epoch)), f"{root}/_checkpoints/state")
+    like = spark.createDataFrame([], bought.schema)
+    newest = sink.arrived(like).agg(F.max("last")).scalar()
+    return sink.current().where(F.col("lapsed_at") <= newest).select(none.columns)
+
+
 # The same results over the whole tables, as DuckDB SQL.
 
+LAPSED_BUYERS_SQL = """
+WITH p AS (SELECT DISTINCT customer_id, purchased_at FROM purchases WHERE customer_id IS NOT NULL),
+n AS (SELECT *, purchased_at + INTERVAL 720 HOUR AS lapsed_at,
+             lead(purchased_at) OVER (PARTITION BY customer_id ORDER BY purchased_at) AS returned_at FROM p)
+SELECT customer_id, purchased_at AS last_purchased_at, lapsed_at, returned_at FROM n
+WHERE (returned_at IS NULL OR returned_at >= lapsed_at) AND lapsed_at <= (SELECT max(purchased_at) FROM purchases)
+"""
+
 PURCHASES_PER_HOUR_SQL = """
 WITH p AS (SELECT DISTINCT * FROM purchases)
 SELECT date_trunc('hour', purchased_at) AS window_start, channel, count(*) AS purchases,

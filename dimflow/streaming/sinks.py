@@ -13,7 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from dimflow.session import list_names, read_marker, write_marker
+from dimflow.session import list_names, path_exists, read_marker, write_marker
+from dimflow.sources.storage import write_new
 
 
 class _Ledger:
@@ -31,8 +32,8 @@ class _Ledger:
     def commit(self, epoch_id: int, *folders: str) -> None:
         write_marker(self.spark, f"{self.state_dir}/ledger/{int(epoch_id):09d}", "\n".join(folders))
 
-    def new_folder(self, kind: str, epoch_id: int) -> str:
-        return f"{self.state_dir}/{kind}/{epoch_id:09d}-{uuid.uuid4().hex}"
+    def new_folder(self, kind: str, epoch_id: int, prefix: str = "") -> str:
+        return f"{self.state_dir}/{kind}/{prefix}{epoch_id:09d}-{uuid.uuid4().hex}"
 
 
 class SnapshotSink(_Ledger):
@@ -72,6 +73,73 @@ class SnapshotSink(_Ledger):
         self.commit(epoch_id, snapshot, rows)
 
 
+class TouchedKeysSink(_Ledger):
+    """``foreachBatch`` target: ``result = apply(initial, rows)``, worked out anew only for keys that a micro-batch touches.
+
+    ``apply`` gets the touched keys' ``initial`` rows and all their rows that have arrived so far, so the result does
+    not depend on how the stream was cut.  Every key needs a row in the result.  Only the touched keys' results are
+    written.  Rows and initial state are stored in buckets by key; a micro-batch reads those of its own keys.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, initial: DataFrame,
+                 apply: Callable[[DataFrame, DataFrame], DataFrame], key: str = "customer_id", buckets: int = 16):
+        super().__init__(spark, state_dir)
+        self.initial, self.apply, self.key, self.buckets = initial, apply, key, buckets
+
+    def _store(self, rows: DataFrame, kind: str, epoch_id: int) -> str:
+        path = self.new_folder(kind, epoch_id, "_run=")  # a partition, so that several can be read together
+        bucket = F.coalesce(F.pmod(F.xxhash64(self.key), F.lit(self.buckets)), F.lit(0)).cast("int")
+        return write_new(rows.withColumn("_bucket", bucket), path, ["_bucket"])
+
+    def _read(self, like: DataFrame, *paths: str) -> DataFrame:
+        rows = (self.spark.read.schema(like.withColumn("_bucket", F.lit(0)).schema)
+                .option("basePath", paths[0].rsplit("/", 1)[0]).parquet(*paths))
+        return rows.select(*like.columns, "_bucket")
+
+    def _initial_by_bucket(self) -> DataFrame:
+        """The initial state in buckets, written when a stream first goes beyond one micro-batch."""
+        marker = f"{self.state_dir}/initial-in-buckets"
+        if not path_exists(self.spark, marker):
+            write_marker(self.spark, marker, self._store(self.initial, "initial", 0))
+        return self._read(self.initial, read_marker(self.spark, marker))
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        done = self.committed()
+        if epoch_id in done:
+            return
+        rows = self._store(batch, "rows", epoch_id)
+        touched = self._read(batch, rows).select(self.key).distinct()
+        initial, arrived = self.initial, self._read(batch, rows)
+        if done:
+            names = [n for n in list_names(self.spark, rows) if n.startswith("_bucket=")]
+            own = F.col("_bucket").isin([int(n.split("=")[1]) for n in names])
+            initial = self._initial_by_bucket().where(own)
+            arrived = self._read(batch, rows, *[folders[1] for folders in done.values()]).where(own).join(
+                touched, self.key, "left_semi")
+        result = self.new_folder("results", epoch_id)
+        found = self.apply(initial.join(touched, self.key, "left_semi").select(self.initial.columns),
+                           arrived.select(batch.columns))
+        write_new(found.withColumn("_epoch", F.lit(int(epoch_id))), result)
+        self.commit(epoch_id, result, rows)
+
+    def arrived(self, like: DataFrame) -> DataFrame:
+        """All rows so far; ``like`` has their columns."""
+        done = self.committed()
+        return self._read(like, *[folders[1] for folders in done.values()]).drop("_bucket") if done else like.limit(0)
+
+    def current(self) -> DataFrame:
+        """The latest result of every key, and the initial rows of keys never touched."""
+        done = self.committed()
+        if not done:
+            return self.initial
+        results = self.spark.read.parquet(*[folders[0] for folders in done.values()])
+        latest = results.groupBy(self.key).agg(F.max("_epoch").alias("_epoch"))
+        if len(done) > 1:
+            results = results.join(latest, [self.key, "_epoch"], "left_semi")
+        untouched = self.initial.join(latest, self.key, "left_anti")
+        return results.drop("_epoch").unionByName(untouched, allowMissingColumns=True)
+
+
 class ChangedRowsSink(_Ledger):
     """``foreachBatch`` target for running aggregates: stores only the rows that a micro-batch changed."""
 

@@ -65,7 +65,7 @@ def shuffled_base(data_root, tmp_path_factory):
 
 STREAMS = [jobs.stream_changes_validate, jobs.stream_scd1_upsert, jobs.stream_scd3_segment, jobs.stream_scd2_chained,
            jobs.stream_purchase_counts_hourly, jobs.stream_hot_buyers_daily, jobs.stream_purchases_enrich,
-           jobs.stream_late_purchases, jobs.stream_purchases_as_of]
+           jobs.stream_late_purchases, jobs.stream_purchases_as_of, jobs.stream_lapsed_buyers]
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda j: j.__name__)
@@ -141,11 +141,37 @@ def test_type2_chained_stream(spark, streamed_base, sf0001):
     (jobs.stream_hot_buyers_daily, jobs.BUYERS_OF_FIVE_PERCENT_A_DAY_SQL),
     (jobs.stream_purchases_enrich, jobs.PURCHASES_WITH_CURRENT_SEGMENT_SQL),
     (jobs.stream_late_purchases, jobs.PURCHASES_A_DAY_LATE_SQL),
+    (jobs.stream_lapsed_buyers, jobs.LAPSED_BUYERS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_purchase_streams(spark, streamed_base, sf0001, job, sql):
     assert_same(job(spark, streamed_base, max_bytes=SMALL), duck(sf0001), sql)
 
 
+def test_hours_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(jobs.stream_purchase_counts_hourly(spark, sf0001), duck(sf0001), jobs.PURCHASES_PER_HOUR_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_small_micro_batch_writes_little(spark, sf0001, tmp_path):
+    """A late change to one customer rewrites that customer alone."""
+    base = tmp_path / "base"
+    (base / "customer_changes.parquet").mkdir(parents=True)
+    os.symlink(os.path.join(sf0001, "customer_dim.parquet"), base / "customer_dim.parquet")
+    changes = pq.read_table(os.path.join(sf0001, "customer_changes.parquet"))
+    one = pc.equal(changes["customer_id"], "C007")
+    pq.write_table(changes.filter(pc.invert(one)), base / "customer_changes.parquet" / "a.parquet")
+    state = str(tmp_path / "state")
+    jobs.stream_scd1_upsert(spark, str(base), state_dir=state)
+    pq.write_table(changes.filter(one), base / "customer_changes.parquet" / "b.parquet")
+    jobs.stream_scd1_upsert(spark, str(base), state_dir=state)
+    written = [spark.read.parquet(f"{state}/state/results/{d}") for d in sorted(os.listdir(f"{state}/state/results"))]
+    assert [w.count() for w in written][1:] == [1] and written[0].count() > 50
+
+
 def test_type2_run_date_stream_matches_slice_by_slice_merges(spark, streamed_base, sf0001):
     from dimflow.operators.scd2 import scd2_apply
     from dimflow.sources.ingest import split_valid
