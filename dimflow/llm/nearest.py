@@ -26,8 +26,8 @@ LEAF_ROWS = 256          # wanted vectors per leaf
 MOST_LEAVES = 4096
 SAMPLE = 40_000          # vectors the tree is fitted on, at most
 TRIALS = 200             # vectors whose true neighbours set the number of visits, at most
-WANTED_RECALL = 0.97
-_PART_ROWS = 20_000      # vectors or queries of one leaf that meet in one task
+WANTED_RECALL = 0.95
+_PART_ROWS = 20_000      # vectors or queries of neighbouring leaves that meet in one task
 
 
 @dataclass
@@ -102,6 +102,27 @@ def leaves_by_promise(tree: Node, query: np.ndarray) -> Iterator[int]:
             heapq.heappush(queue, (far, ticket, child))
 
 
+def leaves_to_visit(tree: Node, query: np.ndarray, visits: int, sizes: dict[int, int], k: int) -> list[int]:
+    """The first ``visits`` leaves by promise, and more until over ``k`` vectors are met."""
+    found, met = [], 0
+    for leaf in leaves_by_promise(tree, query):
+        if len(found) >= visits and met > k:
+            break
+        met += sizes.get(leaf, 0)
+        found.append(leaf)
+    return found
+
+
+def visits_needed(tree: Node, trials: Iterator[tuple[np.ndarray, list[int]]], recall: float) -> int:
+    """Leaves to visit so that they hold a share of ``recall`` of the trials' true neighbours, whose leaves are given."""
+    needed = []
+    for query, homes in trials:
+        order = {leaf: n for n, leaf in enumerate(leaves_by_promise(tree, query), 1)}
+        needed += [order[leaf] for leaf in homes]
+    needed.sort()
+    return needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))] if needed else 1
+
+
 def closest(x: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and distances of the ``k`` rows nearest to a query other than itself, ties to the smaller id."""
     far = np.sqrt(((x - query) ** 2).sum(axis=1))
@@ -112,6 +133,20 @@ def closest(x: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int)
     return rows, far[rows]
 
 
+def closest_in_leaves(x: np.ndarray, ids: np.ndarray, leaf: np.ndarray, queries: Iterator[tuple[int, np.ndarray, list[int]]],
+                      k: int) -> pd.DataFrame:
+    """Nearest rows to each query (id, vector, leaves to visit) among those filed under its leaves."""
+    order = np.argsort(leaf, kind="stable")
+    x, ids, leaf = x[order], ids[order], leaf[order]
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for own, query, leaves in queries:
+        starts, ends = np.searchsorted(leaf, leaves), np.searchsorted(leaf, leaves, "right")
+        rows = np.concatenate([np.arange(a, b) for a, b in zip(starts, ends)])
+        at, far = closest(x[rows], ids[rows], query, own, k)
+        found.append((np.full(len(at), own), ids[rows[at]], far))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+
+
 def usable(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of vectors that can be compared.
 
@@ -169,21 +204,25 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, vec_id
     large = [n for n in counts if n == usual or counts[n] > _PART_ROWS]
     found = [_nearest_by_tree(rows.where(size == n), counts[n], every, k, recall) for n in large]
     if len(large) < len(counts):
-        found.append(_nearest_in_small_groups(rows.where(~size.isin(large)), every, k))
+        found.append(_nearest_in_small_groups(rows.where(~size.isin(large)), every, k, recall))
     return reduce(DataFrame.union, found)
 
 
-def _nearest_in_small_groups(rows: DataFrame, every: int, k: int) -> DataFrame:
-    """Neighbours among vectors of equal length, of which there are few enough for one task."""
-    def compare(held: pd.DataFrame) -> pd.DataFrame:
+def _nearest_in_small_groups(rows: DataFrame, every: int, k: int, recall: float) -> DataFrame:
+    """Neighbours among vectors of equal length, of which there are few enough to build their tree in one task."""
+    def search(held: pd.DataFrame) -> pd.DataFrame:
         x, ids = _matrix(held["vector"]), held["vec_id"].to_numpy()
-        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
-        for at in np.flatnonzero(ids % every == 0):
-            near, far = closest(x, ids, x[at], ids[at], k)
-            out.append(pd.DataFrame({"query_id": ids[at], "vec_id": ids[near], "score": far}))
-        return pd.concat(out)
-
-    found = rows.groupBy(F.size("vector")).applyInPandas(compare, _FOUND)
+        drawn = np.random.default_rng(0).permutation(len(x))
+        trials = drawn[:min(TRIALS, len(x) // 4)]
+        tree, leaves = fit_tree(x[drawn[len(trials):]], max(1, len(x) // LEAF_ROWS))
+        leaf = file_under(tree, x)
+        visits = 1 if leaves == 1 else visits_needed(
+            tree, ((x[t], leaf[closest(x, ids, x[t], ids[t], k)[0]].tolist()) for t in trials), recall)
+        sizes = dict(zip(*map(np.ndarray.tolist, np.unique(leaf, return_counts=True))))
+        return closest_in_leaves(x, ids, leaf, ((ids[q], x[q], leaves_to_visit(tree, x[q], visits, sizes, k))
+                                                for q in np.flatnonzero(ids % every == 0)), k)
+
+    found = rows.groupBy(F.size("vector")).applyInPandas(search, _FOUND)
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -203,53 +242,49 @@ def _nearest_by_tree(rows: DataFrame, total: int, every: int, k: int, recall: fl
     filed = stored(rows.mapInPandas(assign, "vec_id long, vector array<double>, leaf long"), "filed_vectors")
     sizes = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}  # at most one per leaf
 
-    # Widen the visits until the wanted share of true neighbours lies in visited leaves.
     visits = 1
     if leaves > 1:
         true = nearest_by_comparing_all(rows, trials, k).join(filed.select("vec_id", "leaf"), "vec_id")
-        order = {i: {leaf: n for n, leaf in enumerate(leaves_by_promise(tree, np.asarray(x)), 1)}
-                 for i, x in zip(trials["vec_id"], trials["vector"])}
-        needed = sorted(order[r["query_id"]][r["leaf"]] for r in true.select("query_id", "leaf").collect())
-        visits = needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]
+        homes = {r["query_id"]: r["leaves"] for r in true.groupBy("query_id").agg(F.collect_list("leaf").alias("leaves")).collect()}
+        visits = visits_needed(tree, ((np.asarray(x), homes.get(i, [])) for i, x in zip(trials["vec_id"], trials["vector"])),
+                               recall)
+
+    # Leaves are numbered so that close ones follow each other.  A query is sent once to each group of them.
+    grouped = max(1, _PART_ROWS * leaves // total)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for own, query in zip(batch["vec_id"], batch["vector"]):
-                met = 0
-                for n, leaf in enumerate(leaves_by_promise(shared.value, query)):
-                    if n >= visits and met > k:
-                        break
-                    met += sizes.get(leaf, 0)
-                    out.append((own, query, leaf))
-            yield pd.DataFrame(out, columns=["query_id", "query", "leaf"])
+                found = pd.Series(leaves_to_visit(shared.value, query, visits, sizes, k))
+                out += [(own, query, group, some.tolist()) for group, some in found.groupby(found // grouped)]
+            yield pd.DataFrame(out, columns=["query_id", "query", "leaf_group", "leaves"])
 
     queries = filed.where(F.col("vec_id") % every == 0).select("vec_id", "vector")
-    visited = stored(queries.mapInPandas(visit, "query_id long, query array<double>, leaf long"), "visited_leaves")
+    visited = stored(queries.mapInPandas(visit, "query_id long, query array<double>, leaf_group long, leaves array<long>"),
+                     "visited_leaves")
+    filed = filed.withColumn("leaf_group", F.floor(F.col("leaf") / grouped))
 
-    # A large leaf, or one that many queries visit, is compared part by part.
+    # A large group, or one that many queries visit, is compared part by part.
     def parts(counts: DataFrame, name: str) -> DataFrame:
-        return counts.select("leaf", F.ceil(F.col("count") / _PART_ROWS).cast("int").alias(name))
+        return counts.select("leaf_group", F.ceil(F.col("count") / _PART_ROWS).cast("int").alias(name))
 
-    split = parts(filed.groupBy("leaf").count(), "row_parts").join(
-        parts(visited.groupBy("leaf").count(), "query_parts"), "leaf")
+    split = parts(filed.groupBy("leaf_group").count(), "row_parts").join(
+        parts(visited.groupBy("leaf_group").count(), "query_parts"), "leaf_group")
 
     def spread(table: DataFrame, own: str, by: str, other: str) -> DataFrame:
         part = F.pmod(F.xxhash64(by), F.col(f"{own}s")).cast("int")
-        return (table.join(F.broadcast(split), "leaf").withColumn(own, part)
+        return (table.join(F.broadcast(split), "leaf_group").withColumn(own, part)
                 .withColumn(other, F.explode(F.expr(f"sequence(0, {other}s - 1)")))
                 .withColumn("part", F.xxhash64("row_part", "query_part")).select(*table.columns, "part"))
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asked) and len(held):
-            x, ids = _matrix(held["vector"]), held["vec_id"].to_numpy()
-            for own, query in zip(asked["query_id"], asked["query"]):
-                at, far = closest(x, ids, query, own, k)
-                out.append(pd.DataFrame({"query_id": own, "vec_id": ids[at], "score": far}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if not len(asked) or not len(held):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return closest_in_leaves(_matrix(held["vector"]), held["vec_id"].to_numpy(), held["leaf"].to_numpy(),
+                                 zip(asked["query_id"], asked["query"], asked["leaves"]), k)
 
-    found = (spread(visited, "query_part", "query_id", "row_part").groupBy("leaf", "part")
-             .cogroup(spread(filed, "row_part", "vec_id", "query_part").groupBy("leaf", "part"))
+    found = (spread(visited, "query_part", "query_id", "row_part").groupBy("leaf_group", "part")
+             .cogroup(spread(filed, "row_part", "vec_id", "query_part").groupBy("leaf_group", "part"))
              .applyInPandas(compare, _FOUND))
     return _best(found, k).select("query_id", "rank", "vec_id", "score")

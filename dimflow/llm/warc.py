@@ -49,11 +49,13 @@ def record(page_id: str | None, url: str | None, payload: bytes, refers_to: str
 
 
 def build_dictionary(records: list[bytes]) -> bytes:
-    """A dictionary for records like these; too few to train on are used as they are."""
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(records)[-DICTIONARY_BYTES:]
+    """A dictionary for records like these; training takes a certain number, so a few are given repeatedly."""
+    for times in (1, 4, 16, 64):
+        try:
+            return zstandard.train_dictionary(DICTIONARY_BYTES, records * times).as_bytes()
+        except zstandard.ZstdError as problem:
+            error = problem
+    raise error
 
 
 def compress(records: Iterator[bytes]) -> Iterator[bytes]:

@@ -54,6 +54,14 @@ def test_archives_open_with_their_own_dictionary(spark, tmp_path):
     assert one.startswith(b"WARC/1.1\r\n") and one.count(b"WARC/1.1") == 1
 
 
+@pytest.mark.parametrize("count", [1, 2, 4])
+def test_small_archives_have_a_standard_dictionary(spark, tmp_path, count):
+    archives = write_archives(pages(spark, PAGES[:count]).coalesce(1), str(tmp_path))
+    assert read_archives(archives).count() == count
+    for file in glob.glob(f"{tmp_path}/*.warc.zst"):
+        assert open(file, "rb").read()[8:12] == struct.pack("<I", 0xEC30A437)
+
+
 def test_large_and_missing_page_ids(spark):
     big = 2 ** 53 + 1
     rows = [(None, None, "same"), (big, "u", "same"), (big + 2, "u", "same"), (None, "u", "other")]
@@ -130,6 +138,21 @@ def test_vectors_of_other_lengths_are_searched_apart(spark):
     assert sorted(tuple(r) for r in found) == sorted(want)
 
 
+def test_rarer_lengths_are_searched_by_a_tree_as_well(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    rows = [(i, draw.normal(size=3 if i % 3 else 2).tolist()) for i in range(3000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+
+    def search():
+        return {(r[0], r[2]) for r in nearest_neighbours(table, every=20).collect()}
+
+    want = {(q, i) for n in (2, 3) for q, _, i, _ in brute([r for r in rows if len(r[1]) == n], 20, 10)}
+    in_a_task = search()
+    monkeypatch.setattr(nearest, "_PART_ROWS", 500)  # both lengths are now spread over tasks
+    for found in (in_a_task, search()):
+        assert len(found) == len(want) and 0.9 * len(want) <= len(found & want) < len(want)
+
+
 def test_recall_of_the_tree(spark):
     draw = np.random.default_rng(4)
     x = (draw.normal(size=(12, 16))[draw.integers(12, size=3000)] * 2 + draw.normal(size=(3000, 16))).astype(np.float32)
