@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from dimflow.llm import jobs
+from dimflow.llm import jobs, toxicity
 from dimflow.llm.quality import fit_quality, marginals, score_quality, text_features
 from dimflow.llm.toxicity import ToxicityModel, estimate, fit_toxicity, gram_codes, gram_counts, score_toxicity, store_scores
 
@@ -81,6 +81,55 @@ def test_every_labelled_text_is_counted(spark):
     assert held == {int(c) for _, t in texts for c in gram_codes(t)}
 
 
+def kneser_ney(texts, order, discount=0.75):
+    """Probability of a byte after its context in one of two classes, straight from the definition."""
+    framed = [[b" " * order + b" ".join(t.lower().encode().split()) + b" " for t in some] for some in texts]
+    grams = [[t[i - order + 1:i + 1] for t in some for i in range(order, len(t))] for some in framed]
+    kinds = {k: kinds_of(grams, k) for k in range(1, order)}
+
+    def shared(gram):
+        if not gram:
+            return 1 / 256
+        n = {g: sum(e[1:] == g for e in kinds_of(grams, len(gram) + 1)) for g in kinds[len(gram)] if g[:-1] == gram[:-1]}
+        total = sum(n.values())
+        return (max(n.get(gram, 0) - discount, 0) + discount * len(n) * shared(gram[1:])) / total if total else shared(gram[1:])
+
+    def of_class(c, gram):
+        after = [g for g in grams[c] if g[:-1] == gram[:-1]]
+        if not after:
+            return shared(gram[1:])
+        return (max(after.count(gram) - discount, 0) + discount * len(set(after)) * shared(gram[1:])) / len(after)
+    return of_class, set(grams[0]) | set(grams[1])
+
+
+def kinds_of(grams, k):
+    return {g[-k:] for some in grams for g in some}
+
+
+def test_scores_match_a_direct_calculation(spark):
+    texts = [["abab Abba", "bad  bab"], ["abba dab", "a dad"]]
+    of_class, grams = kneser_ney(texts, 3)
+    for c in (0, 1):
+        for context in {g[:-1] for g in grams}:
+            assert np.isclose(sum(of_class(c, context + bytes([b])) for b in range(256)), 1)
+    rows = [(t, 1 - c) for c, some in enumerate(texts) for t in some]
+    got = estimate(gram_counts(spark.createDataFrame(rows, "text string, label int"), 3), 3).toPandas()
+    want = {int.from_bytes(g, "big"): np.log(of_class(0, g) / of_class(1, g)) for g in grams}
+    assert got["code"].tolist() and dict(zip(got["code"], got["gram"])) == pytest.approx(want)
+
+
+def test_long_texts_are_scored_in_pieces(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.choice(["ab", "Bad", "word", "é", "x" * 70], size=n)) + "  " for n in (0, 1, 3, 40, 400)]
+    labelled = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, label int")
+    model = ToxicityModel(store_scores(gram_counts(labelled)), np.zeros(3))
+    whole = [gram_codes(t) for t in texts], model.measure(texts)
+    monkeypatch.setattr(toxicity, "_PART_BYTES", 50)
+    monkeypatch.setattr(toxicity, "_KEPT_GRAMS", 20)
+    assert all((a == gram_codes(t)).all() for a, t in zip(whole[0], texts))
+    assert np.allclose(ToxicityModel(model.folder, np.zeros(3)).measure(texts), whole[1])
+
+
 ODD = [(1, None), (2, ""), (3, " \n\n"), (4, "plain words. " * 9000), (5, "\x00 é 日本"), (5, "\x00 é 日本")]
 
 
