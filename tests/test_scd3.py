@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from dimflow.operators.scd3 import scd3_apply
+from dimflow.operators.scd3 import scd3_apply, scd3_apply_batches, scd3_init
 from dimflow.plans import loads, merges, reports
+from dimflow.sources.ingest import clean_changes
 from dimflow.sources.tables import read_table
 
 from tests import models
@@ -92,3 +93,11 @@ def test_union_of_parts_keeps_repeats_and_goes_by_name(spark):
     from dimflow.operators.common import union_parts
     a, b = spark.createDataFrame([(1, "x")], "i int, t string"), spark.createDataFrame([("x", 1)], "t string, i int")
     assert [tuple(r) for r in union_parts(a, b, a).collect()] == [(1, "x")] * 3
+
+
+def test_batches_in_one_pass_equal_batches_one_after_another(spark, base):
+    dim = read_table(spark, base, "customer_dim")
+    changes = clean_changes(read_table(spark, base, "customer_changes"))
+    got = scd3_apply_batches(scd3_init(dim), changes, total_order=True).select(COLS)
+    want = models.type3(_rows(dim), _rows(changes), order=("batch_id", "effective_date", "seq"))
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == _as_tuples(want)
