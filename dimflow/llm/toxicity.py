@@ -239,7 +239,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Toxi
     known = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
     share = max(4, -(-known.count() // most))  # one in so many labelled rows goes to the sample
     known = known.withColumn("aside", F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    counts = stored(gram_counts(docs.select("doc_id", "text").join(known, "doc_id")), "gram_counts")
+    # The hint keeps one plan at every size: labels grow with the corpus, so they are not broadcast while they are few.
+    labelled = docs.select("doc_id", "text").join(known.hint("shuffle_hash"), "doc_id")
+    counts = stored(gram_counts(labelled), "gram_counts")
     others = counts.select("code", F.col("other_toxic").alias("toxic"), F.col("other_ordinary").alias("ordinary"))
     model = ToxicityModel(store_scores(others.where("toxic + ordinary > 0")), np.zeros(3))
     shared = docs.sparkSession.sparkContext.broadcast(model)
