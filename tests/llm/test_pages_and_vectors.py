@@ -3,6 +3,7 @@
 import base64
 import glob
 import hashlib
+import random
 import struct
 
 import numpy as np
@@ -11,7 +12,7 @@ import zstandard
 
 from dimflow.llm import nearest
 from dimflow.llm.nearest import nearest_neighbours
-from dimflow.llm.url_filter import automaton, judge_urls, rejected
+from dimflow.llm.url_filter import automaton, judge_urls, read_vocabulary, readable, rejected
 from dimflow.llm.warc import archive_pages, read_archives, write_archives
 
 PAGES = [(1, "http://a.com/x y\n", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "http://b", None), (4, "", ""),
@@ -79,7 +80,7 @@ def test_no_pages(spark):
     ("http://a.com/porn/1", True), ("http://a.com/popcorn", False), ("http://essex.uk/casinova", False),
     ("http://a.com/casino", False), ("http://casino.com/casino?casino", False), ("http://casino.com/poker", True), ("", False)])
 def test_words_in_urls(url, want):
-    assert rejected(url, automaton()) is want
+    assert rejected(url, automaton(read_vocabulary())) is want
 
 
 @pytest.mark.parametrize("url, want", [
@@ -87,7 +88,59 @@ def test_words_in_urls(url, want):
     ("http://a.com/?to=http%3A%2F%2Fb.com%2Ffree%2520porn", True), ("http://a.com/%C3%A9porn", False),
     ("http://a.com/pop%63orn", False), ("http://a.com/100%25", False), ("http://a.com/%zz%", False)])
 def test_escaped_words_in_urls(url, want):
-    assert rejected(url, automaton()) is want
+    assert rejected(url, automaton(read_vocabulary())) is want
+
+
+@pytest.mark.parametrize("url, want", [
+    ("http://a.org/free-hot-springs", False), ("http://a.org/cheap/girls-shoes", False),
+    ("http://a.org/serial-port/free-driver", False), ("http://a.org/sex-education/free", False),
+    ("http://a.org/freeporn", True), ("http://pornhub.org", True), ("http://a.org/sexe-gratuit/nue", True),
+    ("http://a.org/Fotos/desnudas_sexo", True), ("http://a.org/%C3%A9rotique/nues", True),
+    ("http://a.org/nackte+erotik", True), ("http://a.org/pornichet", False), ("http://a.org/expertsexchange", False),
+    ("http://a.org/middlesex/adult", False), ("http://a.org/sex-education/porn", True)])
+def test_words_of_several_languages_and_joined_words(url, want):
+    assert rejected(url, automaton(read_vocabulary())) is want
+
+
+def _rejected_word_by_word(url, vocabulary):
+    """Each word of the URL is cut into terms in every possible way; phrases are looked for in the whole text."""
+    text = "-" + readable(url).strip("-") + "-"
+    for phrase in (t for t, weight in vocabulary.items() if weight == "harmless"):
+        while f"-{phrase}-" in text:
+            text = text.replace(f"-{phrase}-", "-", 1)
+
+    def cuts(word):
+        if not word:
+            yield []
+        for n in range(1, len(word) + 1):
+            if word[:n] in vocabulary:
+                yield from ([word[:n], *rest] for rest in cuts(word[n:]))
+    hits = {term for word in text.split("-") for cut in cuts(word) for term in cut}
+    return (any(vocabulary[t] == "strict" for t in hits) or sum(vocabulary[t] == "soft" for t in hits) >= 2)
+
+
+def test_search_equals_cutting_every_word():
+    vocabulary = {"bad": "strict", "ba": "part", "d": "soft", "ab": "soft", "a": "part", "dab": "soft", "b-a": "harmless"}
+    draw, terms = random.Random(5), automaton(vocabulary)
+    verdicts = []
+    for _ in range(5000):
+        url = "".join(draw.choice("aabdd-/c") for _ in range(draw.randint(0, 9)))
+        if "b-a" in readable(url):
+            continue  # a phrase may also lie inside joined words, which the plain search does not cut
+        verdicts.append(rejected(url, terms))
+        assert verdicts[-1] == _rejected_word_by_word(url, vocabulary), url
+    assert sum(verdicts) > 100
+
+
+def test_own_vocabulary(spark, tmp_path):
+    path = tmp_path / "words.csv"
+    path.write_text("weight,language,terms\nstrict,en,weeds\nsoft,de,gift kraut\n", encoding="utf-8")
+    table = spark.createDataFrame([("http://a.org/weeds",), ("http://a.org/gift/kraut",), ("http://a.org/porn",)], "url string")
+    assert [r.verdict for r in judge_urls(table, vocabulary=str(path)).collect()] == ["block", "block", "allow"]
+    assert read_vocabulary(str(path), ["en"]) == {"weeds": "strict"}
+    path.write_text("weight,language,terms\nbad,en,weeds\n", encoding="utf-8")
+    with pytest.raises(ValueError):
+        read_vocabulary(str(path))
 
 
 def test_escapes_stay_in_host_and_path(spark):
