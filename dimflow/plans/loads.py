@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions
 from dimflow.operators import changes as ch, scd1 as t1, scd2 as t2, scd3 as t3
 from dimflow.operators.provenance import load_changes, with_origin, withdraw_batch
 from dimflow.plans.batches import BatchStep, load_batches
-from dimflow.session import new_folder
+from dimflow.session import new_folder, path_exists
+from dimflow.sources.buckets import in_buckets, read_buckets, scd2_apply_in_buckets, write_buckets
+from dimflow.sources.digests import compare_snapshots, write_with_digests
 from dimflow.sources.ingest import clean_changes, ingest_changes, ingest_purchases, split_valid
 from dimflow.sources.storage import read_by_month, write_by_month, write_new, write_report
 from dimflow.sources.tables import (CHANGE_COLUMNS, DIM_COLUMNS, HISTORY_COLUMNS, PURCHASE_COLUMNS, SCHEMAS,
@@ -155,6 +157,31 @@ def scd3_load_all_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_all(spark, base_dir, 3)
 
 
+BUCKET_STEP = BatchStep(
+    apply=lambda stored, rows, batch: scd2_apply_in_buckets(stored, rows, run_date_of(batch), ORDER), write=write_buckets,
+    read=lambda spark, path: read_buckets(spark, path, SCHEMAS["customer_history"]))
+
+
+def scd2_load_in_buckets(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                         max_batches: int | None = None) -> DataFrame:
+    """Every batch in order as Type 2, on history kept in buckets: stored versions are never shuffled again."""
+    out = state_dir or new_folder(spark, "scd2_load_in_buckets")
+    first = f"{out}/initial"
+    if not path_exists(spark, f"{first}/_SUCCESS"):
+        first = write_buckets(in_buckets(read_table(spark, base_dir, "customer_history")), first)
+    return load_batches(spark, BUCKET_STEP.read(spark, first), read_table(spark, base_dir, "customer_changes"), out,
+                        BUCKET_STEP, max_batches=max_batches).select(*HISTORY_COLUMNS)
+
+
+def snapshot_changes_by_range(spark: SparkSession, base_dir: str, batch: int = 1) -> DataFrame:
+    """Which customers a Type 1 load of one batch inserted or updated, from the stored snapshots before and after it."""
+    out = new_folder(spark, "snapshot_changes_by_range")
+    dim = read_table(spark, base_dir, "customer_dim")
+    before = write_with_digests(dim, f"{out}/before")
+    loaded = ch.merge_touched(dim, _store_batch(spark, base_dir, batch, out), _type1).select(*dim.columns)
+    return compare_snapshots(spark, before, write_with_digests(loaded, f"{out}/after"), dim)
+
+
 def history_batch_withdrawal(spark: SparkSession, base_dir: str, batch: int = 6) -> DataFrame:
     """Load every batch into the history, then take one out again; the others are not loaded anew.
 
@@ -226,6 +253,14 @@ FROM customer_dim d FULL JOIN u ON d.customer_id = u.customer_id
 TYPE1_FIRST_BATCH_SQL = _type1_over_clean_changes("batch_id = 1", "effective_date NULLS FIRST, seq")
 TYPE1_ALL_BATCHES_SQL = _type1_over_clean_changes("true", "batch_id, effective_date NULLS FIRST, seq")
 
+# Customers that the Type 1 load of batch 1 adds or alters.
+CHANGED_BY_FIRST_BATCH_SQL = f"""
+WITH n AS ({TYPE1_FIRST_BATCH_SQL}),
+altered AS (SELECT {", ".join(DIM_COLUMNS)} FROM n EXCEPT SELECT {", ".join(DIM_COLUMNS)} FROM customer_dim)
+SELECT customer_id, CASE WHEN customer_id IN (SELECT customer_id FROM customer_dim) THEN 'update' ELSE 'insert' END
+FROM altered
+"""
+
 # Type 2 load of batch 1 with run date 2025-02-01.
 TYPE2_FIRST_BATCH_SQL = f"""
 WITH u AS ({CLEAN_CHANGES_SQL} AND batch_id = 1),

@@ -60,6 +60,7 @@ CASES = [
     (facts.segment_move_effect, facts.PURCHASES_AROUND_MOVES_SQL, False),
     (loads.history_batch_withdrawal, loads.TYPE2_CHAINED_WITHOUT_SIXTH_BATCH_SQL, False),
     (loads.dimension_change_feed, loads.CHANGES_PER_BATCH_SQL, False),
+    (loads.snapshot_changes_by_range, loads.CHANGED_BY_FIRST_BATCH_SQL, False),
     (histories.segment_stay_survival, histories.SEGMENT_SURVIVAL_SQL, False),
     (facts.purchase_sessions, facts.PURCHASE_SESSIONS_SQL, False),
     (histories.two_timeline_history, histories.TWO_TIMELINES_SQL, False),
