@@ -144,6 +144,18 @@ def merge_touched(table: DataFrame, updates: DataFrame, merge: Callable[[DataFra
     return merged.unionByName(rest, allowMissingColumns=True)
 
 
+def mark_inserts(per_batch: DataFrame, table: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
+                 batch_col: str = "batch_id") -> DataFrame:
+    """``per_batch`` (one row per batch and key) with ``inserts``: true where a key missing in ``table`` first occurs.
+
+    The table's keys are read once for all batches, so no batch has to search the table for its new keys.
+    """
+    keys = check_keys(table, keys)
+    first = per_batch.groupBy(*[col(k) for k in keys]).agg(F.min(col(batch_col)).alias(batch_col))
+    new = first.join(table.select(*[col(k) for k in keys]), keys, "left_anti").withColumn("inserts", F.lit(True))
+    return per_batch.join(new, [batch_col, *keys], "left").fillna(False, ["inserts"])
+
+
 def changed_rows_by_batch(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
                           order_by: Sequence[str] = DEFAULT_ORDER, batch_col: str = "batch_id") -> DataFrame:
     """What loading each batch in turn (Type 1) changes in the dimension: one row per batch and key it alters.
@@ -181,4 +193,4 @@ def first_by_key(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, k: int = 20,
 
 
 __all__ = ["collapse_updates", "overlay_updates", "new_records", "distinct_keys", "untouched_records",
-           "changed_records", "changed_rows_by_batch", "upsert_stats", "first_by_key", "conform_columns"]
+           "changed_records", "changed_rows_by_batch", "mark_inserts", "upsert_stats", "first_by_key", "conform_columns"]

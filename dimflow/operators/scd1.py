@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from dimflow.operators.changes import _collapse, _merge_values
-from dimflow.operators.common import (DEFAULT_KEYS, DEFAULT_ORDER, check_keys, conform_columns,
+from dimflow.operators.changes import _collapse, _merge_values, mark_inserts
+from dimflow.operators.common import (DEFAULT_KEYS, DEFAULT_ORDER, check_keys, col, conform_columns,
                                       split_null_keys)
 
 
@@ -29,3 +29,25 @@ def scd1_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     valid, null_rows = split_null_keys(updates, keys)
     merged = _merge_values(dim, _collapse(valid, keys, order_by, cols, total_order), keys, "full")
     return merged.unionByName(conform_columns(null_rows, dim, fill_missing=True))
+
+
+def scd1_values_by_batch(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
+                         batch_col: str = "batch_id", order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """What each batch of ``updates`` sets for each key, all batches in one pass, for :func:`scd1_overwrite`.
+
+    Rows need a key and a batch, and ``order_by`` must not tie between differing rows.
+    """
+    cols = [c for c in dim.columns if c not in keys and c in updates.columns]
+    return mark_inserts(_collapse(updates, [batch_col, *keys], order_by, cols, total_order=True), dim, keys, batch_col)
+
+
+def scd1_overwrite(dim: DataFrame, values: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Merge one batch of :func:`scd1_values_by_batch`, as :func:`scd1_apply` would merge its rows.
+
+    When the batch fits a broadcast, the dimension is neither shuffled nor read twice.
+    """
+    keys = check_keys(dim, keys)
+    set_cols = [c for c in values.columns if c in dim.columns]
+    given = values.select(*[col(c) for c in set_cols])
+    added = values.where("inserts").select(*[col(c) for c in set_cols])
+    return _merge_values(dim, given, keys, "left").unionByName(conform_columns(added, dim, fill_missing=True))

@@ -201,13 +201,7 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     u = valid.withColumn("_ok", ok)
     last = u.groupBy(*[col(k) for k in keys]).agg(F.max("_ok").alias("_mx"))
 
-    h = _touched(dim, last.select(*[col(k) for k in keys]), keys)
-    expire = F.col("_touched").isNotNull() & col(current_col)
-    history = h.withColumns({
-        current_col: F.when(expire, F.lit(False)).otherwise(col(current_col)),
-        end_col: F.when(expire, R).otherwise(col(end_col)),
-    }).select(*[col(c) for c in dim.columns])
-
+    history = _close_touched(dim, last, keys, R, current_col, end_col)
     uj = u.join(last, keys, "inner")
     cols = [col(c) for c in dim.columns]
     if distinct_order:
@@ -227,6 +221,42 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     return scd2_fill_end_date(out, R, current_col, end_col)
 
 
+def _close_touched(dim: DataFrame, key_set: DataFrame, keys: list[str], end: Column, current_col: str,
+                   end_col: str) -> DataFrame:
+    """``dim`` with the current versions of the keys in ``key_set`` (each once) closed on ``end``."""
+    h = _touched(dim, key_set.select(*[col(k) for k in keys]), keys)
+    expire = F.col("_touched").isNotNull() & col(current_col)
+    return h.withColumns({
+        current_col: F.when(expire, F.lit(False)).otherwise(col(current_col)),
+        end_col: F.when(expire, end).otherwise(col(end_col)),
+    }).select(*[col(c) for c in dim.columns])
+
+
+def scd2_new_versions(dim: DataFrame, updates: DataFrame, run_date_of: Callable[[Column], Column],
+                      keys: Sequence[str] = DEFAULT_KEYS, batch_col: str = "batch_id",
+                      order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """The versions that each batch of ``updates`` adds to a history like ``dim``, all batches in one pass.
+
+    Within a batch, the last row of a key is current and its earlier ones are closed on the batch's run date.
+    Rows of a key and batch must differ in ``order_by``.  :func:`scd2_append` then merges one batch at a time.
+    """
+    empty = scd2_init(dim).limit(0).withColumn(batch_col, F.lit(None).cast(updates.schema[batch_col].dataType))
+    return scd2_apply(empty, updates, [batch_col, *keys], order_by, run_date=run_date_of(col(batch_col)),
+                      distinct_order=True)
+
+
+def scd2_append(dim: DataFrame, versions: DataFrame, run_date, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Merge one batch of :func:`scd2_new_versions` into the history, as :func:`scd2_apply` would merge its rows.
+
+    Each touched key has one current row in ``versions``, so the batch needs no aggregate.  When those keys fit a
+    broadcast, nothing is shuffled.
+    """
+    keys = check_keys(dim, keys)
+    dim, end = scd2_init(dim), _date(run_date)
+    history = _close_touched(dim, scd2_current(versions), keys, end, CURRENT, END)
+    return scd2_fill_end_date(history.unionByName(versions.select(*[col(c) for c in dim.columns])), end)
+
+
 def scd2_apply_batches(dim: DataFrame, updates: DataFrame, run_date_of: Callable[[Column], Column],
                        keys: Sequence[str] = DEFAULT_KEYS, batch_col: str = "batch_id",
                        order_by: Sequence[str] = DEFAULT_ORDER, first_batch: int | None = None,

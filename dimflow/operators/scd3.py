@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from dimflow.functions.ordering import last_non_null, order_key
+from dimflow.operators.changes import mark_inserts
 from dimflow.operators.common import (DEFAULT_KEYS, DEFAULT_ORDER, check_keys, col, qcol,
                                       split_null_keys)
 
@@ -59,11 +60,27 @@ def scd3_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     keys = check_keys(dim, keys)
     previous_col = previous_col or f"previous_{tracked}"
     dim = scd3_init(dim, tracked, previous_col, change_col)
-    value_cols = [c for c in dim.columns if c not in keys and c not in (previous_col, change_col)]
-    upd_cols = [c for c in value_cols if c in updates.columns]
-    if tracked not in upd_cols:
-        raise ValueError(f"updates lack the tracked column {tracked!r}")
+    upd_cols = _given_columns(dim, updates, keys, tracked, previous_col, change_col)
     valid, null_rows = split_null_keys(updates, keys)
+    s = _summarize(valid, keys, order_by, upd_cols, tracked, date_col, total_order)
+    merged = _merge_summary(dim, s, keys, upd_cols, tracked, previous_col, change_col, "full")
+    inserts = null_rows.select(*[col(c) if c in null_rows.columns and c not in (previous_col, change_col)
+                                 else F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim.columns])
+    return merged.unionByName(inserts)
+
+
+def _given_columns(dim: DataFrame, updates: DataFrame, keys: Sequence[str], tracked: str, previous_col: str,
+                   change_col: str) -> list[str]:
+    """The dimension's value columns that ``updates`` can set."""
+    given = [c for c in dim.columns if c not in (*keys, previous_col, change_col) and c in updates.columns]
+    if tracked not in given:
+        raise ValueError(f"updates lack the tracked column {tracked!r}")
+    return given
+
+
+def _summarize(valid: DataFrame, keys: list[str], order_by: Sequence[str], upd_cols: list[str], tracked: str,
+               date_col: str, total_order: bool) -> DataFrame:
+    """One row per key: last values, and where its tracked value last changed (see the module's text)."""
     kcols = [col(k) for k in keys]
     t = col(tracked)
     # Order value carrying the change date as its last field, so min/max also yield it.
@@ -94,8 +111,13 @@ def scd3_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
              .where(F.col("r._ok") > F.col("l._P"))
              .groupBy(*[qcol("r", k).alias(k) for k in keys]).agg(F.min(F.col("r._ok")).alias("_after")))
 
-    s = (per_key.join(summary, keys, "left").join(after, keys, "left"))
-    j = dim.withColumn("_in_dim", F.lit(True)).alias("d").join(s.alias("s"), keys, "full")
+    return per_key.join(summary, keys, "left").join(after, keys, "left")
+
+
+def _merge_summary(dim: DataFrame, s: DataFrame, keys: list[str], upd_cols: list[str], tracked: str,
+                   previous_col: str, change_col: str, how: str) -> DataFrame:
+    """Apply each key's summary to its stored row; with ``how="full"`` unknown keys are inserted."""
+    j = dim.withColumn("_in_dim", F.lit(True)).alias("d").join(s.alias("s"), keys, how)
 
     in_dim = F.col("d._in_dim").isNotNull()
     base_t = F.when(in_dim, qcol("d", tracked)).otherwise(F.col("s._first_t"))
@@ -122,10 +144,35 @@ def scd3_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
             out.append(F.coalesce(F.col(f"s._last_{upd_cols.index(c)}"), qcol("d", c)).alias(c))
         else:
             out.append(qcol("d", c).alias(c))
-    merged = j.select(*out)
-    inserts = null_rows.select(*[col(c) if c in null_rows.columns and c not in (previous_col, change_col)
-                                 else F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim.columns])
-    return merged.unionByName(inserts)
+    return j.select(*out)
+
+
+def scd3_moves_by_batch(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
+                        batch_col: str = "batch_id", order_by: Sequence[str] = DEFAULT_ORDER,
+                        tracked: str = "segment", date_col: str = "effective_date") -> DataFrame:
+    """What each batch of ``updates`` does to each key, all batches in one pass, for :func:`scd3_move`.
+
+    Rows need a key and a batch, and ``order_by`` must not tie between differing rows.
+    """
+    given = _given_columns(dim, updates, keys, tracked, f"previous_{tracked}", "change_date")
+    moves = _summarize(updates, [batch_col, *keys], order_by, given, tracked, date_col, total_order=True)
+    return mark_inserts(moves, dim, keys, batch_col)
+
+
+def scd3_move(dim: DataFrame, moves: DataFrame, updated: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS,
+              tracked: str = "segment") -> DataFrame:
+    """Merge one batch of :func:`scd3_moves_by_batch`, as :func:`scd3_apply` would merge its rows.
+
+    ``updated`` names the columns that the batch's rows had.  When the batch fits a broadcast, the dimension is
+    not shuffled.
+    """
+    keys = check_keys(dim, keys)
+    previous_col, change_col = f"previous_{tracked}", "change_date"
+    dim = scd3_init(dim, tracked)
+    given = [c for c in dim.columns if c in updated and c not in (*keys, previous_col, change_col)]
+    stored = _merge_summary(dim, moves, keys, given, tracked, previous_col, change_col, "left")
+    added = _merge_summary(dim.limit(0), moves.where("inserts"), keys, given, tracked, previous_col, change_col, "full")
+    return stored.unionByName(added)
 
 
 def scd3_apply_batches(dim: DataFrame, batches: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,

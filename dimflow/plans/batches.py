@@ -2,9 +2,9 @@
 
 State lives in one folder:
 
-* ``clean/<run>/`` and ``quarantine/<run>/`` -- the pending batches' rows with well-formed
-  keys, each ``seq`` once, and the malformed ones; both partitioned by batch and written
-  once per run;
+* ``prepared/<run>/`` and ``quarantine/<run>/`` -- what the pending batches do to each key, from
+  rows with well-formed keys, each ``seq`` once; and the malformed rows.  Both are partitioned by
+  batch and written once per run, so the feed is shuffled once and not once per batch;
 * ``batches/<batch>/<attempt>/`` -- each batch's result, always a new folder, so a
   half-written attempt from a crash is never read or overwritten;
 * ``ledger/<commit>-<batch>`` -- a small marker file written last, after the result is complete.
@@ -30,7 +30,8 @@ from dimflow.sources.storage import write_new
 
 @dataclass
 class BatchStep:
-    """How to apply one batch and how to store and re-read the result."""
+    """How to prepare all pending batches at once, apply one of them, and store and re-read the result."""
+    prepare: Callable[[DataFrame, DataFrame], DataFrame]
     apply: Callable[[DataFrame, DataFrame, int], DataFrame]
     write: Callable[[DataFrame, str], str]
     read: Callable[[SparkSession, str], DataFrame]
@@ -66,11 +67,12 @@ def load_batches(spark: SparkSession, initial: DataFrame, changes: DataFrame, st
     clean, bad = split_valid(changes.where(F.col(batch_col).isin(todo)), key)
     run = uuid.uuid4().hex
     write_new(bad, f"{state_dir}/quarantine/{run}", [batch_col])
-    write_new(clean.dropDuplicates([batch_col, seq_col]), f"{state_dir}/clean/{run}", [batch_col])
-    clean = spark.read.schema(changes.schema).parquet(f"{state_dir}/clean/{run}")
+    prepared = step.prepare(current, clean.dropDuplicates([batch_col, seq_col]))
+    write_new(prepared, f"{state_dir}/prepared/{run}", [batch_col])
+    prepared = spark.read.schema(prepared.schema).parquet(f"{state_dir}/prepared/{run}")
     commits = len(list_names(spark, f"{state_dir}/ledger"))
     for n, batch in enumerate(todo, commits):
-        rows = clean.where(F.col(batch_col) == batch)
+        rows = prepared.where(F.col(batch_col) == batch).drop(batch_col)
         path = step.write(step.apply(current, rows, batch), f"{state_dir}/batches/{batch:06d}/{uuid.uuid4().hex}")
         write_marker(spark, f"{state_dir}/ledger/{n:09d}-{batch:06d}", path)
         current = step.read(spark, path)

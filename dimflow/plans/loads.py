@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from dimflow.operators import changes as ch, scd1 as t1, scd2 as t2, scd3 as t3
 from dimflow.operators.provenance import load_changes, with_origin, withdraw_batch
 from dimflow.plans.batches import BatchStep, load_batches
-from dimflow.session import new_folder, path_exists
-from dimflow.sources.buckets import in_buckets, read_buckets, scd2_apply_in_buckets, write_buckets
+from dimflow.session import new_folder, path_exists, read_marker, write_marker
+from dimflow.sources.buckets import in_buckets, read_buckets, scd2_append_in_buckets, write_buckets
 from dimflow.sources.digests import compare_snapshots, write_with_digests
 from dimflow.sources.ingest import clean_changes, ingest_changes, ingest_purchases, split_valid
 from dimflow.sources.storage import read_by_month, write_by_month, write_new, write_report
@@ -121,12 +124,30 @@ def scd3_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataF
     return _read_dim(spark, out + "/dimension", [*DIM_COLUMNS, "previous_segment", "change_date"])
 
 
-SCD1_STEP = BatchStep(apply=lambda current, rows, batch: ch.merge_touched(current, rows, _type1), write=write_new,
-                      read=_read_dim)
+def _reader(schema: StructType) -> Callable[[SparkSession, str], DataFrame]:
+    return lambda spark, path: spark.read.schema(schema).parquet(path)
+
+
+def _new_versions(history: DataFrame, rows: DataFrame) -> DataFrame:
+    return t2.scd2_new_versions(history.select(*HISTORY_COLUMNS), rows, run_date_of, order_by=ORDER)
+
+
+TYPE3_SCHEMA = StructType([*SCHEMAS["customer_dim"].fields, StructField("previous_segment", StringType()),
+                           StructField("change_date", DateType())])
+
+SCD1_STEP = BatchStep(
+    prepare=lambda current, rows: t1.scd1_values_by_batch(current, rows, order_by=ORDER),
+    apply=lambda current, values, batch: t1.scd1_overwrite(current, values),
+    write=write_new, read=_reader(SCHEMAS["customer_dim"]))
 # The next batch reads all of the result, so it is left as it lies: sorting it into months would shuffle every version.
-SCD2_STEP = BatchStep(apply=_type2, write=write_new, read=lambda spark, path: _read_dim(spark, path, HISTORY_COLUMNS))
-SCD3_STEP = BatchStep(apply=lambda current, rows, batch: ch.merge_touched(current, rows, _type3), write=write_new,
-                      read=lambda spark, path: _read_dim(spark, path, [*DIM_COLUMNS, "previous_segment", "change_date"]))
+SCD2_STEP = BatchStep(
+    prepare=_new_versions,
+    apply=lambda current, versions, batch: t2.scd2_append(current, versions, run_date_of(batch)),
+    write=write_new, read=_reader(SCHEMAS["customer_history"]))
+SCD3_STEP = BatchStep(
+    prepare=lambda current, rows: t3.scd3_moves_by_batch(current, rows, order_by=ORDER),
+    apply=lambda current, moves, batch: t3.scd3_move(current, moves, CHANGE_COLUMNS),
+    write=write_new, read=_reader(TYPE3_SCHEMA))
 
 
 def load_all(spark: SparkSession, base_dir: str, kind: str, state_dir: str | None = None,
@@ -157,20 +178,31 @@ def scd3_load_all_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_all(spark, base_dir, 3)
 
 
-BUCKET_STEP = BatchStep(
-    apply=lambda stored, rows, batch: scd2_apply_in_buckets(stored, rows, run_date_of(batch), ORDER), write=write_buckets,
-    read=lambda spark, path: read_buckets(spark, path, SCHEMAS["customer_history"]))
+def _bucket_step(buckets: int) -> BatchStep:
+    return BatchStep(
+        prepare=_new_versions,
+        apply=lambda stored, new, batch: scd2_append_in_buckets(stored, new, run_date_of(batch), buckets),
+        write=lambda df, path: write_buckets(df, path, buckets),
+        read=lambda spark, path: read_buckets(spark, path, SCHEMAS["customer_history"], buckets))
 
 
 def scd2_load_in_buckets(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                          max_batches: int | None = None) -> DataFrame:
-    """Every batch in order as Type 2, on history kept in buckets: stored versions are never shuffled again."""
+    """Every batch in order as Type 2, on history kept in buckets: stored versions are never shuffled again.
+
+    There are as many buckets as the first run had shuffle partitions; later runs on the same state keep to that.
+    """
     out = state_dir or new_folder(spark, "scd2_load_in_buckets")
-    first = f"{out}/initial"
-    if not path_exists(spark, f"{first}/_SUCCESS"):
-        first = write_buckets(in_buckets(read_table(spark, base_dir, "customer_history")), first)
-    return load_batches(spark, BUCKET_STEP.read(spark, first), read_table(spark, base_dir, "customer_changes"), out,
-                        BUCKET_STEP, max_batches=max_batches).select(*HISTORY_COLUMNS)
+    chosen = f"{out}/buckets"
+    if not path_exists(spark, chosen):
+        history = read_table(spark, base_dir, "customer_history")
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        first = write_buckets(in_buckets(history, buckets), new_folder(spark, "scd2_load_in_buckets"), buckets)
+        write_marker(spark, chosen, f"{buckets} {first}")
+    buckets, first = read_marker(spark, chosen).split(" ", 1)
+    step = _bucket_step(int(buckets))
+    return load_batches(spark, step.read(spark, first), read_table(spark, base_dir, "customer_changes"), out, step,
+                        max_batches=max_batches).select(*HISTORY_COLUMNS)
 
 
 def snapshot_changes_by_range(spark: SparkSession, base_dir: str, batch: int = 1) -> DataFrame:

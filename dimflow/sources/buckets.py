@@ -63,16 +63,27 @@ def scd2_apply_in_buckets(stored: DataFrame, rows: DataFrame, run_date, order_by
 
     The rows of a key must differ in ``order_by``.
 
-    Plan: each key of the batch is looked up under every salt, so the stored side is joined where it lies.  Only
-    the new versions and the keys are shuffled.
+    Only the new versions and the keys are shuffled, see :func:`scd2_append_in_buckets`.
     """
-    plain = stored.drop(SALT)
-    new = t2.scd2_apply(plain.limit(0), rows, [key], order_by, run_date=run_date, distinct_order=True)
-    touched = (rows.where(F.col(key).isNotNull()).select(key).distinct()
-               .select(key, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias(SALT), F.lit(True).alias("_touched")))
+    new = t2.scd2_apply(stored.drop(SALT).limit(0), rows, [key], order_by, run_date=run_date, distinct_order=True)
+    return scd2_append_in_buckets(stored, new, run_date, buckets, salts, key)
+
+
+def scd2_append_in_buckets(stored: DataFrame, versions: DataFrame, run_date, buckets: int = 64, salts: int = 8,
+                           key: str = "customer_id") -> DataFrame:
+    """Merge one batch of :func:`dimflow.operators.scd2.scd2_new_versions` into salted history.
+
+    Plan: each key of the batch is looked up under every salt, so the stored side is joined where it lies.  The
+    join hashes the keys of each bucket.  A broadcast would let Spark read the stored side without its buckets, and
+    each task would then write a file into every bucket.
+    """
+    columns = [c for c in stored.columns if c != SALT]
+    touched = (t2.scd2_current(versions).where(F.col(key).isNotNull())
+               .select(key, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias(SALT), F.lit(True).alias("_touched"))
+               .hint("shuffle_hash"))
     closes = F.col("_touched").isNotNull() & F.col("is_current")
     kept = stored.join(touched, [key, SALT], "left").withColumns({
         "is_current": F.when(closes, F.lit(False)).otherwise(F.col("is_current")),
         "end_date": F.when(closes, run_date).otherwise(F.col("end_date"))}).select(*stored.columns)
-    merged = kept.unionByName(in_buckets(new.select(*plain.columns), buckets, salts, key))
+    merged = kept.unionByName(in_buckets(versions.select(*columns), buckets, salts, key))
     return t2.scd2_fill_end_date(merged, run_date)

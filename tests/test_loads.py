@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from dimflow.operators.changes import merge_touched
 from dimflow.operators.scd1 import scd1_apply
-from dimflow.operators.scd3 import scd3_init
+from dimflow.operators.scd3 import scd3_apply, scd3_init
 from dimflow.plans import loads
 from dimflow.plans.batches import applied_batches, load_batches
 from dimflow.session import work_root
+from dimflow.sources.ingest import clean_changes
 from dimflow.sources.storage import read_by_month, write_by_month, write_new
 from dimflow.sources.tables import SCHEMAS, read_table
 from tests import models
@@ -108,6 +109,26 @@ def test_type2_all_batches_match_a_row_at_a_time_model(spark, data_root, scale):
     assert _rows(got) == sorted((tuple(v[c] for c in got.columns) for v in want), key=repr)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_batches_prepared_together_equal_one_merge_after_another(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    if not os.path.isdir(base):
+        pytest.skip(f"{base} is missing")
+    dim, changes = read_table(spark, base, "customer_dim"), clean_changes(read_table(spark, base, "customer_changes"))
+    changes = changes.where("batch_id is not null and batch_id <= 5")
+    want1, want3 = dim, scd3_init(dim)
+    for batch in range(1, 6):
+        rows = changes.where(F.col("batch_id") == batch)
+        want1 = scd1_apply(want1, rows, order_by=loads.ORDER, total_order=True)
+        want1 = spark.createDataFrame(want1.collect(), dim.schema)
+        want3 = spark.createDataFrame(scd3_apply(want3, rows, order_by=loads.ORDER).collect(), loads.TYPE3_SCHEMA)
+    for kind, want in ((1, want1), (3, want3)):
+        initial = dim if kind == 1 else scd3_init(dim)
+        step = {1: loads.SCD1_STEP, 3: loads.SCD3_STEP}[kind]
+        got = load_batches(spark, initial, changes, f"{work_root(spark)}/together-{uuid.uuid4().hex}", step)
+        assert _rows(got.select(*want.columns)) == _rows(want)
+
+
 def test_type2_all_batches_row_count(spark, sf0001):
     history = read_table(spark, sf0001, "customer_history").count()
     changes = read_table(spark, sf0001, "customer_changes")
