@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from dimflow.functions.ordering import last_non_null, order_key
 from dimflow.operators.common import (DEFAULT_KEYS, DEFAULT_ORDER, check_keys, col, conform_columns,
@@ -144,16 +144,41 @@ def merge_touched(table: DataFrame, updates: DataFrame, merge: Callable[[DataFra
     return merged.unionByName(rest, allowMissingColumns=True)
 
 
-def mark_inserts(per_batch: DataFrame, table: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
-                 batch_col: str = "batch_id") -> DataFrame:
-    """``per_batch`` (one row per batch and key) with ``inserts``: true where a key missing in ``table`` first occurs.
+def states_by_batch(dim: DataFrame, effects: DataFrame, merge: Callable[[Column, Column], list[Column]],
+                    keys: Sequence[str] = DEFAULT_KEYS, batch_col: str = "batch_id") -> DataFrame:
+    """Every state that the rows of ``dim`` go through while batches are merged one after another.
 
-    The table's keys are read once for all batches, so no batch has to search the table for its new keys.
+    ``effects`` has one row for each batch and key, and ``merge(row, effect)`` gives the dimension's columns after
+    it; both are structs, and ``row`` is NULL for a key's first row.  A state holds from batch ``since`` (NULL: as
+    stored) up to batch ``until`` (NULL: to the end); :func:`state_after_batch` picks those after one batch.
+
+    The dimension is joined to the batches' keys once.  A key's effects, at most one for each batch, are then
+    applied in order where its row lies.
     """
-    keys = check_keys(table, keys)
-    first = per_batch.groupBy(*[col(k) for k in keys]).agg(F.min(col(batch_col)).alias(batch_col))
-    new = first.join(table.select(*[col(k) for k in keys]), keys, "left_anti").withColumn("inserts", F.lit(True))
-    return per_batch.join(new, [batch_col, *keys], "left").fillna(False, ["inserts"])
+    keys = check_keys(dim, keys)
+    batch_type = effects.schema[batch_col].dataType
+    others = [col(c) for c in effects.columns if c not in keys and c != batch_col]
+    pending = effects.groupBy(*[col(k) for k in keys]).agg(
+        F.sort_array(F.collect_list(F.struct(col(batch_col).alias("since"), F.struct(*others).alias("effect")))).alias("_effects"))
+    stored = dim.select(*[col(k) for k in keys], F.struct(*[col(c) for c in dim.columns]).alias("_row"))
+    first = F.array(F.struct(F.lit(None).cast(batch_type).alias("since"), F.col("_row").alias("row")))
+
+    def apply(states: Column, e: Column) -> Column:
+        row = F.struct(*merge(F.element_at(states, -1)["row"], e["effect"]))
+        return F.concat(states, F.array(F.struct(e["since"].alias("since"), row.alias("row"))))
+
+    states = F.when(F.col("_effects").isNull(), first).otherwise(F.aggregate("_effects", first, apply))
+    spans = stored.join(pending, keys, "full").select(states.alias("_states")).select(F.inline(F.transform(
+        "_states", lambda s, i: F.struct(s["since"].alias("since"), F.get("_states", i + 1)["since"].alias("until"),
+                                         s["row"].alias("row")))))
+    return spans.where(F.col("row").isNotNull()).select("row.*", "since", "until")
+
+
+def state_after_batch(states: DataFrame, batch: int) -> DataFrame:
+    """The dimension as ``batch`` leaves it, from :func:`states_by_batch`: one scan, nothing is joined or shuffled."""
+    since, until = F.col("since"), F.col("until")
+    return states.where((since.isNull() | (since <= F.lit(batch))) & (until.isNull() | (until > F.lit(batch)))).drop(
+        "since", "until")
 
 
 def changed_rows_by_batch(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
@@ -193,4 +218,5 @@ def first_by_key(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, k: int = 20,
 
 
 __all__ = ["collapse_updates", "overlay_updates", "new_records", "distinct_keys", "untouched_records",
-           "changed_records", "changed_rows_by_batch", "mark_inserts", "upsert_stats", "first_by_key", "conform_columns"]
+           "changed_records", "changed_rows_by_batch", "states_by_batch", "state_after_batch",
+           "upsert_stats", "first_by_key", "conform_columns"]

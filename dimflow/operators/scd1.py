@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
-from dimflow.operators.changes import _collapse, _merge_values, mark_inserts
+from dimflow.operators.changes import _collapse, _merge_values, states_by_batch
 from dimflow.operators.common import (DEFAULT_KEYS, DEFAULT_ORDER, check_keys, col, conform_columns,
                                       split_null_keys)
 
@@ -31,23 +31,19 @@ def scd1_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     return merged.unionByName(conform_columns(null_rows, dim, fill_missing=True))
 
 
-def scd1_values_by_batch(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
-                         batch_col: str = "batch_id", order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
-    """What each batch of ``updates`` sets for each key, all batches in one pass, for :func:`scd1_overwrite`.
+def scd1_states(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, batch_col: str = "batch_id",
+                order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """``dim`` as each batch of ``updates`` leaves it, merged like :func:`scd1_apply`, all batches in one pass.
 
-    Rows need a key and a batch, and ``order_by`` must not tie between differing rows.
+    See :func:`dimflow.operators.changes.states_by_batch`.  Rows need a key and a batch, and ``order_by`` must not
+    tie between differing rows.
     """
-    cols = [c for c in dim.columns if c not in keys and c in updates.columns]
-    return mark_inserts(_collapse(updates, [batch_col, *keys], order_by, cols, total_order=True), dim, keys, batch_col)
-
+    keys = check_keys(dim, keys)
+    given = [c for c in dim.columns if c not in keys and c in updates.columns]
 
-def scd1_overwrite(dim: DataFrame, values: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Merge one batch of :func:`scd1_values_by_batch`, as :func:`scd1_apply` would merge its rows.
+    def merge(row: Column, values: Column) -> list[Column]:
+        return [(col(c) if c in keys else F.coalesce(values[c], row[c]) if c in given else row[c]).alias(c)
+                for c in dim.columns]
 
-    When the batch fits a broadcast, the dimension is neither shuffled nor read twice.
-    """
-    keys = check_keys(dim, keys)
-    set_cols = [c for c in values.columns if c in dim.columns]
-    given = values.select(*[col(c) for c in set_cols])
-    added = values.where("inserts").select(*[col(c) for c in set_cols])
-    return _merge_values(dim, given, keys, "left").unionByName(conform_columns(added, dim, fill_missing=True))
+    return states_by_batch(dim, _collapse(updates, [batch_col, *keys], order_by, given, total_order=True), merge, keys,
+                           batch_col)

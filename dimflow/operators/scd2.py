@@ -27,6 +27,7 @@ from dimflow.operators.common import (DEFAULT_KEYS, DEFAULT_ORDER, check_keys, c
 CURRENT = "is_current"
 END = "end_date"
 EFFECTIVE = "effective_date"
+ADDED, CLOSED = "added_in", "closed_in"  # batches
 
 
 def _date(run_date) -> Column:
@@ -235,26 +236,60 @@ def _close_touched(dim: DataFrame, key_set: DataFrame, keys: list[str], end: Col
 def scd2_new_versions(dim: DataFrame, updates: DataFrame, run_date_of: Callable[[Column], Column],
                       keys: Sequence[str] = DEFAULT_KEYS, batch_col: str = "batch_id",
                       order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
-    """The versions that each batch of ``updates`` adds to a history like ``dim``, all batches in one pass.
+    """The versions that each batch of ``updates`` adds to a history like ``dim``, as :func:`scd2_lifetimes` has them.
 
-    Within a batch, the last row of a key is current and its earlier ones are closed on the batch's run date.
-    Rows of a key and batch must differ in ``order_by``.  :func:`scd2_append` then merges one batch at a time.
+    Within a batch, the last row of a key is current, until the next batch that touches the key, and its earlier
+    ones are closed on the batch's run date.  Rows need a key and a batch, and those of a key and batch must
+    differ in ``order_by``.
     """
-    empty = scd2_init(dim).limit(0).withColumn(batch_col, F.lit(None).cast(updates.schema[batch_col].dataType))
-    return scd2_apply(empty, updates, [batch_col, *keys], order_by, run_date=run_date_of(col(batch_col)),
-                      distinct_order=True)
-
-
-def scd2_append(dim: DataFrame, versions: DataFrame, run_date, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Merge one batch of :func:`scd2_new_versions` into the history, as :func:`scd2_apply` would merge its rows.
-
-    Each touched key has one current row in ``versions``, so the batch needs no aggregate.  When those keys fit a
-    broadcast, nothing is shuffled.
+    keys, batch = list(keys), col(batch_col)
+    rows = updates.withColumn("_ok", order_key(updates, order_by))
+    last = rows.groupBy(*[col(k) for k in keys], batch).agg(F.max("_ok").alias("_last"))
+    following = Window.partitionBy(*[col(k) for k in keys]).orderBy(batch)
+    last = last.withColumn("_next", F.lead(batch).over(following))
+    is_last = F.col("_ok") == F.col("_last")
+    return rows.join(last, [*keys, batch_col]).withColumns({
+        CURRENT: is_last, END: F.when(~is_last, run_date_of(batch)), ADDED: batch,
+        CLOSED: F.when(is_last, F.col("_next"))}).select(*[col(c) for c in scd2_init(dim).columns], ADDED, CLOSED)
+
+
+def scd2_stored_versions(dim: DataFrame, first_touch: DataFrame, run_date, keys: Sequence[str] = DEFAULT_KEYS
+                         ) -> DataFrame:
+    """The versions of ``dim``, as :func:`scd2_lifetimes` has them; ``first_touch`` has ``closed_in`` for each key."""
+    dim = scd2_init(dim)
+    closed_in = F.when(col(CURRENT), F.col(CLOSED)).alias(CLOSED)
+    stored = dim.join(first_touch, list(keys), "left").select(
+        *[col(c) for c in dim.columns], F.lit(None).cast(first_touch.schema[CLOSED].dataType).alias(ADDED), closed_in)
+    return scd2_fill_end_date(stored, run_date)
+
+
+def scd2_first_touch(updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, batch_col: str = "batch_id") -> DataFrame:
+    """The first batch with each key, as ``closed_in``: it closes what is current in the stored history."""
+    return updates.groupBy(*[col(k) for k in keys]).agg(F.min(col(batch_col)).alias(CLOSED))
+
+
+def scd2_lifetimes(dim: DataFrame, updates: DataFrame, run_date_of: Callable[[Column], Column], first_batch: int,
+                   keys: Sequence[str] = DEFAULT_KEYS, batch_col: str = "batch_id",
+                   order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """Every version there will be once all batches of ``updates`` are merged, stored ones included.
+
+    ``added_in`` is the batch that brings a version (NULL: stored) and ``closed_in`` the one that closes it (NULL:
+    none).  :func:`scd2_after_batch` picks the history after any one batch, as :func:`scd2_apply` would leave it
+    merging one batch after another.  Closed stored versions without an end get the run date of ``first_batch``.
+
+    The history is joined to the batches' keys once, however many batches there are.
     """
     keys = check_keys(dim, keys)
-    dim, end = scd2_init(dim), _date(run_date)
-    history = _close_touched(dim, scd2_current(versions), keys, end, CURRENT, END)
-    return scd2_fill_end_date(history.unionByName(versions.select(*[col(c) for c in dim.columns])), end)
+    stored = scd2_stored_versions(dim, scd2_first_touch(updates, keys, batch_col), run_date_of(F.lit(first_batch)), keys)
+    return stored.unionByName(scd2_new_versions(dim, updates, run_date_of, keys, batch_col, order_by))
+
+
+def scd2_after_batch(lifetimes: DataFrame, batch: int, run_date_of: Callable[[Column], Column]) -> DataFrame:
+    """The history as ``batch`` leaves it, from :func:`scd2_lifetimes`: one scan, nothing is joined or shuffled."""
+    closed = F.coalesce(F.col(CLOSED) <= F.lit(batch), F.lit(False))
+    return lifetimes.where(F.col(ADDED).isNull() | (F.col(ADDED) <= F.lit(batch))).withColumns({
+        CURRENT: F.when(closed, F.lit(False)).otherwise(col(CURRENT)),
+        END: F.when(closed, run_date_of(F.col(CLOSED))).otherwise(col(END))}).drop(ADDED, CLOSED)
 
 
 def scd2_apply_batches(dim: DataFrame, updates: DataFrame, run_date_of: Callable[[Column], Column],

@@ -19,12 +19,12 @@ change is the start of the final run of equal values.  So:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from dimflow.functions.ordering import last_non_null, order_key
-from dimflow.operators.changes import mark_inserts
+from dimflow.operators.changes import states_by_batch
 from dimflow.operators.common import (DEFAULT_KEYS, DEFAULT_ORDER, check_keys, col, qcol,
                                       split_null_keys)
 
@@ -119,19 +119,25 @@ def _merge_summary(dim: DataFrame, s: DataFrame, keys: list[str], upd_cols: list
     """Apply each key's summary to its stored row; with ``how="full"`` unknown keys are inserted."""
     j = dim.withColumn("_in_dim", F.lit(True)).alias("d").join(s.alias("s"), keys, how)
 
-    in_dim = F.col("d._in_dim").isNotNull()
-    base_t = F.when(in_dim, qcol("d", tracked)).otherwise(F.col("s._first_t"))
-    base_prev = F.when(in_dim, qcol("d", previous_col))
-    base_change = F.when(in_dim, qcol("d", change_col))
-    final = F.col(f"s._last_{upd_cols.index(tracked)}")
-    P = F.col("s._P")
+    return j.select(*_moved(dim.columns, lambda c: qcol("d", c), lambda c: F.col(f"s.{c}"),
+                            F.col("d._in_dim").isNotNull(), keys, upd_cols, tracked, previous_col, change_col))
+
+
+def _moved(columns: list[str], d: Callable[[str], Column], s: Callable[[str], Column], in_dim: Column, keys: list[str],
+           upd_cols: list[str], tracked: str, previous_col: str, change_col: str) -> list[Column]:
+    """The dimension's ``columns`` after a summary ``s`` is applied to the stored row ``d``, if there is one."""
+    base_t = F.when(in_dim, d(tracked)).otherwise(s("_first_t"))
+    base_prev = F.when(in_dim, d(previous_col))
+    base_change = F.when(in_dim, d(change_col))
+    final = s(f"_last_{upd_cols.index(tracked)}")
+    P = s("_P")
     no_rows = final.isNull()
     unchanged = no_rows | (P.isNull() & base_t.eqNullSafe(final))
-    change_at = F.when(P.isNull() | (F.col("s._mi_final") > P), F.col("s._mi_final")).otherwise(F.col("s._after"))
-    new_prev = F.when(P.isNull(), base_t).otherwise(F.col("s._prev_u"))
+    change_at = F.when(P.isNull() | (s("_mi_final") > P), s("_mi_final")).otherwise(s("_after"))
+    new_prev = F.when(P.isNull(), base_t).otherwise(s("_prev_u"))
 
     out = []
-    for c in dim.columns:
+    for c in columns:
         if c in keys:
             out.append(col(c))
         elif c == tracked:
@@ -141,38 +147,28 @@ def _merge_summary(dim: DataFrame, s: DataFrame, keys: list[str], upd_cols: list
         elif c == change_col:
             out.append(F.when(unchanged, base_change).otherwise(change_at["d"]).alias(c))
         elif c in upd_cols:
-            out.append(F.coalesce(F.col(f"s._last_{upd_cols.index(c)}"), qcol("d", c)).alias(c))
+            out.append(F.coalesce(s(f"_last_{upd_cols.index(c)}"), d(c)).alias(c))
         else:
-            out.append(qcol("d", c).alias(c))
-    return j.select(*out)
-
-
-def scd3_moves_by_batch(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
-                        batch_col: str = "batch_id", order_by: Sequence[str] = DEFAULT_ORDER,
-                        tracked: str = "segment", date_col: str = "effective_date") -> DataFrame:
-    """What each batch of ``updates`` does to each key, all batches in one pass, for :func:`scd3_move`.
+            out.append(d(c).alias(c))
+    return out
 
-    Rows need a key and a batch, and ``order_by`` must not tie between differing rows.
-    """
-    given = _given_columns(dim, updates, keys, tracked, f"previous_{tracked}", "change_date")
-    moves = _summarize(updates, [batch_col, *keys], order_by, given, tracked, date_col, total_order=True)
-    return mark_inserts(moves, dim, keys, batch_col)
 
+def scd3_states(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, batch_col: str = "batch_id",
+                order_by: Sequence[str] = DEFAULT_ORDER, tracked: str = "segment",
+                date_col: str = "effective_date") -> DataFrame:
+    """``dim`` as each batch of ``updates`` leaves it, merged like :func:`scd3_apply`, all batches in one pass.
 
-def scd3_move(dim: DataFrame, moves: DataFrame, updated: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS,
-              tracked: str = "segment") -> DataFrame:
-    """Merge one batch of :func:`scd3_moves_by_batch`, as :func:`scd3_apply` would merge its rows.
-
-    ``updated`` names the columns that the batch's rows had.  When the batch fits a broadcast, the dimension is
-    not shuffled.
+    See :func:`dimflow.operators.changes.states_by_batch`.  Rows need a key and a batch, and ``order_by`` must not
+    tie between differing rows.
     """
     keys = check_keys(dim, keys)
     previous_col, change_col = f"previous_{tracked}", "change_date"
     dim = scd3_init(dim, tracked)
-    given = [c for c in dim.columns if c in updated and c not in (*keys, previous_col, change_col)]
-    stored = _merge_summary(dim, moves, keys, given, tracked, previous_col, change_col, "left")
-    added = _merge_summary(dim.limit(0), moves.where("inserts"), keys, given, tracked, previous_col, change_col, "full")
-    return stored.unionByName(added)
+    given = _given_columns(dim, updates, keys, tracked, previous_col, change_col)
+    moves = _summarize(updates, [batch_col, *keys], order_by, given, tracked, date_col, total_order=True)
+    return states_by_batch(dim, moves, lambda row, move: _moved(
+        dim.columns, lambda c: row[c], lambda c: move[c], row.isNotNull(), keys, given, tracked, previous_col, change_col),
+        keys, batch_col)
 
 
 def scd3_apply_batches(dim: DataFrame, batches: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,

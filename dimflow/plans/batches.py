@@ -2,9 +2,10 @@
 
 State lives in one folder:
 
-* ``prepared/<run>/`` and ``quarantine/<run>/`` -- what the pending batches do to each key, from
-  rows with well-formed keys, each ``seq`` once; and the malformed rows.  Both are partitioned by
-  batch and written once per run, so the feed is shuffled once and not once per batch;
+* ``prepared/<run>/`` -- every row that the pending batches will leave behind, marked with the batches
+  between which it holds, from changes with well-formed keys, each ``seq`` once.  It is written once per
+  run, so feed and table are shuffled once and not once per batch;
+* ``quarantine/<run>/`` -- the malformed rows, partitioned by batch;
 * ``batches/<batch>/<attempt>/`` -- each batch's result, always a new folder, so a
   half-written attempt from a crash is never read or overwritten;
 * ``ledger/<commit>-<batch>`` -- a small marker file written last, after the result is complete.
@@ -22,19 +23,24 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from dimflow.session import list_names, read_marker, write_marker
 from dimflow.sources.ingest import split_valid
-from dimflow.sources.storage import write_new
+from dimflow.sources.storage import read_new, write_new
 
 
 @dataclass
 class BatchStep:
-    """How to prepare all pending batches at once, apply one of them, and store and re-read the result."""
-    prepare: Callable[[DataFrame, DataFrame], DataFrame]
-    apply: Callable[[DataFrame, DataFrame, int], DataFrame]
-    write: Callable[[DataFrame, str], str]
-    read: Callable[[SparkSession, str], DataFrame]
+    """How to merge all pending batches (the first one's number given), pick the result of one, and store tables.
+
+    ``schema`` is that of a result.
+    """
+    prepare: Callable[[DataFrame, DataFrame, int], DataFrame]
+    apply: Callable[[DataFrame, int], DataFrame]
+    schema: StructType
+    write: Callable[[DataFrame, str], str] = write_new
+    read: Callable[[SparkSession, str, StructType], DataFrame] = read_new
 
 
 def applied_batches(spark: SparkSession, state_dir: str) -> dict[int, str]:
@@ -61,19 +67,16 @@ def load_batches(spark: SparkSession, initial: DataFrame, changes: DataFrame, st
     missing = [b for b in batches if b not in done]
     todo = [b for b in batches if b >= missing[0]][:max_batches] if missing else []
     before = [b for b in done if not todo or b < todo[0]]
-    current = step.read(spark, done[max(before)]) if before else initial
+    current = step.read(spark, done[max(before)], step.schema) if before else initial
     if not todo:
         return current
     clean, bad = split_valid(changes.where(F.col(batch_col).isin(todo)), key)
     run = uuid.uuid4().hex
     write_new(bad, f"{state_dir}/quarantine/{run}", [batch_col])
-    prepared = step.prepare(current, clean.dropDuplicates([batch_col, seq_col]))
-    write_new(prepared, f"{state_dir}/prepared/{run}", [batch_col])
-    prepared = spark.read.schema(prepared.schema).parquet(f"{state_dir}/prepared/{run}")
+    prepared = step.prepare(current, clean.dropDuplicates([batch_col, seq_col]), todo[0])
+    prepared = step.read(spark, step.write(prepared, f"{state_dir}/prepared/{run}"), prepared.schema)
     commits = len(list_names(spark, f"{state_dir}/ledger"))
     for n, batch in enumerate(todo, commits):
-        rows = prepared.where(F.col(batch_col) == batch).drop(batch_col)
-        path = step.write(step.apply(current, rows, batch), f"{state_dir}/batches/{batch:06d}/{uuid.uuid4().hex}")
+        path = step.write(step.apply(prepared, batch), f"{state_dir}/batches/{batch:06d}/{uuid.uuid4().hex}")
         write_marker(spark, f"{state_dir}/ledger/{n:09d}-{batch:06d}", path)
-        current = step.read(spark, path)
-    return current
+    return step.read(spark, path, step.schema)

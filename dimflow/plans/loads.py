@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -11,7 +9,7 @@ from dimflow.operators import changes as ch, scd1 as t1, scd2 as t2, scd3 as t3
 from dimflow.operators.provenance import load_changes, with_origin, withdraw_batch
 from dimflow.plans.batches import BatchStep, load_batches
 from dimflow.session import new_folder, path_exists, read_marker, write_marker
-from dimflow.sources.buckets import in_buckets, read_buckets, scd2_append_in_buckets, write_buckets
+from dimflow.sources.buckets import in_buckets, read_buckets, scd2_lifetimes_in_buckets, write_buckets
 from dimflow.sources.digests import compare_snapshots, write_with_digests
 from dimflow.sources.ingest import clean_changes, ingest_changes, ingest_purchases, split_valid
 from dimflow.sources.storage import read_by_month, write_by_month, write_new, write_report
@@ -124,30 +122,17 @@ def scd3_load_batch(spark: SparkSession, base_dir: str, batch: int = 1) -> DataF
     return _read_dim(spark, out + "/dimension", [*DIM_COLUMNS, "previous_segment", "change_date"])
 
 
-def _reader(schema: StructType) -> Callable[[SparkSession, str], DataFrame]:
-    return lambda spark, path: spark.read.schema(schema).parquet(path)
-
-
-def _new_versions(history: DataFrame, rows: DataFrame) -> DataFrame:
-    return t2.scd2_new_versions(history.select(*HISTORY_COLUMNS), rows, run_date_of, order_by=ORDER)
-
-
 TYPE3_SCHEMA = StructType([*SCHEMAS["customer_dim"].fields, StructField("previous_segment", StringType()),
                            StructField("change_date", DateType())])
 
-SCD1_STEP = BatchStep(
-    prepare=lambda current, rows: t1.scd1_values_by_batch(current, rows, order_by=ORDER),
-    apply=lambda current, values, batch: t1.scd1_overwrite(current, values),
-    write=write_new, read=_reader(SCHEMAS["customer_dim"]))
-# The next batch reads all of the result, so it is left as it lies: sorting it into months would shuffle every version.
+SCD1_STEP = BatchStep(prepare=lambda current, rows, first: t1.scd1_states(current, rows, order_by=ORDER),
+                      apply=ch.state_after_batch, schema=SCHEMAS["customer_dim"])
+# Results are left as they lie: sorting each into months would shuffle every version once per batch.
 SCD2_STEP = BatchStep(
-    prepare=_new_versions,
-    apply=lambda current, versions, batch: t2.scd2_append(current, versions, run_date_of(batch)),
-    write=write_new, read=_reader(SCHEMAS["customer_history"]))
-SCD3_STEP = BatchStep(
-    prepare=lambda current, rows: t3.scd3_moves_by_batch(current, rows, order_by=ORDER),
-    apply=lambda current, moves, batch: t3.scd3_move(current, moves, CHANGE_COLUMNS),
-    write=write_new, read=_reader(TYPE3_SCHEMA))
+    prepare=lambda current, rows, first: t2.scd2_lifetimes(current, rows, run_date_of, first, order_by=ORDER),
+    apply=lambda versions, batch: t2.scd2_after_batch(versions, batch, run_date_of), schema=SCHEMAS["customer_history"])
+SCD3_STEP = BatchStep(prepare=lambda current, rows, first: t3.scd3_states(current, rows, order_by=ORDER),
+                      apply=ch.state_after_batch, schema=TYPE3_SCHEMA)
 
 
 def load_all(spark: SparkSession, base_dir: str, kind: str, state_dir: str | None = None,
@@ -180,10 +165,10 @@ def scd3_load_all_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _bucket_step(buckets: int) -> BatchStep:
     return BatchStep(
-        prepare=_new_versions,
-        apply=lambda stored, new, batch: scd2_append_in_buckets(stored, new, run_date_of(batch), buckets),
+        prepare=lambda stored, rows, first: scd2_lifetimes_in_buckets(stored, rows, run_date_of, first, ORDER, buckets),
+        apply=SCD2_STEP.apply, schema=SCHEMAS["customer_history"],
         write=lambda df, path: write_buckets(df, path, buckets),
-        read=lambda spark, path: read_buckets(spark, path, SCHEMAS["customer_history"], buckets))
+        read=lambda spark, path, schema: read_buckets(spark, path, schema, buckets))
 
 
 def scd2_load_in_buckets(spark: SparkSession, base_dir: str, state_dir: str | None = None,
@@ -201,7 +186,7 @@ def scd2_load_in_buckets(spark: SparkSession, base_dir: str, state_dir: str | No
         write_marker(spark, chosen, f"{buckets} {first}")
     buckets, first = read_marker(spark, chosen).split(" ", 1)
     step = _bucket_step(int(buckets))
-    return load_batches(spark, step.read(spark, first), read_table(spark, base_dir, "customer_changes"), out, step,
+    return load_batches(spark, step.read(spark, first, step.schema), read_table(spark, base_dir, "customer_changes"), out, step,
                         max_batches=max_batches).select(*HISTORY_COLUMNS)
 
 

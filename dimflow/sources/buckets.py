@@ -7,6 +7,7 @@ bucket alone.  Every reader finds the rows already divided as a join on customer
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -46,9 +47,9 @@ def write_buckets(df: DataFrame, path: str, buckets: int = 64, key: str = "custo
 
 def read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: int = 64,
                  key: str = "customer_id") -> DataFrame:
-    """Rows stored by :func:`write_buckets` with as many ``buckets``; ``schema`` is that without the salt."""
+    """Rows stored by :func:`write_buckets` with as many ``buckets``; ``schema`` may leave out the salt."""
     name = _unused_name()
-    columns = StructType([*schema.fields, StructField(SALT, IntegerType())])
+    columns = StructType([*[f for f in schema.fields if f.name != SALT], StructField(SALT, IntegerType())])
     listed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.fields)
     spark.sql(f"CREATE TABLE {name} ({listed}) USING parquet CLUSTERED BY (`{key}`, {SALT}) INTO {buckets} BUCKETS "
               f"LOCATION '{path}'")
@@ -69,6 +70,10 @@ def scd2_apply_in_buckets(stored: DataFrame, rows: DataFrame, run_date, order_by
     return scd2_append_in_buckets(stored, new, run_date, buckets, salts, key)
 
 
+def _under_every_salt(df: DataFrame, salts: int) -> DataFrame:
+    return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("shuffle_hash")
+
+
 def scd2_append_in_buckets(stored: DataFrame, versions: DataFrame, run_date, buckets: int = 64, salts: int = 8,
                            key: str = "customer_id") -> DataFrame:
     """Merge one batch of :func:`dimflow.operators.scd2.scd2_new_versions` into salted history.
@@ -78,12 +83,24 @@ def scd2_append_in_buckets(stored: DataFrame, versions: DataFrame, run_date, buc
     each task would then write a file into every bucket.
     """
     columns = [c for c in stored.columns if c != SALT]
-    touched = (t2.scd2_current(versions).where(F.col(key).isNotNull())
-               .select(key, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias(SALT), F.lit(True).alias("_touched"))
-               .hint("shuffle_hash"))
+    touched = _under_every_salt(t2.scd2_current(versions).where(F.col(key).isNotNull())
+                                .select(key, F.lit(True).alias("_touched")), salts)
     closes = F.col("_touched").isNotNull() & F.col("is_current")
     kept = stored.join(touched, [key, SALT], "left").withColumns({
         "is_current": F.when(closes, F.lit(False)).otherwise(F.col("is_current")),
         "end_date": F.when(closes, run_date).otherwise(F.col("end_date"))}).select(*stored.columns)
     merged = kept.unionByName(in_buckets(versions.select(*columns), buckets, salts, key))
     return t2.scd2_fill_end_date(merged, run_date)
+
+
+def scd2_lifetimes_in_buckets(stored: DataFrame, rows: DataFrame, run_date_of: Callable[[Column], Column],
+                              first_batch: int, order_by: list[str], buckets: int = 64, salts: int = 8,
+                              key: str = "customer_id") -> DataFrame:
+    """:func:`dimflow.operators.scd2.scd2_lifetimes` for salted history, joined where it lies.
+
+    What it returns is divided into buckets too.  Each pending batch is then a scan, without a join.
+    """
+    first = _under_every_salt(t2.scd2_first_touch(rows, [key]), salts)
+    old = t2.scd2_stored_versions(stored, first, run_date_of(F.lit(first_batch)), [key, SALT])
+    new = t2.scd2_new_versions(stored.drop(SALT), rows, run_date_of, [key], order_by=order_by)
+    return old.unionByName(in_buckets(new, buckets, salts, key))

@@ -34,6 +34,11 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     return path
 
 
+def read_new(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what :func:`write_new` stored."""
+    return spark.read.schema(schema).parquet(path)
+
+
 GRAINS = ("year", "month", "day")
 
 

@@ -187,3 +187,14 @@ def test_schema_mismatch_fails(spark, tmp_path):
         str(bad / "customer_changes.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(bad), "customer_changes")
+
+
+@pytest.mark.parametrize("kind", [2])
+def test_a_prepared_batch_is_merged_without_joins_or_shuffles(spark, sf0001, kind):
+    step = {1: loads.SCD1_STEP, 2: loads.SCD2_STEP, 3: loads.SCD3_STEP}[kind]
+    initial = read_table(spark, sf0001, "customer_history" if kind == 2 else "customer_dim")
+    changes = clean_changes(read_table(spark, sf0001, "customer_changes"))
+    prepared = step.prepare(initial, changes, 1)
+    stored = step.read(spark, step.write(prepared, f"{work_root(spark)}/prepared-{uuid.uuid4().hex}"), prepared.schema)
+    plan = step.apply(stored, 7)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
