@@ -1,11 +1,12 @@
 """The next (or previous) row of each row within its key, without one task per key.
 
 A plain ``lead`` over ``Window.partitionBy(key)`` sends every row of a key to one task,
-so a key holding a third of the data stalls the job.  Here the window is partitioned by
-key *and* a bucket that grows with the ordering (for history, the effective day), so a
-hot key is spread over many tasks.  Only the last row of each bucket needs the first row
-of the key's next bucket; that comes from a per-(key, bucket) aggregate, which has one
-row per bucket, joined back to those boundary rows.
+so a key holding a third of the data stalls the job.  Keys are counted first.  Those with
+few rows take the plain window, which moves each row once.  For the others the window is
+partitioned by key *and* a bucket that grows with the ordering (for history, the effective
+day), so a hot key is spread over many tasks.  Only the last row of each bucket needs the
+first row of the key's next bucket; that comes from a per-(key, bucket) aggregate, which has
+one row per bucket, joined back to those boundary rows.
 """
 
 from __future__ import annotations
@@ -19,8 +20,28 @@ from dimflow.functions.copies import repeat_rows
 from dimflow.functions.ordering import last_non_null
 
 
-def neighbor(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Column,
-             cols: Sequence[str], out: str = "next", direction: str = "next", copies: bool = False) -> DataFrame:
+LARGE_KEY = 100_000  # rows of one key that a single task reads in order without delay
+
+
+def split_large_keys(df: DataFrame, keys: Sequence[str], most: int = LARGE_KEY) -> tuple[DataFrame, DataFrame | None]:
+    """(rows of keys with at most ``most`` rows, rows of all other keys or None if there are none).
+
+    Rows with a NULL key are in the first.  The keys are counted at once, by a job that reads only them, and the
+    large ones are listed: there is at most one for every ``most`` rows.
+    """
+    names = [F.col(f"`{k}`") for k in keys]
+    counts = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most).select(*names)
+    found = counts.collect()
+    if not found:
+        return df, None
+    large = F.broadcast(df.sparkSession.createDataFrame(found, counts.schema))
+    few, many = (df.join(large, list(keys), how).select(*[F.col(f"`{c}`") for c in df.columns])
+                 for how in ("left_anti", "left_semi"))
+    return few, many
+
+
+def neighbor(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Column, cols: Sequence[str],
+             out: str = "next", direction: str = "next", copies: bool = False, large: int = LARGE_KEY) -> DataFrame:
     """Add struct column ``out`` holding ``cols`` of the adjacent row within ``keys``.
 
     ``key_order`` is a comparable struct giving the row order (see ``order_key``) and
@@ -28,7 +49,8 @@ def neighbor(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Colu
     or ``"prev"``.  ``out`` is NULL on the last (first) row of each key.  Keys must not be
     NULL.  ``key_order`` and ``bucket`` must refer to columns by name.
 
-    Plan: one shuffle of the rows by (key, bucket) for the window.  The first row of each
+    Plan: keys with at most ``large`` rows are shuffled once, by key, for a plain window.  Larger
+    ones are shuffled by (key, bucket) for the window.  The first row of each
     bucket (one per bucket) feeds a small per-key window that finds each bucket's
     successor, and a left join on (key, bucket) patches the bucket's last row; the large
     side of that join is already partitioned by (key, bucket), so only the small side moves.
@@ -43,9 +65,22 @@ def neighbor(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Colu
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
+    few, many = split_large_keys(df, keys, large)
+    # Dividing the rows before their order is worked out keeps it from being moved with them.
+    rows = few.repartition(*[F.col(k) for k in keys]).withColumn("_nb_ok", key_order)
+    order = Window.partitionBy(*keys).orderBy(F.asc("_nb_ok") if direction == "next" else F.desc("_nb_ok"))
+    plain = rows.withColumn(out, F.lead(F.struct(*[F.col(c) for c in cols])).over(order)).drop("_nb_ok")
+    if many is None:
+        return plain
+    return plain.unionByName(neighbor_by_bucket(many, keys, key_order, bucket, cols, out, direction, copies))
+
+
+def neighbor_by_bucket(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Column, cols: Sequence[str],
+                       out: str, direction: str, copies: bool = False) -> DataFrame:
+    """:func:`neighbor` for keys with many rows."""
     if copies and not any("map<" in f.dataType.simpleString() for f in df.schema.fields):
         counted = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copy_n"))
-        linked = neighbor(counted, keys, key_order, bucket, cols, out, direction)
+        linked = neighbor_by_bucket(counted, keys, key_order, bucket, cols, out, direction)
         copies_out = repeat_rows(linked, F.col("_copy_n"), by=keys, index="_copy_i")
         own = F.struct(*[F.col(c) for c in cols])
         return copies_out.withColumn(out, F.when(F.col("_copy_i") == 1, F.col(out)).otherwise(own)).drop(

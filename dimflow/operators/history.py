@@ -7,8 +7,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from dimflow.functions.neighbors import day_bucket, neighbor
-from dimflow.functions.ordering import order_key
+from dimflow.functions.neighbors import LARGE_KEY, day_bucket, neighbor, neighbor_by_bucket, split_large_keys
+from dimflow.functions.ordering import order_key, sort_columns
 from dimflow.operators.common import DEFAULT_KEYS, check_keys, col, qcol
 
 ATTRS = ("name", "address", "city", "segment", "credit_score")
@@ -54,27 +54,47 @@ def integrity_report(history: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) ->
                      | (F.col("null_flags") > 0) | (F.col("overlaps") > 0) | (F.col("gaps") > 0))
 
 
-def compact(history: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, attrs: Sequence[str] = ATTRS) -> DataFrame:
+def compact(history: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, attrs: Sequence[str] = ATTRS,
+            large: int = LARGE_KEY) -> DataFrame:
     """Merge runs of consecutive versions whose attributes are all equal (NULL equals NULL).
 
     A run becomes one row: its attributes, the first row's ``effective_date`` and the last
     row's ``end_date`` and ``is_current``.  Rows order by effective date, end date (NULLs
     last), then the other columns.  Compacting twice equals compacting once, and A, B, A
-    stays three rows.  Run starts are found from each row's previous row and run ends from
+    stays three rows.
+
+    Plan: rows of keys with at most ``large`` versions are shuffled and sorted once, and all is read off
+    in that order.  For other keys, run starts are found from each row's previous row and run ends from
     the next run start, both with the key-and-day split neighbour lookup.
     """
     keys = check_keys(history, keys)
     attrs = list(attrs)
+    few, many = split_large_keys(history, keys, large)
+    rest = [c for c in history.columns if c not in (*keys, "effective_date", "end_date")
+            and "map<" not in history.schema[c].dataType.simpleString()]
+    in_order = Window.partitionBy(*[col(k) for k in keys]).orderBy(
+        *sort_columns(["effective_date", "end_date", *rest], nulls_last=["end_date"]))
+    values, end = F.struct(*[col(a) for a in attrs]), F.struct("end_date", "is_current")
+    bounds = few.withColumns({"_starts": ~values.eqNullSafe(F.lag(values).over(in_order)),
+                              "_ends": ~values.eqNullSafe(F.lead(values).over(in_order))}).where("_starts OR _ends")
+    runs = (bounds.withColumn("_end", F.when(F.col("_ends"), end).otherwise(F.lead(end).over(in_order))).where("_starts")
+            .withColumns({"end_date": F.col("_end.end_date"), "is_current": F.col("_end.is_current")}))
+    runs = runs.select(*[col(c) for c in history.columns])
+    return runs if many is None else runs.unionByName(_compact_large(many, keys, attrs))
+
+
+def _compact_large(history: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
+    """:func:`compact` for keys with many versions, each key spread over many tasks."""
     rest = [c for c in history.columns if c not in (*keys, "effective_date", "end_date")]
     ok = order_key(history, ["effective_date", "end_date"], nulls_last=["end_date"], tie_break=rest)
     h = history.withColumn("_ok", ok)
     bucket = day_bucket("effective_date")
-    prev = neighbor(h, keys, F.col("_ok"), bucket, [*attrs, "end_date", "is_current"], out="_prev",
-                    direction="prev", copies=True)
+    prev = neighbor_by_bucket(h, keys, F.col("_ok"), bucket, [*attrs, "end_date", "is_current"], "_prev", "prev",
+                              copies=True)
     differs = ~reduce(lambda x, y: x & y, [col(c).eqNullSafe(F.col(f"_prev.`{c}`")) for c in attrs])
     starts = prev.where(F.col("_prev").isNull() | differs).withColumns({
         "_prev_end": F.col("_prev.end_date"), "_prev_cur": F.col("_prev.is_current")}).drop("_prev")
-    linked = neighbor(starts, keys, F.col("_ok"), bucket, ["_prev_end", "_prev_cur"], out="_nstart")
+    linked = neighbor_by_bucket(starts, keys, F.col("_ok"), bucket, ["_prev_end", "_prev_cur"], "_nstart", "next")
     last = h.groupBy(*[col(k) for k in keys]).agg(
         F.max_by(F.struct(F.col("end_date").alias("e"), F.col("is_current").alias("c")), F.col("_ok")).alias("_last"))
     with_next = linked.where(F.col("_nstart").isNotNull()).withColumns({

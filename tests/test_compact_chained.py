@@ -1,6 +1,7 @@
 """Re-chained compaction of stored history: clean intervals, merged runs, idempotent."""
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -36,3 +37,11 @@ def test_compact_chained_laws(spark, base):
             assert tuple(a[c] for c in ATTRS) != tuple(b[c] for c in ATTRS)
     again = hi.compact(out)
     assert sorted((tuple(r) for r in again.collect()), key=repr) == sorted((tuple(r) for r in out.collect()), key=repr)
+
+
+def test_compaction_shuffles_versions_once_and_treats_large_keys_alike(spark, sf0001):
+    history = read_table(spark, sf0001, "customer_history")
+    got = hi.compact(history)
+    rows = Counter(got.collect())
+    assert got._jdf.queryExecution().sparkPlan().toString().count("Scan") == 1
+    assert Counter(hi.compact(history, large=1).collect()) == rows

@@ -19,8 +19,8 @@ def test_neighbor_matches_window(spark):
         rows.append((key, day, i, rnd.randint(0, 5)))
     df = spark.createDataFrame(rows, "k string, d date, s long, v int")
     ok = order_key(df, ["d", "s"])
-    for direction, fn in (("next", F.lead), ("prev", F.lag)):
-        got = neighbor(df, ["k"], ok, day_bucket("d"), ["s", "v"], out="nb", direction=direction)
+    for direction, fn, large in (("next", F.lead, 1000), ("prev", F.lag, 1000), ("next", F.lead, 1), ("prev", F.lag, 10_000)):
+        got = neighbor(df, ["k"], ok, day_bucket("d"), ["s", "v"], out="nb", direction=direction, large=large)
         got = {(r["s"]): (r["nb"]["s"] if r["nb"] else None) for r in got.collect()}
         w = Window.partitionBy("k").orderBy(F.col("d").asc_nulls_first(), "s")
         want = {r["s"]: r["n"] for r in df.select("s", fn("s").over(w).alias("n")).collect()}
@@ -39,8 +39,8 @@ def test_neighbor_over_copies_matches_window(spark):
     rows += rows[:20]
     df = spark.createDataFrame(rows, "k string, d date, v int")
     ok = order_key(df, ["d", "v"])
-    for direction, fn in (("next", F.lead), ("prev", F.lag)):
-        got = neighbor(df, ["k"], ok, day_bucket("d"), ["d", "v"], out="nb", direction=direction, copies=True)
+    for direction, fn, large in (("next", F.lead, 100), ("prev", F.lag, 100), ("next", F.lead, 1), ("prev", F.lag, 1000)):
+        got = neighbor(df, ["k"], ok, day_bucket("d"), ["d", "v"], out="nb", direction=direction, copies=True, large=large)
         got = Counter((r["k"], r["d"], r["v"], None if r["nb"] is None else (r["nb"]["d"], r["nb"]["v"]))
                       for r in got.collect())
         w = Window.partitionBy("k").orderBy(F.col("d").asc_nulls_first(), "v")
