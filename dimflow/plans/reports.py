@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from dimflow.operators import history as hi, reports as rp, scd2 as t2
 from dimflow.operators.skew import distinct_totals
 from dimflow.plans.loads import scd3_load_all_batches
-from dimflow.session import work_root
+from dimflow.session import new_folder
+from dimflow.sources.storage import read_new, write_new
 from dimflow.sources.tables import read_table
 
 
@@ -81,12 +82,12 @@ def scd2_compact_chained(spark: SparkSession, base_dir: str) -> DataFrame:
 
     For history loaded by closing versions on run dates: each version first ends where the
     next begins, so merged runs end where the next run starts, without gaps or overlaps.
-    The chained history is checkpointed to the shared checkpoint folder before compaction,
+    The chained history is stored in the shared checkpoint folder before compaction,
     which keeps the second step's plan from repeating the first one's.
     """
-    work_root(spark)
-    chained = t2.scd2_chain(_t(spark, base_dir, "customer_history")).checkpoint()
-    return hi.compact(chained)
+    chained = t2.scd2_chain(_t(spark, base_dir, "customer_history"))
+    path = write_new(chained, new_folder(spark, "scd2_compact_chained"))
+    return hi.compact(read_new(spark, path, chained.schema))
 
 
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
