@@ -18,29 +18,37 @@ def purchase_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     Plan: sessions are built within each buyer's day first.  Only a day's first and last session can
     go on in a neighbouring day, so only those, two for each buyer and day, are put together
-    in a window over the buyer.
+    in a window over the buyer.  Either step sorts its rows once and reads everything off in that order.
     """
     rows = (purchases.where(F.col("customer_id").isNotNull() & F.col("purchased_at").isNotNull())
             .select("purchase_id", "customer_id", "purchased_at", "line_count").dropDuplicates(["purchase_id"])
-            .withColumn("day", F.to_date("purchased_at")))
-
-    def sessions(parts: DataFrame, by: Sequence[str], start: str, end: str, purchases: Column, lines: Column) -> DataFrame:
-        order = Window.partitionBy(*by).orderBy(start, end)
-        before = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
-        new = F.coalesce(F.col(start) >= before + F.expr(f"INTERVAL {int(gap_minutes)} MINUTE"), F.lit(True))
-        numbered = parts.withColumn("_new", new.cast("int")).withColumn("_session", F.sum("_new").over(order.rowsBetween(
-            Window.unboundedPreceding, 0)))
-        return numbered.groupBy(*by, "_session").agg(
-            F.min(start).alias("started_at"), F.max(end).alias("ended_at"), purchases.alias("purchases"),
-            lines.alias("lines"))
-
-    daily = sessions(rows.withColumn("until", F.col("purchased_at")), ["customer_id", "day"], "purchased_at", "until",
-                     F.count("*"), F.sum("line_count"))
-    last = F.max("_session").over(Window.partitionBy("customer_id", "day"))
-    daily = daily.withColumn("edge", (F.col("_session") == 1) | (F.col("_session") == last)).drop("_session", "day")
-    edges = sessions(daily.where("edge"), ["customer_id"], "started_at", "ended_at", F.sum("purchases"), F.sum("lines"))
-    columns = ["customer_id", "started_at", "ended_at", "purchases", "lines"]
-    return daily.where("NOT edge").select(columns).unionByName(edges.select(columns))
+            .select("customer_id", F.to_date("purchased_at").alias("day"), "purchase_id",
+                    F.col("purchased_at").alias("started_at"), F.col("purchased_at").alias("ended_at"),
+                    F.lit(1).cast("long").alias("purchases"), F.col("line_count").cast("long").alias("lines")))
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTE")
+
+    def sessions(parts: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+        """``parts`` that do not overlap, put together; ``edge`` marks the first and last session of ``by``."""
+        order = Window.partitionBy(*by).orderBy(*order_by)
+        so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+        before, after = F.lag("ended_at").over(order), F.lead("started_at").over(order)
+        marked = parts.withColumns({
+            "_first": before.isNull(), "_last": after.isNull(),
+            "_starts": F.coalesce(F.col("started_at") >= before + gap, F.lit(True)),
+            "_ends": F.coalesce(after >= F.col("ended_at") + gap, F.lit(True)),
+            "_purchases": F.sum("purchases").over(so_far), "_lines": F.coalesce(F.sum("lines").over(so_far), F.lit(0))})
+        end = F.struct("ended_at", "_purchases", "_lines", "_last")
+        whole = marked.where("_starts OR _ends").withColumn(
+            "_end", F.when(F.col("_ends"), end).otherwise(F.lead(end).over(order))).where("_starts")
+        return whole.select(
+            "customer_id", "started_at", F.col("_end.ended_at").alias("ended_at"),
+            (F.col("_end._purchases") - F.col("_purchases") + F.col("purchases")).alias("purchases"),
+            (F.col("_end._lines") - F.col("_lines") + F.coalesce("lines", F.lit(0))).alias("lines"),
+            (F.col("_first") | F.col("_end._last")).alias("edge"))
+
+    daily = sessions(rows, ["customer_id", "day"], ["started_at", "purchase_id"])
+    edges = sessions(daily.where("edge"), ["customer_id"], ["started_at"])
+    return daily.where("NOT edge").drop("edge").unionByName(edges.drop("edge"))
 
 
 def daily_buyers(purchases: DataFrame) -> DataFrame:

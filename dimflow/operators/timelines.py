@@ -114,7 +114,7 @@ def disagreements(history: DataFrame, changes: DataFrame, attrs: Sequence[str])
     are not compared, and a null differs from every value.  Rows without an effective date are left out.
 
     Plan: both sides become one row per customer and day, and one sweep in order of days carries their
-    values forward.  ``from_date`` and ``to_date`` (null: endless) bound the longest run without a change.
+    values forward and finds where they change next.  Only differing periods become rows.  ``from_date`` and ``to_date`` (null: endless) bound the longest run without a change.
     """
     stored = last_stored(history, attrs).select("*", *[F.lit(None).cast(changes.schema[a].dataType).alias(a) for a in attrs])
     feed = (changes.where(F.col("effective_date").isNotNull()).groupBy(KEY, "effective_date")
@@ -124,13 +124,16 @@ def disagreements(history: DataFrame, changes: DataFrame, attrs: Sequence[str])
     so_far = Window.partitionBy(KEY).orderBy("effective_date").rowsBetween(Window.unboundedPreceding, 0)
     held = days.select(KEY, "effective_date", F.last("stored", ignorenulls=True).over(so_far).alias("stored"),
                        *[F.last(a, ignorenulls=True).over(so_far).alias(a) for a in attrs])
-    pairs = held.select(KEY, "effective_date", F.inline(F.array(*[F.struct(
-        F.lit(a).alias("attribute"), F.col("stored")[a].cast("string").alias("stored_value"),
-        F.col(a).cast("string").alias("feed_value")) for a in attrs])))
-    by_day = Window.partitionBy(KEY, "attribute").orderBy("effective_date")
-    values = F.struct("stored_value", "feed_value")
-    starts = pairs.withColumn("before", F.lag(values).over(by_day)).where(~F.col("before").eqNullSafe(values))
-    spans = starts.withColumn("to_date", F.lead("effective_date").over(by_day))
-    differ = F.col("feed_value").isNotNull() & ~F.col("stored_value").eqNullSafe(F.col("feed_value"))
-    return spans.where(differ).select(KEY, "attribute", F.col("effective_date").alias("from_date"), "to_date",
-                                      "stored_value", "feed_value")
+    by_day = Window.partitionBy(KEY).orderBy("effective_date")
+    pairs = held.select(KEY, "effective_date", *[F.struct(
+        F.col("stored")[a].cast("string").alias("stored_value"), F.col(a).cast("string").alias("feed_value")).alias(a)
+        for a in attrs])
+    changed = pairs.withColumns({f"_from_{a}": F.when(~F.lag(a).over(by_day).eqNullSafe(F.col(a)), F.col("effective_date"))
+                                 for a in attrs})
+    later = by_day.rowsBetween(1, Window.unboundedFollowing)
+    spans = changed.withColumns({f"_to_{a}": F.min(f"_from_{a}").over(later) for a in attrs})
+    periods = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(f"_from_{a}").alias("from_date"),
+                                 F.col(f"_to_{a}").alias("to_date"), F.col(a)["stored_value"].alias("stored_value"),
+                                 F.col(a)["feed_value"].alias("feed_value")) for a in attrs])
+    return spans.select(KEY, F.inline(F.filter(periods, lambda p: p["from_date"].isNotNull() & p["feed_value"].isNotNull()
+                                               & ~p["stored_value"].eqNullSafe(p["feed_value"]))))

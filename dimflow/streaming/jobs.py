@@ -196,8 +196,9 @@ def stream_purchases_as_of(spark: SparkSession, base_dir: str, state_dir: str |
             since = known.groupBy("customer_id").agg(F.min("effective_date").alias("since"))
             past = bought(earlier).join(since, "customer_id").where(F.col("day") >= F.col("since")).drop("since")
             affected, known = affected.unionByName(past), known.unionByName(changed(earlier))
-        buyers = affected.select("customer_id").distinct()
-        versions = segment_versions(history, known).join(buyers, "customer_id", "left_semi")
+        versions = segment_versions(history, known)
+        if earlier is not None:  # a later micro-batch may have few of the buyers
+            versions = versions.join(affected.select("customer_id").distinct(), "customer_id", "left_semi")
         return (affected.join(latest_on_day(affected, versions, SEGMENT_FIELDS), ["customer_id", "day"], "left")
                 .select(*PURCHASE_COLUMNS, F.col("version.segment").alias("segment")))
 

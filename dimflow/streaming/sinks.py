@@ -159,6 +159,8 @@ class ChangedRowsSink(_Ledger):
         if not folders:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.parquet(*folders)
+        if len(folders) == 1:  # a micro-batch has one row for each key
+            return rows.drop("_epoch")
         values = [c for c in rows.columns if c not in (*self.keys, "_epoch")]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_epoch").alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])

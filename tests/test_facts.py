@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from dimflow.operators.activity import purchase_sessions
 from dimflow.plans import facts, skew
 from dimflow.sources.tables import PURCHASE_COLUMNS, read_table
 
@@ -40,3 +41,9 @@ def test_salted_store_keeps_rows_and_spreads_hot_buyers(spark, sf001, n):
     assert stored.groupBy("purchase_id").agg(F.countDistinct("salt").alias("n")).where("n > 1").count() == 0
     shares = [r["count"] for r in stored.distinct().where("customer_id = 'C007'").groupBy("salt").count().collect()]
     assert len(shares) == n and max(shares) <= max(0.15, 1 / n) * sum(shares)
+
+
+def test_sessions_are_read_off_in_order_without_grouping(spark, sf0001):
+    plan = purchase_sessions(read_table(spark, sf0001, "purchases"))._jdf.queryExecution().sparkPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate(" in line]
+    assert grouped and all("=[purchase_id#" in line for line in grouped)

@@ -192,3 +192,8 @@ def test_type2_run_date_stream_matches_slice_by_slice_merges(spark, streamed_bas
         merged = scd2_apply(current, batch, order_by=["effective_date", "seq"], run_date=day)
         current = spark.createDataFrame(merged.collect(), current.schema)
     assert got == sorted((tuple(r) for r in current.collect()), key=repr)
+
+
+def test_a_single_micro_batch_is_read_back_without_grouping(spark, sf0001):
+    got = jobs.stream_purchases_as_of(spark, sf0001)
+    assert "Aggregate" not in got._jdf.queryExecution().sparkPlan().toString()

@@ -5,6 +5,8 @@ import itertools
 import random
 
 from dimflow.operators.timelines import as_known, disagreements, two_timelines
+from dimflow.sources.ingest import clean_changes
+from dimflow.sources.tables import ATTRIBUTES, read_table
 
 ATTRS = ["city", "segment"]
 HISTORY = "customer_id string, city string, segment string, effective_date date, end_date date"
@@ -75,3 +77,10 @@ def test_disagreements_match_a_comparison_of_every_day(spark):
                 want.append((customer, attribute, day(start), day(end) if end < 13 else None, *values))
             start = end
     assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 10
+
+
+def test_disagreements_are_found_before_attributes_become_rows(spark, sf0001):
+    got = disagreements(read_table(spark, sf0001, "customer_history"),
+                        clean_changes(read_table(spark, sf0001, "customer_changes")), ATTRIBUTES)
+    windows = [line for line in got._jdf.queryExecution().sparkPlan().toString().splitlines() if "Window [" in line]
+    assert windows and not any("attribute" in line for line in windows)
