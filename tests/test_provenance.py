@@ -23,3 +23,10 @@ def test_a_withdrawn_batch_can_be_loaded_again(spark, sf0001, batch):
     for b in range(1, 6):
         loaded = withdraw_batch(loaded, b).checkpoint()
     assert rows(loaded) == rows(history)
+
+
+def test_versions_are_put_in_order_once(spark, sf0001):
+    history = with_origin(read_table(spark, sf0001, "customer_history"))
+    loaded = load_changes(history, clean_changes(read_table(spark, sf0001, "customer_changes")))
+    for made in (loaded, withdraw_batch(loaded.checkpoint(), 3)):
+        assert made._jdf.queryExecution().sparkPlan().toString().count("Window [") == 1
