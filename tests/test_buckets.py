@@ -44,3 +44,12 @@ def test_stored_versions_are_not_shuffled(spark, sf0001):
     scan = next(i for i, line in enumerate(lines) if "Bucketed: true" in line)
     join = max(i for i, line in enumerate(lines[:scan]) if "Join" in line)
     assert not any("Exchange" in line for line in lines[join:scan]), plan
+
+
+def test_a_pending_batch_is_stored_without_joins_or_shuffles(spark, sf0001):
+    step, rows = loads._bucket_step(4), read_table(spark, sf0001, "customer_changes").dropDuplicates(["seq"])
+    stored = in_buckets(read_table(spark, sf0001, "customer_history"), 4)
+    prepared = step.prepare(stored, rows.where("customer_id IS NOT NULL"), 1)
+    path = step.write(prepared, f"{work_root(spark)}/buckets-{uuid.uuid4().hex}")
+    plan = step.apply(step.read(spark, path, prepared.schema), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Join" not in plan and "Exchange" not in plan
