@@ -178,17 +178,19 @@ def stream_purchases_as_of(spark: SparkSession, base_dir: str, state_dir: str |
     history = read_table(spark, base_dir, "customer_history")
     purchases = read_stream(spark, base_dir, "purchases", max_bytes)
     changes = read_stream(spark, base_dir, "customer_changes", max_bytes)
-    both = (purchases.select(F.col("purchase_id").alias("id"), F.struct(*PURCHASE_COLUMNS).alias("purchase"))
-            .withColumn("change", F.lit(None).cast(SCHEMAS["customer_changes"]))
-            .unionByName(changes.select(F.col("seq").alias("id"), F.struct(*CHANGE_COLUMNS).alias("change")),
-                         allowMissingColumns=True)
+    # The id of either kind is kept once, beside the other columns.
+    bare = {kind: F.struct(*[c for c in columns if c != own]).alias(kind)
+            for kind, own, columns in (("purchase", "purchase_id", PURCHASE_COLUMNS), ("change", "seq", CHANGE_COLUMNS))}
+    both = (purchases.select(F.col("purchase_id").alias("id"), bare["purchase"])
+            .unionByName(changes.select(F.col("seq").alias("id"), bare["change"]), allowMissingColumns=True)
             .withColumn("is_change", F.col("change").isNotNull()).dropDuplicates(["is_change", "id"]))
 
     def bought(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("is_change")).select("purchase.*").withColumn("day", F.to_date("purchased_at"))
+        return (rows.where(~F.col("is_change")).select(F.col("id").alias("purchase_id"), "purchase.*")
+                .withColumn("day", F.to_date("purchased_at")))
 
     def changed(rows: DataFrame) -> DataFrame:
-        return rows.where("is_change").select("change.*")
+        return rows.where("is_change").select(F.col("id").alias("seq"), "change.*")
 
     def attach(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
         affected, known = bought(rows), changed(rows)

@@ -183,9 +183,10 @@ class CorrectedRowsSink(ChangedRowsSink):
         if epoch_id in done:
             return
         result, rows = self.new_folder("results", epoch_id), self.new_folder("rows", epoch_id)
-        batch.write.mode("errorifexists").parquet(rows)
+        # Every row is kept for the life of the stream, so room matters more than the time to compress it.
+        batch.write.mode("errorifexists").parquet(rows, compression="zstd")
         stored = self.spark.read.schema(batch.schema)
         earlier = stored.parquet(*[written[1] for written in done.values()]) if done else None
         (self.apply(stored.parquet(rows), earlier).withColumn("_epoch", F.lit(int(epoch_id)))
-         .write.mode("errorifexists").parquet(result))
+         .write.mode("errorifexists").parquet(result, compression="zstd"))
         self.commit(epoch_id, result, rows)
