@@ -114,7 +114,8 @@ def disagreements(history: DataFrame, changes: DataFrame, attrs: Sequence[str])
     are not compared, and a null differs from every value.  Rows without an effective date are left out.
 
     Plan: both sides become one row per customer and day, and one sweep in order of days carries their
-    values forward and finds where they change next.  Only differing periods become rows.  ``from_date`` and ``to_date`` (null: endless) bound the longest run without a change.
+    values forward and finds where they change next.  Only differing periods become rows.  ``from_date``
+    and ``to_date`` (null: endless) bound the longest run without a change.
     """
     stored = last_stored(history, attrs).select("*", *[F.lit(None).cast(changes.schema[a].dataType).alias(a) for a in attrs])
     feed = (changes.where(F.col("effective_date").isNotNull()).groupBy(KEY, "effective_date")
