@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from dimflow.functions.neighbors import neighbor
 
+_PURCHASES_PER_TASK = 250_000
 _SKETCH_BITS = 14  # a sketch of at most 16 KB, with a standard error of 0.8 %
 
 
@@ -19,9 +21,13 @@ def purchase_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Plan: sessions are built within each buyer's day first.  Only a day's first and last session can
     go on in a neighbouring day, so only those, two for each buyer and day, are put together
     in a window over the buyer.  Either step sorts its rows once and reads everything off in that order.
+    The purchases are counted first and divided among as many tasks as they need, so that what a task sorts
+    does not grow with the table.
     """
+    tasks = max(1, math.ceil(purchases.count() / _PURCHASES_PER_TASK))
     rows = (purchases.where(F.col("customer_id").isNotNull() & F.col("purchased_at").isNotNull())
-            .select("purchase_id", "customer_id", "purchased_at", "line_count").dropDuplicates(["purchase_id"])
+            .select("purchase_id", "customer_id", "purchased_at", "line_count")
+            .repartition(tasks, "purchase_id").dropDuplicates(["purchase_id"])
             .select("customer_id", F.to_date("purchased_at").alias("day"), "purchase_id",
                     F.col("purchased_at").alias("started_at"), F.col("purchased_at").alias("ended_at"),
                     F.lit(1).cast("long").alias("purchases"), F.col("line_count").cast("long").alias("lines")))
@@ -29,6 +35,7 @@ def purchase_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     def sessions(parts: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
         """``parts`` that do not overlap, put together; ``edge`` marks the first and last session of ``by``."""
+        parts = parts.repartition(tasks, *by)
         order = Window.partitionBy(*by).orderBy(*order_by)
         so_far = order.rowsBetween(Window.unboundedPreceding, 0)
         before, after = F.lag("ended_at").over(order), F.lead("started_at").over(order)

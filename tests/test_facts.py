@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from dimflow.operators import activity
 from dimflow.operators.activity import purchase_sessions
 from dimflow.plans import facts, skew
 from dimflow.sources.tables import PURCHASE_COLUMNS, read_table
@@ -47,3 +48,15 @@ def test_sessions_are_read_off_in_order_without_grouping(spark, sf0001):
     plan = purchase_sessions(read_table(spark, sf0001, "purchases"))._jdf.queryExecution().sparkPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate(" in line]
     assert grouped and all("=[purchase_id#" in line for line in grouped)
+
+
+def test_more_purchases_are_sorted_by_more_tasks(spark, sf0001, monkeypatch):
+    purchases = read_table(spark, sf0001, "purchases")
+    want = sorted(purchase_sessions(purchases).collect())
+    monkeypatch.setattr(activity, "_PURCHASES_PER_TASK", 100)
+    tasks = -(-purchases.count() // 100)
+    sessions = purchase_sessions(purchases)
+    plan = sessions._jdf.queryExecution().sparkPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert tasks > 8 and shuffles and all(f", {tasks})" in line for line in shuffles)
+    assert sorted(sessions.collect()) == want
