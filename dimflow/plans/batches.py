@@ -34,11 +34,13 @@ from dimflow.sources.storage import read_new, write_new
 class BatchStep:
     """How to merge all pending batches (the first one's number given), pick the result of one, and store tables.
 
-    ``schema`` is that of a result.
+    ``schema`` is that of a result.  With ``counts_rows`` every change makes a row of its own, so replays are dropped
+    first.  Otherwise copies of a change must make no difference, and are not looked for.
     """
     prepare: Callable[[DataFrame, DataFrame, int], DataFrame]
     apply: Callable[[DataFrame, int], DataFrame]
     schema: StructType
+    counts_rows: bool = True
     write: Callable[[DataFrame, str], str] = write_new
     read: Callable[[SparkSession, str, StructType], DataFrame] = read_new
 
@@ -73,7 +75,9 @@ def load_batches(spark: SparkSession, initial: DataFrame, changes: DataFrame, st
     clean, bad = split_valid(changes.where(F.col(batch_col).isin(todo)), key)
     run = uuid.uuid4().hex
     write_new(bad, f"{state_dir}/quarantine/{run}", [batch_col])
-    prepared = step.prepare(current, clean.dropDuplicates([batch_col, seq_col]), todo[0])
+    if step.counts_rows:
+        clean = clean.dropDuplicates([batch_col, seq_col])
+    prepared = step.prepare(current, clean, todo[0])
     prepared = step.read(spark, step.write(prepared, f"{state_dir}/prepared/{run}"), prepared.schema)
     commits = len(list_names(spark, f"{state_dir}/ledger"))
     for n, batch in enumerate(todo, commits):

@@ -126,13 +126,13 @@ TYPE3_SCHEMA = StructType([*SCHEMAS["customer_dim"].fields, StructField("previou
                            StructField("change_date", DateType())])
 
 SCD1_STEP = BatchStep(prepare=lambda current, rows, first: t1.scd1_states(current, rows, order_by=ORDER),
-                      apply=ch.state_after_batch, schema=SCHEMAS["customer_dim"])
+                      apply=ch.state_after_batch, schema=SCHEMAS["customer_dim"], counts_rows=False)
 # Results are left as they lie: sorting each into months would shuffle every version once per batch.
 SCD2_STEP = BatchStep(
     prepare=lambda current, rows, first: t2.scd2_lifetimes(current, rows, run_date_of, first, order_by=ORDER),
     apply=lambda versions, batch: t2.scd2_after_batch(versions, batch, run_date_of), schema=SCHEMAS["customer_history"])
 SCD3_STEP = BatchStep(prepare=lambda current, rows, first: t3.scd3_states(current, rows, order_by=ORDER),
-                      apply=ch.state_after_batch, schema=TYPE3_SCHEMA)
+                      apply=ch.state_after_batch, schema=TYPE3_SCHEMA, counts_rows=False)
 
 
 def load_all(spark: SparkSession, base_dir: str, kind: str, state_dir: str | None = None,

@@ -14,6 +14,10 @@ log = logging.getLogger("dimflow")
 
 MONTH_COL = "effective_month"
 
+# Few ids and addresses repeat within a file, so looking them up in a dictionary takes time and saves no room.
+FILE_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary#customer_id": "false",
+                "parquet.enable.dictionary#address": "false"}
+
 
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write Parquet to ``path``, refusing a folder that already exists.
@@ -27,7 +31,7 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
         raise FileExistsError(f"{path} exists; each load writes to a new folder")
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    w = df.write.mode("errorifexists")
+    w = df.write.mode("errorifexists").options(**FILE_OPTIONS)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -1,5 +1,6 @@
 """Batch loads: resume after a stop, refuse existing folders, prune partitions."""
 
+import dataclasses
 import datetime as dt
 import os
 import uuid
@@ -198,3 +199,21 @@ def test_a_prepared_batch_is_merged_without_joins_or_shuffles(spark, sf0001, kin
     stored = step.read(spark, step.write(prepared, f"{work_root(spark)}/prepared-{uuid.uuid4().hex}"), prepared.schema)
     plan = step.apply(stored, 7)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("kind", [1, 3])
+def test_replays_make_no_difference_and_are_not_looked_for(spark, sf0001, kind):
+    step, taken = {1: loads.SCD1_STEP, 3: loads.SCD3_STEP}[kind], []
+
+    def prepare(current, rows, first):
+        taken.append(rows)
+        return step.prepare(current, rows, first)
+
+    dim = read_table(spark, sf0001, "customer_dim")
+    initial = dim if kind == 1 else scd3_init(dim)
+    changes = clean_changes(read_table(spark, sf0001, "customer_changes"))
+    got, want = (load_batches(spark, initial, rows, f"{work_root(spark)}/replays-{uuid.uuid4().hex}",
+                              dataclasses.replace(step, prepare=prepare), max_batches=3)
+                 for rows in (changes.union(changes).checkpoint(), changes.checkpoint()))
+    assert _rows(got) == _rows(want)
+    assert all("Aggregate" not in rows._jdf.queryExecution().sparkPlan().toString() for rows in taken)
