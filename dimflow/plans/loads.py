@@ -205,8 +205,10 @@ def history_batch_withdrawal(spark: SparkSession, base_dir: str, batch: int = 6)
     Writes the full history, the corrected one and a report of how many versions were removed.
     """
     out = new_folder(spark, "history_batch_withdrawal")
-    loaded = load_changes(with_origin(read_table(spark, base_dir, "customer_history")),
-                          clean_changes(read_table(spark, base_dir, "customer_changes")))
+    # Loading reads the changes several times.  Stored once, they are not cleaned anew each time.
+    changes = clean_changes(read_table(spark, base_dir, "customer_changes"))
+    changes = spark.read.schema(changes.schema).parquet(write_new(changes, f"{out}/changes"))
+    loaded = load_changes(with_origin(read_table(spark, base_dir, "customer_history")), changes)
     loaded = spark.read.schema(loaded.schema).parquet(write_new(loaded, f"{out}/loaded"))
     path = write_new(withdraw_batch(loaded, batch), f"{out}/history")
     write_report(spark, f"{out}/report", {"batch": batch, "removed": loaded.where(F.col("batch_id") == batch).count()})

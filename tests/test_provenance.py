@@ -3,6 +3,7 @@
 import pytest
 
 from dimflow.operators.provenance import load_changes, with_origin, withdraw_batch
+from dimflow.plans import loads
 from dimflow.sources.ingest import clean_changes
 from dimflow.sources.tables import HISTORY_COLUMNS, read_table
 
@@ -30,3 +31,11 @@ def test_versions_are_put_in_order_once(spark, sf0001):
     loaded = load_changes(history, clean_changes(read_table(spark, sf0001, "customer_changes")))
     for made in (loaded, withdraw_batch(loaded.checkpoint(), 3)):
         assert made._jdf.queryExecution().sparkPlan().toString().count("Window [") == 1
+
+
+def test_changes_are_cleaned_once_before_they_are_loaded(spark, sf0001, monkeypatch):
+    taken = []
+    monkeypatch.setattr(loads, "load_changes", lambda history, changes: taken.append(changes) or load_changes(history, changes))
+    loads.history_batch_withdrawal(spark, sf0001)
+    plan = taken[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Exchange" not in plan
