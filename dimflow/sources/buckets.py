@@ -14,8 +14,10 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dimflow.operators import scd2 as t2
 from dimflow.session import path_exists
+from dimflow.sources.storage import FILE_OPTIONS
 
 SALT = "salt"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def _salt(columns: list[str], salts: int) -> Column:
@@ -40,7 +42,14 @@ def write_buckets(df: DataFrame, path: str, buckets: int = 64, key: str = "custo
     spark, name = df.sparkSession, _unused_name()
     if path_exists(spark, path):
         raise FileExistsError(f"{path} exists; each load writes to a new folder")
-    df.write.bucketBy(buckets, key, SALT).option("path", path).format("parquet").saveAsTable(name)
+    # A task's rows lie in few buckets.  It keeps a file open for each, and so need not sort what it writes.
+    open_files = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, str(buckets))
+    try:
+        (df.write.options(**FILE_OPTIONS).bucketBy(buckets, key, SALT).option("path", path).format("parquet")
+         .saveAsTable(name))
+    finally:
+        spark.conf.set(OPEN_FILES, open_files)
     spark.sql(f"DROP TABLE {name}")
     return path
 

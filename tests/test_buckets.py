@@ -1,14 +1,16 @@
 """History in buckets: the same merge, with the stored side left where it lies."""
 
+import glob
 import uuid
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from dimflow.operators.scd2 import scd2_apply
 from dimflow.plans import loads
 from dimflow.session import work_root
-from dimflow.sources.buckets import in_buckets, read_buckets, scd2_apply_in_buckets, write_buckets
+from dimflow.sources.buckets import OPEN_FILES, in_buckets, read_buckets, scd2_apply_in_buckets, write_buckets
 from dimflow.sources.tables import SCHEMAS, read_table
 
 SCHEMA = SCHEMAS["customer_history"]
@@ -53,3 +55,15 @@ def test_a_pending_batch_is_stored_without_joins_or_shuffles(spark, sf0001):
     path = step.write(prepared, f"{work_root(spark)}/buckets-{uuid.uuid4().hex}")
     plan = step.apply(step.read(spark, path, prepared.schema), 2)._jdf.queryExecution().executedPlan().toString()
     assert "Scan parquet" in plan and "Join" not in plan and "Exchange" not in plan
+
+
+def test_one_task_writes_several_buckets_without_dictionaries_of_ids(spark, sf0001):
+    setting = spark.conf.get(OPEN_FILES)
+    rows = in_buckets(read_table(spark, sf0001, "customer_history"), 4).coalesce(1)
+    path = write_buckets(rows, f"{work_root(spark)}/buckets-{uuid.uuid4().hex}", 4)
+    assert spark.conf.get(OPEN_FILES) == setting
+    files = glob.glob(path.removeprefix("file:") + "/*.parquet")
+    columns = [pq.ParquetFile(f).metadata.row_group(0).column(0) for f in files]
+    assert len(files) == 4 and {c.compression for c in columns} == {"ZSTD"}
+    assert not any("DICTIONARY" in e for c in columns for e in c.encodings)
+    assert Counter(read_buckets(spark, path, SCHEMA, 4).collect()) == Counter(rows.collect())
