@@ -1,57 +1,48 @@
-"""The version of a key that was valid on a day, found month by month.
+"""The version of a key that was valid on a day.
 
-A plain range join pairs each row with every earlier version of its key.  Here a lookup needs
-only the versions that start in its own month and one carried in from the months before, so no
-task holds more of a key than a month's days.
+A plain range join pairs each row with every earlier version of its key.  Here rows and versions of
+a key are read once in the order of their days, and the latest version so far is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from dimflow.operators.common import col
 from dimflow.operators.reports import dedupe
 
 
-def month_index(d: Column) -> Column:
-    """Months since year 0, so that consecutive months differ by one."""
-    return F.year(d) * 12 + F.month(d) - 1
-
-
 def latest_on_day(days: DataFrame, versions: DataFrame, fields: Sequence[str], key: str = "customer_id",
                   known: str | None = None, out: str = "version") -> DataFrame:
-    """Distinct ``key`` and ``day`` of ``days`` with the key's latest version not after the day.
+    """Rows of ``days`` with the latest version of their ``key`` not after their ``day``.
 
     ``out`` is a struct of ``effective_date`` and ``fields``; versions of one date are ranked by
-    ``fields`` in their order.  It is NULL when there is no such version.  With ``known``, a version
-    counts only for days in the month of that date or later ones (NULL: always), which gives
-    what was known when each month closed.  Rows with a NULL key or date are left out.
-    """
-    starts, month = F.col("_start"), F.col("_month")
-    first_month = month_index(F.col("effective_date"))
-    v = (versions.where(col(key).isNotNull() & F.col("effective_date").isNotNull())
-         .select(col(key), F.col("effective_date").alias("day"), first_month.alias("_start"),
-                 (F.greatest(first_month, month_index(F.col(known))) if known else first_month).alias("_month"),
-                 F.struct("effective_date", *fields).alias(out)))
-    asked = (days.where(col(key).isNotNull() & F.col("day").isNotNull()).select(col(key), "day").distinct()
-             .withColumns({"_month": month_index(F.col("day")), "_asked": F.lit(True)}))
+    ``fields`` in their order.  It is NULL when there is no such version, and for a NULL key or day.
+    With ``known``, ``known_<out>`` is the latest among the versions for which that date lies in the
+    month of the day or before it (NULL: always), which gives what was known when each month closed.
 
-    # The best version from before each asked month, also when it became known only in that month.
-    monthly = v.groupBy(key, "_month").agg(F.max(out).alias("_any"),
-                                           F.max(F.when(starts < month, F.col(out))).alias("_late"))
-    by_month = Window.partitionBy(key).orderBy("_month")
-    carried = (monthly.unionByName(asked.select(key, "_month", "_asked").distinct(), allowMissingColumns=True)
-               .withColumn(out, F.greatest(F.max("_any").over(by_month.rangeBetween(Window.unboundedPreceding, -1)),
-                                           F.max("_late").over(by_month.rangeBetween(0, 0))))
-               .where("_asked").select(key, "_month", out))
-
-    in_month = v.where(starts == month).groupBy(key, "_month", "day").agg(F.max(out).alias(out))
-    by_day = Window.partitionBy(key, "_month").orderBy(F.col("day").asc_nulls_first()).rangeBetween(
+    One task reads all rows of a key, so ``days`` should have few for each key and day.  Versions are
+    reduced to one or two a day before they get there.
+    """
+    starts = F.col("effective_date")
+    dated = (versions.where(col(key).isNotNull() & starts.isNotNull())
+             .withColumns({out: F.struct("effective_date", *fields), "day": starts, "_known": F.lit(True)}))
+    if known:
+        # A version that became known in a later month is listed again on the first day of that month.
+        since = F.greatest(starts, F.trunc(known, "month"))
+        dated = (dated.withColumn("day", F.explode(F.array_distinct(F.array(starts, since))))
+                 .withColumn("_known", F.col("day") >= since))
+    daily = dated.groupBy(key, "day", "_known").agg(F.max(out).alias(out))
+
+    so_far = Window.partitionBy(key).orderBy(F.col("day").asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (asked.unionByName(carried, allowMissingColumns=True).unionByName(in_month, allowMissingColumns=True)
-            .withColumn(out, F.max(out).over(by_day)).where("_asked").select(key, "day", out))
+    latest = {out: F.max(out).over(so_far)}
+    if known:
+        latest[f"known_{out}"] = F.max(F.when(F.col("_known"), F.col(out))).over(so_far)
+    return (days.withColumn("_asked", F.lit(True)).unionByName(daily, allowMissingColumns=True)
+            .withColumns(latest).where("_asked").select(*days.columns, *latest))
 
 
 def segment_versions(history: DataFrame, changes: DataFrame) -> DataFrame:

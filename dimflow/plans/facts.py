@@ -32,23 +32,22 @@ def closed_month_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     purchases = read_table(spark, base_dir, "purchases").withColumns({
         "day": F.to_date("purchased_at"), "currency": norm_text(F.col("currency")),
         "in_time": F.col("ingested_at") < F.add_months(month, 1).cast("timestamp_ntz")})
-    daily = distinct_totals(purchases, ["customer_id", "day", "currency", "in_time"], "purchase_id", "amount_cents",
-                            count_name="purchases", sum_name="cents")
-    versions = _segments(spark, base_dir)
-
-    def view(rows: DataFrame, name: str, known: str | None) -> DataFrame:
-        segments = latest_on_day(rows, versions, SEGMENT_FIELDS, known=known)
-        return rows.join(segments, ["customer_id", "day"], "left").select(
-            F.trunc("day", "month").alias("month"), norm_text(F.col("version.segment")).alias("segment"), "currency",
-            F.col("purchases").alias(f"{name}_purchases"), F.col("cents").alias(f"{name}_cents"))
-
-    both = view(daily.where("in_time"), "reported", "loaded_at").unionByName(view(daily, "final", None),
-                                                                             allowMissingColumns=True)
-    return both.groupBy("month", "segment", "currency").agg(
-        F.coalesce(F.sum("reported_purchases"), F.lit(0)).cast("long").alias("reported_purchases"),
-        F.sum("reported_cents").cast("long").alias("reported_cents"),
-        F.coalesce(F.sum("final_purchases"), F.lit(0)).cast("long").alias("final_purchases"),
-        F.sum("final_cents").cast("long").alias("final_cents"))
+    # A buyer's purchases of a day are brought together once, for leaving out copies and for the sums.
+    daily = distinct_totals(purchases.repartition("customer_id", "day"), ["customer_id", "day", "currency", "in_time"],
+                            "purchase_id", "amount_cents", count_name="purchases", sum_name="cents")
+    dated = latest_on_day(daily, _segments(spark, base_dir), SEGMENT_FIELDS, known="loaded_at")
+    totals = (dated.groupBy(F.trunc("day", "month").alias("month"), "currency", "in_time",
+                            F.col("known_version.segment").alias("reported"), F.col("version.segment").alias("final"))
+              .agg(F.sum("purchases").alias("purchases"), F.sum("cents").alias("cents")))
+
+    now = F.col("now")
+    views = (totals.withColumn("now", F.explode(F.array(F.lit(False), F.lit(True)))).where("now OR in_time")
+             .withColumn("segment", norm_text(F.when(now, F.col("final")).otherwise(F.col("reported")))))
+    return views.groupBy("month", "segment", "currency").agg(
+        F.coalesce(F.sum(F.when(~now, F.col("purchases"))), F.lit(0)).cast("long").alias("reported_purchases"),
+        F.sum(F.when(~now, F.col("cents"))).cast("long").alias("reported_cents"),
+        F.coalesce(F.sum(F.when(now, F.col("purchases"))), F.lit(0)).cast("long").alias("final_purchases"),
+        F.sum(F.when(now, F.col("cents"))).cast("long").alias("final_cents"))
 
 
 def segment_move_effect(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
@@ -123,7 +122,7 @@ def purchase_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
     purchases = dedupe(read_table(spark, base_dir, "purchases"), "purchase_id").withColumn(
         "day", F.to_date("purchased_at"))
-    days = read_table(spark, base_dir, "purchases").select("customer_id", F.to_date("purchased_at").alias("day"))
+    days = read_table(spark, base_dir, "purchases").select("customer_id", F.to_date("purchased_at").alias("day")).distinct()
     seen = Observation()
     facts = (purchases.join(latest_on_day(days, versions, ["customer_key"]), ["customer_id", "day"], "left")
              .select(*PURCHASE_COLUMNS,

@@ -201,7 +201,8 @@ def stream_purchases_as_of(spark: SparkSession, base_dir: str, state_dir: str |
         versions = segment_versions(history, known)
         if earlier is not None:  # a later micro-batch may have few of the buyers
             versions = versions.join(affected.select("customer_id").distinct(), "customer_id", "left_semi")
-        return (affected.join(latest_on_day(affected, versions, SEGMENT_FIELDS), ["customer_id", "day"], "left")
+        days = affected.select("customer_id", "day").distinct()
+        return (affected.join(latest_on_day(days, versions, SEGMENT_FIELDS), ["customer_id", "day"], "left")
                 .select(*PURCHASE_COLUMNS, F.col("version.segment").alias("segment")))
 
     root = state_dir or new_folder(spark, "stream_purchases_as_of")
