mixed_type_load: shuffle each customer's changes once by key

Symptom: mixed_type_load shuffled 537 MB for 23 MB of tables, and 3,110 CPU seconds a GB went into it.
Evidence: the versions were worked out twice, once only to count the rows of each key, and the rows were moved by key and day, by key and again by key although no key had many rows; the segment took three more passes over the changes.
Fix: changes are counted per key once, up front. Keys with up to 100,000 changes are shuffled by key and read in order, for the versions and for the previous segment alike; larger keys are still divided by day.
Effect: at 1 GB of input CPU 954 -> 523 s, shuffle 5.63 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.70 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 403 -> 411 MB; at 6 GB of input CPU 3996 -> 1811 s, shuffle 36.23 -> 8.41 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 8.56 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 570 -> 487 MB; with hot keys, at 1 GB of input CPU 785 -> 464 s, shuffle 5.62 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.70 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 403 -> 411 MB.

@@ -23,25 +23,36 @@ from dimflow.functions.ordering import last_non_null
 LARGE_KEY = 100_000  # rows of one key that a single task reads in order without delay
 
 
-def split_large_keys(df: DataFrame, keys: Sequence[str], most: int = LARGE_KEY) -> tuple[DataFrame, DataFrame | None]:
-    """(rows of keys with at most ``most`` rows, rows of all other keys or None if there are none).
+def large_keys(df: DataFrame, keys: Sequence[str], most: int = LARGE_KEY) -> DataFrame | None:
+    """The keys with more than ``most`` rows, or None if there are none.
 
-    Rows with a NULL key are in the first.  The keys are counted at once, by a job that reads only them, and the
-    large ones are listed: there is at most one for every ``most`` rows.
+    The keys are counted at once, by a job that reads only them, and the large ones are listed: there is at most
+    one for every ``most`` rows.
     """
     names = [F.col(f"`{k}`") for k in keys]
     counts = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most).select(*names)
     found = counts.collect()
-    if not found:
-        return df, None
-    large = F.broadcast(df.sparkSession.createDataFrame(found, counts.schema))
-    few, many = (df.join(large, list(keys), how).select(*[F.col(f"`{c}`") for c in df.columns])
+    return F.broadcast(df.sparkSession.createDataFrame(found, counts.schema)) if found else None
+
+
+def split_by_keys(df: DataFrame, keys: Sequence[str], listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key is not in ``listed``, rows whose key is).  Rows with a NULL key are in the first."""
+    rest, own = (df.join(listed, list(keys), how).select(*[F.col(f"`{c}`") for c in df.columns])
                  for how in ("left_anti", "left_semi"))
-    return few, many
+    return rest, own
+
+
+def split_large_keys(df: DataFrame, keys: Sequence[str], most: int = LARGE_KEY) -> tuple[DataFrame, DataFrame | None]:
+    """(rows of keys with at most ``most`` rows, rows of all other keys or None if there are none).
+
+    Rows with a NULL key are in the first.  The keys are counted at once, see :func:`large_keys`.
+    """
+    large = large_keys(df, keys, most)
+    return (df, None) if large is None else split_by_keys(df, keys, large)
 
 
 def neighbor(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Column, cols: Sequence[str],
-             out: str = "next", direction: str = "next", copies: bool = False, large: int = LARGE_KEY) -> DataFrame:
+             out: str = "next", direction: str = "next", copies: bool = False, large: int | None = LARGE_KEY) -> DataFrame:
     """Add struct column ``out`` holding ``cols`` of the adjacent row within ``keys``.
 
     ``key_order`` is a comparable struct giving the row order (see ``order_key``) and
@@ -62,12 +73,18 @@ def neighbor(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Colu
     others a copy of themselves, which is what ordering them one after another gives.
     This costs one more shuffle, of the distinct rows.  Tables with map columns cannot be
     grouped and take the plain path.
+
+    With ``large=None`` no key may have many rows.  Nothing is counted then, and rows that are already
+    divided by ``keys`` stay where they are.
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
-    few, many = split_large_keys(df, keys, large)
-    # Dividing the rows before their order is worked out keeps it from being moved with them.
-    rows = few.repartition(*[F.col(k) for k in keys]).withColumn("_nb_ok", key_order)
+    many = None
+    if large is not None:
+        df, many = split_large_keys(df, keys, large)
+        # Dividing the rows before their order is worked out keeps it from being moved with them.
+        df = df.repartition(*[F.col(k) for k in keys])
+    rows = df.withColumn("_nb_ok", key_order)
     order = Window.partitionBy(*keys).orderBy(F.asc("_nb_ok") if direction == "next" else F.desc("_nb_ok"))
     plain = rows.withColumn(out, F.lead(F.struct(*[F.col(c) for c in cols])).over(order)).drop("_nb_ok")
     if many is None:
@@ -112,12 +129,18 @@ def day_bucket(name: str) -> Column:
 
 
 def held_before(df: DataFrame, keys: Sequence[str], key_order: Column, bucket: Column, cols: Sequence[str],
-                out: str = "held") -> DataFrame:
+                out: str = "held", few_rows: bool = False) -> DataFrame:
     """Add struct column ``out``: the last set value of each of ``cols`` among the key's earlier rows.
 
     ``key_order`` must be total; it and ``bucket`` are as in :func:`neighbor`, and the work is split the
-    same way: a window within each (key, bucket), and one over a summary row per bucket.
+    same way: a window within each (key, bucket), and one over a summary row per bucket.  If every key has
+    ``few_rows``, each row is shuffled once instead, by key, for one plain window.
     """
+    if few_rows:
+        earlier = Window.partitionBy(*keys).orderBy("_hb_ok").rowsBetween(Window.unboundedPreceding, -1)
+        held = F.struct(*[F.last(c, ignorenulls=True).over(earlier).alias(c) for c in cols])
+        rows = df.repartition(*[F.col(k) for k in keys]).withColumn("_hb_ok", key_order)
+        return rows.withColumn(out, held).drop("_hb_ok")
     base = df.withColumn("_hb_ok", key_order).withColumn("_hb_bk", bucket)
     in_bucket = Window.partitionBy(*keys, "_hb_bk").orderBy("_hb_ok").rowsBetween(Window.unboundedPreceding, -1)
     buckets = Window.partitionBy(*keys).orderBy("_hb_bk").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,13 +15,16 @@ change is the start of the final run of equal values.  So:
 * the change position -- the first row after ``P`` holding ``final``.  It is the first
   such row overall unless values interleave (A, B, A); only keys where they do are
   looked up again, with a join on (key, value).
+
+A caller that knows that no key has many rows can have each key's rows read in order instead,
+which shuffles them only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from dimflow.functions.ordering import last_non_null, order_key
 from dimflow.operators.changes import states_by_batch
@@ -44,7 +47,7 @@ def scd3_init(dim: DataFrame, tracked: str = "segment", previous_col: str | None
 def scd3_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
                order_by: Sequence[str] = DEFAULT_ORDER, tracked: str = "segment",
                date_col: str = "effective_date", previous_col: str | None = None,
-               change_col: str = "change_date", total_order: bool = False) -> DataFrame:
+               change_col: str = "change_date", total_order: bool = False, few_rows: bool = False) -> DataFrame:
     """Type 3 merge of ``updates`` into ``dim`` on column ``tracked``.
 
     Rows apply one at a time per key in ``order_by`` order.  A set tracked value that
@@ -55,14 +58,16 @@ def scd3_apply(dim: DataFrame, updates: DataFrame, keys: Sequence[str] = DEFAULT
     the dimension's columns then the two added ones.  Passing ``order_by`` that starts
     with a batch number applies several batches in one pass (only the latest previous
     value survives).  ``total_order`` is as in
-    :func:`dimflow.operators.changes.collapse_updates`.
+    :func:`dimflow.operators.changes.collapse_updates`.  ``few_rows`` says that one task can read all
+    rows of any key in ``updates``.
     """
     keys = check_keys(dim, keys)
     previous_col = previous_col or f"previous_{tracked}"
     dim = scd3_init(dim, tracked, previous_col, change_col)
     upd_cols = _given_columns(dim, updates, keys, tracked, previous_col, change_col)
     valid, null_rows = split_null_keys(updates, keys)
-    s = _summarize(valid, keys, order_by, upd_cols, tracked, date_col, total_order)
+    summarize = _summarize_in_order if few_rows else _summarize
+    s = summarize(valid, keys, order_by, upd_cols, tracked, date_col, total_order)
     merged = _merge_summary(dim, s, keys, upd_cols, tracked, previous_col, change_col, "full")
     inserts = null_rows.select(*[col(c) if c in null_rows.columns and c not in (previous_col, change_col)
                                  else F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim.columns])
@@ -78,15 +83,18 @@ def _given_columns(dim: DataFrame, updates: DataFrame, keys: Sequence[str], trac
     return given
 
 
+def _ordered(valid: DataFrame, order_by: Sequence[str], upd_cols: list[str], date_col: str, total_order: bool) -> DataFrame:
+    """Add the order value ``_ok``, which carries the change date as its last field, so min/max also yield it."""
+    order = order_key(valid, order_by, tie_break=() if total_order else upd_cols)
+    return valid.withColumn("_ok", F.struct(order.alias("o"), col(date_col).alias("d")))
+
+
 def _summarize(valid: DataFrame, keys: list[str], order_by: Sequence[str], upd_cols: list[str], tracked: str,
                date_col: str, total_order: bool) -> DataFrame:
     """One row per key: last values, and where its tracked value last changed (see the module's text)."""
     kcols = [col(k) for k in keys]
-    t = col(tracked)
-    # Order value carrying the change date as its last field, so min/max also yield it.
-    u = valid.withColumn("_ok", F.struct(order_key(valid, order_by, tie_break=() if total_order else upd_cols).alias("o"),
-                                         col(date_col).alias("d")))
-    ok = F.col("_ok")
+    t, ok = col(tracked), F.col("_ok")
+    u = _ordered(valid, order_by, upd_cols, date_col, total_order)
 
     per_key = u.groupBy(*kcols).agg(
         *[last_non_null(c, ok).alias(f"_last_{i}") for i, c in enumerate(upd_cols)],
@@ -114,6 +122,24 @@ def _summarize(valid: DataFrame, keys: list[str], order_by: Sequence[str], upd_c
     return per_key.join(summary, keys, "left").join(after, keys, "left")
 
 
+def _summarize_in_order(valid: DataFrame, keys: list[str], order_by: Sequence[str], upd_cols: list[str], tracked: str,
+                        date_col: str, total_order: bool) -> DataFrame:
+    """:func:`_summarize` for keys with few rows: each key's rows are shuffled once and read in their order."""
+    kcols = [col(k) for k in keys]
+    t, ok = col(tracked), F.col("_ok")
+    rows = _ordered(valid.repartition(*kcols), order_by, upd_cols, date_col, total_order)
+    earlier = Window.partitionBy(*kcols).orderBy(ok).rowsBetween(Window.unboundedPreceding, -1)
+    set_before = F.last(F.when(t.isNotNull(), F.struct(t.alias("t"), ok.alias("ok"))), ignorenulls=True).over(earlier)
+    starts_run = t.isNotNull() & ~t.eqNullSafe(F.col("_before.t"))
+    per_key = rows.withColumn("_before", set_before).groupBy(*kcols).agg(
+        *[last_non_null(c, ok).alias(f"_last_{i}") for i, c in enumerate(upd_cols)],
+        F.min_by(t, ok).alias("_first_t"),
+        F.max_by("_before", F.when(starts_run, ok)).alias("_other"),
+        F.max(F.when(starts_run, ok)).alias("_mi_final"))
+    # The final run starts after P, so there is nothing to look up again.
+    return per_key.withColumns({"_P": F.col("_other.ok"), "_prev_u": F.col("_other.t"), "_after": F.col("_mi_final")})
+
+
 def _merge_summary(dim: DataFrame, s: DataFrame, keys: list[str], upd_cols: list[str], tracked: str,
                    previous_col: str, change_col: str, how: str) -> DataFrame:
     """Apply each key's summary to its stored row; with ``how="full"`` unknown keys are inserted."""
