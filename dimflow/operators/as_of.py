@@ -6,16 +6,20 @@ a key are read once in the order of their days, and the latest version so far is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from dimflow.operators.common import col
 from dimflow.operators.reports import dedupe
 
+_ROWS_PER_PART = 10_000  # far more than a key has versions, as each part gets them all
+
 
 def latest_on_day(days: DataFrame, versions: DataFrame, fields: Sequence[str], key: str = "customer_id",
-                  known: str | None = None, out: str = "version") -> DataFrame:
+                  known: str | None = None, out: str = "version", busy: Mapping[str, int] | None = None,
+                  row_id: str | None = None) -> DataFrame:
     """Rows of ``days`` with the latest version of their ``key`` not after their ``day``.
 
     ``out`` is a struct of ``effective_date`` and ``fields``; versions of one date are ranked by
@@ -24,7 +28,8 @@ def latest_on_day(days: DataFrame, versions: DataFrame, fields: Sequence[str], k
     month of the day or before it (NULL: always), which gives what was known when each month closed.
 
     One task reads all rows of a key, so ``days`` should have few for each key and day.  Versions are
-    reduced to one or two a day before they get there.
+    reduced to one or two a day before they get there.  ``days`` may have any number of rows if ``busy`` gives
+    the number for each key that has many: such a key's rows are divided by ``row_id`` among several tasks.
     """
     starts = F.col("effective_date")
     dated = (versions.where(col(key).isNotNull() & starts.isNotNull())
@@ -36,13 +41,29 @@ def latest_on_day(days: DataFrame, versions: DataFrame, fields: Sequence[str], k
                  .withColumn("_known", F.col("day") >= since))
     daily = dated.groupBy(key, "day", "_known").agg(F.max(out).alias(out))
 
-    so_far = Window.partitionBy(key).orderBy(F.col("day").asc_nulls_first()).rangeBetween(
+    columns, by = days.columns, [key]
+    if busy is not None:
+        days, daily = _divide(days, daily, key, busy, row_id)
+        by = [key, "_part"]
+
+    so_far = Window.partitionBy(*by).orderBy(F.col("day").asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     latest = {out: F.max(out).over(so_far)}
     if known:
         latest[f"known_{out}"] = F.max(F.when(F.col("_known"), F.col(out))).over(so_far)
     return (days.withColumn("_asked", F.lit(True)).unionByName(daily, allowMissingColumns=True)
-            .withColumns(latest).where("_asked").select(*days.columns, *latest))
+            .withColumns(latest).where("_asked").select(*columns, *latest))
+
+
+def _divide(days: DataFrame, daily: DataFrame, key: str, busy: Mapping[str, int], row_id: str) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``_part``: rows of a busy key are dealt to several parts, and each part gets all its versions."""
+    many = [(k, math.ceil(n / _ROWS_PER_PART)) for k, n in busy.items() if n > _ROWS_PER_PART]
+    listed = F.broadcast(days.sparkSession.createDataFrame(many, f"`{key}` string, _parts int"))
+    dealt, parts = F.hash(row_id), F.coalesce("_parts", F.lit(1))
+    # Rows without a key have no versions, so they can go anywhere.
+    part = F.when(col(key).isNull(), dealt).otherwise(F.pmod(dealt, parts))
+    return (days.join(listed, key, "left").withColumn("_part", part).drop("_parts"),
+            daily.join(listed, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts"))
 
 
 def segment_versions(history: DataFrame, changes: DataFrame) -> DataFrame:

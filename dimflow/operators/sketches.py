@@ -5,12 +5,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from dimflow.operators.common import col, in_sample
 from dimflow.session import work_root
 
 
+def frequent_items(value: Column, min_share: float = 0.01, max_error: float = 0.001) -> Column:
+    """Aggregate: values holding about ``min_share`` of rows or more, as structs of ``item`` and ``count``.
+
+    A ``count`` is never below the true one and exceeds it by at most ``max_error`` of all rows.  The sketch behind it
+    has a fixed size.  Rarer values and NULL may be listed too.
+    """
+    tracked = math.ceil(8 / max_error)  # the sketch's error is 3.5 / tracked of the rows, rounded up to a power of two
+    return F.call_function("approx_top_k", value.cast("string"), F.lit(math.ceil(2 / min_share)), F.lit(tracked))
+
+
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, max_error: float = 0.001) -> DataFrame:
     """Keys holding about ``min_share`` of rows or more, with upper-bound counts, in one pass.
 
@@ -19,9 +29,7 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, max_error: f
     share ``>= min_share`` is reported and none below ``min_share - max_error``.
     Output: key, count, share.  NULL keys are counted in the total but never reported.
     """
-    tracked = math.ceil(8 / max_error)  # the sketch's error is 3.5 / tracked of the rows, rounded up to a power of two
-    top = F.expr(f"approx_top_k(cast(`{key}` as string), {math.ceil(2 / min_share)}, {tracked})")
-    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("rows"))
+    found = df.agg(frequent_items(col(key), min_share, max_error).alias("top"), F.count(F.lit(1)).alias("rows"))
     return (found.select("rows", F.explode("top").alias("t")).where(
         F.col("t.item").isNotNull() & (F.col("t.count") >= F.lit(min_share) * F.col("rows")))
         .select(F.col("t.item").alias(key), F.col("t.count").alias("count"),

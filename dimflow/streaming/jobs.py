@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from dimflow.operators import scd1 as t1, scd2 as t2, scd3 as t3
 from dimflow.operators.as_of import SEGMENT_FIELDS, latest_on_day, segment_versions
+from dimflow.operators.sketches import frequent_items
 from dimflow.session import new_folder
 from dimflow.sources.ingest import key_problem
 from dimflow.sources.storage import read_by_month, write_by_month
@@ -192,21 +193,25 @@ def stream_purchases_as_of(spark: SparkSession, base_dir: str, state_dir: str |
     def changed(rows: DataFrame) -> DataFrame:
         return rows.where("is_change").select(F.col("id").alias("seq"), "change.*")
 
-    def attach(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    def attach(rows: DataFrame, earlier: DataFrame | None, buyers: list) -> DataFrame:
         affected, known = bought(rows), changed(rows)
         if earlier is not None:
             since = known.groupBy("customer_id").agg(F.min("effective_date").alias("since"))
             past = bought(earlier).join(since, "customer_id").where(F.col("day") >= F.col("since")).drop("since")
             affected, known = affected.unionByName(past), known.unionByName(changed(earlier))
         versions = segment_versions(history, known)
-        if earlier is not None:  # a later micro-batch may have few of the buyers
+        if earlier is None:  # the busiest buyers are known, so purchases need not be reduced to days first
+            busy = {b["item"]: b["count"] for b in buyers if b["item"] is not None}
+            dated = latest_on_day(affected, versions, SEGMENT_FIELDS, busy=busy, row_id="purchase_id")
+        else:  # a later micro-batch may have few of the buyers
             versions = versions.join(affected.select("customer_id").distinct(), "customer_id", "left_semi")
-        days = affected.select("customer_id", "day").distinct()
-        return (affected.join(latest_on_day(days, versions, SEGMENT_FIELDS), ["customer_id", "day"], "left")
-                .select(*PURCHASE_COLUMNS, F.col("version.segment").alias("segment")))
+            days = affected.select("customer_id", "day").distinct()
+            dated = affected.join(latest_on_day(days, versions, SEGMENT_FIELDS), ["customer_id", "day"], "left")
+        return dated.select(*PURCHASE_COLUMNS, F.col("version.segment").alias("segment"))
 
     root = state_dir or new_folder(spark, "stream_purchases_as_of")
-    sink = CorrectedRowsSink(spark, f"{root}/state", ["purchase_id"], attach)
+    sink = CorrectedRowsSink(spark, f"{root}/state", ["purchase_id"], attach,
+                             observed=frequent_items(F.col("purchase.customer_id"), min_share=0.002))
     _run(both.writeStream.foreachBatch(sink), f"{root}/_checkpoints/state")
     schema = StructType([*SCHEMAS["purchases"].fields, StructField("segment", StringType())])
     return sink.current(schema).select(*PURCHASE_COLUMNS, "segment")

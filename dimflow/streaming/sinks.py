@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from dimflow.session import list_names, path_exists, read_marker, write_marker
@@ -169,14 +169,15 @@ class ChangedRowsSink(_Ledger):
 class CorrectedRowsSink(ChangedRowsSink):
     """``foreachBatch`` target for rows whose values depend on everything that has arrived so far.
 
-    ``apply(rows, earlier)`` gets the micro-batch and all rows before it (None at first), and returns
-    the new rows of the result together with corrections of earlier ones.
+    ``apply(rows, earlier, seen)`` gets the micro-batch and all rows before it (None at first), and returns
+    the new rows of the result together with corrections of earlier ones.  ``seen`` is the value of the aggregate
+    ``observed`` over the micro-batch, gathered while its rows are stored.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, keys: Sequence[str],
-                 apply: Callable[[DataFrame, DataFrame | None], DataFrame]):
+                 apply: Callable[[DataFrame, DataFrame | None, object], DataFrame], observed: Column):
         super().__init__(spark, state_dir, keys)
-        self.apply = apply
+        self.apply, self.observed = apply, observed
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         done = self.committed()
@@ -184,9 +185,10 @@ class CorrectedRowsSink(ChangedRowsSink):
             return
         result, rows = self.new_folder("results", epoch_id), self.new_folder("rows", epoch_id)
         # Every row is kept for the life of the stream, so room matters more than the time to compress it.
-        batch.write.mode("errorifexists").parquet(rows, compression="zstd")
+        seen = Observation()
+        batch.observe(seen, self.observed.alias("seen")).write.mode("errorifexists").parquet(rows, compression="zstd")
         stored = self.spark.read.schema(batch.schema)
         earlier = stored.parquet(*[written[1] for written in done.values()]) if done else None
-        (self.apply(stored.parquet(rows), earlier).withColumn("_epoch", F.lit(int(epoch_id)))
+        (self.apply(stored.parquet(rows), earlier, seen.get["seen"]).withColumn("_epoch", F.lit(int(epoch_id)))
          .write.mode("errorifexists").parquet(result, compression="zstd"))
         self.commit(epoch_id, result, rows)

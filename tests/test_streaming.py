@@ -8,7 +8,9 @@ from collections import Counter
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from dimflow.operators import as_of
 from dimflow.operators.scd2 import scd2_apply_chained
 from dimflow.plans import loads
 from dimflow.sources.tables import read_table
@@ -197,3 +199,32 @@ def test_type2_run_date_stream_matches_slice_by_slice_merges(spark, streamed_bas
 def test_a_single_micro_batch_is_read_back_without_grouping(spark, sf0001):
     got = jobs.stream_purchases_as_of(spark, sf0001)
     assert "Aggregate" not in got._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_purchases_are_read_once_to_find_their_segments(spark, sf0001, monkeypatch):
+    """Also when a busy buyer's purchases are divided among tasks."""
+    taken = []
+
+    class Watched(jobs.CorrectedRowsSink):
+        def __init__(self, spark, state_dir, keys, apply, **kwargs):
+            super().__init__(spark, state_dir, keys, lambda *rows: taken.append(apply(*rows)) or taken[-1], **kwargs)
+
+    monkeypatch.setattr(jobs, "CorrectedRowsSink", Watched)
+    monkeypatch.setattr(as_of, "_ROWS_PER_PART", 10)
+    got = jobs.stream_purchases_as_of(spark, sf0001)
+    assert_same(got, duck(sf0001), jobs.PURCHASES_WITH_SEGMENT_OF_THEIR_DAY_SQL)
+    plan = taken[0]._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == 3, plan  # purchases, changes and stored history
+
+
+def test_purchases_without_buyer_or_day_have_no_segment(spark):
+    days = spark.createDataFrame([(1, "C1", "2024-03-01"), (2, "C1", "2024-01-01"), (3, None, "2024-03-01"), (4, "C1", None),
+                                  (5, "C1", "2024-03-01"), (6, "", "2024-03-01"), (7, "C2", "2024-03-01")],
+                                 "id int, customer_id string, day string").withColumn("day", F.to_date("day"))
+    versions = spark.createDataFrame([("C1", "2024-02-01", "A"), ("C1", "2024-03-01", "B"), ("", "2024-02-01", "E"),
+                                      (None, "2024-02-01", "N")], "customer_id string, effective_date string, segment string")
+    versions = versions.withColumn("effective_date", F.to_date("effective_date"))
+    for busy in (None, {}, {"C1": 60_000, "C9": 10**6}):
+        found = as_of.latest_on_day(days, versions, ["segment"], busy=busy, row_id="id")
+        assert found.columns == ["id", "customer_id", "day", "version"]
+        assert dict(found.select("id", "version.segment").collect()) == {1: "B", 2: None, 3: None, 4: None, 5: "B", 6: "E", 7: None}
