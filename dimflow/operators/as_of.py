closed_month_restatement: shuffle purchases once instead of twice

Symptom: closed_month_restatement shuffled 225 MB for 110 MB of tables.
Evidence: purchases were shuffled by buyer and day to leave out copies and add them up, and nearly as many rows again by buyer to look up segments, because a busy buyer's purchases must not all meet in one task.
Fix: the busiest buyers are counted first by a sketch of fixed size, and only their purchases are divided among tasks. All others are shuffled once by buyer, and versions are sent to where they are. The number of tasks follows the number of purchases.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1910 -> 633 s, shuffle 11.02 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.05 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 839 -> 403 MB; at 6 GB of input CPU 9237 -> 2160 s, shuffle 68.01 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 21.88 -> 6.30 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1862 -> 524 s, shuffle 9.82 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.03 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from dimflow.operators.common import col
 from dimflow.operators.reports import dedupe
+from dimflow.operators.sketches import frequent_items
 
 _ROWS_PER_PART = 10_000  # far more than a key has versions, as each part gets them all
 
 
 def latest_on_day(days: DataFrame, versions: DataFrame, fields: Sequence[str], key: str = "customer_id",
                   known: str | None = None, out: str = "version", busy: Mapping[str, int] | None = None,
-                  row_id: str | None = None) -> DataFrame:
+                  tasks: int | None = None) -> DataFrame:
     """Rows of ``days`` with the latest version of their ``key`` not after their ``day``.
 
     ``out`` is a struct of ``effective_date`` and ``fields``; versions of one date are ranked by
@@ -28,8 +29,8 @@ def latest_on_day(days: DataFrame, versions: DataFrame, fields: Sequence[str], k
     month of the day or before it (NULL: always), which gives what was known when each month closed.
 
     One task reads all rows of a key, so ``days`` should have few for each key and day.  Versions are
-    reduced to one or two a day before they get there.  ``days`` may have any number of rows if ``busy`` gives
-    the number for each key that has many: such a key's rows are divided by ``row_id`` among several tasks.
+    reduced to one or two a day before they get there.  ``days`` may have any number of rows if :func:`divided`
+    has dealt them to parts; ``busy`` and ``tasks`` are what it was given.
     """
     starts = F.col("effective_date")
     dated = (versions.where(col(key).isNotNull() & starts.isNotNull())
@@ -41,10 +42,13 @@ def latest_on_day(days: DataFrame, versions: DataFrame, fields: Sequence[str], k
                  .withColumn("_known", F.col("day") >= since))
     daily = dated.groupBy(key, "day", "_known").agg(F.max(out).alias(out))
 
-    columns, by = days.columns, [key]
+    by = [key]
     if busy is not None:
-        days, daily = _divide(days, daily, key, busy, row_id)
-        by = [key, "_part"]
+        by = [key, "part"]
+        every = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+        daily = daily.join(_parts(daily, busy, key), key, "left").withColumn("part", every).drop("_parts")
+        if tasks:  # versions go to the tasks that have the days, so that these are not moved again
+            daily = daily.repartition(tasks, *by)
 
     so_far = Window.partitionBy(*by).orderBy(F.col("day").asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -52,18 +56,33 @@ def latest_on_day(days: DataFrame, versions: DataFrame, fields: Sequence[str], k
     if known:
         latest[f"known_{out}"] = F.max(F.when(F.col("_known"), F.col(out))).over(so_far)
     return (days.withColumn("_asked", F.lit(True)).unionByName(daily, allowMissingColumns=True)
-            .withColumns(latest).where("_asked").select(*columns, *latest))
+            .withColumns(latest).where("_asked").select(*days.columns, *latest))
 
 
-def _divide(days: DataFrame, daily: DataFrame, key: str, busy: Mapping[str, int], row_id: str) -> tuple[DataFrame, DataFrame]:
-    """Both tables with a ``_part``: rows of a busy key are dealt to several parts, and each part gets all its versions."""
+def _parts(df: DataFrame, busy: Mapping[str, int], key: str) -> DataFrame:
     many = [(k, math.ceil(n / _ROWS_PER_PART)) for k, n in busy.items() if n > _ROWS_PER_PART]
-    listed = F.broadcast(days.sparkSession.createDataFrame(many, f"`{key}` string, _parts int"))
-    dealt, parts = F.hash(row_id), F.coalesce("_parts", F.lit(1))
+    return F.broadcast(df.sparkSession.createDataFrame(many, f"`{key}` string, _parts int"))
+
+
+def busy_keys(days: DataFrame, key: str = "customer_id") -> tuple[dict[str, int], int]:
+    """(about how many rows each key with many has, the number of all rows), from one pass over the keys."""
+    seen = days.agg(frequent_items(col(key), min_share=0.002).alias("top"), F.count(F.lit(1)).alias("rows")).first()
+    return {t["item"]: t["count"] for t in seen["top"] if t["item"] is not None}, seen["rows"]
+
+
+def divided(days: DataFrame, busy: Mapping[str, int], by: str, key: str = "customer_id",
+            tasks: int | None = None) -> DataFrame:
+    """``days`` with a new column ``part``, for :func:`latest_on_day`.
+
+    ``busy`` gives the number of rows for each key that has many.  These are dealt to several parts by their value of
+    ``by``; each part meets all versions of the key.  Other keys have one part.  With ``tasks``, rows are also
+    shuffled to so many tasks, each part to one.
+    """
+    dealt = F.hash(by)
     # Rows without a key have no versions, so they can go anywhere.
-    part = F.when(col(key).isNull(), dealt).otherwise(F.pmod(dealt, parts))
-    return (days.join(listed, key, "left").withColumn("_part", part).drop("_parts"),
-            daily.join(listed, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts"))
+    part = F.when(col(key).isNull(), dealt).otherwise(F.pmod(dealt, F.coalesce("_parts", F.lit(1))))
+    dealt_out = days.join(_parts(days, busy, key), key, "left").withColumn("part", part).drop("_parts")
+    return dealt_out.repartition(tasks, key, "part") if tasks else dealt_out
 
 
 def segment_versions(history: DataFrame, changes: DataFrame) -> DataFrame:

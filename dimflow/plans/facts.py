@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
 from dimflow.functions.neighbors import day_bucket, neighbor
 from dimflow.functions.ordering import order_key
 from dimflow.operators import activity
-from dimflow.operators.as_of import SEGMENT_FIELDS, latest_on_day, segment_versions
+from dimflow.operators.as_of import SEGMENT_FIELDS, busy_keys, divided, latest_on_day, segment_versions
 from dimflow.operators.reports import dedupe, norm_text
 from dimflow.operators.skew import distinct_totals
 from dimflow.session import new_folder
@@ -15,6 +17,7 @@ from dimflow.sources.storage import write_new, write_report
 from dimflow.sources.tables import HISTORY_COLUMNS, PURCHASE_COLUMNS, read_table
 
 NO_CUSTOMER_KEY = -1
+_PURCHASES_PER_TASK = 150_000
 
 
 def _segments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,10 +35,13 @@ def closed_month_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     purchases = read_table(spark, base_dir, "purchases").withColumns({
         "day": F.to_date("purchased_at"), "currency": norm_text(F.col("currency")),
         "in_time": F.col("ingested_at") < F.add_months(month, 1).cast("timestamp_ntz")})
-    # A buyer's purchases of a day are brought together once, for leaving out copies and for the sums.
-    daily = distinct_totals(purchases.repartition("customer_id", "day"), ["customer_id", "day", "currency", "in_time"],
+    # A buyer's purchases are brought together once, for leaving out copies, for the sums and for the segments.
+    busy, rows = busy_keys(purchases)
+    tasks = max(1, math.ceil(rows / _PURCHASES_PER_TASK))
+    daily = distinct_totals(divided(purchases, busy, "day", tasks=tasks), ["customer_id", "part", "day", "currency", "in_time"],
                             "purchase_id", "amount_cents", count_name="purchases", sum_name="cents")
-    dated = latest_on_day(daily, _segments(spark, base_dir), SEGMENT_FIELDS, known="loaded_at")
+    dated = latest_on_day(daily, _segments(spark, base_dir), SEGMENT_FIELDS, known="loaded_at", busy=busy,
+                          tasks=tasks)
     totals = (dated.groupBy(F.trunc("day", "month").alias("month"), "currency", "in_time",
                             F.col("known_version.segment").alias("reported"), F.col("version.segment").alias("final"))
               .agg(F.sum("purchases").alias("purchases"), F.sum("cents").alias("cents")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dimflow.operators import scd1 as t1, scd2 as t2, scd3 as t3
-from dimflow.operators.as_of import SEGMENT_FIELDS, latest_on_day, segment_versions
+from dimflow.operators.as_of import SEGMENT_FIELDS, divided, latest_on_day, segment_versions
 from dimflow.operators.sketches import frequent_items
 from dimflow.session import new_folder
 from dimflow.sources.ingest import key_problem
@@ -202,7 +202,7 @@ def stream_purchases_as_of(spark: SparkSession, base_dir: str, state_dir: str |
         versions = segment_versions(history, known)
         if earlier is None:  # the busiest buyers are known, so purchases need not be reduced to days first
             busy = {b["item"]: b["count"] for b in buyers if b["item"] is not None}
-            dated = latest_on_day(affected, versions, SEGMENT_FIELDS, busy=busy, row_id="purchase_id")
+            dated = latest_on_day(divided(affected, busy, "purchase_id"), versions, SEGMENT_FIELDS, busy=busy)
         else:  # a later micro-batch may have few of the buyers
             versions = versions.join(affected.select("customer_id").distinct(), "customer_id", "left_semi")
             days = affected.select("customer_id", "day").distinct()

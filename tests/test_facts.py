@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dimflow.operators import activity
+from dimflow.operators import activity, as_of
 from dimflow.operators.activity import purchase_sessions
 from dimflow.plans import facts, skew
 from dimflow.sources.tables import PURCHASE_COLUMNS, read_table
@@ -60,3 +60,16 @@ def test_more_purchases_are_sorted_by_more_tasks(spark, sf0001, monkeypatch):
     shuffles = [line for line in plan.splitlines() if "Exchange" in line]
     assert tasks > 8 and shuffles and all(f", {tasks})" in line for line in shuffles)
     assert sorted(sessions.collect()) == want
+
+
+def test_purchases_are_shuffled_once_for_monthly_revenue(spark, sf0001, monkeypatch):
+    """Also when there are several tasks and a busy buyer's purchases are divided among them."""
+    monkeypatch.setattr(facts, "_PURCHASES_PER_TASK", 500)
+    monkeypatch.setattr(as_of, "_ROWS_PER_PART", 10)
+    made = facts.closed_month_restatement(spark, sf0001)
+    lines = made._jdf.queryExecution().executedPlan().toString().splitlines()
+    window = next(i for i, line in enumerate(lines) if "Window [" in line)
+    union = next(i for i, line in enumerate(lines) if i > window and "Union" in line)
+    # The daily sums stay where the purchases were brought together.
+    assert not any("Exchange" in line for line in lines[window:union]), lines
+    assert_same(made, duck(sf0001), facts.RESTATED_MONTHS_SQL)

@@ -225,6 +225,6 @@ def test_purchases_without_buyer_or_day_have_no_segment(spark):
                                       (None, "2024-02-01", "N")], "customer_id string, effective_date string, segment string")
     versions = versions.withColumn("effective_date", F.to_date("effective_date"))
     for busy in (None, {}, {"C1": 60_000, "C9": 10**6}):
-        found = as_of.latest_on_day(days, versions, ["segment"], busy=busy, row_id="id")
-        assert found.columns == ["id", "customer_id", "day", "version"]
+        asked = days if busy is None else as_of.divided(days, busy, "id")
+        found = as_of.latest_on_day(asked, versions, ["segment"], busy=busy)
         assert dict(found.select("id", "version.segment").collect()) == {1: "B", 2: None, 3: None, 4: None, 5: "B", 6: "E", 7: None}
